@@ -1,0 +1,51 @@
+"""Keeping the customer dimension current without rebuilding it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import utc_now
+from tillhouse.incremental.quarantine import add_to_quarantine
+from tillhouse.operators.concurrency import concurrently
+from tillhouse.operators.latest import greatest_per_key, ranked_columns
+from tillhouse.plans.silver import CUSTOMER_QUARANTINE, keyless_records, stamped
+from tillhouse.plans.star import CUSTOMER_RANKING, customer_records, with_erp_details
+from tillhouse.sources.layers import Layer
+
+CUSTOMER_CHANGES = "customer_changes"
+
+
+def upsert_customers(
+    silver: Layer, delta: DataFrame, birthdates: DataFrame, locations: DataFrame
+) -> DataFrame:
+    """Merge CRM records into the dimension; returns the rows written, each with its `change_type`.
+
+    A record replaces the stored one only if it would have won in a full load, so stale, repeated
+    and reordered deltas all lead to the same table. Rows that stay keep their load time.
+    """
+    rejected = keyless_records(delta, "crm_cust_delta", "cust_key")
+    with silver.draft() as draft:
+        stored = draft.read("dim_customer")
+        winners = with_erp_details(_winning_records(delta, stored), birthdates, locations)
+        changed, _ = concurrently(
+            silver.spark,
+            lambda: draft.replace(CUSTOMER_CHANGES, winners),
+            lambda: add_to_quarantine(draft, CUSTOMER_QUARANTINE, rejected),
+        )
+        changes = draft.read(CUSTOMER_CHANGES)
+        if changed:
+            kept = stored.join(changes, "cust_key", "left_anti")
+            draft.replace("dim_customer", kept.unionByName(stamped(changes, "dim_customer", utc_now())))
+        draft.publish()
+    return changes
+
+
+def _winning_records(delta: DataFrame, stored: DataFrame) -> DataFrame:
+    standing, held = F.struct(*ranked_columns(CUSTOMER_RANKING)), F.col("held")
+    offered = greatest_per_key(customer_records(delta), ["cust_key"], CUSTOMER_RANKING)
+    # Narrowing the dimension to the offered keys first lets a small delta spare it the shuffle.
+    rivals = stored.join(offered, "cust_key", "left_semi").select("cust_key", standing.alias("held"))
+    return (
+        offered.join(rivals, "cust_key", "left")
+        .where(held.isNull() | (standing > held))
+        .select(*offered.columns, F.nvl2(held, F.lit("updated"), F.lit("inserted")).alias("change_type"))
+    )

@@ -1,0 +1,11 @@
+"""Setting unusable delta rows aside."""
+
+from pyspark.sql import DataFrame
+
+from tillhouse.sources.layers import Draft
+
+
+def add_to_quarantine(draft: Draft, table: str, rejected: DataFrame) -> None:
+    """Append the rows that the quarantine does not hold yet, so a repeated delta adds none."""
+    draft.append(table, rejected.exceptAll(draft.read(table)) if table in draft.tables else rejected)
+    draft.compact(table)
