@@ -64,8 +64,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 
     The windows run over one row per month, however many lines a customer has.
     """
-    known = sales.dropna(subset=["cust_key", "order_date"])
-    active_months = summarise(known, ["cust_key", "month_start"], ["total_sales"])
+    active_months = summarise(sales, ["cust_key", "month_start"], ["total_sales"]).dropna()
     cohort_month = F.min("month_start").over(Window.partitionBy("cust_key"))
     months_since = month_index("month_start") - month_index("cohort_month")
     cells = (

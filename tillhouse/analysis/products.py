@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
-from tillhouse.functions.money import line_profit, line_sales, or_zero, ratio_or_null, total
+from tillhouse.functions.money import PROFIT, SALES, or_zero, ratio_or_null, total
 from tillhouse.operators.latest import greatest_per_key, ranked_columns
 from tillhouse.operators.ordered import as_of_join, period_before
 from tillhouse.plans.star import PRODUCT_RANKING, dim_product, order_lines, product_records
@@ -16,8 +16,8 @@ def margin_pressure(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per product and year: margin, the share of the list price realised, and sales below cost."""
     complete = sales.dropna(subset=["order_date", "qty", "unit_price", "cost"])
     years = complete.groupBy("prd_key", F.year("order_date").alias("order_year")).agg(
-        total(line_sales()).alias("total_sales"),
-        ratio_or_null(F.sum(line_profit()), F.sum(line_sales())).alias("profit_margin"),
+        SALES.total().alias("total_sales"),
+        ratio_or_null(PROFIT.total(), SALES.total()).alias("profit_margin"),
         F.sum("qty").alias("units"),
         F.count_if(F.col("unit_price") < F.col("cost")).alias("lines_below_cost"),
     )
@@ -67,7 +67,7 @@ def profit_at_historic_cost(crm_lines: DataFrame, crm_products: DataFrame) -> Da
         .groupBy("prd_key", day_of("order_date").alias("day"))
         .agg(
             F.count("*").alias("lines"),
-            F.sum(line_sales()).alias("sales"),
+            SALES.total().alias("sales"),
             or_zero(F.sum("qty")).alias("units"),
         )
     )

@@ -7,46 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analysis import customers, estimates, products
 from tillhouse.analysis.bundles import frequent_bundles
 from tillhouse.analysis.trends import weekly_trend
-from tillhouse.plans.gold import REPORTING_DATE, derive_gold, derive_sales
-from tillhouse.plans.star import dim_product
+from tillhouse.plans.gold import REPORTING_DATE
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.reports.filters import EVERYTHING
+from tillhouse.reports.on_demand import OnDemand
 from tillhouse.sources.extracts import read_table
 
 
 def weekly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales by province, price tier and segment, next to the week before."""
-    return weekly_trend(derive_sales(spark, data_dir))
+    return weekly_trend(OnDemand(spark, data_dir).sales())
 
 
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by sales, with the share of the business down to each."""
-    return customers.concentration(EVERYTHING.apply(derive_sales(spark, data_dir)))
+    return customers.concentration(OnDemand(spark, data_dir, dates=EVERYTHING).sales_per_customer())
 
 
 def customer_segment_migration(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """The customers and sales that change segment or age group at the next New Year."""
-    buyers, _, sales = derive_gold(spark, data_dir, as_of)
+    derived = OnDemand(spark, data_dir)
+    buyers, sales = derived.dim_customer, derived.sales_per_customer()
     return customers.segment_migration(buyers, sales, as_of, date(as_of.year + 1, 1, 1))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers still buy in each later month."""
-    return customers.cohort_retention(derive_sales(spark, data_dir))
+    return customers.cohort_retention(OnDemand(spark, data_dir).sales_per_customer("month_start"))
 
 
 def sku_margin_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where discounts and sales below cost squeeze each product's margin, year by year."""
-    _, catalogue, sales = derive_gold(spark, data_dir)
-    return products.margin_pressure(sales, catalogue)
+    derived = OnDemand(spark, data_dir)
+    return products.margin_pressure(derived.sales_without_customers(), derived.dim_product_info)
 
 
 def product_aging(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Each product's age and recent demand."""
-    catalogue = dim_product(read_table(spark, data_dir, "crm_prd_info"))
-    return products.aging(catalogue, derive_sales(spark, data_dir), as_of)
+    derived = OnDemand(spark, data_dir)
+    return products.aging(derived.dim_product, derived.sales_without_customers(), as_of)
 
 
 def profit_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +66,11 @@ def approx_distinct_rollup(
 ) -> DataFrame:
     """Store sketches per month and province, and estimate orders and customers at every level."""
     gold = Warehouse.at(spark, target).gold
-    sketches = estimates.monthly_sketches(derive_sales(spark, data_dir))
+    sketches = estimates.monthly_sketches(OnDemand(spark, data_dir).sales())
     return estimates.rollup_sketches(gold.replace(estimates.MONTHLY_SKETCHES, sketches))
 
 
 def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of order value per year and channel."""
-    return estimates.order_value_percentiles(EVERYTHING.apply(derive_sales(spark, data_dir)))
+    shown = OnDemand(spark, data_dir, dates=EVERYTHING)
+    return estimates.order_value_percentiles(shown.sales_without_customers())

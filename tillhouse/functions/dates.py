@@ -1,6 +1,6 @@
 """Calendar arithmetic that gives the same answer in every session time zone."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def day_of(column: str) -> Column:
     """The calendar day of a date or zoneless timestamp."""
-    return F.col(column).cast("date")
+    return F.expr(f"CAST({column} AS DATE)")
 
 
 def month_of(column: str) -> Column:
@@ -27,8 +27,8 @@ def month_index(column: Column | str) -> Column:
 
 
 def in_year(column: str, year: int) -> Column:
-    """Whether a date lies in a year, stated as a range so that Parquet can skip row groups."""
-    return F.col(column).between(date(year, 1, 1), date(year, 12, 31))
+    """Whether a date or time lies in a year, as a range so that Parquet can skip row groups."""
+    return F.expr(f"{column} >= '{year:04d}-01-01' AND {column} < '{year + 1:04d}-01-01'")
 
 
 def utc_now() -> datetime:

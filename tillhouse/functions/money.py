@@ -1,45 +1,68 @@
-"""Line amounts and ratios.
+"""Exact money and its ratios."""
 
-Money stays decimal from source to result. There are two conventions for missing values: the
-dashboard reads a missing number as 0, while SQL makes the whole amount null, so that sums skip it.
-"""
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(38,2)"
 
+_LOW_BITS = 20
+_LOW_MASK = (1 << _LOW_BITS) - 1
 
-def or_zero(column: Column | str) -> Column:
-    """The value, or 0 in place of null, without widening its type."""
-    return F.coalesce(column, F.expr("0Y"))
 
+@dataclass(frozen=True)
+class LineAmount:
+    """An order line's `qty` times some cents per unit, given as SQL; null if either is.
+
+    Spark adds decimals of this size as Java objects, about half as fast as integers, yet a single
+    line can overflow 64 bits. So the cents are added up as two integers, the low 20 bits and the
+    rest. That is exact for trillions of lines, up to a total of 10^22.
+    """
+
+    unit_cents: str
+
+    def parts(self) -> tuple[Column, Column]:
+        """The two integers of a line, whose sums `amount_from_parts` puts together."""
+        low = f"(qty * (({self.unit_cents}) & {_LOW_MASK}))"
+        high = f"qty * (({self.unit_cents}) >> {_LOW_BITS})"
+        return F.expr(f"{low} & {_LOW_MASK}"), F.expr(f"({low} >> {_LOW_BITS}) + {high}")
+
+    def total(self) -> Column:
+        """Aggregate: the sum over lines, 0 with nothing to add."""
+        return or_zero(amount_from_parts(*map(F.sum, self.parts())))
 
-def line_sales() -> Column:
-    """What an order line sold for, missing values counting as 0."""
-    return or_zero("qty") * or_zero("unit_price")
 
+def _cents(column: str) -> str:
+    # A double holds the ten digits of a price with room to spare, so the rounding is exact.
+    return f"CAST(rint(CAST({column} AS DOUBLE) * 100) AS BIGINT)"
 
-def line_profit() -> Column:
-    """What an order line earned, missing values counting as 0: without a cost it is all profit."""
-    return or_zero("qty") * (or_zero("unit_price") - or_zero("cost"))
 
+SALES = LineAmount(_cents("unit_price"))
 
-def sql_line_sales() -> Column:
-    """What an order line sold for; null without a quantity or price."""
-    return F.col("qty") * F.col("unit_price")
+# The dashboard reads a missing price or cost as 0, so a line without a cost is all profit.
+PROFIT = LineAmount(f"coalesce({_cents('unit_price')}, 0) - coalesce({_cents('cost')}, 0)")
 
+# SQL skips such a line instead.
+SQL_PROFIT = LineAmount(f"{_cents('unit_price')} - {_cents('cost')}")
 
-def sql_line_profit() -> Column:
-    """What an order line earned; null without a quantity, price or cost."""
-    return F.col("qty") * (F.col("unit_price") - F.col("cost"))
+
+def amount_from_parts(low: Column, high: Column) -> Column:
+    """The decimal amount that two summed `LineAmount.parts` stand for."""
+    cents = high.cast("decimal(20)") * (1 << _LOW_BITS) + low
+    return (cents * F.expr("0.01")).cast(AMOUNT)
 
 
 def total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of an amount, 0 with nothing to add."""
+    """Aggregate: the sum of a decimal amount, 0 with nothing to add."""
     return or_zero(F.sum(amount)).cast(AMOUNT)
 
 
+def or_zero(column: Column | str) -> Column:
+    """The value, or 0 in place of null, without widening its type."""
+    return F.coalesce(column, F.expr("0Y"))
+
+
 def ratio_or_null(numerator: Column | str, divisor: Column | str) -> Column:
     """An unrounded quotient; null if the divisor is 0 or null."""
     return F.try_divide(_as_double(numerator), _as_double(divisor))

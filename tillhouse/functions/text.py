@@ -17,13 +17,12 @@ _UNACCENTED = {
 
 def clean_code(column: str) -> Column:
     """A key or code without outer spaces and in upper case; null if nothing is left."""
-    trimmed = F.trim(column)
-    return F.when(trimmed != "", F.upper(trimmed))
+    return F.expr(f"nullif(upper(trim({column})), '')")
 
 
 def standard_gender(column: str) -> Column:
     """Male, Female or Unknown, however the source spells it."""
-    code = clean_code(column)
+    code = F.upper(F.trim(column))
     return (
         F.when(code.isin("M", "MALE"), "Male")
         .when(code.isin("F", "FEMALE"), "Female")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_now
 from tillhouse.incremental.quarantine import add_to_quarantine
 from tillhouse.operators.concurrency import concurrently
-from tillhouse.operators.latest import greatest_per_key, ranked_columns
+from tillhouse.operators.latest import ranked_columns
 from tillhouse.plans.silver import CUSTOMER_QUARANTINE, keyless_records, stamped
-from tillhouse.plans.star import CUSTOMER_RANKING, customer_records, with_erp_details
+from tillhouse.plans.star import CUSTOMER_RANKING, latest_customer_records, with_erp_details
 from tillhouse.sources.layers import Layer
 
 CUSTOMER_CHANGES = "customer_changes"
@@ -41,7 +41,7 @@ def upsert_customers(
 
 def _winning_records(delta: DataFrame, stored: DataFrame) -> DataFrame:
     standing, held = F.struct(*ranked_columns(CUSTOMER_RANKING)), F.col("held")
-    offered = greatest_per_key(customer_records(delta), ["cust_key"], CUSTOMER_RANKING)
+    offered = latest_customer_records(delta)
     # Narrowing the dimension to the offered keys first lets a small delta spare it the shuffle.
     rivals = stored.join(offered, "cust_key", "left_semi").select("cust_key", standing.alias("held"))
     return (

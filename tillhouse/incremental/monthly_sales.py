@@ -4,26 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.money import AMOUNT, line_sales, or_zero, total
+from tillhouse.functions.money import AMOUNT, SALES, or_zero, total
 from tillhouse.operators.stacking import stack
-from tillhouse.sources.layers import Layer, month_label
+from tillhouse.sources.layers import Layer, month_label, month_of_folder
 
 MONTHLY_SALES = "monthly_channel_sales"
 
 _GROUP = ("month_start", "order_channel")
 
 
-def refresh_monthly_sales(gold: Layer, silver: Layer) -> list[str]:
+def refresh_monthly_sales(gold: Layer, silver: Layer) -> list[int]:
     """Summarise again the months whose facts have changed, and return them.
 
     The summary remembers which fact folders it was made from, so it catches up after any number
     of merges or full loads, also if an earlier refresh was interrupted.
     """
     facts = silver.current()
-    now = facts.month_folders("fact_orders")
+    now = facts.paths("fact_orders")
     with gold.draft() as draft:
-        then = draft.notes.get(MONTHLY_SALES, {})
-        stale = sorted(month for month in now | then if now.get(month) != then.get(month))
+        came_or_went = set(now).symmetric_difference(draft.notes.get(MONTHLY_SALES, []))
+        stale = sorted(set(map(month_of_folder, came_or_went)))
         summary = _summarise(facts.read("fact_orders", stale))
         if MONTHLY_SALES in draft.tables:
             kept = draft.read(MONTHLY_SALES).where(~month_label("month_start").isin(stale))
@@ -61,5 +61,5 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _summarise(facts: DataFrame) -> DataFrame:
     return facts.groupBy(month_of("order_date").alias("month_start"), "order_channel").agg(
-        F.count("*").alias("line_count"), total(line_sales()).alias("total_sales")
+        F.count("*").alias("line_count"), SALES.total().alias("total_sales")
     )

@@ -15,7 +15,7 @@ from tillhouse.sources.scratch import materialize, scratch_folder
 ORDER_QUARANTINE = "rejected_order_lines"
 
 
-def merge_orders(silver: Layer, delta: DataFrame) -> list[str]:
+def merge_orders(silver: Layer, delta: DataFrame) -> list[int]:
     """Replace each order that the delta restates with its latest export; returns the months hit.
 
     An order is replaced only by an export later than the one it came from, so exports may be
@@ -63,7 +63,7 @@ def _moves(stored: DataFrame, offered: DataFrame) -> DataFrame:
     return compared.where(is_newer & ~is_superseded).select("order_id", "latest", "month")
 
 
-def _rewrite_months(draft: Draft, months: list[str], offered: DataFrame, winners: DataFrame) -> None:
+def _rewrite_months(draft: Draft, months: list[int], offered: DataFrame, winners: DataFrame) -> None:
     kept = lookup(draft.read("fact_orders", months), winners, "order_id", LINE_SPREAD, "left_anti")
     restated = lookup(offered, winners, "order_id", LINE_SPREAD, "inner")
     new = stamped(restated.where(F.col("exported_at") == F.col("latest")), "fact_orders", utc_now())

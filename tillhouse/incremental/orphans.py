@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import line_sales, total
+from tillhouse.functions.money import SALES
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.star import LINE_SPREAD
@@ -43,7 +43,7 @@ def repair_summary(repaired: DataFrame) -> DataFrame:
     """The lines and sales that each late customer has been given, and since when they bought."""
     return repaired.groupBy("cust_id", "cust_key").agg(
         F.count("*").alias("repaired_lines"),
-        total(line_sales()).alias("repaired_sales"),
+        SALES.total().alias("repaired_sales"),
         F.min("order_date").alias("first_order_date"),
     )
 

@@ -14,10 +14,9 @@ from tillhouse.learning.forecast import category_forecast, forecast_quality
 from tillhouse.learning.lapse import lapse_quality, lapse_scores
 from tillhouse.learning.recommendations import recommend
 from tillhouse.learning.value_clusters import value_clusters
-from tillhouse.plans.gold import REPORTING_DATE, derive_sales
-from tillhouse.plans.star import dim_product
+from tillhouse.plans.gold import REPORTING_DATE
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.extracts import read_table
+from tillhouse.reports.on_demand import OnDemand
 
 CUT_OFF = date(2024, 1, 1)
 FORECAST_MONTHS = 7
@@ -28,7 +27,7 @@ def customer_value_clusters(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Five customer groups learned from recency, frequency and spend."""
-    return value_clusters(derive_sales(spark, data_dir), as_of)
+    return value_clusters(OnDemand(spark, data_dir).sales(), as_of)
 
 
 def customer_lapse_model(
@@ -36,7 +35,8 @@ def customer_lapse_model(
 ) -> DataFrame:
     """Each customer's chance of buying nothing for six months, and whether they did."""
     warehouse = Warehouse.at(spark, target)
-    scores = warehouse.gold.replace("lapse_scores", lapse_scores(derive_sales(spark, data_dir), cut_off))
+    sales = OnDemand(spark, data_dir).sales()
+    scores = warehouse.gold.replace("lapse_scores", lapse_scores(sales, cut_off))
     _record_quality(warehouse, "customer_lapse", cut_off, lapse_quality(scores))
     return scores
 
@@ -46,7 +46,8 @@ def category_sales_forecast(
 ) -> DataFrame:
     """Seven months of forecast sales per category, next to the real ones and a flat baseline."""
     warehouse = Warehouse.at(spark, target)
-    months = category_forecast(derive_sales(spark, data_dir), cut_off, FORECAST_MONTHS)
+    sales = OnDemand(spark, data_dir).sales_without_customers()
+    months = category_forecast(sales, cut_off, FORECAST_MONTHS)
     forecast = warehouse.gold.replace("category_forecast", months)
     _record_quality(warehouse, "category_forecast", cut_off, forecast_quality(forecast))
     return forecast
@@ -56,8 +57,8 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF
 ) -> DataFrame:
     """The five active products to promote to each customer."""
-    products = dim_product(read_table(spark, data_dir, "crm_prd_info"))
-    return recommend(derive_sales(spark, data_dir), products, cut_off)
+    derived = OnDemand(spark, data_dir)
+    return recommend(derived.sales(), derived.dim_product, cut_off)
 
 
 def _record_quality(warehouse: Warehouse, model: str, cut_off: date, quality: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import line_sales, total
+from tillhouse.functions.money import SALES, total
 from tillhouse.operators.latest import values_differ
 from tillhouse.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def customer_traits(sales: DataFrame, as_of: date) -> DataFrame:
     orders = (
         sales.dropna(subset=["cust_key", "order_date"])
         .groupBy("cust_key", "order_id")
-        .agg(F.max("order_date").alias("ordered"), F.sum(line_sales()).alias("sales"))
+        .agg(F.max("order_date").alias("ordered"), SALES.total().alias("sales"))
     )
     return orders.groupBy("cust_key").agg(
         F.datediff(F.lit(as_of), F.max("ordered")).alias("recency_days"),

@@ -24,10 +24,10 @@ def greatest_per_key(
     winners, fields = [], []
     for number, tier in enumerate(ranking):
         compared += tier
-        winners.append(F.max(F.struct(*compared)).alias(f"_tier{number}"))
+        winners.append(F.expr(f"max(struct({', '.join(compared)})) AS _tier{number}"))
         fields += [f"_tier{number}.{column}" for column in tier]
     further = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(*keys).agg(*winners, *further).select(*keys, *fields, *aggregates)
+    return rows.groupBy(*keys).agg(*winners, *further).selectExpr(*keys, *fields, *aggregates)
 
 
 def ranked_columns(ranking: Ranking) -> list[str]:

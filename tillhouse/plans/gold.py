@@ -4,7 +4,7 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import bands
@@ -13,8 +13,7 @@ from tillhouse.functions.text import full_name
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.run_log import RunLog
-from tillhouse.plans.star import LINE_SPREAD, Star, dim_customer, dim_product, order_lines
-from tillhouse.sources.extracts import Sources, read_sources
+from tillhouse.plans.star import LINE_SPREAD, Star, order_lines
 from tillhouse.sources.layers import Layer
 
 LAYER = "gold"
@@ -82,29 +81,11 @@ def gold_from_star(star: Star, as_of: date) -> Gold:
     return Gold(customers, products, sales)
 
 
-def gold_from_sources(sources: Sources, as_of: date) -> Gold:
-    """The same tables straight from the raw ones, joining each dimension once instead of twice."""
-    latest = dim_customer(sources.crm_cust_info, sources.erp_cust_info, sources.erp_locations)
-    customers = dim_customer_info(latest, as_of)
-    products = dim_product_info(dim_product(sources.crm_prd_info))
-    return Gold(customers, products, enrich_lines(sources.crm_sales_details, customers, products))
-
-
 def enrich_lines(crm_lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Raw order lines as rows of the gold sales table, given the two gold dimensions."""
+    """Raw order lines as gold sales, joining each gold dimension once and skipping the fact."""
     return _flatten(order_lines(crm_lines), customers, "customer_id", products)
 
 
-def derive_gold(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> Gold:
-    """The gold tables of a data folder, computed on demand rather than stored."""
-    return gold_from_sources(read_sources(spark, data_dir), as_of)
-
-
-def derive_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold sales table of a data folder. Lookups that a query does not use are not run."""
-    return derive_gold(spark, data_dir).sales_analytics
-
-
 def publish_gold(gold: Layer, log: RunLog, **tables: DataFrame) -> None:
     """Replace the given gold tables together.
 

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans import bronze, silver
-from tillhouse.plans.gold import REPORTING_DATE, Gold, derive_gold, publish_gold
+from tillhouse.plans.gold import REPORTING_DATE, Gold, publish_gold
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.reports.on_demand import OnDemand
 from tillhouse.sources.csv_exports import restore_exports
 from tillhouse.sources.extracts import Sources, read_sources, read_table
+from tillhouse.sources.layers import Layer
 from tillhouse.sources.schemas import LOAD_STAMP
 from tillhouse.sources.scratch import scratch_folder
 
@@ -102,21 +104,25 @@ def gold_dim_customer_info(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Publish the customers with their age, tenure and segment on a given day."""
-    return _gold_tables(Warehouse.at(spark, target), data_dir, as_of, "dim_customer_info")
+    customers = OnDemand(spark, data_dir, as_of).dim_customer_info
+    return _published(spark, target, dim_customer_info=customers).read("dim_customer_info")
 
 
 def gold_dim_product_info(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Publish the products with their price tier."""
-    return _gold_tables(Warehouse.at(spark, target), data_dir, REPORTING_DATE, "dim_product_info")
+    products = OnDemand(spark, data_dir).dim_product_info
+    return _published(spark, target, dim_product_info=products).read("dim_product_info")
 
 
 def gold_sales_analytics(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Publish all of gold and return the wide sales table that every report reads."""
-    return _gold_tables(Warehouse.at(spark, target), data_dir, as_of, *Gold._fields)
+    derived = OnDemand(spark, data_dir, as_of)
+    gold = Gold(derived.dim_customer_info, derived.dim_product_info, derived.sales())
+    return _published(spark, target, **gold._asdict()).read("sales_analytics")
 
 
 def _archived_exports(spark: SparkSession, data_dir: str, *tables: str) -> bronze.CsvExports:
@@ -142,9 +148,8 @@ def _silver_dimension(warehouse: Warehouse, data_dir: str, table: str) -> DataFr
     return warehouse.silver.read(table).drop(LOAD_STAMP)
 
 
-def _gold_tables(warehouse: Warehouse, data_dir: str, as_of: date, *tables: str) -> DataFrame:
-    """Publish some gold tables and read the last of them back."""
-    gold = derive_gold(warehouse.spark, data_dir, as_of)
+def _published(spark: SparkSession, target: str | None, **tables: DataFrame) -> Layer:
+    warehouse = Warehouse.at(spark, target)
     with RunLog(warehouse.ops) as log:
-        publish_gold(warehouse.gold, log, **{table: getattr(gold, table) for table in tables})
-    return warehouse.gold.read(tables[-1])
+        publish_gold(warehouse.gold, log, **tables)
+    return warehouse.gold

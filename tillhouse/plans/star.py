@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import clean_code, standard_gender
 from tillhouse.operators.latest import greatest_per_key, sole_value
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.extracts import Sources
 
 # The latest record of a key wins. All its other columns break ties, so row order never matters.
 CUSTOMER_RANKING = (
@@ -35,16 +34,9 @@ class Star(NamedTuple):
     fact_orders: DataFrame
 
 
-def build_star(sources: Sources) -> Star:
-    """The star schema of the raw tables, computed on demand rather than stored."""
-    customers = dim_customer(sources.crm_cust_info, sources.erp_cust_info, sources.erp_locations)
-    products = dim_product(sources.crm_prd_info)
-    return Star(customers, products, fact_orders(sources.crm_sales_details, customers, products))
-
-
 def customer_records(crm_records: DataFrame) -> DataFrame:
     """Every CRM customer record that has a key, in its standard form."""
-    return crm_records.select(
+    return crm_records.where("trim(cust_key) <> ''").select(
         clean_code("cust_key").alias("cust_key"),
         F.col("cust_id").alias("customer_id"),
         F.trim("cust_firstname").alias("first_name"),
@@ -53,13 +45,17 @@ def customer_records(crm_records: DataFrame) -> DataFrame:
         F.col("cust_phone").alias("phone"),
         standard_gender("cust_gender").alias("gender"),
         F.col("cust_create_date").alias("created_date"),
-    ).where(F.col("cust_key").isNotNull())
+    )
+
+
+def latest_customer_records(crm_records: DataFrame) -> DataFrame:
+    """The winning record of each customer key."""
+    return greatest_per_key(customer_records(crm_records), ["cust_key"], CUSTOMER_RANKING)
 
 
 def dim_customer(crm_records: DataFrame, birthdates: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per customer key: its latest CRM record, with birthdate and place from the ERP."""
-    latest = greatest_per_key(customer_records(crm_records), ["cust_key"], CUSTOMER_RANKING)
-    return with_erp_details(latest, birthdates, locations).select(
+    return with_erp_details(latest_customer_records(crm_records), birthdates, locations).select(
         "cust_key", *CUSTOMER_DETAILS, "birthdate", "province", "country", "created_date"
     )
 
@@ -83,7 +79,7 @@ def with_erp_details(
 
 def product_records(crm_records: DataFrame) -> DataFrame:
     """Every CRM product record that has a key, in its standard form."""
-    return crm_records.select(
+    return crm_records.where("trim(prd_key) <> ''").select(
         clean_code("prd_key").alias("prd_key"),
         F.col("prd_id").alias("product_id"),
         F.col("prd_name").alias("product_name"),
@@ -92,7 +88,7 @@ def product_records(crm_records: DataFrame) -> DataFrame:
         F.col("prd_list_price").alias("list_price"),
         F.col("prd_launch_date").alias("launch_date"),
         F.col("prd_discontinued_date").alias("discontinued_date"),
-    ).where(F.col("prd_key").isNotNull())
+    )
 
 
 def dim_product(crm_records: DataFrame) -> DataFrame:

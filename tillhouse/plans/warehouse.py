@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import AMOUNT, line_sales, total
+from tillhouse.functions.money import AMOUNT, SALES
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.bronze import CsvExports, load_exports, load_sources
 from tillhouse.plans.gold import Gold, gold_from_star, publish_gold
@@ -136,7 +136,7 @@ class Warehouse:
 def _control_totals(layer: str, table: str, rows: DataFrame) -> DataFrame:
     has_lines = "qty" in rows.columns
     has_customer = has_lines and "cust_key" in rows.columns
-    sales = total(line_sales()) if has_lines else F.lit(None)
+    sales = SALES.total() if has_lines else F.lit(None)
     unmatched = F.count_if(F.col("cust_key").isNull()) if has_customer else F.lit(None)
     return rows.agg(
         F.lit(layer).alias("layer"),

@@ -32,8 +32,8 @@ class Verdict(NamedTuple):
     checks: DataFrame
 
 
-def count_violations(sources: Sources, star: Star, gold: Gold, rules: DataFrame) -> DataFrame:
-    """One row per check with its number of violations."""
+def count_violations(sources: Sources, star: Star, gold: Gold, bands: DataFrame) -> DataFrame:
+    """One row per check with its number of violations; `bands` are the `threshold_results`."""
     records, lines = sources.crm_cust_info, sources.crm_sales_details
     shared_ids = keys.customer_id_problems(records, star.dim_customer, lines)
     not_passed = F.col("status") != "pass"
@@ -46,7 +46,7 @@ def count_violations(sources: Sources, star: Star, gold: Gold, rules: DataFrame)
         "missing_dimension_keys": keys.orphan_lines(lines, star.dim_customer, star.dim_product),
         "key_breaches": keys.key_breaches(sources),
         "layer_counts": totals.layer_reconciliation(sources, star, gold).where(not_passed),
-        "kpi_bands": totals.threshold_results(gold.sales_analytics, rules).where(not_passed),
+        "kpi_bands": bands.where(not_passed),
     }
     counts = {name: rows.agg(F.count("*")) for name, rows in offenders.items()}
     counts["text_widths"] = values.width_breaches(sources).agg(F.sum("rows_over"))

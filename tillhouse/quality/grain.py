@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
+from tillhouse.functions.money import or_zero
 from tillhouse.functions.text import clean_code
 from tillhouse.operators.aggregation import Distinct, aggregate
 
@@ -17,12 +18,16 @@ _HEADER_COUNTS = {
 def inconsistent_orders(crm_lines: DataFrame) -> DataFrame:
     """The orders with repeated lines, or with lines that disagree on customer, day or channel.
 
-    Each step is an aggregate on more than the order id, so one huge order is still spread out.
+    Lines are first grouped by more than their order id, so one huge order is still spread out.
     """
-    copies = crm_lines.where(F.col("ord_id").isNotNull()).groupBy(*crm_lines.columns).count()
-    headed = copies.withColumns(
+    lines = crm_lines.where(F.col("ord_id").isNotNull())
+    headed = lines.withColumns(
         {"order_day": day_of("order_date"), "order_channel": clean_code("channel")}
     )
-    lines = {"line_count": F.col("count"), "repeated_lines": F.col("count") - 1}
-    orders = aggregate(headed, ["ord_id"], lines, _HEADER_COUNTS)
+    headers = aggregate(headed, ["ord_id"], {"line_count": F.lit(1)}, _HEADER_COUNTS)
+    copies = lines.groupBy(*lines.columns).count().where(F.col("count") > 1)
+    repeats = copies.groupBy("ord_id").agg(F.sum(F.col("count") - 1).alias("repeats"))
+    orders = headers.join(repeats, "ord_id", "left").select(
+        "ord_id", "line_count", or_zero("repeats").alias("repeated_lines"), *_HEADER_COUNTS
+    )
     return orders.where((F.col("repeated_lines") > 0) | (F.greatest(*_HEADER_COUNTS) > 1))

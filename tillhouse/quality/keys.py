@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import AMOUNT, line_sales, or_zero
+from tillhouse.functions.money import AMOUNT, SALES, or_zero
 from tillhouse.functions.text import clean_code
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.stacking import stack
@@ -61,7 +61,7 @@ def customer_id_problems(
     ordered = (
         crm_lines.where(cust_id.isNotNull())
         .groupBy(cust_id)
-        .agg(F.count("*").alias("order_lines"), F.sum(line_sales()).alias("sales"))
+        .agg(F.count("*").alias("order_lines"), SALES.total().alias("sales"))
     )
     extra_copies = F.greatest(or_zero("current_keys") - 1, F.lit(0))
     return (

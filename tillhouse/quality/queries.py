@@ -4,31 +4,35 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.gold import REPORTING_DATE, Gold, gold_from_sources
-from tillhouse.plans.star import Star, build_star
+from tillhouse.plans.gold import Gold
+from tillhouse.plans.star import Star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import gate, grain, keys, profile, run_history, totals, values
-from tillhouse.sources.extracts import Sources, read_sources, read_table
+from tillhouse.reports.on_demand import OnDemand
+from tillhouse.sources.extracts import read_sources, read_table
 
 
 def post_run_quick_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row count per layer and the two top-line totals."""
-    sources, star, gold = _layers(spark, data_dir)
-    return totals.quick_checks(sources.crm_cust_info, star.dim_customer, gold.sales_analytics)
+    derived = OnDemand(spark, data_dir)
+    records, sales = derived.table("crm_cust_info"), derived.sales_without_customers()
+    return totals.quick_checks(records, derived.dim_customer, sales)
 
 
 def dq_release_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run all checks, store their results and say whether the load may be released."""
-    rules = read_table(spark, data_dir, "kpi_thresholds")
-    violations = gate.count_violations(*_layers(spark, data_dir), rules)
+    derived = OnDemand(spark, data_dir)
+    sources, (star, gold) = read_sources(spark, data_dir), _countable_layers(derived)
+    bands = totals.threshold_results(derived.sales(), derived.table("kpi_thresholds"))
+    violations = gate.count_violations(sources, star, gold, bands)
     return gate.release_gate(violations, Warehouse.at(spark, target).ops, str(uuid4())).checks
 
 
 def dq_orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that link to no customer or no product."""
-    sources = read_sources(spark, data_dir)
-    star = build_star(sources)
-    return keys.orphan_lines(sources.crm_sales_details, star.dim_customer, star.dim_product)
+    derived = OnDemand(spark, data_dir)
+    lines = derived.table("crm_sales_details")
+    return keys.orphan_lines(lines, derived.dim_customer, derived.dim_product)
 
 
 def dq_sales_value_rules(
@@ -54,9 +58,9 @@ def dq_product_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and repeated customer ids, with the sales that shared ids count twice."""
-    sources = read_sources(spark, data_dir)
-    customers = build_star(sources).dim_customer
-    return keys.customer_id_problems(sources.crm_cust_info, customers, sources.crm_sales_details)
+    derived = OnDemand(spark, data_dir)
+    records, lines = derived.table("crm_cust_info"), derived.table("crm_sales_details")
+    return keys.customer_id_problems(records, derived.dim_customer, lines)
 
 
 def dq_key_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +80,14 @@ def dq_order_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row gained or lost between bronze, silver and gold, by cause."""
-    return totals.layer_reconciliation(*_layers(spark, data_dir))
+    star, gold = _countable_layers(OnDemand(spark, data_dir))
+    return totals.layer_reconciliation(read_sources(spark, data_dir), star, gold)
 
 
 def dq_kpi_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-line metrics against the bands that analysts expect."""
-    gold = gold_from_sources(read_sources(spark, data_dir), REPORTING_DATE)
-    return totals.threshold_results(gold.sales_analytics, read_table(spark, data_dir, "kpi_thresholds"))
+    derived = OnDemand(spark, data_dir)
+    return totals.threshold_results(derived.sales(), derived.table("kpi_thresholds"))
 
 
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +105,8 @@ def run_log_row_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history.row_drift(read_table(spark, data_dir, "etl_run_log"))
 
 
-def _layers(spark: SparkSession, data_dir: str) -> tuple[Sources, Star, Gold]:
-    sources = read_sources(spark, data_dir)
-    return sources, build_star(sources), gold_from_sources(sources, REPORTING_DATE)
+def _countable_layers(derived: OnDemand) -> tuple[Star, Gold]:
+    """Silver and gold with all their rows; the lines lack the customer, as they are only counted."""
+    lines = derived.sales_without_customers()
+    star = Star(derived.dim_customer, derived.dim_product, lines)
+    return star, Gold(derived.dim_customer_info, derived.dim_product_info, lines)

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import AMOUNT, or_zero, sql_line_sales
+from tillhouse.functions.money import AMOUNT, or_zero
 from tillhouse.functions.text import clean_code
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.stacking import stack
@@ -23,7 +23,7 @@ VALID_LINES = "valid_order_lines"
 
 def invalid_lines(crm_lines: DataFrame) -> DataFrame:
     """The order lines with a senseless quantity, price or amount, in full and with their flags."""
-    found = {"line_amount": sql_line_sales().cast(AMOUNT), **_value_flags()}
+    found = {"line_amount": _line_amount().cast(AMOUNT), **_value_flags()}
     return crm_lines.where(_breaks_value_rule()).withColumns(found)
 
 
@@ -88,11 +88,15 @@ def width_breaches(sources: Sources) -> DataFrame:
     return per_table.select("source_table", F.inline("columns"))
 
 
+def _line_amount() -> Column:
+    return F.col("qty") * F.col("unit_price")
+
+
 def _value_flags() -> dict[str, Column]:
     rules = (
         ~_holds(F.col("qty") > 0),
         ~_holds(F.col("unit_price") >= 0),
-        _holds(F.abs(sql_line_sales()) > MAX_AMOUNT),
+        _holds(F.abs(_line_amount()) > MAX_AMOUNT),
     )
     return dict(zip(VALUE_FLAGS, rules))
 

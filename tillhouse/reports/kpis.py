@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import AMOUNT, or_zero
-from tillhouse.reports.measures import rolled_up, summarise, summarise_levels
+from tillhouse.reports.measures import rolled_up, summarise, summarise_levels, with_date_parts
 
 CORE_MEASURES = (
     "total_sales",
@@ -43,11 +43,12 @@ def slicer_cube(sales: DataFrame) -> DataFrame:
 
 def slicer_values(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """What each slicer lists: the calendar's years, and the values found on the lines."""
-    undated = F.col("order_date").isNull().alias("undated")
+    undated = F.col("order_year").isNull().alias("undated")
     offers = [F.struct(F.lit(c).alias("slicer"), F.col(c).alias("slicer_value")) for c in SLICED]
     no_year = F.struct(F.lit("year").alias("slicer"), F.lit(None).alias("slicer_value"))
     on_lines = (
-        sales.select(*SLICED, undated)
+        with_date_parts(sales, ["order_year"])
+        .select(*SLICED, undated)
         .distinct()
         .select(F.inline(F.array_compact(F.array(*offers, F.when(F.col("undated"), no_year)))))
     )

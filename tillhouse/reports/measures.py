@@ -4,7 +4,7 @@ The dashboard reads a missing number as 0, counts a missing key as one more valu
 a ratio without a divisor. The measures named `sql_...` follow SQL's null rules instead.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -22,14 +22,19 @@ from tillhouse.operators.aggregation import (
 )
 
 
-class Sum(NamedTuple):
-    """The sum of a value per line; with nothing to add it is 0, or null if `nullable`."""
+class Money(NamedTuple):
+    """The sum of an amount per line; with nothing to add it is 0, or null if `nullable`."""
 
-    per_line: Callable[[], Column]
-    result_type: str = money.AMOUNT
+    amount: money.LineAmount
     nullable: bool = False
 
 
+class Tally(NamedTuple):
+    """The sum of a whole number per line, given as SQL; 0 with nothing to add."""
+
+    per_line: str
+
+
 class Ratio(NamedTuple):
     """One measure over another; without a divisor it is 0, or null if `nullable`."""
 
@@ -38,12 +43,12 @@ class Ratio(NamedTuple):
     nullable: bool = False
 
 
-MEASURES: dict[str, Sum | Distinct | Ratio] = {
-    "total_sales": Sum(money.line_sales),
-    "gross_profit": Sum(money.line_profit),
-    "units": Sum(lambda: F.col("qty"), "bigint"),
-    "line_count": Sum(lambda: F.lit(1), "bigint"),
-    "categorised_lines": Sum(lambda: F.col("category").isNotNull().cast("int"), "bigint"),
+MEASURES: dict[str, Money | Tally | Distinct | Ratio] = {
+    "total_sales": Money(money.SALES),
+    "gross_profit": Money(money.PROFIT),
+    "units": Tally("qty"),
+    "line_count": Tally("1"),
+    "categorised_lines": Tally("if(category IS NULL, 0, 1)"),
     "total_orders": Distinct("order_id", count_null=True),
     "unique_customers": Distinct("cust_key", count_null=True),
     "profit_margin": Ratio("gross_profit", "total_sales"),
@@ -51,8 +56,8 @@ MEASURES: dict[str, Sum | Distinct | Ratio] = {
     "profit_per_customer": Ratio("gross_profit", "unique_customers"),
     "avg_selling_price": Ratio("total_sales", "units"),
     "avg_order_value": Ratio("total_sales", "total_orders"),
-    "sql_total_sales": Sum(money.sql_line_sales, nullable=True),
-    "sql_gross_profit": Sum(money.sql_line_profit, nullable=True),
+    "sql_total_sales": Money(money.SALES, nullable=True),
+    "sql_gross_profit": Money(money.SQL_PROFIT, nullable=True),
     "sql_total_orders": Distinct("order_id"),
     "sql_unique_customers": Distinct("cust_key"),
     "sql_profit_margin": Ratio("sql_gross_profit", "sql_total_sales", nullable=True),
@@ -60,19 +65,20 @@ MEASURES: dict[str, Sum | Distinct | Ratio] = {
 
 # What lines can be grouped by besides their own columns. These equal the calendar's attributes,
 # but computing them from the date spares every report a join.
-DATE_PARTS: dict[str, Callable[[], Column]] = {
-    "order_year": lambda: F.year("order_date"),
-    "quarter_number": lambda: F.quarter("order_date"),
-    "month_number": lambda: F.month("order_date"),
-    "month_start": lambda: F.trunc("order_date", "month"),
-    "week_start": lambda: F.trunc("order_date", "week"),
+DATE_PARTS = {
+    "order_year": "year(order_date)",
+    "quarter_number": "quarter(order_date)",
+    "month_number": "month(order_date)",
+    "year_start": "trunc(order_date, 'year')",
+    "month_start": "trunc(order_date, 'month')",
+    "week_start": "trunc(order_date, 'week')",
 }
 
 
 def summarise(sales: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per group of lines, with the columns `by` and then the named measures."""
-    totals = aggregate(_with_date_parts(sales, by), by, _sums(measures), _counts(measures))
-    return totals.select(*by, *map(_value, measures))
+    totals = aggregate(with_date_parts(sales, by), by, _sums(sales, measures), _counts(measures))
+    return _evaluate(totals, by, measures)
 
 
 def summarise_each(sales: DataFrame, wanted: Mapping[Keys, Sequence[str]]) -> DataFrame:
@@ -83,8 +89,8 @@ def summarise_each(sales: DataFrame, wanted: Mapping[Keys, Sequence[str]]) -> Da
     keys = list(dict.fromkeys(chain(*wanted)))
     measures = list(dict.fromkeys(chain(*wanted.values())))
     groupings = {by: _counts(own) for by, own in wanted.items()}
-    totals = aggregate_each(_with_date_parts(sales, keys), groupings, _sums(measures))
-    return totals.select(GROUPING_NO, *keys, *map(_value, measures))
+    totals = aggregate_each(with_date_parts(sales, keys), groupings, _sums(sales, measures))
+    return _evaluate(totals, [GROUPING_NO, *keys], measures)
 
 
 def summarise_levels(
@@ -95,9 +101,19 @@ def summarise_levels(
     Counts and ratios are right at every level; they are never added up from finer groups.
     """
     keys = list(dict.fromkeys(chain(*levels)))
-    lines = _with_date_parts(sales, keys)
-    totals = aggregate_subtotals(lines, levels, _sums(measures), _counts(measures))
-    return totals.select(GROUPING_NO, *keys, *map(_value, measures))
+    lines = with_date_parts(sales, keys)
+    totals = aggregate_subtotals(lines, levels, _sums(sales, measures), _counts(measures))
+    return _evaluate(totals, [GROUPING_NO, *keys], measures)
+
+
+def partial_sums(sales: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Lines condensed to one row per `by`, which the functions above take in place of the lines.
+
+    Grouping and counting then work on the columns `by` and on those joined later. Sums that no
+    measure asks for are never computed.
+    """
+    sums = [F.sum(part).alias(name) for name, part in _sums(sales, MEASURES).items()]
+    return with_date_parts(sales, by).groupBy(*by).agg(*sums)
 
 
 def rolled_up(key: str, levels: Sequence[Keys]) -> Column:
@@ -105,12 +121,13 @@ def rolled_up(key: str, levels: Sequence[Keys]) -> Column:
     return F.col(GROUPING_NO).isin([no for no, level in enumerate(levels) if key not in level])
 
 
-def _with_date_parts(sales: DataFrame, keys: Iterable[str]) -> DataFrame:
-    parts = {key: DATE_PARTS[key]() for key in keys if key in DATE_PARTS}
-    return sales.withColumns(parts) if parts else sales
+def with_date_parts(sales: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """The sales with those of `keys` that are DATE_PARTS and not among their columns yet."""
+    missing = [key for key in keys if key in DATE_PARTS and key not in sales.columns]
+    return sales.selectExpr("*", *(f"{DATE_PARTS[key]} AS {key}" for key in missing))
 
 
-def _ingredients(measures: Iterable[str]) -> dict[str, Sum | Distinct]:
+def _ingredients(measures: Iterable[str]) -> dict[str, Money | Tally | Distinct]:
     needed = {}
     for name in measures:
         measure = MEASURES[name]
@@ -121,9 +138,14 @@ def _ingredients(measures: Iterable[str]) -> dict[str, Sum | Distinct]:
     return needed
 
 
-def _sums(measures: Iterable[str]) -> dict[str, Column]:
-    needed = _ingredients(measures).items()
-    return {name: measure.per_line() for name, measure in needed if isinstance(measure, Sum)}
+def _sums(sales: DataFrame, measures: Iterable[str]) -> dict[str, Column]:
+    parts = {}
+    for name, measure in _ingredients(measures).items():
+        if isinstance(measure, Money):
+            parts[f"_{name}_low"], parts[f"_{name}_high"] = measure.amount.parts()
+        elif isinstance(measure, Tally):
+            parts[f"_{name}"] = F.expr(measure.per_line)
+    return {name: F.col(name) if name in sales.columns else part for name, part in parts.items()}
 
 
 def _counts(measures: Iterable[str]) -> dict[str, Distinct]:
@@ -131,13 +153,21 @@ def _counts(measures: Iterable[str]) -> dict[str, Distinct]:
     return {name: measure for name, measure in needed if isinstance(measure, Distinct)}
 
 
+def _evaluate(totals: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    ingredients = {name: _value(name) for name in _ingredients(measures)}
+    shown = [name if name in ingredients else _value(name).alias(name) for name in measures]
+    return totals.withColumns(ingredients).select(*keys, *shown)
+
+
 def _value(name: str) -> Column:
-    """A measure in terms of the aggregated sums and counts."""
     match MEASURES[name]:
-        case Sum(_, result_type, nullable):
-            value = (F.col(name) if nullable else money.or_zero(name)).cast(result_type)
+        case Money(_, nullable):
+            amount = money.amount_from_parts(F.col(f"_{name}_low"), F.col(f"_{name}_high"))
+            return amount if nullable else money.or_zero(amount)
+        case Tally():
+            return money.or_zero(f"_{name}")
         case Ratio(numerator, divisor, nullable):
-            value = (money.ratio_or_null if nullable else money.ratio_or_zero)(numerator, divisor)
+            ratio = money.ratio_or_null if nullable else money.ratio_or_zero
+            return ratio(numerator, divisor)
         case _:
-            value = F.col(name)
-    return value.alias(name)
+            return F.col(name)

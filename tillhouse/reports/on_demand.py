@@ -1,0 +1,93 @@
+"""Silver and gold computed from a data folder as a query needs them, with nothing stored."""
+
+from datetime import date
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.functions.dates import day_of
+from tillhouse.operators.lookup import fits_broadcast, lookup
+from tillhouse.plans import gold, star
+from tillhouse.plans.star import LINE_SPREAD
+from tillhouse.reports.filters import Selection
+from tillhouse.reports.measures import partial_sums
+from tillhouse.sources.extracts import read_table
+from tillhouse.sources.scratch import materialize
+
+
+class OnDemand:
+    """The dimensions and the gold sales of a data folder, on the dates that `dates` selects.
+
+    Joining the lines to the customers is the one step that shuffles all lines, so the sales come
+    in several forms, and a query takes the cheapest that has its columns. Lookups that it does not
+    use, such as those in the ERP tables, are dropped by the optimizer.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        as_of: date = gold.REPORTING_DATE,
+        dates: Selection | None = None,
+    ) -> None:
+        self._spark, self._data_dir, self._as_of, self._dates = spark, data_dir, as_of, dates
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        """The silver customer dimension."""
+        return star.dim_customer(*map(self.table, ["crm_cust_info", "erp_cust_info", "erp_locations"]))
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        """The silver product dimension."""
+        return star.dim_product(self.table("crm_prd_info"))
+
+    @cached_property
+    def dim_customer_info(self) -> DataFrame:
+        """The gold customer dimension."""
+        return gold.dim_customer_info(self.dim_customer, self._as_of)
+
+    @cached_property
+    def dim_product_info(self) -> DataFrame:
+        """The gold product dimension."""
+        return gold.dim_product_info(self.dim_product)
+
+    def table(self, name: str) -> DataFrame:
+        """One of the folder's own tables."""
+        return read_table(self._spark, self._data_dir, name)
+
+    def sales(self) -> DataFrame:
+        """The gold sales lines with all their columns."""
+        return gold.enrich_lines(self._crm_lines, self.dim_customer_info, self.dim_product_info)
+
+    def product_lines(self) -> DataFrame:
+        """Each raw line exactly once, with its product's columns and its `customer_id`."""
+        lines = star.order_lines(self._crm_lines).withColumn("order_date", day_of("order_date"))
+        return lookup(lines, self.dim_product_info, "prd_key", LINE_SPREAD)
+
+    def sales_without_customers(self) -> DataFrame:
+        """The gold sales lines without the customer's columns.
+
+        All that customers do to the other columns is repeat the lines of an id that several keys
+        share. Such ids are few as a rule, so the lines are not shuffled.
+        """
+        customers = star.latest_customer_records(self.table("crm_cust_info"))
+        shared = customers.groupBy("customer_id").count().where("count > 1")
+        repeats = shared.selectExpr("customer_id", "explode(sequence(1, count)) AS copy")
+        if not fits_broadcast(repeats):
+            repeats = materialize(repeats)
+        repeated = lookup(self.product_lines(), repeats, "customer_id", LINE_SPREAD)
+        return repeated.drop("customer_id", "copy")
+
+    def sales_per_customer(self, *by: str) -> DataFrame:
+        """The `partial_sums` of the lines per customer and `by`, with the customer's columns.
+
+        Summing comes before the join, so even the walk-in account is only a few rows in it.
+        """
+        sums = partial_sums(self.product_lines(), ["customer_id", *by])
+        return sums.join(self.dim_customer_info, "customer_id", "left").fillna({"customer_name": ""})
+
+    @cached_property
+    def _crm_lines(self) -> DataFrame:
+        lines = self.table("crm_sales_details")
+        return lines.where(self._dates.date_filter("order_date")) if self._dates else lines

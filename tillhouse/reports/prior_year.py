@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import line_sales, ratio_or_zero, total
+from tillhouse.functions.money import ratio_or_zero, total
 from tillhouse.reports.filters import EVERYTHING, Selection
+from tillhouse.reports.measures import summarise
 
 
 def year_over_year(
@@ -25,11 +26,8 @@ def year_over_year(
 
     The lines are scanned once and reduced to daily sums; all else works on days.
     """
-    daily = (
-        sales.where(selection.attribute_filter())
-        .groupBy(F.col("order_date").alias("day"), *by)
-        .agg(F.sum(line_sales()).alias("sales"))
-    )
+    selected = sales.where(selection.attribute_filter())
+    daily = summarise(selected, ["order_date", *by], ["total_sales"]).toDF("day", *by, "sales")
     days = _days_of_both_years(calendar.where(selection.date_filter("calendar_date")), period)
     sold, is_prior = F.col("sales"), F.col("is_prior")
     compared = (

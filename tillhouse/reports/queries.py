@@ -4,36 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import AMOUNT
-from tillhouse.plans.gold import derive_sales
 from tillhouse.reports import calendars, kpis, model_export, pages, saved_selections, visuals
 from tillhouse.reports.drilldown import drilldown
 from tillhouse.reports.filters import EVERYTHING, OPENING_SELECTION, Selection
+from tillhouse.reports.on_demand import OnDemand
 from tillhouse.reports.prior_year import daily_year_over_year, year_over_year
 from tillhouse.sources.extracts import read_table
 from tillhouse.sources.layers import Layer
 from tillhouse.sources.schemas import MONEY
 from tillhouse.sources.scratch import scratch_folder
 
+_MONTH = ("order_year", "month_number")
+
 
 def report_executive_page(
     spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
 ) -> DataFrame:
     """Every data point of the executive overview page."""
-    return pages.executive_page(derive_sales(spark, data_dir), selection)
+    return pages.executive_page(OnDemand(spark, data_dir).sales(), selection)
 
 
 def report_customer_page(
     spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
 ) -> DataFrame:
     """Every data point of the customer analysis page."""
-    return pages.customer_page(derive_sales(spark, data_dir), selection)
+    return pages.customer_page(OnDemand(spark, data_dir).sales(), selection)
 
 
 def report_product_page(
     spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
 ) -> DataFrame:
     """Every data point of the product analysis page."""
-    return pages.product_page(derive_sales(spark, data_dir), selection)
+    derived = OnDemand(spark, data_dir)
+    by_customer = selection.provinces or selection.segments
+    sales = derived.sales() if by_customer else derived.sales_without_customers()
+    return pages.product_page(sales, selection)
 
 
 def report_model_refresh(
@@ -41,7 +46,7 @@ def report_model_refresh(
 ) -> DataFrame:
     """Export the dashboard's extract and read it back, each line with its calendar day."""
     export = Layer(spark, target or scratch_folder(spark, "model").path)
-    model_export.export_model(derive_sales(spark, data_dir), export)
+    model_export.export_model(OnDemand(spark, data_dir).sales(), export)
     model = export.current()
     lines = calendars.with_calendar(model.read(model_export.SALES), model.read(model_export.CALENDAR))
     unit_profit = F.col("unit_price").cast(MONEY) - F.col("cost").cast(MONEY)
@@ -70,123 +75,125 @@ def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def padded_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole-year calendars behind the order date and birthdate hierarchies."""
-    sales = derive_sales(spark, data_dir)
-    return calendars.padded_calendars(sales, order="order_date", birth="birthdate")
+    sales = OnDemand(spark, data_dir).sales_per_customer("year_start")
+    return calendars.padded_calendars(sales, order="year_start", birth="birthdate")
 
 
 def sales_date_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit, orders and customers at every level of the order date hierarchy."""
     measures = ["total_sales", "gross_profit", "total_orders", "unique_customers"]
-    return drilldown(derive_sales(spark, data_dir), "order_date", measures, "undated", "total")
+    return drilldown(OnDemand(spark, data_dir).sales(), "order_date", measures, "undated", "total")
 
 
 def sales_birthdate_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, orders and customers at every level of the buyers' birthdate hierarchy."""
     measures = ["total_sales", "total_orders", "unique_customers"]
-    return drilldown(derive_sales(spark, data_dir), "birthdate", measures, "unknown")
+    return drilldown(OnDemand(spark, data_dir).sales(), "birthdate", measures, "unknown")
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine core measures per year."""
-    return kpis.kpi_cards(_shown_sales(spark, data_dir))
+    return kpis.kpi_cards(_shown(spark, data_dir).sales())
 
 
 def kpi_slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core measures per year for every combination of province, segment and price tier."""
-    return kpis.slicer_cube(_shown_sales(spark, data_dir))
+    return kpis.slicer_cube(_shown(spark, data_dir).sales())
 
 
 def kpi_sql_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics per category under SQL's null rules, next to the dashboard's profit."""
-    return kpis.sql_definitions(derive_sales(spark, data_dir))
+    return kpis.sql_definitions(OnDemand(spark, data_dir).sales())
 
 
 def default_column_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the numeric sales columns per year and channel."""
-    return kpis.column_totals(derive_sales(spark, data_dir))
+    return kpis.column_totals(OnDemand(spark, data_dir).sales())
 
 
 def slicer_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the four slicers offer."""
     shown_days = order_calendar(spark, data_dir).where(EVERYTHING.date_filter("calendar_date"))
-    return kpis.slicer_values(_shown_sales(spark, data_dir), shown_days)
+    sales = _shown(spark, data_dir).sales_per_customer("order_year", "price_tier")
+    return kpis.slicer_values(sales, shown_days)
 
 
 def yoy_growth_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's sales against the same stretch of the year before."""
-    sales, calendar = derive_sales(spark, data_dir), order_calendar(spark, data_dir)
-    return year_over_year(sales, calendar, ["order_year"])
+    sales = OnDemand(spark, data_dir).sales_without_customers()
+    return year_over_year(sales, order_calendar(spark, data_dir), ["order_year"])
 
 
 def yoy_monthly_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's monthly sales against its own a year earlier."""
-    sales, calendar = derive_sales(spark, data_dir), order_calendar(spark, data_dir)
-    return year_over_year(sales, calendar, ["order_year", "month_number"], by=["province"])
+    sales = OnDemand(spark, data_dir).sales()
+    return year_over_year(sales, order_calendar(spark, data_dir), _MONTH, by=["province"])
 
 
 def yoy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales against the same date a year earlier."""
-    return daily_year_over_year(derive_sales(spark, data_dir), order_calendar(spark, data_dir))
+    sales = OnDemand(spark, data_dir).sales_without_customers()
+    return daily_year_over_year(sales, order_calendar(spark, data_dir))
 
 
 def sales_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's provinces, ranked by sales."""
-    return visuals.sales_by_province(_shown_sales(spark, data_dir))
+    return visuals.sales_by_province(_shown(spark, data_dir).sales_per_customer("order_year"))
 
 
 def order_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's orders and average order value by channel."""
-    return visuals.order_channel_mix(_shown_sales(spark, data_dir))
+    return visuals.order_channel_mix(_shown(spark, data_dir).sales_without_customers())
 
 
 def monthly_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per customer and per unit, month by month."""
-    return visuals.monthly_unit_economics(_shown_sales(spark, data_dir))
+    return visuals.monthly_unit_economics(_shown(spark, data_dir).sales_per_customer(*_MONTH))
 
 
 def monthly_sales_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit and margin, month by month."""
-    return visuals.monthly_sales_margin(_shown_sales(spark, data_dir))
+    return visuals.monthly_sales_margin(_shown(spark, data_dir).sales_without_customers())
 
 
 def top_customers_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten most profitable customer names."""
-    return visuals.top_customers_by_profit(_shown_sales(spark, data_dir))
+    return visuals.top_customers_by_profit(_shown(spark, data_dir).sales_per_customer("order_year"))
 
 
 def age_gender_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per customer by age group and gender."""
-    return visuals.age_gender_matrix(_shown_sales(spark, data_dir))
+    return visuals.age_gender_matrix(_shown(spark, data_dir).sales_per_customer("order_year"))
 
 
 def monthly_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying customers and the profit on each, month by month."""
-    return visuals.monthly_customer_value(_shown_sales(spark, data_dir))
+    return visuals.monthly_customer_value(_shown(spark, data_dir).sales_per_customer(*_MONTH))
 
 
 def segment_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How new, regular and loyal customers share each month's sales."""
-    return visuals.segment_sales_by_month(_shown_sales(spark, data_dir))
+    return visuals.segment_sales_by_month(_shown(spark, data_dir).sales_per_customer(*_MONTH))
 
 
 def product_performance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's sales, selling price and margin within its price tier."""
-    return visuals.product_performance_matrix(_shown_sales(spark, data_dir))
+    return visuals.product_performance_matrix(_shown(spark, data_dir).sales_without_customers())
 
 
 def product_catalogue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and orders per category and product, with a total row for each year."""
-    return visuals.product_catalogue_totals(_shown_sales(spark, data_dir))
+    return visuals.product_catalogue_totals(_shown(spark, data_dir).sales_without_customers())
 
 
 def orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's categories, ranked by the orders that touch them."""
-    return visuals.orders_by_category(_shown_sales(spark, data_dir))
+    return visuals.orders_by_category(_shown(spark, data_dir).product_lines())
 
 
 def price_tier_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's price tiers, ranked by sales."""
-    return visuals.price_tier_composition(_shown_sales(spark, data_dir))
+    return visuals.price_tier_composition(_shown(spark, data_dir).sales_without_customers())
 
 
 def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,9 +211,9 @@ def selection_product_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_selections.selection_products(*_sales_and_selections(spark, data_dir))
 
 
-def _shown_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return EVERYTHING.apply(derive_sales(spark, data_dir))
+def _shown(spark: SparkSession, data_dir: str) -> OnDemand:
+    return OnDemand(spark, data_dir, dates=EVERYTHING)
 
 
 def _sales_and_selections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return derive_sales(spark, data_dir), read_table(spark, data_dir, "report_selections")
+    return OnDemand(spark, data_dir).sales(), read_table(spark, data_dir, "report_selections")

@@ -5,7 +5,7 @@ to a new folder, and one small release file then names the folders that make up
 
     silver/_releases/0000000007.json
     silver/dim_customer/load-<id>/
-    silver/fact_orders/load-<id>/month=2021-03-01/
+    silver/fact_orders/load-<id>/month=202103/
 
 Readers follow the newest release file. Published folders are never changed or deleted, so a
 DataFrame keeps showing the release it was read from.
@@ -19,17 +19,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import month_of
 from tillhouse.sources.extracts import local_table
 from tillhouse.sources.files import Folder, OwnFolder
 
-UNDATED = "undated"
 MAX_APPENDED_FOLDERS = 32
 
 
 def month_label(date_column: str) -> Column:
-    """The name of the month folder that holds a row of a table stored by month."""
-    return F.coalesce(month_of(date_column).cast("string"), F.lit(UNDATED))
+    """The folder of a row in a table stored by month: 202103 for March 2021, 0 without a date."""
+    return F.expr(f"coalesce(year({date_column}) * 100 + month({date_column}), 0)")
 
 
 class Layer:
@@ -91,22 +89,15 @@ class Release:
         """The schema with which a table was written."""
         return StructType.fromJson(self._entry(table)["schema"])
 
-    def paths(self, table: str, months: Collection[str] | None = None) -> list[str]:
+    def paths(self, table: str, months: Collection[int] | None = None) -> list[str]:
         """The folders of a table, or those of the given `month_label` values only."""
         return [
             f"{self._folder.path}/{folder}"
             for folder in self._entry(table)["folders"]
-            if months is None or _month(folder) in months
+            if months is None or month_of_folder(folder) in months
         ]
 
-    def month_folders(self, table: str) -> dict[str, list[str]]:
-        """The folders behind each month of a table; while they stay the same, so do its rows."""
-        months: dict[str, list[str]] = {}
-        for folder in self._entry(table)["folders"]:
-            months.setdefault(_month(folder), []).append(folder)
-        return months
-
-    def read(self, table: str, months: Collection[str] | None = None) -> DataFrame:
+    def read(self, table: str, months: Collection[int] | None = None) -> DataFrame:
         """The rows of a table, or those of the given `month_label` values only."""
         return self.read_paths(table, self.paths(table, months))
 
@@ -166,10 +157,11 @@ class Draft(Release):
         return self.append(table, rows, by_month_of)
 
     def replace_months(
-        self, table: str, rows: DataFrame, by_month_of: str, months: Collection[str]
+        self, table: str, rows: DataFrame, by_month_of: str, months: Collection[int]
     ) -> int:
         """Put `rows` in the place of some months of a table; the others are not rewritten."""
-        self._forget(table, [f for f in self._entry(table)["folders"] if _month(f) in months])
+        folders = self._entry(table)["folders"]
+        self._forget(table, [folder for folder in folders if month_of_folder(folder) in months])
         return self.append(table, rows, by_month_of)
 
     def append(self, table: str, rows: DataFrame, by_month_of: str | None = None) -> int:
@@ -222,8 +214,9 @@ def _write(rows: DataFrame, path: str, by_month_of: str | None) -> int:
     return written.get["rows"]
 
 
-def _month(folder: str) -> str:
+def month_of_folder(folder: str) -> int:
+    """The `month_label` of the rows in one of the `paths` of a table stored by month."""
     _, separator, month = folder.rpartition("/month=")
     if not separator:
         raise ValueError(f"{folder} is not stored by month")
-    return month
+    return int(month)

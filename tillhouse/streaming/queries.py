@@ -6,11 +6,11 @@ same `target`, it goes on with the files that are new since.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.gold import derive_gold, publish_gold
+from tillhouse.plans.gold import publish_gold
 from tillhouse.plans.run_log import RunLog
-from tillhouse.plans.star import dim_product
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.extracts import read_table, stream_table
+from tillhouse.reports.on_demand import OnDemand
+from tillhouse.sources.extracts import stream_table
 from tillhouse.streaming import customers, ingest, sales
 
 
@@ -30,12 +30,13 @@ def stream_sales_enrichment(
     """Append arriving order lines to the gold sales; the dimensions are built on the first call."""
     warehouse = Warehouse.at(spark, target)
     if not {"dim_customer_info", "dim_product_info"} <= set(warehouse.gold.current().tables):
-        buyers, products, _ = derive_gold(spark, data_dir)
+        derived = OnDemand(spark, data_dir)
+        buyers, products = derived.dim_customer_info, derived.dim_product_info
         with RunLog(warehouse.ops) as log:
             publish_gold(warehouse.gold, log, dim_customer_info=buyers, dim_product_info=products)
     lines = stream_table(spark, data_dir, "crm_sales_details")
     sales.enrich_sales(lines, warehouse.gold).awaitTermination()
-    return warehouse.gold.read(sales.SALES)
+    return warehouse.gold.read(sales.ENRICHED_SALES)
 
 
 def stream_daily_channel_sales(
@@ -44,7 +45,7 @@ def stream_daily_channel_sales(
     """Daily sales and profit per channel, kept current from arriving order lines."""
     gold = Warehouse.at(spark, target).gold
     lines = stream_table(spark, data_dir, "crm_sales_details")
-    products = dim_product(read_table(spark, data_dir, "crm_prd_info"))
+    products = OnDemand(spark, data_dir).dim_product
     sales.track_daily_sales(lines, products, gold).awaitTermination()
     return gold.read(sales.DAILY_SALES)
 

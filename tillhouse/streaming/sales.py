@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import day_of
-from tillhouse.functions.money import line_sales, or_zero, total
+from tillhouse.functions.money import SALES, or_zero, total
 from tillhouse.operators.latest import greatest_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.gold import enrich_lines
@@ -14,7 +14,7 @@ from tillhouse.reports.measures import summarise
 from tillhouse.sources.layers import Draft, Layer
 from tillhouse.streaming.sinks import KeyedTable, start_stream
 
-SALES = "sales_analytics"
+ENRICHED_SALES = "sales_analytics"
 DAILY_SALES = "daily_channel_sales"
 ORDER_EXPORTS = KeyedTable("order_exports", ["ord_id", "exported_at"])
 ORDER_TOTALS = KeyedTable("order_totals", ["ord_id"])
@@ -25,10 +25,10 @@ def enrich_sales(crm_lines: DataFrame, gold: Layer, every: str | None = None) ->
 
     def write(draft: Draft, batch: DataFrame) -> None:
         dimensions = draft.read("dim_customer_info"), draft.read("dim_product_info")
-        draft.append(SALES, enrich_lines(batch, *dimensions))
-        draft.compact(SALES)
+        draft.append(ENRICHED_SALES, enrich_lines(batch, *dimensions))
+        draft.compact(ENRICHED_SALES)
 
-    return start_stream(crm_lines, gold, SALES, write, every=every)
+    return start_stream(crm_lines, gold, ENRICHED_SALES, write, every=every)
 
 
 def track_daily_sales(
@@ -73,7 +73,7 @@ def track_order_totals(
         .agg(
             F.count("*").alias("line_count"),
             or_zero(F.sum("qty")).alias("units"),
-            total(line_sales()).alias("order_value"),
+            SALES.total().alias("order_value"),
         )
     )
     figures = ["line_count", "units", "order_value"]
