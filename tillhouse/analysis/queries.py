@@ -10,7 +10,7 @@ from tillhouse.analysis.trends import weekly_trend
 from tillhouse.plans.gold import REPORTING_DATE
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.reports.filters import EVERYTHING
-from tillhouse.reports.on_demand import OnDemand
+from tillhouse.on_demand import OnDemand
 from tillhouse.sources.extracts import read_table
 
 

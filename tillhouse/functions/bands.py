@@ -1,14 +1,12 @@
 """The business's classes of customers and products."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of
-
 # Age groups, each with the age at which the next one starts.
 AGE_GROUPS = {"Under 25": 25, "25-34": 35, "35-44": 45, "45-54": 55}
 OLDEST_AGE_GROUP = "55+"
@@ -27,48 +25,47 @@ DAYS_PER_YEAR = Decimal("365.25")
 def age(birthdate: str, as_of: date) -> Column:
     """Completed years of life; in a common year, 29 February birthdays fall on the 28th."""
     years = _calendar_years(birthdate, as_of)
-    birthday_ahead = F.add_months(birthdate, years * 12) > F.lit(as_of)
-    return years - birthday_ahead.cast("int")
+    return F.expr(f"{years} - if(add_months({birthdate}, {years} * 12) > DATE '{as_of}', 1, 0)")
 
 
 def age_group(birthdate: str, as_of: date) -> Column:
     """The group for the age reached during the as-of year, so that it only changes at New Year."""
     years = _calendar_years(birthdate, as_of)
-    bands = [(years < limit, label) for label, limit in AGE_GROUPS.items()]
-    return _first_match([(years.isNull(), "Unknown"), *bands], OLDEST_AGE_GROUP)
+    bands = {label: f"{years} < {limit}" for label, limit in AGE_GROUPS.items()}
+    return _first_match({"Unknown": f"{birthdate} IS NULL", **bands}, OLDEST_AGE_GROUP)
 
 
 def tenure_days(created: str, as_of: date) -> Column:
     """Days since sign-up; negative for a record dated in the future."""
-    return F.datediff(F.lit(as_of), day_of(created))
+    return F.expr(_days(created, as_of))
 
 
 def tenure_years(created: str, as_of: date) -> Column:
     """Years since sign-up, to two places."""
-    return (tenure_days(created, as_of) / F.lit(DAYS_PER_YEAR)).cast("decimal(10,2)")
+    return F.expr(f"CAST({_days(created, as_of)} / {DAYS_PER_YEAR} AS DECIMAL(10, 2))")
 
 
 def customer_segment(created: str, as_of: date) -> Column:
     """The segment by calendar years since sign-up; undated records count as the oldest."""
     years = _calendar_years(created, as_of)
-    bands = [(years <= limit, label) for label, limit in SEGMENTS.items()]
+    bands = {label: f"{years} <= {limit}" for label, limit in SEGMENTS.items()}
     return _first_match(bands, LONGEST_SEGMENT)
 
 
 def price_tier(list_price: str) -> Column:
     """The tier of a list price; unpriced products fall into the lowest."""
-    price = F.col(list_price)
-    bands = [(price > limit, label) for label, limit in PRICE_TIERS.items()]
+    bands = {label: f"{list_price} > {limit}" for label, limit in PRICE_TIERS.items()}
     return _first_match(bands, LOWEST_PRICE_TIER)
 
 
-def _calendar_years(since: str, as_of: date) -> Column:
-    return as_of.year - F.year(since)
+def _calendar_years(since: str, as_of: date) -> str:
+    return f"({as_of.year} - year({since}))"
+
+
+def _days(since: str, as_of: date) -> str:
+    return f"datediff(DATE '{as_of}', CAST({since} AS DATE))"
 
 
-def _first_match(bands: Iterable[tuple[Column, str]], otherwise: str) -> Column:
-    first, *rest = bands
-    label = F.when(*first)
-    for band in rest:
-        label = label.when(*band)
-    return label.otherwise(otherwise)
+def _first_match(conditions: Mapping[str, str], otherwise: str) -> Column:
+    cases = " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in conditions.items())
+    return F.expr(f"CASE {cases} ELSE '{otherwise}' END")

@@ -22,15 +22,16 @@ class LineAmount:
 
     unit_cents: str
 
-    def parts(self) -> tuple[Column, Column]:
-        """The two integers of a line, whose sums `amount_from_parts` puts together."""
+    def parts(self) -> tuple[str, str]:
+        """SQL for the two integers of a line, whose sums `amount_from_parts` puts together."""
         low = f"(qty * (({self.unit_cents}) & {_LOW_MASK}))"
         high = f"qty * (({self.unit_cents}) >> {_LOW_BITS})"
-        return F.expr(f"{low} & {_LOW_MASK}"), F.expr(f"({low} >> {_LOW_BITS}) + {high}")
+        return f"{low} & {_LOW_MASK}", f"({low} >> {_LOW_BITS}) + {high}"
 
     def total(self) -> Column:
         """Aggregate: the sum over lines, 0 with nothing to add."""
-        return or_zero(amount_from_parts(*map(F.sum, self.parts())))
+        low, high = (f"sum({part})" for part in self.parts())
+        return F.expr(f"coalesce({amount_from_parts(low, high)}, 0)")
 
 
 def _cents(column: str) -> str:
@@ -47,10 +48,10 @@ PROFIT = LineAmount(f"coalesce({_cents('unit_price')}, 0) - coalesce({_cents('co
 SQL_PROFIT = LineAmount(f"{_cents('unit_price')} - {_cents('cost')}")
 
 
-def amount_from_parts(low: Column, high: Column) -> Column:
-    """The decimal amount that two summed `LineAmount.parts` stand for."""
-    cents = high.cast("decimal(20)") * (1 << _LOW_BITS) + low
-    return (cents * F.expr("0.01")).cast(AMOUNT)
+def amount_from_parts(low: str, high: str) -> str:
+    """SQL for the decimal amount that two summed `LineAmount.parts` stand for."""
+    cents = f"CAST({high} AS DECIMAL(20)) * {1 << _LOW_BITS} + {low}"
+    return f"CAST(({cents}) * 0.01 AS {AMOUNT})"
 
 
 def total(amount: Column | str) -> Column:
@@ -74,4 +75,4 @@ def ratio_or_zero(numerator: Column | str, divisor: Column | str) -> Column:
 
 
 def _as_double(column: Column | str) -> Column:
-    return (F.col(column) if isinstance(column, str) else column).cast("double")
+    return F.call_function("double", column)

@@ -22,17 +22,17 @@ def clean_code(column: str) -> Column:
 
 def standard_gender(column: str) -> Column:
     """Male, Female or Unknown, however the source spells it."""
-    code = F.upper(F.trim(column))
-    return (
-        F.when(code.isin("M", "MALE"), "Male")
-        .when(code.isin("F", "FEMALE"), "Female")
-        .otherwise("Unknown")
+    code = f"upper(trim({column}))"
+    return F.expr(
+        f"""CASE WHEN {code} IN ('M', 'MALE') THEN 'Male'
+                 WHEN {code} IN ('F', 'FEMALE') THEN 'Female'
+                 ELSE 'Unknown' END"""
     )
 
 
 def full_name(first_name: str, last_name: str) -> Column:
     """Both names with a space between them; the empty string if both are missing."""
-    return F.trim(F.concat_ws(" ", first_name, last_name))
+    return F.expr(f"trim(concat_ws(' ', {first_name}, {last_name}))")
 
 
 def usable_email(column: str) -> Column:

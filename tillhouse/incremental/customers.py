@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now
-from tillhouse.incremental.quarantine import add_to_quarantine
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.latest import ranked_columns
-from tillhouse.plans.silver import CUSTOMER_QUARANTINE, keyless_records, stamped
+from tillhouse.plans.quarantine import CUSTOMER_QUARANTINE, add_to_quarantine, keyless_records
+from tillhouse.plans.silver import stamped
 from tillhouse.plans.star import CUSTOMER_RANKING, latest_customer_records, with_erp_details
 from tillhouse.sources.layers import Layer
 

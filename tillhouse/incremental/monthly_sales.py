@@ -6,30 +6,32 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import AMOUNT, SALES, or_zero, total
 from tillhouse.operators.stacking import stack
-from tillhouse.sources.layers import Layer, month_label, month_of_folder
+from tillhouse.plans.fact_changes import month_label, months_changed, years_of
+from tillhouse.sources.layers import Layer
 
 MONTHLY_SALES = "monthly_channel_sales"
 
 _GROUP = ("month_start", "order_channel")
 
 
-def refresh_monthly_sales(gold: Layer, silver: Layer) -> list[int]:
-    """Summarise again the months whose facts have changed, and return them.
+def refresh_monthly_sales(gold: Layer, silver: Layer) -> list[int] | None:
+    """Summarise again the months whose facts have changed since the last refresh.
 
-    The summary remembers which fact folders it was made from, so it catches up after any number
-    of merges or full loads, also if an earlier refresh was interrupted.
+    Returns these months, or None if the summary was made from scratch, as it is the first time
+    and after a full load.
     """
     facts = silver.current()
-    now = facts.paths("fact_orders")
     with gold.draft() as draft:
-        came_or_went = set(now).symmetric_difference(draft.notes.get(MONTHLY_SALES, []))
-        stale = sorted(set(map(month_of_folder, came_or_went)))
-        summary = _summarise(facts.read("fact_orders", stale))
-        if MONTHLY_SALES in draft.tables:
+        stale = months_changed(facts, since_release=draft.notes.get(MONTHLY_SALES, 0))
+        if stale is None:
+            summary = _summarise(facts.read("fact_orders"))
+        else:
+            lines = facts.read("fact_orders", years_of(stale))
+            fresh = _summarise(lines.where(month_label("order_date").isin(stale)))
             kept = draft.read(MONTHLY_SALES).where(~month_label("month_start").isin(stale))
-            summary = summary.unionByName(kept)
+            summary = fresh.unionByName(kept)
         draft.replace(MONTHLY_SALES, summary)
-        draft.notes[MONTHLY_SALES] = now
+        draft.notes[MONTHLY_SALES] = facts.number
         draft.publish()
     return stale
 

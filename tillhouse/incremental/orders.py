@@ -4,29 +4,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now
-from tillhouse.incremental.quarantine import add_to_quarantine
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.lookup import lookup
-from tillhouse.plans.silver import quarantined, stamped
-from tillhouse.plans.star import LINE_SPREAD, fact_orders
-from tillhouse.sources.layers import Draft, Layer, month_label
+from tillhouse.plans.fact_changes import month_label, note_merge, years_of
+from tillhouse.plans.quarantine import ORDER_QUARANTINE, add_to_quarantine, quarantined
+from tillhouse.plans.silver import stamped
+from tillhouse.plans.star import LINE_SPREAD, fact_orders, order_lines
+from tillhouse.sources.layers import Draft, Layer
 from tillhouse.sources.scratch import materialize, scratch_folder
 
-ORDER_QUARANTINE = "rejected_order_lines"
-
 
 def merge_orders(silver: Layer, delta: DataFrame) -> list[int]:
     """Replace each order that the delta restates with its latest export; returns the months hit.
 
     An order is replaced only by an export later than the one it came from, so exports may be
-    applied in any order, or twice. The stored lines are searched by a narrow scan, only the months
+    applied in any order, or twice. The stored lines are searched by a narrow scan, only the years
     that lose or gain lines are rewritten, and readers get all of these at once.
     """
     has_id = F.col("ord_id").isNotNull()
     rejected = quarantined(delta.where(~has_id), "crm_sales_delta", "missing_order_id")
     with scratch_folder(silver.spark, "merge") as scratch, silver.draft() as draft:
-        dimensions = draft.read("dim_customer"), draft.read("dim_product")
-        offered = fact_orders(delta.where(has_id), *dimensions, "exported_at")
+        offered = order_lines(delta.where(has_id), "exported_at")
         moves, _ = concurrently(
             silver.spark,
             lambda: materialize(_moves(draft.read("fact_orders"), offered), scratch),
@@ -34,7 +32,9 @@ def merge_orders(silver: Layer, delta: DataFrame) -> list[int]:
         )
         months = sorted(month for (month,) in moves.select("month").distinct().collect())
         if months:
-            _rewrite_months(draft, months, offered, moves.select("order_id", "latest").distinct())
+            winners = moves.select("order_id", "latest").distinct()
+            _rewrite_years(draft, years_of(months), delta, winners)
+            note_merge(draft, months)
         draft.publish()
     return months
 
@@ -63,8 +63,10 @@ def _moves(stored: DataFrame, offered: DataFrame) -> DataFrame:
     return compared.where(is_newer & ~is_superseded).select("order_id", "latest", "month")
 
 
-def _rewrite_months(draft: Draft, months: list[int], offered: DataFrame, winners: DataFrame) -> None:
-    kept = lookup(draft.read("fact_orders", months), winners, "order_id", LINE_SPREAD, "left_anti")
-    restated = lookup(offered, winners, "order_id", LINE_SPREAD, "inner")
-    new = stamped(restated.where(F.col("exported_at") == F.col("latest")), "fact_orders", utc_now())
-    draft.replace_months("fact_orders", kept.unionByName(new), "order_date", months)
+def _rewrite_years(draft: Draft, years: set[int], delta: DataFrame, winners: DataFrame) -> None:
+    kept = lookup(draft.read("fact_orders", years), winners, "order_id", LINE_SPREAD, "left_anti")
+    exports = winners.withColumnRenamed("order_id", "ord_id")
+    restated = lookup(delta, exports, "ord_id", LINE_SPREAD, "inner").where("exported_at = latest")
+    dimensions = draft.read("dim_customer"), draft.read("dim_product")
+    new = stamped(fact_orders(restated, *dimensions, "exported_at"), "fact_orders", utc_now())
+    draft.replace_years("fact_orders", kept.unionByName(new), "order_date", years)

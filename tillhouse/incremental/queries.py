@@ -11,7 +11,7 @@ from tillhouse.incremental import history, monthly_sales, orphans
 from tillhouse.incremental.customers import upsert_customers
 from tillhouse.incremental.orders import merge_orders
 from tillhouse.plans.run_log import RunLog
-from tillhouse.plans.silver import load_dimension, load_star
+from tillhouse.plans.silver import CUSTOMERS, load_dimension, load_star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.extracts import Sources, read_sources, read_table
 from tillhouse.sources.layers import Layer
@@ -21,7 +21,7 @@ from tillhouse.sources.schemas import LOAD_STAMP
 def dim_customer_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The customer dimension after the nightly records, and what they did to each row."""
     silver, sources = Warehouse.at(spark, target).silver, read_sources(spark, data_dir)
-    load_dimension(silver, sources, "dim_customer")
+    load_dimension(silver, sources, CUSTOMERS)
     changes = _apply_customer_delta(silver, sources, data_dir).select("cust_key", "change_type")
     merged = silver.read("dim_customer").drop(LOAD_STAMP).join(changes, "cust_key", "left")
     return merged.withColumn("change_type", F.coalesce("change_type", F.lit("unchanged")))
@@ -42,7 +42,7 @@ def late_customer_repair(
 ) -> DataFrame:
     """The orphaned order lines that the nightly customer records give an owner, per customer."""
     silver, sources = Warehouse.at(spark, target).silver, read_sources(spark, data_dir)
-    load_dimension(silver, sources, "dim_customer")
+    load_dimension(silver, sources, CUSTOMERS)
     orphans.hold_orphans(silver, sources.crm_sales_details)
     _apply_customer_delta(silver, sources, data_dir)
     return orphans.repair_summary(orphans.repair_orphans(silver))

@@ -16,7 +16,7 @@ from tillhouse.learning.recommendations import recommend
 from tillhouse.learning.value_clusters import value_clusters
 from tillhouse.plans.gold import REPORTING_DATE
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.reports.on_demand import OnDemand
+from tillhouse.on_demand import OnDemand
 
 CUT_OFF = date(2024, 1, 1)
 FORECAST_MONTHS = 7

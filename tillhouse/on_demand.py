@@ -6,7 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import day_of
-from tillhouse.operators.lookup import fits_broadcast, lookup
+from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizing import worth_broadcasting
 from tillhouse.plans import gold, star
 from tillhouse.plans.star import LINE_SPREAD
 from tillhouse.reports.filters import Selection
@@ -74,7 +75,7 @@ class OnDemand:
         customers = star.latest_customer_records(self.table("crm_cust_info"))
         shared = customers.groupBy("customer_id").count().where("count > 1")
         repeats = shared.selectExpr("customer_id", "explode(sequence(1, count)) AS copy")
-        if not fits_broadcast(repeats):
+        if not worth_broadcasting(repeats, self._crm_lines):
             repeats = materialize(repeats)
         repeated = lookup(self.product_lines(), repeats, "customer_id", LINE_SPREAD)
         return repeated.drop("customer_id", "copy")

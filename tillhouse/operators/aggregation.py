@@ -1,16 +1,20 @@
 """Sums and exact distinct counts for several groupings in one scan.
 
-Spark answers n distinct counts under g grouping sets by copying every row g * (n + 1) times.
-The functions here first reduce the rows to *visits*, one per group and counted value, which is a
-plain aggregate that shrinks hot groups before the shuffle, and then count the visits.
+The rows are first reduced to *visits*, one per group and counted value. That is a plain aggregate,
+so a hot value shrinks before the shuffle and a large group is spread over all tasks. A second,
+small aggregate then counts the visits.
+
+Integers are counted 64 at a time: their visit holds one bit for each of 64 neighbouring values.
+For ids that are handed out in sequence, such as order ids, this leaves far fewer rows to shuffle.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 GROUPING_NO = "grouping_no"
 
@@ -18,158 +22,129 @@ Keys = tuple[str, ...]
 
 
 class Distinct(NamedTuple):
-    """A count of a column's distinct values, in which null is one value or none."""
+    """A count of a column's distinct values, in which null is one value or none.
+
+    `determines` names columns that are the same in all rows of a value, as a customer's province
+    is. Counts add up over these, so a subtotal across them needs no visits of its own.
+    """
 
     column: str
     count_null: bool = False
+    determines: Collection[str] = ()
 
 
 def aggregate(
-    rows: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], counts: Mapping[str, Distinct]
+    rows: DataFrame, keys: Sequence[str], sums: Mapping[str, str], counts: Mapping[str, Distinct]
 ) -> DataFrame:
-    """One row per group: its keys, each of `sums` added up, and each of `counts`."""
+    """One row per group: its keys, each SQL expression of `sums` added up, and each of `counts`."""
     if not counts:
-        return rows.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    visits = _Visits(rows, {tuple(keys): counts}, sums)
-    counted = [F.count_if(visits.counts_towards(count)).alias(name) for name, count in counts.items()]
-    return visits.rows.groupBy(*keys).agg(*visits.totals(), *counted)
+        return rows.groupBy(*keys).agg(*(F.expr(f"sum({sums[name]}) AS {name}") for name in sums))
+    return _add_up(_contributions(rows, {tuple(keys): counts}, sums), keys, sums, counts)
 
 
 def aggregate_each(
-    rows: DataFrame, groupings: Mapping[Keys, Mapping[str, Distinct]], sums: Mapping[str, Column]
+    rows: DataFrame, groupings: Mapping[Keys, Mapping[str, Distinct]], sums: Mapping[str, str]
 ) -> DataFrame:
-    """`aggregate` for unrelated groupings, each with its own counts.
+    """`aggregate` for several groupings, each with its own counts.
 
     GROUPING_NO gives the position of a row's grouping. Keys that it lacks are null, and counts
-    that it did not ask for are 0.
+    that it did not ask for are 0. Without rows there is no group, not even a grand total.
     """
-    visits = _Visits(rows, groupings, sums)
+    keys, counts = all_of(groupings), all_of(groupings.values())
+    return _add_up(_contributions(rows, groupings, sums), [GROUPING_NO, *keys], sums, counts)
+
+
+def all_of(name_lists: Iterable[Iterable[str]]) -> Keys:
+    """Each name once, in the order of first appearance."""
+    return tuple(dict.fromkeys(chain(*name_lists)))
+
+
+def _add_up(
+    contributions: DataFrame, keys: Sequence[str], sums: Iterable[str], counts: Iterable[str]
+) -> DataFrame:
+    return contributions.groupBy(*keys).agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in sums),
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
+    )
+
+
+def _contributions(
+    rows: DataFrame, groupings: Mapping[Keys, Mapping[str, Distinct]], sums: Mapping[str, str]
+) -> DataFrame:
+    """One row per visit and grouping that reads it, with what it adds to each sum and count."""
     counts = {name: count for wanted in groupings.values() for name, count in wanted.items()}
-    counted = [F.count_if(visits.counts_towards(count)).alias(name) for name, count in counts.items()]
-    return visits.rows.groupBy(visits.grouping_no(), *visits.keys).agg(*visits.totals(), *counted)
+    packed = {
+        count.column: isinstance(rows.schema[count.column].dataType, IntegralType)
+        for count in counts.values()
+    }
+    columns = [*all_of(groupings), *map(_value_of, packed)]
+    sources = [_sets_to_read(grouping, groupings, sums) for grouping in groupings]
+    sets = {_grouping_id(grouped, columns): grouped for s in sources for grouped in s.values()}
+    set_ids = [{name: _grouping_id(s[name], columns) for name in s} for s in sources]
+
+    def readers(set_id: int) -> str:
+        return _listed(number for number, ids in enumerate(set_ids) if set_id in ids.values())
+
+    def key_or_null(key: str) -> str:
+        holders = _listed(number for number, keys in enumerate(groupings) if key in keys)
+        return f"if({GROUPING_NO} IN ({holders}), {key}, NULL) AS {key}"
+
+    def contribution(name: str) -> str:
+        own_set = f"array({_listed(ids.get(name, -1) for ids in set_ids)})[{GROUPING_NO}]"
+        amount = _values_in_visit(counts[name], packed) if name in counts else name
+        return f"if(_set = {own_set}, {amount}, NULL) AS {name}"
+
+    cases = " ".join(f"WHEN {set_id} THEN array({readers(set_id)})" for set_id in sets)
+    return (
+        _visits(rows, sets.values(), columns, packed, sums)
+        .selectExpr("*", f"explode(CASE _set {cases} END) AS {GROUPING_NO}")
+        .selectExpr(
+            GROUPING_NO, *map(key_or_null, all_of(groupings)), *map(contribution, [*sums, *counts])
+        )
+    )
+
+
+def _sets_to_read(
+    grouping: Keys, groupings: Mapping[Keys, Mapping[str, Distinct]], sums: Iterable[str]
+) -> dict[str, Keys]:
+    """For each sum and count of a grouping, the columns by which its visits are grouped."""
+    sets = {}
+    for name, count in groupings[grouping].items():
+        allowed = {*grouping, *count.determines}
+        finest = max((keys for keys in groupings if set(grouping) <= set(keys) <= allowed), key=len)
+        sets[name] = (*finest, _value_of(count.column))
+    # Each row is in exactly one visit of any set, so the sums can share a set with a count.
+    return {**dict.fromkeys(sums, next(iter(sets.values()), grouping)), **sets}
 
 
-def aggregate_subtotals(
+def _visits(
     rows: DataFrame,
-    groupings: Sequence[Keys],
-    sums: Mapping[str, Column],
-    counts: Mapping[str, Distinct],
+    sets: Iterable[Keys],
+    columns: Sequence[str],
+    packed: Mapping[str, bool],
+    sums: Mapping[str, str],
 ) -> DataFrame:
-    """`aggregate` for the levels of a rollup or cube, told apart by GROUPING_NO.
-
-    Only the visits to the finest cells are shuffled. Those of one counted value are sorted, and
-    its first visit to each coarser group is marked. Marks add up like sums, so every level follows
-    from the small table of cells. A value has at most one visit per cell, however hot it is.
-    """
-    keys = _unique(chain(*groupings))
-    visits = _Visits(rows, {keys: counts}, sums)
-    marks = _first_visit_marks(groupings, keys, visits.identity) if counts else {}
-    marked = [
-        F.count_if(visits.counts_towards(count) & F.col(mark)).alias(f"{mark}_{name}")
-        for mark in marks
-        for name, count in counts.items()
-    ]
-    cells = visits.rows.withColumns(marks).groupBy(*keys).agg(*visits.totals(), *marked)
-
-    levels = [
-        F.struct(
-            F.lit(number).alias(GROUPING_NO),
-            *((F.col(key) if key in grouping else F.lit(None)).alias(key) for key in keys),
-            *(F.col(f"_first{number}_{name}").alias(name) for name in counts),
+    values = [f"{f'{c} >> 6' if packed[c] else c} AS {_value_of(c)}" for c in packed]
+    bits = {_bits_of(c): f"1L << int({c} & 63)" for c in packed if packed[c]}
+    amounts = [f"{amount} AS _each_{name}" for name, amount in {**sums, **bits}.items()]
+    return (
+        rows.selectExpr("*", *values, *amounts)
+        .groupingSets([list(grouped) for grouped in sets], *columns)
+        .agg(
+            F.expr("grouping_id() AS _set"),
+            *(F.expr(f"sum(_each_{name}) AS {name}") for name in sums),
+            *(F.expr(f"bit_or(_each_{name}) AS {name}") for name in bits),
         )
-        for number, grouping in enumerate(groupings)
-    ]
-    shares = cells.select(F.inline(F.array(*levels)), *sums)
-    if () in groupings:
-        # As in SQL, the grand total exists even without rows.
-        nothing = {GROUPING_NO: F.lit(groupings.index(())), **dict.fromkeys(counts, F.lit(0))}
-        blank = rows.sparkSession.range(1, numPartitions=1).withColumns(nothing).drop("id")
-        shares = shares.unionByName(blank, allowMissingColumns=True)
-    totals = [F.sum(name).alias(name) for name in (*sums, *counts)]
-    return shares.groupBy(GROUPING_NO, *keys).agg(*totals)
-
-
-class _Visits:
-    """Partial sums per group and counted value: one grouping set per grouping and column."""
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        groupings: Mapping[Keys, Mapping[str, Distinct]],
-        sums: Mapping[str, Column],
-    ) -> None:
-        self.keys = _unique(chain(*groupings))
-        self._sums = list(sums)
-        counted = _unique(count.column for each in groupings.values() for count in each.values())
-        values = {_value_of(column): F.col(column) for column in counted}
-        columns = [*self.keys, *values]
-        self.identity = ["_set", *values]
-
-        sets = []
-        self._set_ids: list[dict[str | None, int]] = []
-        for keys, counts in groupings.items():
-            own = {count.column: [*keys, _value_of(count.column)] for count in counts.values()}
-            own = own or {None: list(keys)}
-            sets += own.values()
-            self._set_ids.append({column: _grouping_id(own[column], columns) for column in own})
-
-        amounts = {f"_sum_{name}": amount for name, amount in sums.items()}
-        narrow = rows.withColumns({**values, **amounts})
-        partial_sums = [F.sum(name).alias(name) for name in amounts]
-        if len(sets) == 1:
-            self.rows = narrow.groupBy(*columns).agg(F.lit(0).alias("_set"), *partial_sums)
-        else:
-            grouped = narrow.groupingSets(sets, *columns)
-            self.rows = grouped.agg(F.grouping_id().alias("_set"), *partial_sums)
-
-    def totals(self) -> list[Column]:
-        """Aggregates for the sums, taking each grouping's amounts from just one of its sets."""
-        is_first_set = F.col("_set").isin([min(ids.values()) for ids in self._set_ids])
-        return [F.sum(F.when(is_first_set, F.col(f"_sum_{name}"))).alias(name) for name in self._sums]
-
-    def counts_towards(self, count: Distinct) -> Column:
-        """Whether a visit adds one to a count."""
-        set_ids = [ids[count.column] for ids in self._set_ids if count.column in ids]
-        in_set = F.col("_set").isin(set_ids)
-        return in_set if count.count_null else in_set & F.col(_value_of(count.column)).isNotNull()
-
-    def grouping_no(self) -> Column:
-        """The position of the grouping that a visit belongs to."""
-        numbers = [
-            F.when(F.col("_set").isin(list(ids.values())), number)
-            for number, ids in enumerate(self._set_ids)
-        ]
-        return F.coalesce(*numbers).alias(GROUPING_NO)
-
-
-def _first_visit_marks(
-    groupings: Sequence[Keys], finest: Keys, identity: Sequence[str]
-) -> dict[str, Column]:
-    """Per grouping, whether a visit is the first of its value to its group."""
-    marks = {}
-    for nested in _nested_runs(groupings):
-        window = Window.partitionBy(*identity).orderBy(F.lit(True), *_unique(chain(*nested)))
-        for grouping in nested:
-            group = F.struct(F.lit(True), *grouping)
-            is_first = ~F.lag(group).over(window).eqNullSafe(group)
-            is_finest = len(grouping) == len(finest)
-            marks[f"_first{groupings.index(grouping)}"] = F.lit(True) if is_finest else is_first
-    return marks
-
-
-def _nested_runs(groupings: Sequence[Keys]) -> list[list[Keys]]:
-    """The groupings in runs from coarse to fine; one sort order serves a whole run."""
-    runs: list[list[Keys]] = []
-    for grouping in sorted(groupings, key=len, reverse=True):
-        finer = next((run for run in runs if set(grouping) < set(run[0])), None)
-        if finer:
-            finer.insert(0, grouping)
-        else:
-            runs.append([grouping])
-    return runs
-
-
-def _grouping_id(grouped: Sequence[str], columns: Sequence[str]) -> int:
+    )
+
+
+def _values_in_visit(count: Distinct, packed: Mapping[str, bool]) -> str:
+    values = f"bit_count({_bits_of(count.column)})" if packed[count.column] else "1"
+    return f"if({_value_of(count.column)} IS NULL, {int(count.count_null)}, {values})"
+
+
+def _grouping_id(grouped: Keys, columns: Sequence[str]) -> int:
+    """What SQL's `grouping_id()` gives in the rows of a grouping set."""
     return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in grouped)
 
 
@@ -177,5 +152,9 @@ def _value_of(column: str) -> str:
     return f"_value_{column}"
 
 
-def _unique(names: Iterable[str]) -> Keys:
-    return tuple(dict.fromkeys(names))
+def _bits_of(column: str) -> str:
+    return f"_bits_{column}"
+
+
+def _listed(numbers: Iterable[int]) -> str:
+    return ", ".join(map(str, numbers))

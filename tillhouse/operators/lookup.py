@@ -6,8 +6,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import input_bytes, worth_broadcasting
+
 HOT_SHARE = 0.005
-SAMPLE_BYTES = 8 << 20
+SAMPLE_BYTES = 2 << 20
 
 
 def lookup(
@@ -19,13 +21,13 @@ def lookup(
 ) -> DataFrame:
     """Give the same rows as `rows.join(table, key, how)`, where `table` has few rows per key.
 
-    A table within the session's broadcast threshold is left for Spark to broadcast. A larger one
-    is joined by shuffle, with the rows of hot keys and of the null key spread over all partitions
-    by a hash of `spread_by`, and the table's rows for hot keys repeated for each of them.
-    The salt is a function of the row, so a retried task sends every row where it went before.
+    A table of a checked, small size is broadcast. A larger one is joined by shuffle, with the rows
+    of hot keys and of the null key spread over all partitions by a hash of `spread_by`, and the
+    table's rows for hot keys repeated for each of them. The salt is a function of the row, so a
+    retried task sends every row where it went before.
     """
-    if fits_broadcast(table):
-        return rows.join(table, key, how)
+    if worth_broadcasting(table, rows):
+        return rows.join(F.broadcast(table), key, how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     is_hot = F.col(key).isin(hot_keys(rows, key))
     row_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(*spread_by), salts)).otherwise(0)
@@ -35,23 +37,10 @@ def lookup(
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """At most 1 / HOT_SHARE keys, among them all that hold more than HOT_SHARE of a sample."""
+    """At most 1 / HOT_SHARE keys, among them all that hold more than HOT_SHARE of a sample.
+
+    The sample only decides how the work is divided, never what the join returns.
+    """
     keys = rows.select(key).dropna()
     fraction = min(1.0, SAMPLE_BYTES / max(1, input_bytes(keys)))
     return keys.sample(fraction, seed=0).freqItems([key], HOT_SHARE).first()[0]
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer puts a table within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _optimized_plan(table).stats().sizeInBytes() <= threshold
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the largest table that `rows` is computed from."""
-    leaves = _optimized_plan(rows).collectLeaves()
-    return max(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-
-
-def _optimized_plan(rows: DataFrame):
-    return rows._jdf.queryExecution().optimizedPlan()

@@ -1,13 +1,12 @@
 """Bronze: the five raw tables, typed but otherwise exactly as the sources exported them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.run_log import RunLog
@@ -41,9 +40,8 @@ def load_sources(bronze: Layer, sources: Sources, log: RunLog) -> None:
     """Replace the raw tables with extracts that are typed already."""
     with bronze.draft() as draft:
         draft.drop(QUARANTINE, FILE_REPORT)
-        _replace_tables(draft, sources._asdict(), log)
-        with log.step(LAYER, "publish_bronze"):
-            draft.publish()
+        log.run(LAYER, _table_loads(draft, sources._asdict()))
+        log.run(LAYER, {"publish_bronze": draft.publish})
 
 
 def load_exports(bronze: Layer, exports: CsvExports, log: RunLog) -> DataFrame:
@@ -58,30 +56,25 @@ def load_exports(bronze: Layer, exports: CsvExports, log: RunLog) -> DataFrame:
         with log.step(LAYER, "check_exports"):
             lines = materialize(_parsed_lines(spark, exports), landing)
             files = materialize(_audit_files(lines, exports.error_budget), landing)
-            good, *_ = concurrently(
-                spark,
-                lambda: _good_lines(lines, materialize(_exceptional(files), landing)),
-                lambda: draft.replace(QUARANTINE, _rejected_lines(lines, files)),
-                lambda: draft.replace(FILE_REPORT, _file_report(files)),
-            )
+            good = _good_lines(lines, files)
         tables = {
             table: good.where(F.col("source_table") == table).select(f"{table}.*")
             for table in exports.tables
         }
-        written = _replace_tables(draft, tables, log)
-        with log.step(LAYER, "publish_bronze"):
-            draft.publish()
+        findings = {QUARANTINE: _rejected_lines(lines, files), FILE_REPORT: _file_report(files)}
+
+        def record(table: str) -> None:
+            draft.replace(table, findings[table])
+
+        records = {f"record_{table}": partial(record, table) for table in findings}
+        written = dict(zip(tables, log.run(LAYER, _table_loads(draft, tables) | records)))
+        log.run(LAYER, {"publish_bronze": draft.publish})
     table_rows = [F.when(F.col("source_table") == table, rows) for table, rows in written.items()]
     return draft.read(FILE_REPORT).withColumn("table_rows", F.coalesce(*table_rows).cast("bigint"))
 
 
-def _replace_tables(draft: Draft, tables: dict[str, DataFrame], log: RunLog) -> dict[str, int]:
-    def load(table: str) -> int:
-        with log.step(LAYER, f"load_{table}") as step:
-            step.row_count = draft.replace(table, tables[table])
-        return step.row_count
-
-    return dict(zip(tables, concurrently(draft.spark, *(partial(load, t) for t in tables))))
+def _table_loads(draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, Callable[[], int]]:
+    return {f"load_{table}": partial(draft.replace, table, rows) for table, rows in tables.items()}
 
 
 def _parsed_lines(spark: SparkSession, exports: CsvExports) -> DataFrame:
@@ -110,15 +103,11 @@ def _audit_files(lines: DataFrame, error_budget: int) -> DataFrame:
     return files.withColumn("refused", export_errors > error_budget)
 
 
-def _exceptional(files: DataFrame) -> DataFrame:
-    """The files, usually few, that hold well-formed lines which must not be loaded."""
-    return files.where(F.col("refused") | F.col("header_reads_as_data")).select(
-        "path", "refused", "header_position"
-    )
-
-
-def _good_lines(lines: DataFrame, exceptional: DataFrame) -> DataFrame:
-    well_formed = lookup(lines.where(F.col("reason").isNull()), exceptional, "path", ["position"])
+def _good_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The well-formed lines, less those of refused files and the headers that look like data."""
+    exceptional = files.where("refused OR header_reads_as_data")
+    verdicts = exceptional.select("path", "refused", "header_position")
+    well_formed = lookup(lines.where(F.col("reason").isNull()), verdicts, "path", ["position"])
     barred = F.col("refused") | (F.col("position") == F.col("header_position"))
     return well_formed.where(~barred.eqNullSafe(True))
 

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import bands
-from tillhouse.functions.dates import day_of
 from tillhouse.functions.text import full_name
-from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.star import LINE_SPREAD, Star, order_lines
@@ -90,18 +88,16 @@ def publish_gold(gold: Layer, log: RunLog, **tables: DataFrame) -> None:
     """Replace the given gold tables together.
 
     They are stored rather than left as views, so that no report repeats the joins, and the sales
-    are stored by month, so that a filter on the date skips whole files.
+    are stored by year, so that a filter on the date skips whole files.
     """
     with gold.draft() as draft:
 
-        def load(table: str) -> None:
-            by_month_of = "order_date" if table == "sales_analytics" else None
-            with log.step(LAYER, f"load_{table}") as step:
-                step.row_count = draft.replace(table, tables[table], by_month_of)
+        def load(table: str) -> int:
+            by_year_of = "order_date" if table == "sales_analytics" else None
+            return draft.replace(table, tables[table], by_year_of)
 
-        concurrently(gold.spark, *(partial(load, table) for table in tables))
-        with log.step(LAYER, "publish_gold"):
-            draft.publish()
+        log.run(LAYER, {f"load_{table}": partial(load, table) for table in tables})
+        log.run(LAYER, {"publish_gold": draft.publish})
 
 
 def _flatten(
@@ -109,16 +105,16 @@ def _flatten(
 ) -> DataFrame:
     """Lines without a customer or product keep null attributes, and the empty customer name."""
     with_customer = lookup(lines, customers, customer_link, LINE_SPREAD)
-    return lookup(with_customer, products, "prd_key", LINE_SPREAD).select(
+    return lookup(with_customer, products, "prd_key", LINE_SPREAD).selectExpr(
         "order_id",
         "cust_key",
         "prd_key",
-        F.coalesce("customer_name", F.lit("")).alias("customer_name"),
+        "coalesce(customer_name, '') AS customer_name",
         *CUSTOMER_ATTRIBUTES,
         *PRODUCT_ATTRIBUTES,
         "qty",
         "unit_price",
         "cost",
-        day_of("order_date").alias("order_date"),
+        "CAST(order_date AS DATE) AS order_date",
         "order_channel",
     )

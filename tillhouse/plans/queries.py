@@ -12,7 +12,7 @@ from tillhouse.plans import bronze, silver
 from tillhouse.plans.gold import REPORTING_DATE, Gold, publish_gold
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.reports.on_demand import OnDemand
+from tillhouse.on_demand import OnDemand
 from tillhouse.sources.csv_exports import restore_exports
 from tillhouse.sources.extracts import Sources, read_sources, read_table
 from tillhouse.sources.layers import Layer
@@ -84,12 +84,12 @@ def silver_load_star(spark: SparkSession, data_dir: str, target: str | None = No
 
 def silver_dim_customer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the customer dimension: each key's latest record, completed from the ERP."""
-    return _silver_dimension(Warehouse.at(spark, target), data_dir, "dim_customer")
+    return _silver_dimension(Warehouse.at(spark, target), data_dir, silver.CUSTOMERS)
 
 
 def silver_dim_product(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the product dimension: each key's latest version."""
-    return _silver_dimension(Warehouse.at(spark, target), data_dir, "dim_product")
+    return _silver_dimension(Warehouse.at(spark, target), data_dir, silver.PRODUCTS)
 
 
 def silver_fact_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -143,9 +143,11 @@ def _bronze_table(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame:
     return warehouse.bronze.read(table)
 
 
-def _silver_dimension(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame:
-    silver.load_dimension(warehouse.silver, read_sources(warehouse.spark, data_dir), table)
-    return warehouse.silver.read(table).drop(LOAD_STAMP)
+def _silver_dimension(
+    warehouse: Warehouse, data_dir: str, dimension: silver.Dimension
+) -> DataFrame:
+    silver.load_dimension(warehouse.silver, read_sources(warehouse.spark, data_dir), dimension)
+    return warehouse.silver.read(dimension.table).drop(LOAD_STAMP)
 
 
 def _published(spark: SparkSession, target: str | None, **tables: DataFrame) -> Layer:

@@ -1,13 +1,15 @@
 """The record that each run keeps of its steps."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import partial
 from typing import Self
 from uuid import uuid4
 
 from tillhouse.functions.dates import utc_now
+from tillhouse.operators.concurrency import concurrently
 from tillhouse.sources.extracts import local_table
 from tillhouse.sources.layers import Layer
 from tillhouse.sources.schemas import INPUT_SCHEMAS
@@ -76,6 +78,16 @@ class RunLog:
             step.ended_at = utc_now()
             self._on_step(step)
 
+    def run(self, layer: str, actions: Mapping[str, Callable[[], int | None]]) -> list[int | None]:
+        """Run actions side by side, each as a step of its name; each returns the rows it loaded."""
+
+        def run_step(name: str) -> int | None:
+            with self.step(layer, name) as step:
+                step.row_count = actions[name]()
+            return step.row_count
+
+        return concurrently(self._ops.spark, *(partial(run_step, name) for name in actions))
+
     def flush(self) -> None:
         """Store the steps since the last flush."""
         rows = [{**asdict(step), "created_at": utc_now()} for step in self.steps[self._stored :]]

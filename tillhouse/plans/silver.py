@@ -1,18 +1,16 @@
 """Silver: the star schema, written with checked keys and published as one unit."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import timestamp_literal, utc_now
-from tillhouse.functions.text import clean_code
 from tillhouse.operators.concurrency import concurrently
-from tillhouse.operators.latest import values_differ
-from tillhouse.operators.lookup import lookup
-from tillhouse.operators.stacking import stack
-from tillhouse.plans import star
+from tillhouse.plans import fact_changes, quarantine, star
 from tillhouse.plans.run_log import RunLog
 from tillhouse.quality.keys import key_breaches
 from tillhouse.sources.extracts import Sources
@@ -20,8 +18,6 @@ from tillhouse.sources.layers import Draft, Layer
 from tillhouse.sources.schemas import LOAD_STAMP, SILVER_SCHEMAS, TIMESTAMP, conform
 
 LAYER = "silver"
-CUSTOMER_QUARANTINE = "rejected_customer_records"
-PRODUCT_QUARANTINE = "rejected_product_records"
 
 
 class KeyBreachError(Exception):
@@ -33,32 +29,64 @@ class KeyBreachError(Exception):
         self.breaches = dict(breaches)
 
 
+class Dimension(NamedTuple):
+    """A dimension table with its key, and the quarantine for source rows that it cannot take."""
+
+    table: str
+    key: str
+    rows: Callable[[Sources], DataFrame]
+    quarantine_table: str
+    rejected: Callable[[Sources], DataFrame]
+
+
+CUSTOMERS = Dimension(
+    table="dim_customer",
+    key="cust_key",
+    rows=lambda raw: star.dim_customer(raw.crm_cust_info, raw.erp_cust_info, raw.erp_locations),
+    quarantine_table=quarantine.CUSTOMER_QUARANTINE,
+    rejected=quarantine.rejected_customer_records,
+)
+PRODUCTS = Dimension(
+    table="dim_product",
+    key="prd_key",
+    rows=lambda raw: star.dim_product(raw.crm_prd_info),
+    quarantine_table=quarantine.PRODUCT_QUARANTINE,
+    rejected=quarantine.rejected_product_records,
+)
+
+
 def load_star(silver: Layer, sources: Sources, log: RunLog, strict: bool = False) -> None:
     """Replace the three silver tables; after any error, readers still find the earlier ones.
 
     Keyless CRM records and conflicting ERP rows go to quarantine. A `strict` load accepts neither
     these nor repeated ERP rows, and fails before writing anything.
     """
-    loaded_at = utc_now()
     if strict:
-        with log.step(LAYER, "check_source_keys"):
-            _require_sound_keys(sources)
+        log.run(LAYER, {"check_source_keys": partial(_require_sound_keys, sources)})
     with silver.draft() as draft:
-
-        def load(table: str) -> None:
-            with log.step(LAYER, f"load_{table}") as step:
-                step.row_count = _WRITERS[table](draft, sources, loaded_at)
-
-        concurrently(silver.spark, lambda: load("dim_customer"), lambda: load("dim_product"))
-        load("fact_orders")
-        with log.step(LAYER, "publish_silver"):
-            draft.publish()
+        load, dimensions = _Load(draft, sources, utc_now()), (CUSTOMERS, PRODUCTS)
+        log.run(LAYER, {f"load_{d.table}": partial(load.write_dimension, d) for d in dimensions})
+        log.run(
+            LAYER,
+            {
+                "load_fact_orders": load.write_facts,
+                **{f"check_{d.table}": partial(load.check_key, d) for d in dimensions},
+                **{f"quarantine_{d.table}": partial(load.write_rejected, d) for d in dimensions},
+            },
+        )
+        log.run(LAYER, {"publish_silver": draft.publish})
 
 
-def load_dimension(silver: Layer, sources: Sources, table: str) -> None:
+def load_dimension(silver: Layer, sources: Sources, dimension: Dimension) -> None:
     """Replace one dimension and its quarantine, and leave the other tables as they are."""
     with silver.draft() as draft:
-        _WRITERS[table](draft, sources, utc_now())
+        load = _Load(draft, sources, utc_now())
+        concurrently(
+            silver.spark,
+            partial(load.write_dimension, dimension),
+            partial(load.write_rejected, dimension),
+        )
+        load.check_key(dimension)
         draft.publish()
 
 
@@ -67,104 +95,37 @@ def stamped(rows: DataFrame, table: str, loaded_at: datetime) -> DataFrame:
     return conform(rows.withColumn(LOAD_STAMP, timestamp_literal(loaded_at)), SILVER_SCHEMAS[table])
 
 
-def quarantined(rows: DataFrame, source_table: str, reason: str) -> DataFrame:
-    """Rows in the form that all silver quarantines share: origin, reason and record as JSON."""
-    return rows.select(
-        F.lit(source_table).alias("source_table"),
-        F.lit(reason).alias("reason"),
-        F.to_json(F.struct("*")).alias("record"),
-    )
+class _Load(NamedTuple):
+    draft: Draft
+    sources: Sources
+    loaded_at: datetime
 
+    def write_dimension(self, dimension: Dimension) -> int:
+        rows = stamped(dimension.rows(self.sources), dimension.table, self.loaded_at)
+        return self.draft.replace(dimension.table, rows)
 
-def keyless_records(records: DataFrame, source_table: str, key: str) -> DataFrame:
-    """Quarantine rows for the records whose key is null or blank."""
-    return quarantined(records.where(clean_code(key).isNull()), source_table, "missing_key")
+    def write_rejected(self, dimension: Dimension) -> None:
+        self.draft.replace(dimension.quarantine_table, dimension.rejected(self.sources))
 
+    def check_key(self, dimension: Dimension) -> None:
+        written = self.draft.read(dimension.table)
+        (surplus,) = written.agg(F.count("*") - F.count_distinct(dimension.key)).first()
+        if surplus:
+            raise KeyBreachError({dimension.table: surplus})
 
-def load_summary(sources: Sources, tables: star.Star) -> DataFrame:
-    """Per silver table: the rows read, the rows loaded, and those that lack a looked-up value."""
-
-    def counts(table: str, source: DataFrame, first: str, second: str) -> DataFrame:
-        incomplete = F.col(first).isNull() | F.col(second).isNull()
-        loaded = getattr(tables, table).agg(
-            F.count("*").alias("rows_loaded"), F.count_if(incomplete).alias("rows_incomplete")
-        )
-        both = stack([source.agg(F.count("*").alias("rows_read")), loaded])
-        return both.withColumn("table_name", F.lit(table))
-
-    per_table = [
-        counts("dim_customer", sources.crm_cust_info, "birthdate", "province"),
-        counts("dim_product", sources.crm_prd_info, "cost", "list_price"),
-        counts("fact_orders", sources.crm_sales_details, "cust_key", "cost"),
-    ]
-    figures = [F.max(name).alias(name) for name in ("rows_read", "rows_loaded", "rows_incomplete")]
-    return stack(per_table).groupBy("table_name").agg(*figures)
-
-
-def _write_customers(draft: Draft, sources: Sources, loaded_at: datetime) -> int:
-    records, births, places = sources.crm_cust_info, sources.erp_cust_info, sources.erp_locations
-    places_differ = values_differ(clean_code("province")) | values_differ("country")
-    rejected = [
-        keyless_records(records, "crm_cust_info", "cust_key"),
-        _conflicting_rows(births, "erp_cust_info", values_differ("birthdate")),
-        _conflicting_rows(places, "erp_locations", places_differ),
-    ]
-    customers = star.dim_customer(records, births, places)
-    row_count, _ = concurrently(
-        draft.spark,
-        lambda: _write_dimension(draft, "dim_customer", customers, "cust_key", loaded_at),
-        lambda: draft.replace(CUSTOMER_QUARANTINE, stack(rejected)),
-    )
-    return row_count
-
-
-def _write_products(draft: Draft, sources: Sources, loaded_at: datetime) -> int:
-    products = star.dim_product(sources.crm_prd_info)
-    rejected = keyless_records(sources.crm_prd_info, "crm_prd_info", "prd_key")
-    row_count, _ = concurrently(
-        draft.spark,
-        lambda: _write_dimension(draft, "dim_product", products, "prd_key", loaded_at),
-        lambda: draft.replace(PRODUCT_QUARANTINE, rejected),
-    )
-    return row_count
-
-
-def _write_facts(draft: Draft, sources: Sources, loaded_at: datetime) -> int:
-    """Look up this draft's own dimensions, and store by month so that merges rewrite little."""
-    dimensions = draft.read("dim_customer"), draft.read("dim_product")
-    facts = star.fact_orders(sources.crm_sales_details, *dimensions)
-    never_restated = facts.withColumn("exported_at", F.lit(None).cast(TIMESTAMP))
-    rows = stamped(never_restated, "fact_orders", loaded_at)
-    return draft.replace("fact_orders", rows, by_month_of="order_date")
-
-
-_WRITERS = {
-    "dim_customer": _write_customers,
-    "dim_product": _write_products,
-    "fact_orders": _write_facts,
-}
-
-
-def _write_dimension(
-    draft: Draft, table: str, rows: DataFrame, key: str, loaded_at: datetime
-) -> int:
-    row_count = draft.replace(table, stamped(rows, table, loaded_at))
-    distinct_keys = draft.read(table).agg(F.count_distinct(key)).first()[0]
-    if distinct_keys != row_count:
-        raise KeyBreachError({table: row_count - distinct_keys})
-    return row_count
-
-
-def _conflicting_rows(erp_rows: DataFrame, source_table: str, in_conflict: Column) -> DataFrame:
-    keyed = erp_rows.withColumn("_key", clean_code("cust_key"))
-    disputed = keyed.groupBy("_key").agg(in_conflict.alias("_disputed")).where("_disputed")
-    rows = lookup(keyed, disputed.select("_key"), "_key", erp_rows.columns, "left_semi")
-    return quarantined(rows.drop("_key"), source_table, "conflicting_values")
+    def write_facts(self) -> int:
+        """The lines look up this draft's own dimensions, not the published ones."""
+        dimensions = self.draft.read(CUSTOMERS.table), self.draft.read(PRODUCTS.table)
+        facts = star.fact_orders(self.sources.crm_sales_details, *dimensions)
+        never_restated = facts.withColumn("exported_at", F.lit(None).cast(TIMESTAMP))
+        rows = stamped(never_restated, "fact_orders", self.loaded_at)
+        fact_changes.note_full_load(self.draft)
+        return self.draft.replace("fact_orders", rows, by_year_of="order_date")
 
 
 def _require_sound_keys(sources: Sources) -> None:
     is_product = F.col("source_table") == "crm_prd_info"
-    dimension = F.when(is_product, "dim_product").otherwise("dim_customer")
+    dimension = F.when(is_product, PRODUCTS.table).otherwise(CUSTOMERS.table)
     breaches = dict(key_breaches(sources).groupBy(dimension).count().collect())
     if breaches:
         raise KeyBreachError(breaches)

@@ -36,15 +36,17 @@ class Star(NamedTuple):
 
 def customer_records(crm_records: DataFrame) -> DataFrame:
     """Every CRM customer record that has a key, in its standard form."""
-    return crm_records.where("trim(cust_key) <> ''").select(
-        clean_code("cust_key").alias("cust_key"),
-        F.col("cust_id").alias("customer_id"),
-        F.trim("cust_firstname").alias("first_name"),
-        F.trim("cust_lastname").alias("last_name"),
-        F.col("cust_email").alias("email"),
-        F.col("cust_phone").alias("phone"),
-        standard_gender("cust_gender").alias("gender"),
-        F.col("cust_create_date").alias("created_date"),
+    codes = {"cust_key": clean_code("cust_key"), "gender": standard_gender("cust_gender")}
+    keyed = crm_records.where("trim(cust_key) <> ''").withColumns(codes)
+    return keyed.selectExpr(
+        "cust_key",
+        "cust_id AS customer_id",
+        "trim(cust_firstname) AS first_name",
+        "trim(cust_lastname) AS last_name",
+        "cust_email AS email",
+        "cust_phone AS phone",
+        "gender",
+        "cust_create_date AS created_date",
     )
 
 
@@ -79,15 +81,16 @@ def with_erp_details(
 
 def product_records(crm_records: DataFrame) -> DataFrame:
     """Every CRM product record that has a key, in its standard form."""
-    return crm_records.where("trim(prd_key) <> ''").select(
-        clean_code("prd_key").alias("prd_key"),
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_name").alias("product_name"),
-        F.col("prd_category").alias("category"),
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_list_price").alias("list_price"),
-        F.col("prd_launch_date").alias("launch_date"),
-        F.col("prd_discontinued_date").alias("discontinued_date"),
+    keyed = crm_records.where("trim(prd_key) <> ''").withColumn("prd_key", clean_code("prd_key"))
+    return keyed.selectExpr(
+        "prd_key",
+        "prd_id AS product_id",
+        "prd_name AS product_name",
+        "prd_category AS category",
+        "prd_cost AS cost",
+        "prd_list_price AS list_price",
+        "prd_launch_date AS launch_date",
+        "prd_discontinued_date AS discontinued_date",
     )
 
 
@@ -95,20 +98,21 @@ def dim_product(crm_records: DataFrame) -> DataFrame:
     """One row per product key: its latest version, active unless it has an end date."""
     records = product_records(crm_records)
     latest = greatest_per_key(records, ["prd_key"], PRODUCT_RANKING)
-    return latest.select(*records.columns, F.col("discontinued_date").isNull().alias("is_active"))
+    return latest.selectExpr(*records.columns, "discontinued_date IS NULL AS is_active")
 
 
 def order_lines(crm_lines: DataFrame, *carried: str) -> DataFrame:
     """Every raw order line under the warehouse's names, with standard codes."""
-    return crm_lines.select(
-        F.col("ord_id").alias("order_id"),
-        F.col("ord_number").alias("order_number"),
-        F.col("cust_id").alias("customer_id"),
-        clean_code("prd_key").alias("prd_key"),
+    codes = {"prd_key": clean_code("prd_key"), "order_channel": clean_code("channel")}
+    return crm_lines.withColumns(codes).selectExpr(
+        "ord_id AS order_id",
+        "ord_number AS order_number",
+        "cust_id AS customer_id",
+        "prd_key",
         "qty",
         "unit_price",
         "order_date",
-        clean_code("channel").alias("order_channel"),
+        "order_channel",
         *carried,
     )
 

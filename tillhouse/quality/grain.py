@@ -24,7 +24,7 @@ def inconsistent_orders(crm_lines: DataFrame) -> DataFrame:
     headed = lines.withColumns(
         {"order_day": day_of("order_date"), "order_channel": clean_code("channel")}
     )
-    headers = aggregate(headed, ["ord_id"], {"line_count": F.lit(1)}, _HEADER_COUNTS)
+    headers = aggregate(headed, ["ord_id"], {"line_count": "1"}, _HEADER_COUNTS)
     copies = lines.groupBy(*lines.columns).count().where(F.col("count") > 1)
     repeats = copies.groupBy("ord_id").agg(F.sum(F.col("count") - 1).alias("repeats"))
     orders = headers.join(repeats, "ord_id", "left").select(

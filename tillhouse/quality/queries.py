@@ -8,7 +8,7 @@ from tillhouse.plans.gold import Gold
 from tillhouse.plans.star import Star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import gate, grain, keys, profile, run_history, totals, values
-from tillhouse.reports.on_demand import OnDemand
+from tillhouse.on_demand import OnDemand
 from tillhouse.sources.extracts import read_sources, read_table
 
 

@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import or_zero
 from tillhouse.operators.aggregation import GROUPING_NO
+from tillhouse.operators.stacking import stack
 from tillhouse.reports.measures import summarise_levels
+from tillhouse.sources.extracts import local_table
+from tillhouse.sources.schemas import TEXT, schema_of
 
 HIERARCHY = ("year", "quarter", "month", "day")
 
@@ -34,8 +38,16 @@ def drilldown(
     # Dateless lines are a null period at all four levels; the one among the years stands for them.
     is_dateless = start.isNull() & level.isin(*HIERARCHY)
     rows = summarise_levels(periods, list(levels.values()), measures)
-    return rows.where(~is_dateless | (level == "year")).select(
+    labelled = rows.where(~is_dateless | (level == "year")).select(
         F.when(is_dateless, dateless_label).otherwise(level).alias("drill_level"),
         start.alias("period_start"),
         *measures,
     )
+    return _with_total_row(labelled, total_label, measures) if total_label else labelled
+
+
+def _with_total_row(rows: DataFrame, label: str, measures: Sequence[str]) -> DataFrame:
+    """The same rows, and a total of zeros if there were no lines to give one."""
+    blank = local_table(rows.sparkSession, [{"drill_level": label}], schema_of(drill_level=TEXT))
+    figures = [or_zero(F.max(name)).alias(name) for name in measures]
+    return stack([rows, blank]).groupBy("drill_level", "period_start").agg(*figures)

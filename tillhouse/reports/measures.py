@@ -5,7 +5,6 @@ a ratio without a divisor. The measures named `sql_...` follow SQL's null rules
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +17,9 @@ from tillhouse.operators.aggregation import (
     Keys,
     aggregate,
     aggregate_each,
-    aggregate_subtotals,
+    all_of,
 )
+from tillhouse.plans.gold import CUSTOMER_ATTRIBUTES
 
 
 class Money(NamedTuple):
@@ -50,7 +50,7 @@ MEASURES: dict[str, Money | Tally | Distinct | Ratio] = {
     "line_count": Tally("1"),
     "categorised_lines": Tally("if(category IS NULL, 0, 1)"),
     "total_orders": Distinct("order_id", count_null=True),
-    "unique_customers": Distinct("cust_key", count_null=True),
+    "unique_customers": Distinct("cust_key", count_null=True, determines=CUSTOMER_ATTRIBUTES),
     "profit_margin": Ratio("gross_profit", "total_sales"),
     "sales_per_customer": Ratio("total_sales", "unique_customers"),
     "profit_per_customer": Ratio("gross_profit", "unique_customers"),
@@ -59,7 +59,7 @@ MEASURES: dict[str, Money | Tally | Distinct | Ratio] = {
     "sql_total_sales": Money(money.SALES, nullable=True),
     "sql_gross_profit": Money(money.SQL_PROFIT, nullable=True),
     "sql_total_orders": Distinct("order_id"),
-    "sql_unique_customers": Distinct("cust_key"),
+    "sql_unique_customers": Distinct("cust_key", determines=CUSTOMER_ATTRIBUTES),
     "sql_profit_margin": Ratio("sql_gross_profit", "sql_total_sales", nullable=True),
 }
 
@@ -86,8 +86,7 @@ def summarise_each(sales: DataFrame, wanted: Mapping[Keys, Sequence[str]]) -> Da
 
     GROUPING_NO gives the position of a row's grouping; only that grouping's measures are valid.
     """
-    keys = list(dict.fromkeys(chain(*wanted)))
-    measures = list(dict.fromkeys(chain(*wanted.values())))
+    keys, measures = all_of(wanted), all_of(wanted.values())
     groupings = {by: _counts(own) for by, own in wanted.items()}
     totals = aggregate_each(with_date_parts(sales, keys), groupings, _sums(sales, measures))
     return _evaluate(totals, [GROUPING_NO, *keys], measures)
@@ -96,14 +95,11 @@ def summarise_each(sales: DataFrame, wanted: Mapping[Keys, Sequence[str]]) -> Da
 def summarise_levels(
     sales: DataFrame, levels: Sequence[Keys], measures: Sequence[str]
 ) -> DataFrame:
-    """`summarise` for the many levels of a hierarchy or cube, told apart by GROUPING_NO.
+    """The same measures at each level of a hierarchy or cube, told apart by GROUPING_NO.
 
-    Counts and ratios are right at every level; they are never added up from finer groups.
+    An order or customer counts once in a subtotal, however many of its groups they appear in.
     """
-    keys = list(dict.fromkeys(chain(*levels)))
-    lines = with_date_parts(sales, keys)
-    totals = aggregate_subtotals(lines, levels, _sums(sales, measures), _counts(measures))
-    return _evaluate(totals, [GROUPING_NO, *keys], measures)
+    return summarise_each(sales, dict.fromkeys(levels, measures))
 
 
 def partial_sums(sales: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -112,8 +108,7 @@ def partial_sums(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     Grouping and counting then work on the columns `by` and on those joined later. Sums that no
     measure asks for are never computed.
     """
-    sums = [F.sum(part).alias(name) for name, part in _sums(sales, MEASURES).items()]
-    return with_date_parts(sales, by).groupBy(*by).agg(*sums)
+    return aggregate(with_date_parts(sales, by), by, _sums(sales, MEASURES), counts={})
 
 
 def rolled_up(key: str, levels: Sequence[Keys]) -> Column:
@@ -138,36 +133,33 @@ def _ingredients(measures: Iterable[str]) -> dict[str, Money | Tally | Distinct]
     return needed
 
 
-def _sums(sales: DataFrame, measures: Iterable[str]) -> dict[str, Column]:
+def _sums(sales: DataFrame, measures: Iterable[str]) -> dict[str, str]:
+    """What to add up: an expression per line, or the column that `partial_sums` has made of it."""
     parts = {}
     for name, measure in _ingredients(measures).items():
         if isinstance(measure, Money):
             parts[f"_{name}_low"], parts[f"_{name}_high"] = measure.amount.parts()
         elif isinstance(measure, Tally):
-            parts[f"_{name}"] = F.expr(measure.per_line)
-    return {name: F.col(name) if name in sales.columns else part for name, part in parts.items()}
+            parts[f"_{name}"] = measure.per_line
+    return {name: name if name in sales.columns else part for name, part in parts.items()}
 
 
 def _counts(measures: Iterable[str]) -> dict[str, Distinct]:
     needed = _ingredients(measures).items()
-    return {name: measure for name, measure in needed if isinstance(measure, Distinct)}
+    return {f"_{name}": measure for name, measure in needed if isinstance(measure, Distinct)}
 
 
 def _evaluate(totals: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    ingredients = {name: _value(name) for name in _ingredients(measures)}
-    shown = [name if name in ingredients else _value(name).alias(name) for name in measures]
-    return totals.withColumns(ingredients).select(*keys, *shown)
+    return totals.selectExpr(*keys, *(f"{_formula(name)} AS {name}" for name in measures))
 
 
-def _value(name: str) -> Column:
+def _formula(name: str) -> str:
+    """SQL for a measure, from the sums and counts of its group."""
     match MEASURES[name]:
         case Money(_, nullable):
-            amount = money.amount_from_parts(F.col(f"_{name}_low"), F.col(f"_{name}_high"))
-            return amount if nullable else money.or_zero(amount)
-        case Tally():
-            return money.or_zero(f"_{name}")
+            value = money.amount_from_parts(f"_{name}_low", f"_{name}_high")
         case Ratio(numerator, divisor, nullable):
-            ratio = money.ratio_or_null if nullable else money.ratio_or_zero
-            return ratio(numerator, divisor)
+            value = f"try_divide(double({_formula(numerator)}), double({_formula(divisor)}))"
         case _:
-            return F.col(name)
+            value, nullable = f"_{name}", False
+    return value if nullable else f"coalesce({value}, 0)"

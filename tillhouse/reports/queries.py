@@ -7,7 +7,7 @@ from tillhouse.functions.money import AMOUNT
 from tillhouse.reports import calendars, kpis, model_export, pages, saved_selections, visuals
 from tillhouse.reports.drilldown import drilldown
 from tillhouse.reports.filters import EVERYTHING, OPENING_SELECTION, Selection
-from tillhouse.reports.on_demand import OnDemand
+from tillhouse.on_demand import OnDemand
 from tillhouse.reports.prior_year import daily_year_over_year, year_over_year
 from tillhouse.sources.extracts import read_table
 from tillhouse.sources.layers import Layer

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_name
 from tillhouse.functions.money import ratio_or_zero
 from tillhouse.operators.ranking import rank_by, top_with_ties
-from tillhouse.reports.measures import rolled_up, summarise, summarise_each
+from tillhouse.reports.measures import rolled_up, summarise, summarise_levels
 
 TOP_CUSTOMERS = 10
 
@@ -80,7 +80,7 @@ def age_gender_matrix(sales: DataFrame) -> DataFrame:
     """Sales per customer by age group and gender; each row's total is computed from its lines."""
     row = (*_YEAR, "age_group")
     levels = [(*row, "gender"), row]
-    cells = summarise_each(sales, dict.fromkeys(levels, ["sales_per_customer"]))
+    cells = summarise_levels(sales, levels, ["sales_per_customer"])
     cell = F.when(rolled_up("gender", levels), ROW_TOTAL_CELL).otherwise(gender_cell())
     columns = [
         F.max(F.when(cell == name, F.col("sales_per_customer"))).alias(name)
@@ -110,7 +110,7 @@ def product_performance_matrix(sales: DataFrame) -> DataFrame:
 def product_catalogue_totals(sales: DataFrame) -> DataFrame:
     """Sales and orders per category and product, and a yearly total that counts an order once."""
     levels = [(*_YEAR, "category", "product_name"), _YEAR]
-    rows = summarise_each(sales, dict.fromkeys(levels, ["total_sales", "total_orders"]))
+    rows = summarise_levels(sales, levels, ["total_sales", "total_orders"])
     rank = rank_by("total_sales", [*_YEAR, "is_total"])
     return rows.withColumn("is_total", rolled_up("category", levels)).select(
         *_YEAR,

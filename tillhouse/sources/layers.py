@@ -5,7 +5,7 @@ to a new folder, and one small release file then names the folders that make up
 
     silver/_releases/0000000007.json
     silver/dim_customer/load-<id>/
-    silver/fact_orders/load-<id>/month=202103/
+    silver/fact_orders/load-<id>/year=2021/
 
 Readers follow the newest release file. Published folders are never changed or deleted, so a
 DataFrame keeps showing the release it was read from.
@@ -15,7 +15,7 @@ import json
 from collections.abc import Collection
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,10 +24,8 @@ from tillhouse.sources.files import Folder, OwnFolder
 
 MAX_APPENDED_FOLDERS = 32
 
-
-def month_label(date_column: str) -> Column:
-    """The folder of a row in a table stored by month: 202103 for March 2021, 0 without a date."""
-    return F.expr(f"coalesce(year({date_column}) * 100 + month({date_column}), 0)")
+# The year under which a table stored by year keeps its rows without a date.
+UNDATED = 0
 
 
 class Layer:
@@ -39,7 +37,7 @@ class Layer:
 
     def current(self) -> "Release":
         """The newest release; read several tables from it to see them in one state."""
-        return Release(self)
+        return Release(self, self.newest_release())
 
     def read(self, table: str) -> DataFrame:
         """A table as it is published now."""
@@ -63,6 +61,21 @@ class Layer:
             draft.compact(table)
             draft.publish()
 
+    def newest_release(self) -> int:
+        """The number of the newest release. They count from 1; release 0 has no tables."""
+        name = self.folder.last_name("_releases/*.json")
+        return int(name.removesuffix(".json")) if name else 0
+
+    def superseded_paths(self, keep_releases: int = 2) -> list[str]:
+        """The folders that only releases before the last few refer to, for housekeeping."""
+        newest = self.newest_release()
+        earlier, kept = set(), set()
+        for number in range(1, newest + 1):
+            release = Release(self, number)
+            found = kept if number > newest - max(1, keep_releases) else earlier
+            found.update(*map(release.paths, release.tables))
+        return sorted(earlier - kept)
+
 
 class Release:
     """The tables of a layer at one moment.
@@ -71,12 +84,11 @@ class Release:
     batch of a stream that they include.
     """
 
-    def __init__(self, layer: Layer) -> None:
+    def __init__(self, layer: Layer, number: int) -> None:
         self.spark = layer.spark
+        self.number = number
         self._folder = layer.folder
-        newest = self._folder.last_name("_releases/*.json")
-        content = json.loads(self._folder.read_text(f"_releases/{newest}")) if newest else {}
-        self.number: int = content.get("number", 0)
+        content = json.loads(self._folder.read_text(_release_file(number))) if number else {}
         self.notes: dict[str, Any] = content.get("notes", {})
         self._tables: dict[str, dict] = content.get("tables", {})
 
@@ -89,17 +101,13 @@ class Release:
         """The schema with which a table was written."""
         return StructType.fromJson(self._entry(table)["schema"])
 
-    def paths(self, table: str, months: Collection[int] | None = None) -> list[str]:
-        """The folders of a table, or those of the given `month_label` values only."""
-        return [
-            f"{self._folder.path}/{folder}"
-            for folder in self._entry(table)["folders"]
-            if months is None or month_of_folder(folder) in months
-        ]
+    def paths(self, table: str, years: Collection[int] | None = None) -> list[str]:
+        """The folders of a table, or those of some years of one that is stored by year."""
+        return [f"{self._folder.path}/{folder}" for folder in self._folders(table, years)]
 
-    def read(self, table: str, months: Collection[int] | None = None) -> DataFrame:
-        """The rows of a table, or those of the given `month_label` values only."""
-        return self.read_paths(table, self.paths(table, months))
+    def read(self, table: str, years: Collection[int] | None = None) -> DataFrame:
+        """The rows of a table, or those of some years of one that is stored by year."""
+        return self.read_paths(table, self.paths(table, years))
 
     def read_paths(self, table: str, paths: Collection[str]) -> DataFrame:
         """The rows in some of a table's `paths`."""
@@ -118,6 +126,10 @@ class Release:
             body = " UNION ALL ".join(parts) or f"SELECT {', '.join(nulls)} WHERE FALSE"
             self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table} AS {body}")
 
+    def _folders(self, table: str, years: Collection[int] | None) -> list[str]:
+        folders = self._entry(table)["folders"]
+        return [folder for folder in folders if years is None or _year_of_folder(folder) in years]
+
     def _entry(self, table: str) -> dict:
         if table not in self._tables:
             raise LookupError(f"no table {table} is published in {self._folder.path}")
@@ -132,7 +144,8 @@ class Draft(Release):
     """
 
     def __init__(self, layer: Layer) -> None:
-        super().__init__(layer)
+        super().__init__(layer, layer.newest_release())
+        self.number += 1
         self._unpublished: list[OwnFolder] = []
 
     def __enter__(self) -> Self:
@@ -151,30 +164,29 @@ class Draft(Release):
         for table in tables:
             self._tables.pop(table, None)
 
-    def replace(self, table: str, rows: DataFrame, by_month_of: str | None = None) -> int:
-        """Make `rows` the whole table, stored by month of a date column if one is named."""
+    def replace(self, table: str, rows: DataFrame, by_year_of: str | None = None) -> int:
+        """Make `rows` the whole table, stored by the year of a date column if one is named."""
         self.drop(table)
-        return self.append(table, rows, by_month_of)
+        return self.append(table, rows, by_year_of)
 
-    def replace_months(
-        self, table: str, rows: DataFrame, by_month_of: str, months: Collection[int]
+    def replace_years(
+        self, table: str, rows: DataFrame, by_year_of: str, years: Collection[int]
     ) -> int:
-        """Put `rows` in the place of some months of a table; the others are not rewritten."""
-        folders = self._entry(table)["folders"]
-        self._forget(table, [folder for folder in folders if month_of_folder(folder) in months])
-        return self.append(table, rows, by_month_of)
+        """Put `rows` in the place of some years of a table; the others are not rewritten."""
+        self._forget(table, self._folders(table, years))
+        return self.append(table, rows, by_year_of)
 
-    def append(self, table: str, rows: DataFrame, by_month_of: str | None = None) -> int:
+    def append(self, table: str, rows: DataFrame, by_year_of: str | None = None) -> int:
         """Add rows to a table, creating it if need be. Every write returns its number of rows."""
         self.create(table, rows.schema.toNullable())
         if rows.schema.simpleString() != self.schema(table).simpleString():
             raise ValueError(f"{table} cannot take rows of {rows.schema.simpleString()}")
         target = OwnFolder(self.spark, f"{self._folder.path}/{table}", "load")
         self._unpublished.append(target)
-        row_count = _write(rows, target.path, by_month_of)
+        row_count = _write(rows, target.path, by_year_of)
         folders = self._tables[table]["folders"]
-        if by_month_of:
-            folders |= {f"{table}/{target.name}/{month}": None for month in target.names("month=*")}
+        if by_year_of:
+            folders |= {f"{table}/{target.name}/{year}": None for year in target.names("year=*")}
         elif row_count:
             folders[f"{table}/{target.name}"] = row_count
         return row_count
@@ -189,12 +201,11 @@ class Draft(Release):
 
     def publish(self) -> None:
         """Show all changes at once; raises FileExistsError if another writer published first."""
-        self.number += 1
-        content = {"number": self.number, "notes": self.notes, "tables": self._tables}
+        content = {"notes": self.notes, "tables": self._tables}
         # After any other error the release file may exist, so the folders it names must stay.
         written, self._unpublished = self._unpublished, []
         try:
-            self._folder.write_new(f"_releases/{self.number:010d}.json", json.dumps(content))
+            self._folder.write_new(_release_file(self.number), json.dumps(content))
         except FileExistsError:
             self._unpublished = written
             raise
@@ -204,19 +215,22 @@ class Draft(Release):
             del self._tables[table]["folders"][folder]
 
 
-def _write(rows: DataFrame, path: str, by_month_of: str | None) -> int:
-    if by_month_of:
-        # Rebalancing splits busy months and merges quiet ones into tasks of even size.
-        rows = rows.withColumn("month", month_label(by_month_of)).hint("rebalance", "month")
+def _release_file(number: int) -> str:
+    return f"_releases/{number:010d}.json"
+
+
+def _write(rows: DataFrame, path: str, by_year_of: str | None) -> int:
+    if by_year_of:
+        # Years are so few that each task writes its own share of them, without a shuffle.
+        rows = rows.withColumn("year", F.coalesce(F.year(by_year_of), F.lit(UNDATED)))
     written = Observation()
-    counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-    counted.write.parquet(path, partitionBy="month" if by_month_of else None)
+    counted = rows.observe(written, F.expr("count(*) AS rows"))
+    counted.write.parquet(path, partitionBy="year" if by_year_of else None)
     return written.get["rows"]
 
 
-def month_of_folder(folder: str) -> int:
-    """The `month_label` of the rows in one of the `paths` of a table stored by month."""
-    _, separator, month = folder.rpartition("/month=")
+def _year_of_folder(folder: str) -> int:
+    _, separator, year = folder.rpartition("/year=")
     if not separator:
-        raise ValueError(f"{folder} is not stored by month")
-    return int(month)
+        raise ValueError(f"{folder} is not stored by year")
+    return int(year)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.gold import publish_gold
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.reports.on_demand import OnDemand
+from tillhouse.on_demand import OnDemand
 from tillhouse.sources.extracts import stream_table
 from tillhouse.streaming import customers, ingest, sales
 
