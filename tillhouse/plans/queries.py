@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.on_demand import OnDemand
 from tillhouse.plans import bronze, silver
 from tillhouse.plans.gold import REPORTING_DATE, Gold, publish_gold
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.on_demand import OnDemand
+from tillhouse.quality.totals import load_summary
 from tillhouse.sources.csv_exports import restore_exports
 from tillhouse.sources.extracts import Sources, read_sources, read_table
 from tillhouse.sources.layers import Layer
@@ -79,7 +80,7 @@ def silver_load_star(spark: SparkSession, data_dir: str, target: str | None = No
     warehouse, sources = Warehouse.at(spark, target), read_sources(spark, data_dir)
     with RunLog(warehouse.ops) as log:
         silver.load_star(warehouse.silver, sources, log)
-    return silver.load_summary(sources, warehouse.read_star())
+    return load_summary(sources, warehouse.read_star())
 
 
 def silver_dim_customer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -21,6 +21,13 @@ THRESHOLD_METRICS = {
     "unique_customers": "sql_unique_customers",
 }
 
+# Per silver table: the raw table that it is read from, and the columns that a complete row fills.
+_LOADS = {
+    "dim_customer": ("crm_cust_info", "birthdate", "province"),
+    "dim_product": ("crm_prd_info", "cost", "list_price"),
+    "fact_orders": ("crm_sales_details", "cust_key", "cost"),
+}
+
 _RECONCILED = (
     "bronze_rows",
     "keyless_rows",
@@ -41,6 +48,20 @@ def quick_checks(crm_records: DataFrame, customers: DataFrame, sales: DataFrame)
     )
 
 
+def load_summary(sources: Sources, star: Star) -> DataFrame:
+    """Per silver table: the rows read, the rows loaded, and those that lack a looked-up value."""
+
+    def counts(table: str, source: str, first: str, second: str) -> DataFrame:
+        incomplete = F.col(first).isNull() | F.col(second).isNull()
+        loaded = getattr(star, table).agg(
+            F.count("*").alias("rows_loaded"), F.count_if(incomplete).alias("rows_incomplete")
+        )
+        read = _count(getattr(sources, source), "rows_read")
+        return side_by_side(read, loaded).select(F.lit(table).alias("table_name"), "*")
+
+    return stack(counts(table, *load) for table, load in _LOADS.items())
+
+
 def layer_reconciliation(sources: Sources, star: Star, gold: Gold) -> DataFrame:
     """Per entity, its rows in each layer and the reasons why they differ.
 
