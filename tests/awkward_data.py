@@ -47,7 +47,10 @@ CUSTOMER_VALUES = {
     "cust_key": CUSTOMER_KEYS,
     "cust_firstname": ["Ada", " Ada ", "ADA", "Zoë", "Ada ", "\U0001d49c", "Ａ", "", None],
     "cust_lastname": ["Quill", "Quill\t", "Marsh", "Ørn", " ", "x" * 101, None],
-    "cust_email": [*(f"p{n}@mail.example" for n in range(200)), *[" P1@MAIL.example", "none", None] * 3],
+    "cust_email": [
+        *(f"p{number}@mail.example" for number in range(200)),
+        *[" P1@MAIL.example", "none", None] * 3,
+    ],
     "cust_phone": ["555-0100", "(555) 0100", *["123456", "unlisted", None] * 12],
     "cust_gender": ["M", " male", "f", "FEMALE ", "x", "", None],
     "cust_create_date": [
@@ -74,7 +77,7 @@ LINE_VALUES = {
     "channel": ["Online", " ONLINE", "Phone", " ", None],
     "status": ["Shipped", "\U0001f4e6" * 20, "s" * 21, None],
 }
-BIRTHDATES = ["2000-02-29", "1999-10-01", "1990-10-02", "1980-01-01", "1969-12-31", "2030-01-01", None]
+BIRTHDATES = ["2000-02-29", "1999-10-01", "1990-10-02", "1980-01-01", "1969-12-31", "2030-01-01"]
 PRODUCT_DAYS = ["2020-02-29", "2021-01-01", "2021-12-31", "2030-01-01", None]
 LOG_TIMES = ["2024-03-10 01:59:59.5", "2024-03-10 02:30", "2024-03-10 03:00:01.25"]
 
@@ -104,7 +107,10 @@ TABLES = {
             "prd_discontinued_date": [*PRODUCT_DAYS, None, None, None],
         },
     ),
-    "erp_cust_info": (35, {"cust_key": [*CUSTOMER_KEYS, "other"], "birthdate": BIRTHDATES}),
+    "erp_cust_info": (
+        35,
+        {"cust_key": [*CUSTOMER_KEYS, "other"], "birthdate": [*BIRTHDATES, None]},
+    ),
     "erp_locations": (
         35,
         {

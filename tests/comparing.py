@@ -29,8 +29,9 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
     """Equal as bags of rows: floats up to rounding noise, everything else exactly."""
-    found = rows_of(actual)
-    wanted = rows_of(expected) if isinstance(expected, DataFrame) else sorted(expected, key=_sort_key)
+    if isinstance(expected, DataFrame):
+        expected = rows_of(expected)
+    found, wanted = rows_of(actual), sorted(expected, key=_sort_key)
     for one, other in zip(found, wanted):
         assert len(one) == len(other) and all(map(_same_value, one, other)), f"{one} != {other}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"

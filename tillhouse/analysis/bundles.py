@@ -1,11 +1,15 @@
 """Sets of products that are often ordered together."""
 
+from math import ceil
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.plans.star import order_lines
+from tillhouse.reports.measures import summarise_levels
 from tillhouse.sources.scratch import materialize
 
 
@@ -17,13 +21,14 @@ def frequent_bundles(crm_lines: DataFrame, min_orders: int = 8, one_in: int = 50
     be in a frequent set, so only they enter a basket, and there are at most `one_in` times the
     average basket size of them: that bounds even an order with a third of all lines.
     """
-    items = materialize(order_lines(crm_lines).select("order_id", "prd_key").dropna().distinct())
-    order_total = items.select("order_id").distinct().count()
-    threshold = max(min_orders, -(-order_total // one_in))
-
-    singles = materialize(items.groupBy("prd_key").count().where(F.col("count") >= threshold))
-    frequent_items = lookup(items, singles, "prd_key", ["order_id"], "left_semi")
-    baskets = frequent_items.groupBy("order_id").agg(F.collect_list("prd_key").alias("items"))
+    lines = order_lines(crm_lines).dropna(subset=["order_id", "prd_key"])
+    orders = materialize(summarise_levels(lines, [("prd_key",), ()], ["total_orders"]))
+    (order_total,) = orders.agg(F.coalesce(F.max("total_orders"), F.lit(0))).first()
+    threshold = max(min_orders, ceil(order_total / one_in))
+
+    singles = orders.where(F.isnotnull("prd_key") & (F.col("total_orders") >= threshold))
+    frequent_lines = lookup(lines, singles, "prd_key", ["order_id"], "left_semi")
+    baskets = frequent_lines.groupBy("order_id").agg(F.collect_set("prd_key").alias("items"))
     bundles = _frequent_sets(baskets.where(F.size("items") > 1).select("items"), threshold)
 
     support = F.col("order_count") / order_total
@@ -31,7 +36,7 @@ def frequent_bundles(crm_lines: DataFrame, min_orders: int = 8, one_in: int = 50
         bundles.withColumn("prd_key", F.explode("items"))
         .join(singles, "prd_key")
         .groupBy("items", "order_count")
-        .agg(F.product(F.col("count") / order_total).alias("expected_support"))
+        .agg(F.product(F.col("total_orders") / order_total).alias("expected_support"))
         .select(
             F.array_join("items", ",").alias("bundle"),
             F.size("items").alias("bundle_size"),
@@ -47,7 +52,7 @@ def _frequent_sets(baskets: DataFrame, threshold: int) -> DataFrame:
     basket_total = baskets.count()
     # The miner takes a fraction and rounds its count up; half an order keeps clear of float error.
     min_support = min(1.0, (threshold - 0.5) / max(1, basket_total))
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(baskets.sparkSession)
     found = FPGrowth(minSupport=min_support, numPartitions=partitions).fit(baskets).freqItemsets
     return found.where((F.size("items") > 1) & (F.col("freq") >= threshold)).select(
         F.array_sort("items").alias("items"), F.col("freq").alias("order_count")

@@ -41,7 +41,9 @@ def concentration(sales: DataFrame) -> DataFrame:
     return ranked.select("cust_key", *standing.columns)
 
 
-def segment_migration(customers: DataFrame, sales: DataFrame, before: date, after: date) -> DataFrame:
+def segment_migration(
+    customers: DataFrame, sales: DataFrame, before: date, after: date
+) -> DataFrame:
     """Customers and their sales by segment and age group on two dates, with no change in the data.
 
     Both classes depend on the as-of date alone, so this is what republishing gold would move.

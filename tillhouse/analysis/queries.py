@@ -4,12 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analysis import customers, estimates, products
+from tillhouse.analysis import customers, estimates, fulfilment, products
 from tillhouse.analysis.bundles import frequent_bundles
+from tillhouse.analysis.growth import growth_bridge
 from tillhouse.analysis.trends import weekly_trend
 from tillhouse.on_demand import OnDemand
 from tillhouse.plans.gold import REPORTING_DATE
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.reports.calendars import order_calendar
 from tillhouse.reports.filters import EVERYTHING
 from tillhouse.sources.extracts import read_table
 
@@ -19,6 +21,25 @@ def weekly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_trend(OnDemand(spark, data_dir).sales())
 
 
+def sales_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's growth over the year before, split into volume, mix, price and range."""
+    derived = OnDemand(spark, data_dir)
+    return growth_bridge(derived.sales_without_customers(), order_calendar(derived.order_lines))
+
+
+def net_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly sales before and after cancellations and returns."""
+    derived = OnDemand(spark, data_dir)
+    return fulfilment.net_sales(derived.table("crm_sales_details"), derived.dim_product)
+
+
+def monthly_shipping_punctuality(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Days to ship, and the late and overdue lines, per month and channel."""
+    return fulfilment.shipping_punctuality(read_table(spark, data_dir, "crm_sales_details"), as_of)
+
+
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by sales, with the share of the business down to each."""
     return customers.concentration(OnDemand(spark, data_dir, dates=EVERYTHING).sales_per_customer())

@@ -4,7 +4,9 @@ WITH lines AS (
     FROM valued_lines
     WHERE cust_key IS NOT NULL AND order_date IS NOT NULL
 ),
-cohorts AS (SELECT cohort_month, count(DISTINCT cust_key) AS cohort_customers FROM lines GROUP BY ALL)
+cohorts AS (
+    SELECT cohort_month, count(DISTINCT cust_key) AS cohort_customers FROM lines GROUP BY ALL
+)
 SELECT cohort_month, date_diff('month', cohort_month, order_date)::INT AS months_since,
        cohort_customers, count(DISTINCT cust_key) AS active_customers,
        active_customers / cohort_customers AS retention, sum(sales) AS total_sales

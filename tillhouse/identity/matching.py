@@ -32,7 +32,9 @@ PLACEHOLDER_BIRTHDATE = date(1900, 1, 1)
 SURVIVING_DETAILS = ("first_name", "last_name", "email", "phone", "birthdate", "province")
 
 
-def match_accounts(crm_records: DataFrame, birthdates: DataFrame, locations: DataFrame) -> DataFrame:
+def match_accounts(
+    crm_records: DataFrame, birthdates: DataFrame, locations: DataFrame
+) -> DataFrame:
     """Each account with the record proposed for its person.
 
     `survivor_key` is the person's most recently changed account, `accounts` their number, and
@@ -40,7 +42,8 @@ def match_accounts(crm_records: DataFrame, birthdates: DataFrame, locations: Dat
     any of the accounts. An account without a match is its own survivor.
     """
     signatures = _signatures(_evidence(customer_records(crm_records), birthdates, locations))
-    links = materialize(link_by_shared_value(signatures, "cust_key", "signature", ["kind"]).distinct())
+    linked = link_by_shared_value(signatures, "cust_key", "signature", ["kind"])
+    links = materialize(linked.distinct())
     members = connected_components(links.drop("kind"))
     kinds = (
         lookup(links.drop("root"), members, "node", ["kind"])
@@ -49,10 +52,9 @@ def match_accounts(crm_records: DataFrame, birthdates: DataFrame, locations: Dat
     )
 
     customers = dim_customer(crm_records, birthdates, locations)
-    accounts = customers.join(members, F.col("cust_key") == F.col("node"), "left").select(
-        F.coalesce("root", "cust_key").alias("person"), "cust_key", "created_date", *SURVIVING_DETAILS
-    )
-    accounts = materialize(accounts)
+    grouped = customers.join(members, F.col("cust_key") == F.col("node"), "left")
+    person = F.coalesce("root", "cust_key").alias("person")
+    accounts = materialize(grouped.select(person, "cust_key", "created_date", *SURVIVING_DETAILS))
     people = _surviving_records(accounts).join(kinds, "person", "left")
     return lookup(accounts.select("cust_key", "person"), people, "person", ["cust_key"]).select(
         "cust_key",

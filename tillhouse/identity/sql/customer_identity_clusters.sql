@@ -1,5 +1,6 @@
 WITH RECURSIVE records AS (
-    SELECT cust_key, lower(trim(email, ' ')) AS email, regexp_replace(phone, '[^0-9]', '', 'g') AS phone
+    SELECT cust_key, lower(trim(email, ' ')) AS email,
+           regexp_replace(phone, '[^0-9]', '', 'g') AS phone
     FROM standard_customer_records
     WHERE NOT from_delta
 ),

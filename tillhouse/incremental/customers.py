@@ -34,7 +34,8 @@ def upsert_customers(
         changes = draft.read(CUSTOMER_CHANGES)
         if changed:
             kept = stored.join(changes, "cust_key", "left_anti")
-            draft.replace("dim_customer", kept.unionByName(stamped(changes, "dim_customer", utc_now())))
+            new = stamped(changes, "dim_customer", utc_now())
+            draft.replace("dim_customer", kept.unionByName(new))
         draft.publish()
     return changes
 
@@ -43,9 +44,10 @@ def _winning_records(delta: DataFrame, stored: DataFrame) -> DataFrame:
     standing, held = F.struct(*ranked_columns(CUSTOMER_RANKING)), F.col("held")
     offered = latest_customer_records(delta)
     # Narrowing the dimension to the offered keys first lets a small delta spare it the shuffle.
-    rivals = stored.join(offered, "cust_key", "left_semi").select("cust_key", standing.alias("held"))
+    named = stored.join(offered, "cust_key", "left_semi")
+    change = F.nvl2(held, F.lit("updated"), F.lit("inserted")).alias("change_type")
     return (
-        offered.join(rivals, "cust_key", "left")
+        offered.join(named.select("cust_key", standing.alias("held")), "cust_key", "left")
         .where(held.isNull() | (standing > held))
-        .select(*offered.columns, F.nvl2(held, F.lit("updated"), F.lit("inserted")).alias("change_type"))
+        .select(*offered.columns, change)
     )

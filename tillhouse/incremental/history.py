@@ -22,8 +22,8 @@ def record_versions(silver: Layer, crm_records: DataFrame) -> None:
     records = customer_records(crm_records).withColumnRenamed("created_date", "valid_from")
     with silver.draft() as draft:
         if CUSTOMER_HISTORY in draft.tables:
-            stored, keys = draft.read(CUSTOMER_HISTORY), records.select("cust_key").distinct()
-            marked = lookup(stored, keys.withColumn("named", F.lit(True)), "cust_key", ["valid_from"])
+            keys = records.select("cust_key").distinct().withColumn("named", F.lit(True))
+            marked = lookup(draft.read(CUSTOMER_HISTORY), keys, "cust_key", ["valid_from"])
             earlier = marked.where("named").select(*records.columns)
             others = marked.where(F.col("named").isNull()).drop("named")
             history = sequence_versions(records.unionByName(earlier)).unionByName(others)

@@ -40,7 +40,8 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two states of the summary side by side; `restated` marks published figures that moved."""
 
     def side(summary: DataFrame, name: str) -> DataFrame:
-        return summary.withColumnsRenamed({"line_count": f"lines_{name}", "total_sales": f"sales_{name}"})
+        renamed = {"line_count": f"lines_{name}", "total_sales": f"sales_{name}"}
+        return summary.withColumnsRenamed(renamed)
 
     def moved(figure: str) -> Column:
         return F.col(f"{figure}_before") != F.col(f"{figure}_after")

@@ -14,7 +14,9 @@ from tillhouse.sources.layers import Draft, Layer
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 
-def merge_orders(silver: Layer, delta: DataFrame) -> list[int]:
+def merge_orders(
+    silver: Layer, delta: DataFrame, customers: DataFrame, products: DataFrame
+) -> list[int]:
     """Replace each order that the delta restates with its latest export; returns the months hit.
 
     An order is replaced only by an export later than the one it came from, so exports may be
@@ -33,7 +35,8 @@ def merge_orders(silver: Layer, delta: DataFrame) -> list[int]:
         months = sorted(month for (month,) in moves.select("month").distinct().collect())
         if months:
             winners = moves.select("order_id", "latest").distinct()
-            _rewrite_years(draft, years_of(months), delta, winners)
+            facts = fact_orders(_winning_lines(delta, winners), customers, products, "exported_at")
+            _replace_orders(draft, years_of(months), winners, facts)
             note_merge(draft, months)
         draft.publish()
     return months
@@ -46,7 +49,8 @@ def _moves(stored: DataFrame, offered: DataFrame) -> DataFrame:
         month, side = month_label("order_date").alias("month"), F.lit(is_offered).alias("offered")
         return lines.select("order_id", "exported_at", month, side)
 
-    named = lookup(stored, offered.select("order_id").distinct(), "order_id", LINE_SPREAD, "left_semi")
+    order_ids = offered.select("order_id").distinct()
+    named = lookup(stored, order_ids, "order_id", LINE_SPREAD, "left_semi")
     places = placements(named, False).unionByName(placements(offered, True)).distinct()
 
     order = Window.partitionBy("order_id")
@@ -63,10 +67,12 @@ def _moves(stored: DataFrame, offered: DataFrame) -> DataFrame:
     return compared.where(is_newer & ~is_superseded).select("order_id", "latest", "month")
 
 
-def _rewrite_years(draft: Draft, years: set[int], delta: DataFrame, winners: DataFrame) -> None:
-    kept = lookup(draft.read("fact_orders", years), winners, "order_id", LINE_SPREAD, "left_anti")
+def _winning_lines(delta: DataFrame, winners: DataFrame) -> DataFrame:
     exports = winners.withColumnRenamed("order_id", "ord_id")
-    restated = lookup(delta, exports, "ord_id", LINE_SPREAD, "inner").where("exported_at = latest")
-    dimensions = draft.read("dim_customer"), draft.read("dim_product")
-    new = stamped(fact_orders(restated, *dimensions, "exported_at"), "fact_orders", utc_now())
-    draft.replace_years("fact_orders", kept.unionByName(new), "order_date", years)
+    return lookup(delta, exports, "ord_id", LINE_SPREAD, "inner").where("exported_at = latest")
+
+
+def _replace_orders(draft: Draft, years: set[int], orders: DataFrame, facts: DataFrame) -> None:
+    kept = lookup(draft.read("fact_orders", years), orders, "order_id", LINE_SPREAD, "left_anti")
+    rows = kept.unionByName(stamped(facts, "fact_orders", utc_now()))
+    draft.replace_years("fact_orders", rows, "order_date", years)

@@ -7,34 +7,36 @@ from tillhouse.functions.money import SALES
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.star import LINE_SPREAD
-from tillhouse.sources.layers import Layer, Release
+from tillhouse.sources.layers import Layer
+from tillhouse.sources.scratch import materialize
 
 WAITING_LINES = "lines_awaiting_customer"
 REPAIRED_LINES = "repaired_lines"
 
 
-def hold_orphans(silver: Layer, crm_lines: DataFrame) -> None:
+def hold_orphans(silver: Layer, crm_lines: DataFrame, customers: DataFrame) -> None:
     """Keep the raw lines whose customer id the dimension lacks; the fact table drops that id."""
-    with silver.draft() as draft:
-        with_id = crm_lines.where(F.col("cust_id").isNotNull())
-        draft.replace(WAITING_LINES, _still_unknown(with_id, draft))
-        draft.publish()
+    with_id = crm_lines.where(F.col("cust_id").isNotNull())
+    silver.replace(WAITING_LINES, _still_unknown(with_id, _keys_by_id(customers)))
 
 
-def repair_orphans(silver: Layer) -> DataFrame:
+def repair_orphans(silver: Layer, customers: DataFrame) -> DataFrame:
     """Move the waiting lines whose customer is known by now to the repaired ones, and return them.
 
     Both tables change in one release, so each line is repaired exactly once.
     """
     with silver.draft() as draft:
         waiting = draft.read(WAITING_LINES)
-        repaired = lookup(waiting, _customer_keys(draft), "cust_id", LINE_SPREAD, "inner")
+        awaited = waiting.select("cust_id").distinct()
+        arrived = materialize(
+            lookup(_keys_by_id(customers), awaited, "cust_id", ["cust_key"], "left_semi")
+        )
+        repaired = lookup(waiting, arrived, "cust_id", LINE_SPREAD, "inner")
         concurrently(
             silver.spark,
             lambda: draft.append(REPAIRED_LINES, repaired),
-            lambda: draft.replace(WAITING_LINES, _still_unknown(waiting, draft)),
+            lambda: draft.replace(WAITING_LINES, _still_unknown(waiting, arrived)),
         )
-        draft.compact(REPAIRED_LINES)
         draft.publish()
     return repaired
 
@@ -48,9 +50,9 @@ def repair_summary(repaired: DataFrame) -> DataFrame:
     )
 
 
-def _customer_keys(silver: Release) -> DataFrame:
-    return silver.read("dim_customer").select(F.col("customer_id").alias("cust_id"), "cust_key")
+def _keys_by_id(customers: DataFrame) -> DataFrame:
+    return customers.select(F.col("customer_id").alias("cust_id"), "cust_key")
 
 
-def _still_unknown(lines: DataFrame, silver: Release) -> DataFrame:
-    return lookup(lines, _customer_keys(silver).drop("cust_key"), "cust_id", LINE_SPREAD, "left_anti")
+def _still_unknown(lines: DataFrame, known: DataFrame) -> DataFrame:
+    return lookup(lines, known.select("cust_id"), "cust_id", LINE_SPREAD, "left_anti")

@@ -4,27 +4,43 @@ Each one stores its starting tables from the full extracts, in the warehouse at
 scratch one, and then applies the folder's deltas.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.incremental import history, monthly_sales, orphans
 from tillhouse.incremental.customers import upsert_customers
+from tillhouse.incremental.nightly import merge_deltas
 from tillhouse.incremental.orders import merge_orders
-from tillhouse.plans.run_log import RunLog
-from tillhouse.plans.silver import CUSTOMERS, load_dimension, load_star
+from tillhouse.plans.gold import REPORTING_DATE
+from tillhouse.plans.silver import CUSTOMERS, PRODUCTS, load_dimension, load_facts
+from tillhouse.plans.star import latest_customer_records
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.extracts import Sources, read_sources, read_table
 from tillhouse.sources.layers import Layer
 from tillhouse.sources.schemas import LOAD_STAMP
 
 
+def warehouse_nightly_merge(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """The warehouse's control totals after both deltas have gone through silver and gold."""
+    warehouse = Warehouse.at(spark, target)
+    warehouse.run(read_sources(spark, data_dir), as_of)
+    records = read_table(spark, data_dir, "crm_cust_delta")
+    merge_deltas(warehouse, records, read_table(spark, data_dir, "crm_sales_delta"), as_of)
+    return warehouse.inventory()
+
+
 def dim_customer_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The customer dimension after the nightly records, and what they did to each row."""
     silver, sources = Warehouse.at(spark, target).silver, read_sources(spark, data_dir)
     load_dimension(silver, sources, CUSTOMERS)
-    changes = _apply_customer_delta(silver, sources, data_dir).select("cust_key", "change_type")
-    merged = silver.read("dim_customer").drop(LOAD_STAMP).join(changes, "cust_key", "left")
-    return merged.withColumn("change_type", F.coalesce("change_type", F.lit("unchanged")))
+    delta = read_table(spark, data_dir, "crm_cust_delta")
+    changes = upsert_customers(silver, delta, sources.erp_cust_info, sources.erp_locations)
+    merged = silver.read("dim_customer").drop(LOAD_STAMP)
+    marked = merged.join(changes.select("cust_key", "change_type"), "cust_key", "left")
+    return marked.fillna({"change_type": "unchanged"})
 
 
 def customer_version_history(
@@ -41,38 +57,38 @@ def late_customer_repair(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The orphaned order lines that the nightly customer records give an owner, per customer."""
-    silver, sources = Warehouse.at(spark, target).silver, read_sources(spark, data_dir)
-    load_dimension(silver, sources, CUSTOMERS)
-    orphans.hold_orphans(silver, sources.crm_sales_details)
-    _apply_customer_delta(silver, sources, data_dir)
-    return orphans.repair_summary(orphans.repair_orphans(silver))
+    silver = Warehouse.at(spark, target).silver
+    lines, records, delta = (
+        read_table(spark, data_dir, table)
+        for table in ("crm_sales_details", "crm_cust_info", "crm_cust_delta")
+    )
+    orphans.hold_orphans(silver, lines, latest_customer_records(records))
+    customers = latest_customer_records(records.unionByName(delta.drop("exported_at")))
+    return orphans.repair_summary(orphans.repair_orphans(silver, customers))
 
 
 def fact_orders_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The fact table after the nightly order exports, each restated order replaced as a whole."""
-    warehouse = _with_star(Warehouse.at(spark, target), data_dir)
-    merge_orders(warehouse.silver, read_table(spark, data_dir, "crm_sales_delta"))
-    return warehouse.silver.read("fact_orders").drop(LOAD_STAMP)
+    silver, sources = Warehouse.at(spark, target).silver, read_sources(spark, data_dir)
+    load_facts(silver, sources)
+    _apply_order_delta(silver, sources, data_dir)
+    return silver.read("fact_orders").drop(LOAD_STAMP)
 
 
 def monthly_sales_restatement(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Sales per month and channel before and after the nightly order exports."""
-    warehouse = _with_star(Warehouse.at(spark, target), data_dir)
+    warehouse, sources = Warehouse.at(spark, target), read_sources(spark, data_dir)
+    load_facts(warehouse.silver, sources)
     monthly_sales.refresh_monthly_sales(warehouse.gold, warehouse.silver)
     before = warehouse.gold.read(monthly_sales.MONTHLY_SALES)
-    merge_orders(warehouse.silver, read_table(spark, data_dir, "crm_sales_delta"))
+    _apply_order_delta(warehouse.silver, sources, data_dir)
     monthly_sales.refresh_monthly_sales(warehouse.gold, warehouse.silver)
     return monthly_sales.restatement(before, warehouse.gold.read(monthly_sales.MONTHLY_SALES))
 
 
-def _apply_customer_delta(silver: Layer, sources: Sources, data_dir: str) -> DataFrame:
-    delta = read_table(silver.spark, data_dir, "crm_cust_delta")
-    return upsert_customers(silver, delta, sources.erp_cust_info, sources.erp_locations)
-
-
-def _with_star(warehouse: Warehouse, data_dir: str) -> Warehouse:
-    with RunLog(warehouse.ops) as log:
-        load_star(warehouse.silver, read_sources(warehouse.spark, data_dir), log)
-    return warehouse
+def _apply_order_delta(silver: Layer, sources: Sources, data_dir: str) -> None:
+    delta = read_table(silver.spark, data_dir, "crm_sales_delta")
+    customers = latest_customer_records(sources.crm_cust_info)
+    merge_orders(silver, delta, customers, PRODUCTS.rows(sources))

@@ -3,7 +3,8 @@ WITH versions AS (
     FROM standard_customer_records
     QUALIFY row_number() OVER (
         PARTITION BY cust_key, created_date
-        ORDER BY customer_id DESC, first_name DESC, last_name DESC, email DESC, phone DESC, gender DESC
+        ORDER BY customer_id DESC, first_name DESC, last_name DESC, email DESC,
+                 phone DESC, gender DESC
     ) = 1
 )
 SELECT cust_key, (row_number() OVER in_time)::INT AS version_no, customer_id, first_name, last_name,

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_index
@@ -43,6 +43,7 @@ def category_forecast(sales: DataFrame, first_month: date, months: int) -> DataF
         .withColumn("season", F.pmod("offset", 12))
     )
     trend = F.col("level") + F.col("slope") * F.col("offset")
+    in_season = trend * F.coalesce("factor", F.lit(1.0))
     return (
         ahead.join(seasons, "season", "left")
         .join(monthly, ["category", "offset"], "left")
@@ -51,7 +52,7 @@ def category_forecast(sales: DataFrame, first_month: date, months: int) -> DataF
             F.add_months(start, F.col("offset")).alias("month_start"),
             or_zero("total_sales").alias("actual_sales"),
             "baseline_sales",
-            F.greatest(trend * F.coalesce("factor", F.lit(1.0)), F.lit(0.0)).alias("forecast_sales"),
+            F.greatest(in_season, F.lit(0.0)).alias("forecast_sales"),
         )
     )
 
@@ -87,8 +88,9 @@ def _seasonal_factors(history: DataFrame) -> DataFrame:
     """Each calendar month's sales over the mean of its year, averaged over the complete years."""
     shop = history.groupBy("offset", "season").agg(F.sum("sales").alias("sales"))
     year = Window.partitionBy(F.floor(F.col("offset") / 12))
-    relative = F.when(F.count("*").over(year) == 12, ratio_or_null("sales", F.avg("sales").over(year)))
-    return shop.withColumn("factor", relative).groupBy("season").agg(F.avg("factor").alias("factor"))
+    relative = ratio_or_null("sales", F.avg("sales").over(year))
+    months = shop.withColumn("factor", F.when(F.count("*").over(year) == 12, relative))
+    return months.groupBy("season").agg(F.avg("factor").alias("factor"))
 
 
 def _trends(history: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def _trends(history: DataFrame) -> DataFrame:
     adjusted = ratio_or_null("sales", factor)
     weight = F.pow(2, offset / HALF_LIFE_MONTHS) * factor
 
-    def mean(value):
+    def mean(value: Column) -> Column:
         return or_zero(ratio_or_null(F.sum(weight * value), F.sum(weight)))
 
     covariance = mean(offset * adjusted) - mean(offset) * mean(adjusted)

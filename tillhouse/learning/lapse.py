@@ -12,6 +12,9 @@ from tillhouse.sources.scratch import materialize
 
 HORIZON_MONTHS = 6
 
+# The half-years to learn from, the better first, and how many months before the cut-off they start.
+TRAINING_PERIODS = {"same_season": 12, "just_before": HORIZON_MONTHS}
+
 # With fewer past examples of either outcome, a fitted model would be mostly noise.
 MIN_EXAMPLES = 10
 
@@ -24,9 +27,14 @@ def lapse_scores(sales: DataFrame, cut_off: date) -> DataFrame:
     what really happened. It is there to test the model, and nothing from the cut-off on reaches
     `lapse_probability`.
     """
-    visits = materialize(sales.select("cust_key", "order_date").dropna().distinct())
-    probability = _learn(visits, F.lit(cut_off)).alias("lapse_probability")
-    customers = _standing(visits, F.lit(cut_off))
+    visits = sales.select("cust_key", "order_date").dropna().distinct()
+    on_each_day = [
+        _standing(F.add_months(F.lit(cut_off), -months_back)).alias(name)
+        for name, months_back in {"current": 0, **TRAINING_PERIODS}.items()
+    ]
+    standings = materialize(visits.groupBy("cust_key").agg(*on_each_day))
+    probability = _learn(standings).alias("lapse_probability")
+    customers = _known_customers(standings, "current")
     return customers.select("cust_key", "recency_days", "lapsed", probability)
 
 
@@ -50,8 +58,8 @@ def lapse_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def _standing(visits: DataFrame, day: Column) -> DataFrame:
-    """Each customer's history before a day, and whether they then stayed away."""
+def _standing(day: Column) -> Column:
+    """Aggregate: a customer's history before a day, and whether they then stayed away."""
     ordered = F.col("order_date")
 
     def visits_between(from_month: int, to_month: int) -> Column:
@@ -59,7 +67,7 @@ def _standing(visits: DataFrame, day: Column) -> DataFrame:
         return F.count_if((ordered >= start) & (ordered < end))
 
     earlier = F.when(ordered < day, ordered)
-    customers = visits.groupBy("cust_key").agg(
+    return F.struct(
         F.datediff(day, F.max(earlier)).alias("recency_days"),
         F.datediff(day, F.min(earlier)).alias("known_days"),
         F.count(earlier).alias("visits"),
@@ -67,13 +75,17 @@ def _standing(visits: DataFrame, day: Column) -> DataFrame:
         visits_between(-3, 0).alias("visits_last_quarter"),
         (visits_between(0, HORIZON_MONTHS) == 0).alias("lapsed"),
     )
-    return customers.where(F.col("visits") > 0)
 
 
-def _learn(visits: DataFrame, cut_off: Column) -> Column:
-    """The lapse probability as an expression over the columns of `_standing`."""
-    for months_back in (12, HORIZON_MONTHS):
-        examples = materialize(_standing(visits, F.add_months(cut_off, -months_back)))
+def _known_customers(standings: DataFrame, period: str) -> DataFrame:
+    """Those who had bought before a period, with their `_standing` at its start as columns."""
+    return standings.select("cust_key", f"{period}.*").where("visits > 0")
+
+
+def _learn(standings: DataFrame) -> Column:
+    """The lapse probability as an expression over the columns of `_known_customers`."""
+    for period in TRAINING_PERIODS:
+        examples = _known_customers(standings, period)
         outcomes = examples.agg(F.count_if("lapsed"), F.count_if(~F.col("lapsed"))).first()
         if min(outcomes) >= MIN_EXAMPLES:
             return _logistic_regression(examples)

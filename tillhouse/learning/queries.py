@@ -62,6 +62,7 @@ def product_recommendations(
 
 
 def _record_quality(warehouse: Warehouse, model: str, cut_off: date, quality: DataFrame) -> None:
-    run = {"model": F.lit(model), "cut_off": F.lit(cut_off), "fitted_at": timestamp_literal(utc_now())}
+    now = timestamp_literal(utc_now())
+    run = {"model": F.lit(model), "cut_off": F.lit(cut_off), "fitted_at": now}
     figures = quality.withColumns(run).unpivot(list(run), quality.columns, "metric", "value")
     warehouse.ops.append(MODEL_QUALITY, figures)

@@ -38,12 +38,15 @@ def recommend(sales: DataFrame, products: DataFrame, before: date, count: int =
 
     first_places = F.sequence(F.lit(1), F.size("owned") + count)
     free_places = F.slice(F.array_except(first_places, "owned"), 1, count)
-    wanted = holdings.withColumn("place", F.explode(free_places))
-    candidates = lookup(_with_slot(wanted), _with_slot(shelves).drop("shelf"), "slot", ["cust_key"], "inner")
+    # A customer has one row per shelf here, and all that follows can keep this partitioning.
+    wanted = holdings.repartition("cust_key").withColumn("place", F.explode(free_places))
+    on_sale = _with_slot(shelves).drop("shelf")
+    candidates = lookup(_with_slot(wanted), on_sale, "slot", ["cust_key"], "inner")
 
     # A product met on the whole-catalogue shelf is also met on its own, if that one is favoured.
     own = F.when(F.col("shelf") != _WHOLE_CATALOGUE, F.col("bought")).otherwise(0)
-    taste = (own + prior_weight * F.col("category_share")) / (F.col("bought_overall") + prior_weight)
+    assumed = prior_weight * F.col("category_share")
+    taste = (own + assumed) / (F.col("bought_overall") + prior_weight)
     scored = candidates.groupBy("cust_key", "prd_key").agg(
         F.max(taste * F.col("share_of_category")).alias("score")
     )
@@ -68,7 +71,8 @@ def _shelves(products: DataFrame, purchases: DataFrame) -> DataFrame:
         (in_category / F.sum(weight).over(everything)).alias("category_share"),
         (weight / in_category).alias("share_of_category"),
     )
-    shelved = catalogue.withColumn("shelf", F.explode(F.array(F.lit(_WHOLE_CATALOGUE), "category_no")))
+    both_shelves = F.array(F.lit(_WHOLE_CATALOGUE), "category_no")
+    shelved = catalogue.withColumn("shelf", F.explode(both_shelves))
     by_buyers = Window.partitionBy("shelf", "is_active").orderBy(F.desc("weight"), "prd_key")
     place = F.when(F.col("is_active"), F.row_number().over(by_buyers)).alias("place")
     return shelved.select("prd_key", "shelf", place, "category_share", "share_of_category")
@@ -84,7 +88,8 @@ def _holdings(purchases: DataFrame, shelves: DataFrame) -> DataFrame:
     holdings = placed.groupBy("cust_key", shelf).agg(
         F.count("shelf").alias("bought"), F.collect_list("place").alias("owned")
     )
-    return holdings.withColumn("bought_overall", F.max("bought").over(Window.partitionBy("cust_key")))
+    overall = F.max("bought").over(Window.partitionBy("cust_key"))
+    return holdings.withColumn("bought_overall", overall)
 
 
 def _prior_weight(holdings: DataFrame, shelves: DataFrame) -> float:

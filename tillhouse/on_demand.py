@@ -36,7 +36,8 @@ class OnDemand:
     @cached_property
     def dim_customer(self) -> DataFrame:
         """The silver customer dimension."""
-        return star.dim_customer(*map(self.table, ["crm_cust_info", "erp_cust_info", "erp_locations"]))
+        erp_tables = self.table("erp_cust_info"), self.table("erp_locations")
+        return star.dim_customer(self.table("crm_cust_info"), *erp_tables)
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -53,17 +54,23 @@ class OnDemand:
         """The gold product dimension."""
         return gold.dim_product_info(self.dim_product)
 
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        """The raw lines of the selected dates, under the warehouse's names."""
+        lines = star.order_lines(self.table("crm_sales_details"))
+        return lines.where(self._dates.date_filter("order_date")) if self._dates else lines
+
     def table(self, name: str) -> DataFrame:
         """One of the folder's own tables."""
         return read_table(self._spark, self._data_dir, name)
 
     def sales(self) -> DataFrame:
         """The gold sales lines with all their columns."""
-        return gold.enrich_lines(self._crm_lines, self.dim_customer_info, self.dim_product_info)
+        return gold.sales_analytics(self.order_lines, self.dim_customer_info, self.dim_product_info)
 
     def product_lines(self) -> DataFrame:
         """Each raw line exactly once, with its product's columns and its `customer_id`."""
-        lines = star.order_lines(self._crm_lines).withColumn("order_date", day_of("order_date"))
+        lines = self.order_lines.withColumn("order_date", day_of("order_date"))
         return lookup(lines, self.dim_product_info, "prd_key", LINE_SPREAD)
 
     def sales_without_customers(self) -> DataFrame:
@@ -75,7 +82,7 @@ class OnDemand:
         customers = star.latest_customer_records(self.table("crm_cust_info"))
         shared = customers.groupBy("customer_id").count().where("count > 1")
         repeats = shared.selectExpr("customer_id", "explode(sequence(1, count)) AS copy")
-        if not worth_broadcasting(repeats, self._crm_lines):
+        if not worth_broadcasting(repeats, self.order_lines):
             repeats = materialize(repeats)
         repeated = lookup(self.product_lines(), repeats, "customer_id", LINE_SPREAD)
         return repeated.drop("customer_id", "copy")
@@ -86,9 +93,5 @@ class OnDemand:
         Summing comes before the join, so even the walk-in account is only a few rows in it.
         """
         sums = partial_sums(self.product_lines(), ["customer_id", *by])
-        return sums.join(self.dim_customer_info, "customer_id", "left").fillna({"customer_name": ""})
-
-    @cached_property
-    def _crm_lines(self) -> DataFrame:
-        lines = self.table("crm_sales_details")
-        return lines.where(self._dates.date_filter("order_date")) if self._dates else lines
+        named = sums.join(self.dim_customer_info, "customer_id", "left")
+        return named.fillna({"customer_name": ""})

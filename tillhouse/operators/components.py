@@ -21,9 +21,12 @@ def link_by_shared_value(
 
     They connect the same nodes as all pairs of holders would, with one edge per holder.
     """
-    holders = rows.groupBy(value).agg(F.min(node).alias("root"), values_differ(node).alias("shared"))
-    linked = lookup(rows, holders.where("shared"), value, [node], "inner")
-    return linked.where(F.col(node) != F.col("root")).select(F.col(node).alias("node"), "root", *carried)
+    held = rows.withColumnRenamed(node, "node")
+    values = held.groupBy(value).agg(
+        F.min("node").alias("root"), values_differ("node").alias("shared")
+    )
+    linked = lookup(held, values.where("shared"), value, ["node"], "inner")
+    return linked.where("node <> root").select("node", "root", *carried)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,15 +1,21 @@
 """A many-to-few join that stays balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
-from typing import Literal
+from math import ceil
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import input_bytes, worth_broadcasting
+from tillhouse.operators.sizing import input_bytes, shuffle_partitions, worth_broadcasting
+from tillhouse.sources.extracts import local_table
+from tillhouse.sources.schemas import INT, schema_of
 
-HOT_SHARE = 0.005
-SAMPLE_BYTES = 2 << 20
+# A hot key is cut into pieces this much smaller than a partition, which hashing deals out evenly.
+PIECES_PER_PARTITION = 16
+
+# About a thousand order lines.
+SAMPLE_BYTES_PER_PARTITION = 16 << 10
 
 
 def lookup(
@@ -22,25 +28,36 @@ def lookup(
     """Give the same rows as `rows.join(table, key, how)`, where `table` has few rows per key.
 
     A table of a checked, small size is broadcast. A larger one is joined by shuffle, with the rows
-    of hot keys and of the null key spread over all partitions by a hash of `spread_by`, and the
-    table's rows for hot keys repeated for each of them. The salt is a function of the row, so a
-    retried task sends every row where it went before.
+    of hot keys and of the null key cut into pieces by a hash of `spread_by`, and the table's rows
+    for a hot key repeated for each piece. The salt is a function of the row, so a retried task
+    sends every row where it went before.
     """
     if worth_broadcasting(table, rows):
         return rows.join(F.broadcast(table), key, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    is_hot = F.col(key).isin(hot_keys(rows, key))
-    row_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(*spread_by), salts)).otherwise(0)
-    table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted_table = table.withColumn("_salt", F.explode(table_salts))
-    return rows.withColumn("_salt", row_salt).join(salted_table, [key, "_salt"], how).drop("_salt")
+
+    spark, shares = rows.sparkSession, hot_keys(rows, key)
+    all_pieces = shuffle_partitions(spark) * PIECES_PER_PARTITION
+    cuts = [{key: value, "_pieces": ceil(share * all_pieces)} for value, share in shares.items()]
+    hot = F.broadcast(local_table(spark, cuts, schema_of(rows.schema[key], _pieces=INT)))
+    pieces = F.when(F.isnull(key), all_pieces).otherwise(F.coalesce("_pieces", F.lit(1)))
+
+    own_salt = F.pmod(F.hash(*spread_by), pieces).alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
+    salted = rows.join(hot, key, "left").select(*rows.columns, own_salt)
+    repeated = table.dropna(subset=key).join(hot, key, "left").select(*table.columns, every_salt)
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """At most 1 / HOT_SHARE keys, among them all that hold more than HOT_SHARE of a sample.
+def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
+    """Each key that would fill over half a shuffle partition, with its share of the rows.
 
-    The sample only decides how the work is divided, never what the join returns.
+    So there are fewer than two per partition. They are found in a sample, which only decides how
+    the work is divided, never what a join returns.
     """
+    partitions = shuffle_partitions(rows.sparkSession)
     keys = rows.select(key).dropna()
-    fraction = min(1.0, SAMPLE_BYTES / max(1, input_bytes(keys)))
-    return keys.sample(fraction, seed=0).freqItems([key], HOT_SHARE).first()[0]
+    fraction = min(1.0, partitions * SAMPLE_BYTES_PER_PARTITION / max(1, input_bytes(keys)))
+    counts = keys.sample(fraction, seed=0).rollup(key).count()
+    commonest = dict(counts.orderBy(F.desc("count")).head(2 * partitions))
+    sampled = commonest.pop(None, 0)
+    return {value: n / sampled for value, n in commonest.items() if 2 * partitions * n > sampled}

@@ -1,6 +1,6 @@
 """The size checks behind every broadcast. They go by file sizes, so they start no job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # The session setting that limits the files from which a broadcast table may be computed.
 BROADCAST_LIMIT = "spark.tillhouse.maxBroadcastInputBytes"
@@ -26,6 +26,11 @@ def worth_broadcasting(table: DataFrame, joined_to: DataFrame) -> bool:
     return size <= _NEGLIGIBLE_BYTES or size < input_bytes(joined_to)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all that `rows` is computed from; huge for an input of unknown size."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -1,6 +1,6 @@
 """Bronze: the five raw tables, typed but otherwise exactly as the sources exported them."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.stacking import stack
-from tillhouse.plans.run_log import RunLog
-from tillhouse.sources.csv_exports import parse_lines, read_lines
+from tillhouse.plans.run_log import RunLog, table_loads
+from tillhouse.sources.csv_exports import EXPORT_KEY, parse_lines, read_lines
 from tillhouse.sources.extracts import Sources
-from tillhouse.sources.layers import Draft, Layer
+from tillhouse.sources.layers import Layer
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 LAYER = "bronze"
 QUARANTINE = "rejected_lines"
 FILE_REPORT = "loaded_files"
 
-_EXPORT = ("source_table", "file_name")
-
 
 @dataclass(frozen=True)
 class CsvExports:
@@ -40,7 +38,7 @@ def load_sources(bronze: Layer, sources: Sources, log: RunLog) -> None:
     """Replace the raw tables with extracts that are typed already."""
     with bronze.draft() as draft:
         draft.drop(QUARANTINE, FILE_REPORT)
-        log.run(LAYER, _table_loads(draft, sources._asdict()))
+        log.run(LAYER, table_loads(draft, sources._asdict()))
         log.run(LAYER, {"publish_bronze": draft.publish})
 
 
@@ -67,16 +65,12 @@ def load_exports(bronze: Layer, exports: CsvExports, log: RunLog) -> DataFrame:
             draft.replace(table, findings[table])
 
         records = {f"record_{table}": partial(record, table) for table in findings}
-        written = dict(zip(tables, log.run(LAYER, _table_loads(draft, tables) | records)))
+        written = dict(zip(tables, log.run(LAYER, table_loads(draft, tables) | records)))
         log.run(LAYER, {"publish_bronze": draft.publish})
     table_rows = [F.when(F.col("source_table") == table, rows) for table, rows in written.items()]
     return draft.read(FILE_REPORT).withColumn("table_rows", F.coalesce(*table_rows).cast("bigint"))
 
 
-def _table_loads(draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, Callable[[], int]]:
-    return {f"load_{table}": partial(draft.replace, table, rows) for table, rows in tables.items()}
-
-
 def _parsed_lines(spark: SparkSession, exports: CsvExports) -> DataFrame:
     """All lines with their verdicts, and a `position` that grows along each block of a file."""
 
@@ -93,13 +87,13 @@ def _audit_files(lines: DataFrame, error_budget: int) -> DataFrame:
     is_bad = F.col("reason").isNotNull()
     leading = F.when(F.col("in_first_block"), F.col("position"))
     header_is_bad = F.min(leading).eqNullSafe(F.min(F.when(is_bad, leading)))
-    files = lines.groupBy(*_EXPORT, "path").agg(
+    files = lines.groupBy(*EXPORT_KEY, "path").agg(
         F.min(leading).alias("header_position"),
         (~header_is_bad).alias("header_reads_as_data"),
         (F.count("*") - 1).alias("data_lines"),
         (F.count_if(is_bad) - header_is_bad.cast("int")).alias("bad_lines"),
     )
-    export_errors = F.sum("bad_lines").over(Window.partitionBy(*_EXPORT))
+    export_errors = F.sum("bad_lines").over(Window.partitionBy(*EXPORT_KEY))
     return files.withColumn("refused", export_errors > error_budget)
 
 
@@ -115,12 +109,12 @@ def _good_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 def _rejected_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     headers = files.select(F.col("header_position").alias("position"))
     rejected = lines.where(F.col("reason").isNotNull()).join(headers, "position", "left_anti")
-    return rejected.select(*_EXPORT, "line_text", "reason")
+    return rejected.select(*EXPORT_KEY, "line_text", "reason")
 
 
 def _file_report(files: DataFrame) -> DataFrame:
     loaded = F.when(F.col("refused"), 0).otherwise(F.col("data_lines") - F.col("bad_lines"))
-    return files.groupBy(*_EXPORT).agg(
+    return files.groupBy(*EXPORT_KEY).agg(
         F.sum("data_lines").alias("data_lines"),
         F.sum("bad_lines").alias("bad_lines"),
         F.sum(loaded).alias("rows_loaded"),

@@ -1,17 +1,15 @@
 """Gold: the star schema as reports see it, with business classes and one wide sales table."""
 
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions import bands
 from tillhouse.functions.text import full_name
 from tillhouse.operators.lookup import lookup
-from tillhouse.plans.run_log import RunLog
-from tillhouse.plans.star import LINE_SPREAD, Star, order_lines
+from tillhouse.plans.run_log import RunLog, table_loads
+from tillhouse.plans.star import LINE_SPREAD, Star
 from tillhouse.sources.layers import Layer
 
 LAYER = "gold"
@@ -71,41 +69,16 @@ def dim_product_info(products: DataFrame) -> DataFrame:
     )
 
 
-def gold_from_star(star: Star, as_of: date) -> Gold:
-    """The gold tables of a stored star schema."""
-    customers = dim_customer_info(star.dim_customer, as_of)
-    products = dim_product_info(star.dim_product)
-    sales = _flatten(star.fact_orders, customers, "cust_key", products.drop("cost"))
-    return Gold(customers, products, sales)
+def sales_analytics(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each line with the attributes that the gold dimensions give its customer and product.
 
-
-def enrich_lines(crm_lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Raw order lines as gold sales, joining each gold dimension once and skipping the fact."""
-    return _flatten(order_lines(crm_lines), customers, "customer_id", products)
-
-
-def publish_gold(gold: Layer, log: RunLog, **tables: DataFrame) -> None:
-    """Replace the given gold tables together.
-
-    They are stored rather than left as views, so that no report repeats the joins, and the sales
-    are stored by year, so that a filter on the date skips whole files.
+    `lines` are facts, or else `order_lines`, which get their customer key and cost from the same
+    two joins. Lines without a customer or product keep null attributes, and the empty name.
     """
-    with gold.draft() as draft:
-
-        def load(table: str) -> int:
-            by_year_of = "order_date" if table == "sales_analytics" else None
-            return draft.replace(table, tables[table], by_year_of)
-
-        log.run(LAYER, {f"load_{table}": partial(load, table) for table in tables})
-        log.run(LAYER, {"publish_gold": draft.publish})
-
-
-def _flatten(
-    lines: DataFrame, customers: DataFrame, customer_link: str, products: DataFrame
-) -> DataFrame:
-    """Lines without a customer or product keep null attributes, and the empty customer name."""
-    with_customer = lookup(lines, customers, customer_link, LINE_SPREAD)
-    return lookup(with_customer, products, "prd_key", LINE_SPREAD).selectExpr(
+    are_facts = "cust_key" in lines.columns
+    bought = lookup(lines, customers, "cust_key" if are_facts else "customer_id", LINE_SPREAD)
+    described = products.drop("cost") if are_facts else products
+    return lookup(bought, described, "prd_key", LINE_SPREAD).selectExpr(
         "order_id",
         "cust_key",
         "prd_key",
@@ -118,3 +91,24 @@ def _flatten(
         "CAST(order_date AS DATE) AS order_date",
         "order_channel",
     )
+
+
+def publish_gold(gold: Layer, star: Star, as_of: date, log: RunLog) -> None:
+    """Replace the three gold tables together.
+
+    They are stored rather than left as views, so that no report repeats the joins, and the sales
+    are stored by year, so that a filter on the date skips whole files.
+    """
+    with gold.draft() as draft:
+        dimensions = {
+            "dim_customer_info": dim_customer_info(star.dim_customer, as_of),
+            "dim_product_info": dim_product_info(star.dim_product),
+        }
+
+        def load_sales() -> int:
+            sales = sales_analytics(star.fact_orders, *map(draft.read, dimensions))
+            return draft.replace("sales_analytics", sales, by_year_of="order_date")
+
+        log.run(LAYER, table_loads(draft, dimensions))
+        log.run(LAYER, {"load_sales_analytics": load_sales})
+        log.run(LAYER, {"publish_gold": draft.publish})

@@ -51,7 +51,6 @@ def add_to_quarantine(draft: Draft, table: str, rejected: DataFrame) -> None:
     if table in draft.tables:
         rejected = rejected.exceptAll(draft.read(table))
     draft.append(table, rejected)
-    draft.compact(table)
 
 
 def _conflicting_rows(erp_rows: DataFrame, source_table: str, in_conflict: Column) -> DataFrame:

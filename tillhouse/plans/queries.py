@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.on_demand import OnDemand
 from tillhouse.plans import bronze, silver
-from tillhouse.plans.gold import REPORTING_DATE, Gold, publish_gold
+from tillhouse.plans.gold import REPORTING_DATE, publish_gold
 from tillhouse.plans.run_log import RunLog
+from tillhouse.plans.star import Star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.totals import load_summary
-from tillhouse.sources.csv_exports import restore_exports
+from tillhouse.sources.csv_exports import bad_lines, restore_exports
 from tillhouse.sources.extracts import Sources, read_sources, read_table
-from tillhouse.sources.layers import Layer
 from tillhouse.sources.schemas import LOAD_STAMP
 from tillhouse.sources.scratch import scratch_folder
 
@@ -38,10 +38,9 @@ def bronze_load_exports(spark: SparkSession, data_dir: str, target: str | None =
 def bronze_rejected_lines(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Load the archived CSV exports and list the quarantined lines with their reasons."""
-    warehouse = Warehouse.at(spark, target)
-    _load_bronze(warehouse, data_dir, *Sources._fields)
-    return warehouse.bronze.read(bronze.QUARANTINE)
+    """Quarantine the bad lines of the archived CSV exports, without loading the good ones."""
+    rejected = bad_lines(read_table(spark, data_dir, "export_lines"))
+    return Warehouse.at(spark, target).bronze.replace(bronze.QUARANTINE, rejected)
 
 
 def bronze_crm_customers(
@@ -94,10 +93,9 @@ def silver_dim_product(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def silver_fact_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the star schema and return its order lines."""
+    """Publish the fact table: each order line with its customer's key and its product's cost."""
     warehouse = Warehouse.at(spark, target)
-    with RunLog(warehouse.ops) as log:
-        silver.load_star(warehouse.silver, read_sources(spark, data_dir), log)
+    silver.load_facts(warehouse.silver, read_sources(spark, data_dir))
     return warehouse.silver.read("fact_orders").drop("exported_at", LOAD_STAMP)
 
 
@@ -106,7 +104,7 @@ def gold_dim_customer_info(
 ) -> DataFrame:
     """Publish the customers with their age, tenure and segment on a given day."""
     customers = OnDemand(spark, data_dir, as_of).dim_customer_info
-    return _published(spark, target, dim_customer_info=customers).read("dim_customer_info")
+    return Warehouse.at(spark, target).gold.replace("dim_customer_info", customers)
 
 
 def gold_dim_product_info(
@@ -114,16 +112,18 @@ def gold_dim_product_info(
 ) -> DataFrame:
     """Publish the products with their price tier."""
     products = OnDemand(spark, data_dir).dim_product_info
-    return _published(spark, target, dim_product_info=products).read("dim_product_info")
+    return Warehouse.at(spark, target).gold.replace("dim_product_info", products)
 
 
 def gold_sales_analytics(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Publish all of gold and return the wide sales table that every report reads."""
-    derived = OnDemand(spark, data_dir, as_of)
-    gold = Gold(derived.dim_customer_info, derived.dim_product_info, derived.sales())
-    return _published(spark, target, **gold._asdict()).read("sales_analytics")
+    warehouse, derived = Warehouse.at(spark, target), OnDemand(spark, data_dir)
+    star = Star(derived.dim_customer, derived.dim_product, derived.order_lines)
+    with RunLog(warehouse.ops) as log:
+        publish_gold(warehouse.gold, star, as_of, log)
+    return warehouse.gold.read("sales_analytics")
 
 
 def _archived_exports(spark: SparkSession, data_dir: str, *tables: str) -> bronze.CsvExports:
@@ -149,10 +149,3 @@ def _silver_dimension(
 ) -> DataFrame:
     silver.load_dimension(warehouse.silver, read_sources(warehouse.spark, data_dir), dimension)
     return warehouse.silver.read(dimension.table).drop(LOAD_STAMP)
-
-
-def _published(spark: SparkSession, target: str | None, **tables: DataFrame) -> Layer:
-    warehouse = Warehouse.at(spark, target)
-    with RunLog(warehouse.ops) as log:
-        publish_gold(warehouse.gold, log, **tables)
-    return warehouse.gold

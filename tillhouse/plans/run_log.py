@@ -8,10 +8,12 @@ from functools import partial
 from typing import Self
 from uuid import uuid4
 
+from pyspark.sql import DataFrame
+
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.sources.extracts import local_table
-from tillhouse.sources.layers import Layer
+from tillhouse.sources.layers import Draft, Layer
 from tillhouse.sources.schemas import INPUT_SCHEMAS
 
 RUN_LOG = "etl_run_log"
@@ -95,3 +97,8 @@ class RunLog:
             entries = local_table(self._ops.spark, rows, INPUT_SCHEMAS[RUN_LOG])
             self._ops.append(RUN_LOG, entries.coalesce(1))
             self._stored += len(rows)
+
+
+def table_loads(draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, Callable[[], int]]:
+    """Actions for `RunLog.run` that each replace one table of a draft."""
+    return {f"load_{table}": partial(draft.replace, table, rows) for table, rows in tables.items()}

@@ -66,10 +66,11 @@ def load_star(silver: Layer, sources: Sources, log: RunLog, strict: bool = False
     with silver.draft() as draft:
         load, dimensions = _Load(draft, sources, utc_now()), (CUSTOMERS, PRODUCTS)
         log.run(LAYER, {f"load_{d.table}": partial(load.write_dimension, d) for d in dimensions})
+        written = [draft.read(dimension.table) for dimension in dimensions]
         log.run(
             LAYER,
             {
-                "load_fact_orders": load.write_facts,
+                "load_fact_orders": partial(load.write_facts, *written),
                 **{f"check_{d.table}": partial(load.check_key, d) for d in dimensions},
                 **{f"quarantine_{d.table}": partial(load.write_rejected, d) for d in dimensions},
             },
@@ -90,6 +91,14 @@ def load_dimension(silver: Layer, sources: Sources, dimension: Dimension) -> Non
         draft.publish()
 
 
+def load_facts(silver: Layer, sources: Sources) -> None:
+    """Replace the fact table alone, with the keys and costs that the same sources give."""
+    with silver.draft() as draft:
+        load = _Load(draft, sources, utc_now())
+        load.write_facts(CUSTOMERS.rows(sources), PRODUCTS.rows(sources))
+        draft.publish()
+
+
 def stamped(rows: DataFrame, table: str, loaded_at: datetime) -> DataFrame:
     """Rows in the declared schema of a silver table, marked with the time of their load."""
     return conform(rows.withColumn(LOAD_STAMP, timestamp_literal(loaded_at)), SILVER_SCHEMAS[table])
@@ -113,10 +122,8 @@ class _Load(NamedTuple):
         if surplus:
             raise KeyBreachError({dimension.table: surplus})
 
-    def write_facts(self) -> int:
-        """The lines look up this draft's own dimensions, not the published ones."""
-        dimensions = self.draft.read(CUSTOMERS.table), self.draft.read(PRODUCTS.table)
-        facts = star.fact_orders(self.sources.crm_sales_details, *dimensions)
+    def write_facts(self, customers: DataFrame, products: DataFrame) -> int:
+        facts = star.fact_orders(self.sources.crm_sales_details, customers, products)
         never_restated = facts.withColumn("exported_at", F.lit(None).cast(TIMESTAMP))
         rows = stamped(never_restated, "fact_orders", self.loaded_at)
         fact_changes.note_full_load(self.draft)

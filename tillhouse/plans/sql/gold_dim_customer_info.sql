@@ -1,7 +1,8 @@
 SELECT cust_key, customer_id, first_name, last_name,
        trim(coalesce(first_name, '') || ' ' || coalesce(last_name, ''), ' ') AS customer_name,
        gender, birthdate,
-       (2024 - year(birthdate) - (strftime(birthdate, '%m-%d') > '10-01')::INT)::INT AS customer_age,
+       (2024 - year(birthdate) - (strftime(birthdate, '%m-%d') > '10-01')::INT)::INT
+           AS customer_age,
        CASE WHEN year(birthdate) >= 2000 THEN 'Under 25'
             WHEN year(birthdate) >= 1990 THEN '25-34'
             WHEN year(birthdate) >= 1980 THEN '35-44'

@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.text import clean_code, standard_gender
 from tillhouse.operators.latest import greatest_per_key, sole_value

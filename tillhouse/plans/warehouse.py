@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import AMOUNT, SALES
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.bronze import CsvExports, load_exports, load_sources
-from tillhouse.plans.gold import Gold, gold_from_star, publish_gold
+from tillhouse.plans.gold import Gold, publish_gold
 from tillhouse.plans.run_log import RUN_LOG, RunLog, Step, StepListener
 from tillhouse.plans.silver import load_star
 from tillhouse.plans.star import Star
@@ -83,9 +83,7 @@ class Warehouse:
             log.flush()
             load_star(self.silver, self.read_sources(), log, strict)
             log.flush()
-            with log.step("gold", "plan_gold"):
-                gold = gold_from_star(self.read_star(), as_of)
-            publish_gold(self.gold, log, **gold._asdict())
+            publish_gold(self.gold, self.read_star(), as_of, log)
         return RunReport(log.run_id, mode, log.steps, refused_files, time.monotonic() - started)
 
     def run_mode(self) -> str:
@@ -106,19 +104,23 @@ class Warehouse:
         """The gold tables, all from one release."""
         return Gold(*map(self.gold.current().read, Gold._fields))
 
+    def read_all(self) -> dict[tuple[str, str], DataFrame]:
+        """Those of the eleven tables that are published now, by layer and name."""
+        releases = {name: self.layers[name].current() for name in OBJECTS}
+        return {
+            (layer, table): release.read(table)
+            for layer, release in releases.items()
+            for table in OBJECTS[layer]
+            if table in release.tables
+        }
+
     def inventory(self) -> DataFrame:
-        """Control totals for those of the eleven tables that are published now.
+        """Control totals for the published tables.
 
         Tables of order lines also show their sales and, from silver on, the lines without a
         customer.
         """
-        releases = {name: self.layers[name].current() for name in OBJECTS}
-        return stack(
-            _control_totals(layer, table, release.read(table))
-            for layer, release in releases.items()
-            for table in OBJECTS[layer]
-            if table in release.tables
-        )
+        return stack(_control_totals(*name, rows) for name, rows in self.read_all().items())
 
     def register_views(self, prefix: str = "") -> None:
         """Offer the current releases to Spark SQL, as in `SELECT * FROM gold.sales_analytics`."""

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.gold import Gold
+from tillhouse.plans.run_log import RUN_LOG
 from tillhouse.plans.star import Star
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import keys, totals, values
 from tillhouse.sources.extracts import Sources, local_table
 from tillhouse.sources.layers import Layer
@@ -32,6 +34,14 @@ class Verdict(NamedTuple):
     checks: DataFrame
 
 
+def check_warehouse(warehouse: Warehouse, thresholds: DataFrame) -> Verdict:
+    """Run all checks on the published tables, and file the results under the latest run."""
+    sources, star, gold = warehouse.read_sources(), warehouse.read_star(), warehouse.read_gold()
+    bands = totals.threshold_results(gold.sales_analytics, thresholds)
+    (run_id,) = warehouse.ops.read(RUN_LOG).agg(F.max_by("run_id", "started_at")).first()
+    return release_gate(count_violations(sources, star, gold, bands), warehouse.ops, run_id)
+
+
 def count_violations(sources: Sources, star: Star, gold: Gold, bands: DataFrame) -> DataFrame:
     """One row per check with its number of violations; `bands` are the `threshold_results`."""
     records, lines = sources.crm_cust_info, sources.crm_sales_details

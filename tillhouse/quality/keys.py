@@ -79,9 +79,8 @@ def customer_id_problems(
 
 def orphan_lines(crm_lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The order lines whose customer or product is missing, or unknown to its dimension."""
-    lines = crm_lines.select(
-        "ord_id", "cust_id", clean_code("prd_key").alias("prd_key"), "qty", "unit_price", "order_date"
-    )
+    prd_key = clean_code("prd_key").alias("prd_key")
+    lines = crm_lines.select("ord_id", "cust_id", prd_key, "qty", "unit_price", "order_date")
     found = F.lit(True)
     ids = customers.select(F.col("customer_id").alias("cust_id")).distinct()
     linked = lookup(lines, ids.withColumn("has_customer", found), "cust_id", LINE_SPREAD)

@@ -21,7 +21,8 @@ def source_profile(sources: Sources) -> DataFrame:
 
     per_table = stack(
         rows.agg(
-            F.lit(table).alias("source_table"), F.array(*map(profiled, rows.columns)).alias("columns")
+            F.lit(table).alias("source_table"),
+            F.array(*map(profiled, rows.columns)).alias("columns"),
         )
         for table, rows in sources._asdict().items()
     )

@@ -5,10 +5,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.on_demand import OnDemand
-from tillhouse.plans.gold import Gold
+from tillhouse.plans.gold import REPORTING_DATE, Gold
 from tillhouse.plans.star import Star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import gate, grain, keys, profile, run_history, totals, values
+from tillhouse.quality.reruns import compare_loads
+from tillhouse.quality.volume import daily_volume
 from tillhouse.sources.extracts import read_sources, read_table
 
 
@@ -90,6 +92,20 @@ def dq_kpi_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.threshold_results(derived.sales(), derived.table("kpi_thresholds"))
 
 
+def dq_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's order lines against the usual number, to expose lost or doubled days."""
+    return daily_volume(read_table(spark, data_dir, "crm_sales_details"))
+
+
+def dq_rerun_stability(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the same extracts twice, and say of each table whether it came out the same."""
+    warehouse, sources = Warehouse.at(spark, target), read_sources(spark, data_dir)
+    warehouse.run(sources, REPORTING_DATE)
+    first = warehouse.read_all()
+    warehouse.run(sources, REPORTING_DATE)
+    return compare_loads(first, warehouse.read_all())
+
+
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and estimated distinct values of every raw column."""
     return profile.source_profile(read_sources(spark, data_dir))
@@ -106,7 +122,7 @@ def run_log_row_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _countable_layers(derived: OnDemand) -> tuple[Star, Gold]:
-    """Silver and gold with all their rows; the lines lack the customer, as they are only counted."""
+    """Silver and gold with all their rows. The lines are only counted, so they lack customers."""
     lines = derived.sales_without_customers()
     star = Star(derived.dim_customer, derived.dim_product, lines)
     return star, Gold(derived.dim_customer_info, derived.dim_product_info, lines)

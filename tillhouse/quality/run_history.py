@@ -36,9 +36,10 @@ def row_drift(run_log: DataFrame) -> DataFrame:
     rows, previous = F.col("row_count"), F.col("previous_row_count")
     step, order = ("layer", "procedure_name"), ("started_at", "run_id", "row_count")
     counted = run_log.where((F.col("status") == "succeeded") & rows.isNotNull())
+    in_order = Window.partitionBy(*step).orderBy(*order)
     return (
         counted.select(*step, *order)
         .distinct()
-        .withColumn("previous_row_count", F.lag(rows).over(Window.partitionBy(*step).orderBy(*order)))
+        .withColumn("previous_row_count", F.lag(rows).over(in_order))
         .withColumn("relative_change", ratio_or_null(rows.cast("decimal(20)") - previous, previous))
     )

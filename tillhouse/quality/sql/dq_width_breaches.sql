@@ -1,6 +1,7 @@
 WITH measured AS (
     SELECT 'crm_cust_info' AS source_table,
-           ['cust_key', 'cust_firstname', 'cust_lastname', 'cust_email', 'cust_phone', 'cust_gender']
+           ['cust_key', 'cust_firstname', 'cust_lastname', 'cust_email', 'cust_phone',
+            'cust_gender']
                AS names,
            [35, 100, 100, 120, 20, 10] AS widths,
            [list(cust_key), list(cust_firstname), list(cust_lastname), list(cust_email),
@@ -8,7 +9,8 @@ WITH measured AS (
     FROM crm_cust_info
     UNION ALL
     SELECT 'crm_prd_info', ['prd_key', 'prd_name', 'prd_category', 'prd_subcategory'],
-           [35, 150, 50, 50], [list(prd_key), list(prd_name), list(prd_category), list(prd_subcategory)]
+           [35, 150, 50, 50],
+           [list(prd_key), list(prd_name), list(prd_category), list(prd_subcategory)]
     FROM crm_prd_info
     UNION ALL
     SELECT 'crm_sales_details', ['ord_number', 'prd_key', 'channel', 'status'], [35, 35, 20, 20],

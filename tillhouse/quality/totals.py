@@ -129,9 +129,9 @@ def _dropped_records(records: DataFrame, key: str) -> DataFrame:
 
 
 def _added_lines(crm_lines: DataFrame, customers: DataFrame) -> DataFrame:
-    lines = crm_lines.groupBy(F.col("cust_id").alias("customer_id")).agg(F.count("*").alias("lines"))
+    lines = crm_lines.groupBy("cust_id").agg(F.count("*").alias("lines"))
     keys = customers.groupBy("customer_id").agg(F.count("*").alias("keys"))
-    return lines.join(keys, "customer_id", "left").agg(
+    return lines.join(keys, F.col("cust_id") == F.col("customer_id"), "left").agg(
         F.sum("lines").alias("bronze_rows"),
         F.sum(F.col("lines") * (F.col("keys") - 1)).alias("added_rows"),
     )

@@ -67,7 +67,7 @@ def misdated_products(crm_records: DataFrame, crm_lines: DataFrame) -> DataFrame
 
 
 def width_breaches(sources: Sources) -> DataFrame:
-    """Per text column: its declared width, its longest value, and the rows that exceed the width."""
+    """Per text column: its declared width, its longest value, and the rows that are too long."""
 
     def measured(column: str) -> Column:
         length, width = F.length(column), TEXT_WIDTHS[column]

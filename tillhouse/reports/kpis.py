@@ -21,7 +21,11 @@ CORE_MEASURES = (
 )
 
 # The attributes that have a slicer, each with the flag that says it is set to "all".
-SLICED = {"province": "all_provinces", "customer_segment": "all_segments", "price_tier": "all_tiers"}
+SLICED = {
+    "province": "all_provinces",
+    "customer_segment": "all_segments",
+    "price_tier": "all_tiers",
+}
 
 
 def kpi_cards(sales: DataFrame) -> DataFrame:
@@ -54,7 +58,8 @@ def slicer_values(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     years = calendar.select(F.lit("year"), F.col("order_year").cast("string"))
     listing = Window.partitionBy("slicer").orderBy(F.asc_nulls_first("slicer_value"))
-    return on_lines.union(years).distinct().withColumn("list_position", F.row_number().over(listing))
+    offered = on_lines.union(years).distinct()
+    return offered.withColumn("list_position", F.row_number().over(listing))
 
 
 def sql_definitions(sales: DataFrame) -> DataFrame:

@@ -5,19 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import ratio_or_zero, total
+from tillhouse.functions.dates import in_year
+from tillhouse.functions.money import ratio_or_zero
 from tillhouse.reports.filters import EVERYTHING, Selection
 from tillhouse.reports.measures import summarise
 
 
-def year_over_year(
+def with_prior_year(
     sales: DataFrame,
     calendar: DataFrame,
     period: Sequence[str],
-    by: Sequence[str] = (),
+    by: Sequence[str],
+    sums: Sequence[str],
     selection: Selection = EVERYTHING,
 ) -> DataFrame:
-    """Sales, prior-year sales and growth per `period` of the calendar and group `by`.
+    """Additive measures per `period` of the calendar and group `by`, each with a `prior_` twin.
 
     A period consists of its selected days within the calendar, and its prior period of those days
     one year earlier. So an unfinished year meets only the same part of the year before, and the
@@ -27,18 +29,28 @@ def year_over_year(
     The lines are scanned once and reduced to daily sums; all else works on days.
     """
     selected = sales.where(selection.attribute_filter())
-    daily = summarise(selected, ["order_date", *by], ["total_sales"]).toDF("day", *by, "sales")
+    if (year := selection.year) is not None:
+        selected = selected.where(in_year("order_date", year - 1) | in_year("order_date", year))
+    daily = summarise(selected, ["order_date", *by], sums)
     days = _days_of_both_years(calendar.where(selection.date_filter("calendar_date")), period)
-    sold, is_prior = F.col("sales"), F.col("is_prior")
-    compared = (
-        days.join(daily, "day", "inner" if by else "left")
-        .groupBy(*period, *by)
-        .agg(
-            total(F.when(~is_prior, sold)).alias("total_sales"),
-            total(F.when(is_prior, sold)).alias("prior_year_sales"),
-        )
+    current = [f"coalesce(sum({name}) FILTER (WHERE NOT is_prior), 0) AS {name}" for name in sums]
+    prior = [f"coalesce(sum({name}) FILTER (WHERE is_prior), 0) AS prior_{name}" for name in sums]
+    sides = days.join(daily, "order_date", "inner" if by else "left")
+    return sides.groupBy(*period, *by).agg(*map(F.expr, current + prior))
+
+
+def year_over_year(
+    sales: DataFrame,
+    calendar: DataFrame,
+    period: Sequence[str],
+    by: Sequence[str] = (),
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
+    """Sales, prior-year sales and growth, for the periods and groups of `with_prior_year`."""
+    compared = with_prior_year(sales, calendar, period, by, ["total_sales"], selection)
+    return compared.withColumnRenamed("prior_total_sales", "prior_year_sales").withColumn(
+        "yoy_growth", growth(F.col("total_sales"), F.col("prior_year_sales"))
     )
-    return compared.withColumn("yoy_growth", growth(F.col("total_sales"), F.col("prior_year_sales")))
 
 
 def daily_year_over_year(
@@ -68,7 +80,7 @@ def _days_of_both_years(calendar: DataFrame, period: Sequence[str]) -> DataFrame
     current, prior = F.sequence("first", "last"), F.sequence(_year_earlier("first"), prior_last)
     sides = F.explode(F.create_map(F.lit(False), current, F.lit(True), prior))
     return spans.select(*period, sides.alias("is_prior", "days")).select(
-        *period, "is_prior", F.explode("days").alias("day")
+        *period, "is_prior", F.explode("days").alias("order_date")
     )
 
 

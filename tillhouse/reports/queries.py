@@ -47,10 +47,9 @@ def report_model_refresh(
     """Export the dashboard's extract and read it back, each line with its calendar day."""
     export = Layer(spark, target or scratch_folder(spark, "model").path)
     model_export.export_model(OnDemand(spark, data_dir).sales(), export)
-    model = export.current()
-    lines = calendars.with_calendar(model.read(model_export.SALES), model.read(model_export.CALENDAR))
+    sales, calendar = map(export.current().read, [model_export.SALES, model_export.CALENDAR])
     unit_profit = F.col("unit_price").cast(MONEY) - F.col("cost").cast(MONEY)
-    return lines.select(
+    return calendars.with_calendar(sales, calendar).select(
         "order_id",
         "cust_key",
         "prd_key",

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(order_date)::DATE, max(order_date)::DATE, INTERVAL 1 DAY)) AS d
+    SELECT unnest(generate_series(min(order_date)::DATE, max(order_date)::DATE, INTERVAL 1 DAY))
+               AS d
     FROM crm_sales_details
 )
 SELECT d::DATE AS calendar_date, year(d)::INT AS order_year, month(d)::INT AS month_number,

@@ -9,14 +9,14 @@ An export folder may hold, for each source table,
 - plain files `<table>*.csv`, compressed or not, at its top or in a subfolder such as `crm/`;
 - exports cut into parts, each part with a header line, below
   `source_table=<table>/file_name=<export>/`. The parts of one export count as one file.
-"""
 
-from functools import reduce
-from operator import or_
+An *archive* holds the same text as a table: source_table, file_name, line_no and raw_line.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.operators.stacking import stack
 from tillhouse.sources.extracts import local_table
 from tillhouse.sources.files import Folder
@@ -34,7 +34,8 @@ from tillhouse.sources.schemas import (
     text_columns,
 )
 
-LINES_PER_PART = 1_000_000
+EXPORT_KEY = ("source_table", "file_name")
+LINES_PER_RUN = 100_000
 REASONS = ("field_count", "bad_value", "too_long")
 
 # How a value of each type must be written. Ranges and real days are left to the cast.
@@ -85,54 +86,77 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     """
     schema = SOURCE_SCHEMAS[table]
     kept = [column for column in lines.columns if column != "raw_line"]
-    raw = F.col("raw_line")
-    text = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
-    split = lines.select(*kept, text.alias("line_text"), F.split(text, ",").alias("_fields"))
-
-    written = {name: F.nullif(F.get("_fields", i), F.lit("")) for i, name in enumerate(schema.names)}
-    values = [written[field.name].try_cast(field.dataType).alias(field.name) for field in schema]
-    typed = split.withColumn("_values", F.struct(*values))
-
-    value = F.col("_values")
-    shape = ",".join(f"(?:{VALUE_PATTERNS[field.dataType]})?" for field in schema)
-    texts = text_columns(table)
-    lost = [written[n].isNotNull() & value[n].isNull() for n in schema.names if n not in texts]
-    reason = (
-        F.when(F.size("_fields") != len(schema), "field_count")
-        .when(_any(~F.col("line_text").rlike(rf"\A{shape}\z"), *lost), "bad_value")
-        .when(_any(*(F.length(value[name]) > TEXT_WIDTHS[name] for name in texts)), "too_long")
+    text = "if(endswith(raw_line, chr(13)), left(raw_line, length(raw_line) - 1), raw_line)"
+    values = ", ".join(
+        f"try_cast(nullif(get(_fields, {index}), '') AS {field.dataType.simpleString()})"
+        f" AS {field.name}"
+        for index, field in enumerate(schema)
     )
-    is_good = F.col("reason").isNull()
-    return typed.withColumn("reason", reason).select(
-        *kept,
-        "reason",
-        F.when(~is_good, F.col("line_text")).alias("line_text"),
-        F.when(is_good, value).alias(table),
+    return (
+        lines.selectExpr(*kept, f"{text} AS line_text")
+        .withColumn("_fields", F.split("line_text", ","))
+        .withColumn("_values", F.expr(f"struct({values})"))
+        .withColumn("reason", _fault(table))
+        .selectExpr(
+            *kept,
+            "reason",
+            "if(reason IS NULL, NULL, line_text) AS line_text",
+            f"if(reason IS NULL, _values, NULL) AS {table}",
+        )
     )
 
 
-def restore_exports(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write archived lines (source_table, file_name, line_no, raw_line) as a new export folder.
+def parse_archive(archive: DataFrame) -> DataFrame:
+    """`parse_lines` for all data lines of an archive, each against the schema of its own table."""
+    lines, origin = archive.where("line_no > 1").drop("line_no"), F.col("source_table")
+    return stack(parse_lines(lines.where(origin == table), table) for table in SOURCE_SCHEMAS)
+
+
+def bad_lines(archive: DataFrame) -> DataFrame:
+    """The data lines of an archive that break their table's schema, each with its `reason`."""
+    # A plain filter would be pushed below the parsing, and split a line again for every field.
+    if_bad = F.when(F.isnotnull("reason"), F.array(F.struct("line_text", "reason")))
+    return parse_archive(archive).select(*EXPORT_KEY, F.inline(if_bad))
 
-    Each export is cut into parts of bounded length, so a huge one is written by many tasks.
+
+def restore_exports(archive: DataFrame, folder: str, lines_per_run: int = LINES_PER_RUN) -> None:
+    """Write an archive as a new export folder, each part headed by its table's column names.
+
+    The lines of an export are dealt to the tasks in runs, so a huge one is written by all of them.
     """
-    line_no = F.col("line_no")
-    part = ["source_table", "file_name", "part"]
-    lines = archive.where(F.col("source_table").isin(*SOURCE_SCHEMAS)).withColumn(
-        "part", F.floor(line_no / lines_per_part)
-    )
+    tasks = shuffle_partitions(archive.sparkSession)
+    run = F.floor(F.col("line_no") / lines_per_run)
+    known = archive.where(F.col("source_table").isin(*SOURCE_SCHEMAS))
+    lines = known.withColumn("task", F.pmod(F.hash(*EXPORT_KEY) + run, tasks).cast("int"))
     column_names = [
         F.when(F.col("source_table") == table, ",".join(schema.names))
         for table, schema in SOURCE_SCHEMAS.items()
     ]
-    own_header = F.max(F.when(line_no == 1, F.col("raw_line")))
-    headers = lines.groupBy(*part).agg(
-        F.lit(1).alias("line_no"), F.coalesce(own_header, *column_names).alias("raw_line")
+    parts = lines.select(*EXPORT_KEY, "task").distinct()
+    headers = parts.withColumns({"line_no": F.lit(1), "raw_line": F.coalesce(*column_names)})
+    (
+        headers.unionByName(lines.where("line_no > 1"))
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions(*EXPORT_KEY, "line_no")
+        .select(*EXPORT_KEY, "raw_line")
+        .write.partitionBy(*EXPORT_KEY)
+        .text(folder, lineSep="\n")
     )
-    parts = headers.unionByName(lines.where(line_no > 1)).repartition(*part)
-    in_order = parts.sortWithinPartitions(*part, "line_no").select(*part, "raw_line")
-    in_order.write.partitionBy(*part).text(folder, lineSep="\n")
 
 
-def _any(*conditions: Column) -> Column:
-    return reduce(or_, conditions)
+def _fault(table: str) -> Column:
+    """The first of REASONS that applies to a line's text, its `_fields` and their `_values`."""
+    schema, texts = SOURCE_SCHEMAS[table], text_columns(table)
+    shape = ",".join(f"(?:{VALUE_PATTERNS[field.dataType]})?" for field in schema)
+    lost_in_cast = " OR ".join(
+        f"(get(_fields, {index}) <> '' AND _values.{name} IS NULL)"
+        for index, name in enumerate(schema.names)
+        if name not in texts
+    )
+    too_long = " OR ".join(f"length(_values.{name}) > {TEXT_WIDTHS[name]}" for name in texts)
+    malformed = ~F.col("line_text").rlike(rf"\A{shape}\z") | F.expr(lost_in_cast or "FALSE")
+    return (
+        F.when(F.size("_fields") != len(schema), "field_count")
+        .when(malformed, "bad_value")
+        .when(F.expr(too_long), "too_long")
+    )

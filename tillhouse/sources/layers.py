@@ -58,7 +58,6 @@ class Layer:
         """Publish more rows of one table that grows a little at a time, such as a log."""
         with self.draft() as draft:
             draft.append(table, rows)
-            draft.compact(table)
             draft.publish()
 
     def newest_release(self) -> int:
@@ -189,16 +188,9 @@ class Draft(Release):
             folders |= {f"{table}/{target.name}/{year}": None for year in target.names("year=*")}
         elif row_count:
             folders[f"{table}/{target.name}"] = row_count
+            self._merge_small_appends(table)
         return row_count
 
-    def compact(self, table: str) -> None:
-        """Once appends have piled up many folders, rewrite the smaller half of them as one."""
-        sizes = {folder: rows for folder, rows in self._entry(table)["folders"].items() if rows}
-        if len(sizes) > MAX_APPENDED_FOLDERS:
-            small = sorted(sizes, key=sizes.get)[: len(sizes) // 2]
-            self._forget(table, small)
-            self.append(table, self.read_paths(table, [f"{self._folder.path}/{f}" for f in small]))
-
     def publish(self) -> None:
         """Show all changes at once; raises FileExistsError if another writer published first."""
         content = {"notes": self.notes, "tables": self._tables}
@@ -210,6 +202,14 @@ class Draft(Release):
             self._unpublished = written
             raise
 
+    def _merge_small_appends(self, table: str) -> None:
+        """Once appends have piled up many folders, rewrite the smaller half of them as one."""
+        sizes = {folder: rows for folder, rows in self._entry(table)["folders"].items() if rows}
+        if len(sizes) > MAX_APPENDED_FOLDERS:
+            small = sorted(sizes, key=sizes.get)[: len(sizes) // 2]
+            self._forget(table, small)
+            self.append(table, self.read_paths(table, [f"{self._folder.path}/{f}" for f in small]))
+
     def _forget(self, table: str, folders: Collection[str]) -> None:
         for folder in folders:
             del self._tables[table]["folders"][folder]

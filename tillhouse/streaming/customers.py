@@ -22,4 +22,6 @@ def track_latest_customers(
     records = customer_records(crm_records)
     winners = greatest_per_key(records, ["cust_key"], CUSTOMER_RANKING, records_seen=F.count("*"))
     rows = winners.select(*records.columns, "records_seen")
-    return start_stream(rows, silver, LATEST_CUSTOMERS.name, LATEST_CUSTOMERS.upsert, "update", every)
+    return start_stream(
+        rows, silver, LATEST_CUSTOMERS.name, LATEST_CUSTOMERS.upsert, "update", every
+    )

@@ -9,32 +9,28 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.bronze import QUARANTINE
-from tillhouse.sources.csv_exports import REASONS, parse_lines
+from tillhouse.sources.csv_exports import REASONS, parse_archive
 from tillhouse.sources.extracts import Sources
 from tillhouse.sources.layers import Draft, Layer, Release
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.streaming.sinks import start_stream
 
 
-def ingest_export_lines(lines: DataFrame, bronze: Layer, every: str | None = None) -> StreamingQuery:
+def ingest_export_lines(
+    lines: DataFrame, bronze: Layer, every: str | None = None
+) -> StreamingQuery:
     """Append good lines, with their file name, to their raw table, and bad ones to quarantine.
 
     `lines` has source_table, file_name, line_no and raw_line. A stream never sees a whole file, so
     no error budget applies. Each batch is parsed once and reaches all six tables together.
     """
 
-    def write(draft: Draft, batch: DataFrame) -> None:
-        def append(table: str, rows: DataFrame) -> None:
-            draft.append(table, rows)
-            draft.compact(table)
-
+    def write(draft: Draft, parsed: DataFrame) -> None:
         with scratch_folder(bronze.spark, "batch") as scratch:
-            parsed = materialize(_parse(batch), scratch)
-            appends = [partial(append, table, rows) for table, rows in _destinations(parsed).items()]
-            concurrently(bronze.spark, *appends)
+            tables = _destinations(materialize(parsed, scratch))
+            concurrently(bronze.spark, *(partial(draft.append, t, tables[t]) for t in tables))
 
-    data_lines = lines.where(F.col("line_no") > 1).drop("line_no")
-    return start_stream(data_lines, bronze, "export_lines", write, every=every)
+    return start_stream(parse_archive(lines), bronze, "export_lines", write, every=every)
 
 
 def ingest_report(bronze: Release) -> DataFrame:
@@ -54,11 +50,6 @@ def ingest_report(bronze: Release) -> DataFrame:
     )
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    origin = F.col("source_table")
-    return stack(parse_lines(lines.where(origin == table), table) for table in Sources._fields)
-
-
 def _destinations(parsed: DataFrame) -> dict[str, DataFrame]:
     is_good, origin = F.col("reason").isNull(), F.col("source_table")
     tables = {

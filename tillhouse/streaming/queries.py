@@ -7,8 +7,6 @@ same `target`, it goes on with the files that are new since.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.on_demand import OnDemand
-from tillhouse.plans.gold import publish_gold
-from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.extracts import stream_table
 from tillhouse.streaming import customers, ingest, sales
@@ -28,15 +26,15 @@ def stream_sales_enrichment(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Append arriving order lines to the gold sales; the dimensions are built on the first call."""
-    warehouse = Warehouse.at(spark, target)
-    if not {"dim_customer_info", "dim_product_info"} <= set(warehouse.gold.current().tables):
-        derived = OnDemand(spark, data_dir)
-        buyers, products = derived.dim_customer_info, derived.dim_product_info
-        with RunLog(warehouse.ops) as log:
-            publish_gold(warehouse.gold, log, dim_customer_info=buyers, dim_product_info=products)
+    gold = Warehouse.at(spark, target).gold
+    derived, published = OnDemand(spark, data_dir), gold.current().tables
+    if "dim_customer_info" not in published:
+        gold.replace("dim_customer_info", derived.dim_customer_info)
+    if "dim_product_info" not in published:
+        gold.replace("dim_product_info", derived.dim_product_info)
     lines = stream_table(spark, data_dir, "crm_sales_details")
-    sales.enrich_sales(lines, warehouse.gold).awaitTermination()
-    return warehouse.gold.read(sales.ENRICHED_SALES)
+    sales.enrich_sales(lines, gold).awaitTermination()
+    return gold.read(sales.ENRICHED_SALES)
 
 
 def stream_daily_channel_sales(

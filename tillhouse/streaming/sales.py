@@ -8,7 +8,7 @@ from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import SALES, or_zero, total
 from tillhouse.operators.latest import greatest_per_key
 from tillhouse.operators.lookup import lookup
-from tillhouse.plans.gold import enrich_lines
+from tillhouse.plans.gold import sales_analytics
 from tillhouse.plans.star import LINE_SPREAD, order_lines
 from tillhouse.reports.measures import summarise
 from tillhouse.sources.layers import Draft, Layer
@@ -25,10 +25,10 @@ def enrich_sales(crm_lines: DataFrame, gold: Layer, every: str | None = None) ->
 
     def write(draft: Draft, batch: DataFrame) -> None:
         dimensions = draft.read("dim_customer_info"), draft.read("dim_product_info")
-        draft.append(ENRICHED_SALES, enrich_lines(batch, *dimensions))
-        draft.compact(ENRICHED_SALES)
+        draft.append(ENRICHED_SALES, sales_analytics(batch, *dimensions))
 
-    return start_stream(crm_lines, gold, ENRICHED_SALES, write, every=every)
+    lines = order_lines(crm_lines).drop("order_number")
+    return start_stream(lines, gold, ENRICHED_SALES, write, every=every)
 
 
 def track_daily_sales(
@@ -41,7 +41,7 @@ def track_daily_sales(
     group = ["order_day", "order_channel"]
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        costed = lookup(order_lines(batch), products.select("prd_key", "cost"), "prd_key", LINE_SPREAD)
+        costed = lookup(batch, products.select("prd_key", "cost"), "prd_key", LINE_SPREAD)
         dated = costed.withColumn("order_day", day_of("order_date"))
         days = summarise(dated, group, ["line_count", "total_sales", "gross_profit"])
         if DAILY_SALES in draft.tables:
@@ -56,7 +56,9 @@ def track_daily_sales(
             )
         draft.replace(DAILY_SALES, days)
 
-    return start_stream(crm_lines, gold, DAILY_SALES, write, every=every)
+    # The optimizer cannot see into `write`, so the columns that it does not need are dropped here.
+    lines = order_lines(crm_lines).drop("order_id", "order_number", "customer_id")
+    return start_stream(lines, gold, DAILY_SALES, write, every=every)
 
 
 def track_order_totals(

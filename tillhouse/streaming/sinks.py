@@ -65,7 +65,8 @@ class KeyedTable:
         """Make `rows`, at most one per key, the current ones; returns their keys as stored."""
         draft.append(self.name, rows.withColumn("_release", F.lit(draft.number)))
         written = draft.read(self.name).where(F.col("_release") == draft.number)
-        if len(draft.paths(self.name)) > MAX_APPENDED_FOLDERS:
+        # This comes before the layer would merge small folders, which would mix up their order.
+        if len(draft.paths(self.name)) >= MAX_APPENDED_FOLDERS:
             draft.replace(self.name, self._current(draft))
         return written.select(*self.keys)
 
