@@ -47,6 +47,12 @@ GOLD_SALES = schema_of(
 _PARSERS = {MONEY: Decimal, DATE: date.fromisoformat, TIMESTAMP: datetime.fromisoformat}
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Any table, from tuples and their columns in DDL."""
+    schema = StructType.fromDDL(columns)
+    return local_table(spark, (dict(zip(schema.names, row)) for row in rows), schema)
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping] = ()) -> DataFrame:
     """An input table. Money, dates and times may be given as text."""
     return local_table(spark, _typed(rows, INPUT_SCHEMAS[name]), INPUT_SCHEMAS[name])
@@ -62,6 +68,13 @@ def sales(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return local_table(spark, _typed(({"qty": 1, **row} for row in rows), GOLD_SALES), GOLD_SALES)
 
 
+def data_folder(path: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
+    """Write the rows of each table into a data folder, and return its path."""
+    for name, rows in tables.items():
+        add_file(path, name, rows)
+    return str(path)
+
+
 def add_file(data_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Add one Parquet file to a table of a data folder."""
     folder = data_dir / f"{name}.parquet"

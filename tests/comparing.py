@@ -2,12 +2,16 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillhouse.plans.warehouse import OBJECTS
 from tillhouse.sources.schemas import INPUT_SCHEMAS
+from tillhouse.sql_definitions import standalone
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -21,12 +25,42 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of SQL over a data folder, which may read from the named queries' statements."""
+    return database(data_dir).sql(standalone(statement)).fetchall()
+
+
+def expected_inventory(connection: duckdb.DuckDBPyConnection) -> list[tuple]:
+    """The control totals of a warehouse built from the five raw tables of a database."""
+    sales = "coalesce(sum(qty::DECIMAL(20, 0) * unit_price), 0)"
+    unmatched = "count(*) FILTER (cust_key IS NULL)"
+    figures = {
+        "crm_sales_details": f"{sales}, NULL",
+        "fact_orders": f"{sales}, {unmatched}",
+        "sales_analytics": f"{sales}, {unmatched}",
+    }
+    totals = [
+        f"SELECT '{layer}', '{table}', count(*), {figures.get(table, 'NULL, NULL')} "
+        f"FROM {table if layer == 'bronze' else f'{layer}_{table}'}"
+        for layer, tables in OBJECTS.items()
+        for table in tables
+    ]
+    return connection.sql(standalone(" UNION ALL ".join(totals))).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, in a fixed order with nulls first."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]
     return sorted(zip(*columns), key=_sort_key)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as `explain` prints it in full."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
     """Equal as bags of rows: floats up to rounding noise, everything else exactly."""
     if isinstance(expected, DataFrame):
