@@ -34,7 +34,7 @@ def test_quotes_and_backslashes_stay_as_typed(warehouse, exports):
     (exports / "crm_prd_info.csv").write_bytes("\r\n".join(lines).encode())
     load(warehouse, exports, "crm_prd_info")
     texts = ("P1", r'55\" Screen', '"Video', " ")
-    expected = (1, *texts, Decimal(5), Decimal("10.5"), date(2021, 6, 29), None)
+    expected = (1, *texts, Decimal(5), Decimal("10.5"), date(2021, 6, 29), None, "crm_prd_info.csv")
     assert rows_of(warehouse.bronze.read("crm_prd_info")) == [expected]
 
 
@@ -51,7 +51,7 @@ def test_each_bad_line_is_quarantined_with_its_first_fault(warehouse, exports):
     (exports / "erp_cust_info.csv").write_text(HEADER + "\n".join([*faults, ","]))
     assert load(warehouse, exports) == {"erp_cust_info.csv": (8, 7, 1, "loaded")}
     assert dict(rows_of(warehouse.bronze.read(QUARANTINE).select("line_text", "reason"))) == faults
-    assert rows_of(warehouse.bronze.read("erp_cust_info")) == [(None, None)]
+    assert rows_of(warehouse.bronze.read("erp_cust_info")) == [(None, None, "erp_cust_info.csv")]
 
 
 def test_only_files_over_the_error_budget_are_refused(warehouse, exports):
@@ -65,7 +65,7 @@ def test_only_files_over_the_error_budget_are_refused(warehouse, exports):
         "erp_cust_info_c.csv.gz": (2, 0, 2, "loaded"),
         "erp_cust_info_d.csv": (0, 0, 0, "loaded"),
     }
-    assert [key for key, _ in rows_of(warehouse.bronze.read("erp_cust_info"))] == ["A", "C", "C"]
+    assert [key for key, *_ in rows_of(warehouse.bronze.read("erp_cust_info"))] == ["A", "C", "C"]
 
 
 def test_a_file_read_in_many_blocks_loses_only_its_first_line(configure, warehouse, exports):
@@ -92,4 +92,5 @@ def test_a_long_archived_export_is_restored_in_parts_that_count_as_one(spark, wa
     restore_exports(table(spark, "export_lines", reversed(rows)), str(folder), lines_per_run=10)
     assert len(list(folder.rglob("*.txt"))) == 8
     assert load(warehouse, folder) == {"long.csv": (101, 1, 100, "loaded")}
-    assert_same_rows(warehouse.bronze.read("erp_cust_info"), [(key, None) for key in keys])
+    expected = [(key, None, "long.csv") for key in keys]
+    assert_same_rows(warehouse.bronze.read("erp_cust_info"), expected)

@@ -5,13 +5,15 @@ from datetime import date
 import pytest
 
 from tests.building import sales
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
+from tillhouse.on_demand import OnDemand
 from tillhouse.reports import pages, visuals
 from tillhouse.reports.calendars import order_calendar
 from tillhouse.reports.filters import Selection
 from tillhouse.reports.measures import partial_sums, summarise
 from tillhouse.reports.model_export import CALENDAR, SALES, export_model
 from tillhouse.reports.prior_year import daily_year_over_year, year_over_year
+from tillhouse.reports.queries import report_customer_page, report_product_page
 
 
 def priced_days(spark, prices):
@@ -112,6 +114,17 @@ def test_a_page_applies_its_selection_to_every_visual_and_to_the_prior_year(spar
     ]
 
 
+@pytest.mark.parametrize(
+    ("query", "page"),
+    [(report_customer_page, pages.customer_page), (report_product_page, pages.product_page)],
+)
+def test_a_page_from_extracts_equals_the_page_from_full_gold_lines(spark, small_dir, query, page):
+    selection = Selection(segments=["Loyal"], price_tiers=["Budget", "Luxury"], channel="ONLINE")
+    expected = rows_of(page(OnDemand(spark, small_dir).sales(), selection))
+    assert expected
+    assert_same_rows(query(spark, small_dir, selection), expected)
+
+
 def test_the_model_extract_turns_unconvertible_values_into_null(spark, warehouse):
     lines = priced_days(spark, {"2020-02-28": "19.99", "2020-03-01": "19.99"})
     export_model(lines.withColumn("qty", lines.order_date.cast("string")), warehouse.gold)

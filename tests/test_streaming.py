@@ -6,9 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import awkward_tables
-from tests.building import add_file, data_folder, frame
+from tests.building import add_file, data_folder, frame, sources
 from tests.comparing import assert_matches_sql, database, rows_of
+from tests.shop import CLEAN
 from tillhouse.catalogue import QUERIES
+from tillhouse.plans.bronze import load_sources
+from tillhouse.plans.run_log import RunLog
 from tillhouse.sources.layers import Draft
 from tillhouse.sql_definitions import sql_for
 from tillhouse.streaming import sinks
@@ -48,6 +51,15 @@ def test_a_crash_right_after_publishing_loses_and_doubles_nothing(
     assert_matches_sql(deliver(2), database(data_dir), sql_for(name))
 
 
+def test_streamed_lines_join_the_rows_of_a_full_load(spark, warehouse, tmp_path):
+    load_sources(warehouse.bronze, sources(spark, **CLEAN), RunLog(warehouse.ops))
+    line = {"source_table": "erp_cust_info", "file_name": "new.csv", "line_no": 2, "raw_line": "B,"}
+    data_dir = data_folder(tmp_path / "data", {"export_lines": [line]})
+    report = QUERIES["stream_export_ingest"](spark, data_dir, warehouse.path)
+    assert rows_of(report) == [("erp_cust_info", "new.csv", 1, 0, 0, 0)]
+    assert rows_of(warehouse.read_sources().erp_cust_info.select("cust_key")) == [("A",), ("B",)]
+
+
 def test_a_keyed_table_shows_the_last_upsert_before_and_after_it_is_rewritten(
     spark, warehouse, monkeypatch
 ):

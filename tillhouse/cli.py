@@ -1,5 +1,6 @@
 """Load, check and query a retail sales warehouse."""
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.catalogue import QUERIES
 from tillhouse.incremental.nightly import merge_deltas
 from tillhouse.plans.bronze import CsvExports
-from tillhouse.plans.run_log import RUN_LOG, Step, StepFailedError
+from tillhouse.plans.run_log import RUN_LOG, StepFailedError
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.gate import check_warehouse
 from tillhouse.quality.run_history import run_summary
@@ -38,6 +39,8 @@ class ChecksFailedError(Exception):
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command; the exit code is 1 if a step of a load or a quality check failed."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         args.command(spark or build_session(), args)
     except (StepFailedError, ChecksFailedError) as failure:
@@ -52,15 +55,13 @@ def load(spark: SparkSession, args: Namespace) -> None:
         source = CsvExports(args.csv, error_budget=args.error_budget)
     else:
         source = read_sources(spark, args.parquet)
-    run = Warehouse(spark, args.warehouse).run(source, args.as_of, args.strict, _print_step)
-    print(f"{run.mode} {run.run_id}: {run.elapsed_seconds:.0f}s, {run.refused_files} files refused")
+    Warehouse(spark, args.warehouse).run(source, args.as_of, args.strict)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the nightly customer and order deltas."""
     deltas = [read_table(spark, args.data_dir, t) for t in ("crm_cust_delta", "crm_sales_delta")]
-    run_id = merge_deltas(Warehouse(spark, args.warehouse), *deltas, args.as_of, _print_step)
-    print(f"merge {run_id}")
+    merge_deltas(Warehouse(spark, args.warehouse), *deltas, args.as_of)
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
@@ -193,12 +194,3 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.write.parquet(args.output)
     else:
         rows.show(args.rows, truncate=False)
-
-
-def _print_step(step: Step) -> None:
-    if step.ended_at:
-        seconds = (step.ended_at - step.started_at).total_seconds()
-        rows = "" if step.row_count is None else f", {step.row_count} rows"
-        line = f"{step.layer} {step.procedure_name} {step.status}, {seconds:.1f}s{rows}\n"
-        # One write per line, because steps that run side by side may end at the same moment.
-        sys.stdout.write(line)

@@ -8,16 +8,12 @@ from tillhouse.incremental.customers import upsert_customers
 from tillhouse.incremental.monthly_sales import refresh_monthly_sales
 from tillhouse.incremental.orders import merge_orders
 from tillhouse.plans.gold import publish_gold
-from tillhouse.plans.run_log import RunLog, StepListener
+from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.warehouse import Warehouse
 
 
 def merge_deltas(
-    warehouse: Warehouse,
-    customer_delta: DataFrame,
-    order_delta: DataFrame,
-    as_of: date,
-    on_step: StepListener | None = None,
+    warehouse: Warehouse, customer_delta: DataFrame, order_delta: DataFrame, as_of: date
 ) -> str:
     """Merge both deltas into silver and bring gold up to date; returns the id of the run.
 
@@ -26,7 +22,7 @@ def merge_deltas(
     the remedy for a failure is to run again.
     """
     raw = warehouse.read_sources()
-    with RunLog(warehouse.ops, on_step) as log:
+    with RunLog(warehouse.ops) as log:
         with log.step("silver", "upsert_customers"):
             upsert_customers(warehouse.silver, customer_delta, raw.erp_cust_info, raw.erp_locations)
         with log.step("silver", "merge_orders"):

@@ -80,7 +80,8 @@ class OnDemand:
         share. Such ids are few as a rule, so the lines are not shuffled.
         """
         customers = star.latest_customer_records(self.table("crm_cust_info"))
-        shared = customers.groupBy("customer_id").count().where("count > 1")
+        keys_per_id = customers.groupBy("customer_id").count()
+        shared = keys_per_id.where("customer_id IS NOT NULL AND count > 1")
         repeats = shared.selectExpr("customer_id", "explode(sequence(1, count)) AS copy")
         if not worth_broadcasting(repeats, self.order_lines):
             repeats = materialize(repeats)

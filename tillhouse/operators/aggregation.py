@@ -1,14 +1,21 @@
 """Sums and exact distinct counts for several groupings in one scan.
 
-The rows are first reduced to *visits*, one per group and counted value. That is a plain aggregate,
-so a hot value shrinks before the shuffle and a large group is spread over all tasks. A second,
-small aggregate then counts the visits.
+The rows are first reduced to *visits*, one per group and counted value. That is a plain GROUPING
+SETS aggregate, so a hot value shrinks before the shuffle and a large group is spread over all
+tasks. A second, small aggregate then counts the visits. For orders and customers per year:
+
+    year  order  customer  sales          year  orders  customers  sales
+    2021  1      -         30
+    2021  2      -         5        ->    2021  2       1          35
+    2021  -      A         35
+
+Unlike with `count_distinct`, the sums need no copy of the rows for themselves.
 
 Integers are counted 64 at a time: their visit holds one bit for each of 64 neighbouring values.
 For ids that are handed out in sequence, such as order ids, this leaves far fewer rows to shuffle.
 """
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -72,36 +79,41 @@ def _contributions(
     rows: DataFrame, groupings: Mapping[Keys, Mapping[str, Distinct]], sums: Mapping[str, str]
 ) -> DataFrame:
     """One row per visit and grouping that reads it, with what it adds to each sum and count."""
+    keys = all_of(groupings)
     counts = {name: count for wanted in groupings.values() for name, count in wanted.items()}
-    packed = {
-        count.column: isinstance(rows.schema[count.column].dataType, IntegralType)
-        for count in counts.values()
-    }
-    columns = [*all_of(groupings), *map(_value_of, packed)]
+    counted = sorted({count.column for count in counts.values()})
+    integers = [name for name in counted if isinstance(rows.schema[name].dataType, IntegralType)]
+    columns = [*keys, *map(_value_of, counted)]
+
+    # Per grouping, the grouping set from which each of its figures is read.
     sources = [_sets_to_read(grouping, groupings, sums) for grouping in groupings]
-    sets = {_grouping_id(grouped, columns): grouped for s in sources for grouped in s.values()}
-    set_ids = [{name: _grouping_id(s[name], columns) for name in s} for s in sources]
+    set_ids = {by: _grouping_id(by, columns) for source in sources for by in source.values()}
 
-    def readers(set_id: int) -> str:
-        return _listed(number for number, ids in enumerate(set_ids) if set_id in ids.values())
+    def readers(by: Keys) -> str:
+        return _listed(number for number, source in enumerate(sources) if by in source.values())
 
     def key_or_null(key: str) -> str:
-        holders = _listed(number for number, keys in enumerate(groupings) if key in keys)
+        holders = _listed(number for number, grouping in enumerate(groupings) if key in grouping)
         return f"if({GROUPING_NO} IN ({holders}), {key}, NULL) AS {key}"
 
     def contribution(name: str) -> str:
-        own_set = f"array({_listed(ids.get(name, -1) for ids in set_ids)})[{GROUPING_NO}]"
-        amount = _values_in_visit(counts[name], packed) if name in counts else name
-        return f"if(_set = {own_set}, {amount}, NULL) AS {name}"
-
-    cases = " ".join(f"WHEN {set_id} THEN array({readers(set_id)})" for set_id in sets)
-    return (
-        _visits(rows, sets.values(), columns, packed, sums)
-        .selectExpr("*", f"explode(CASE _set {cases} END) AS {GROUPING_NO}")
-        .selectExpr(
-            GROUPING_NO, *map(key_or_null, all_of(groupings)), *map(contribution, [*sums, *counts])
+        own_sets = _listed(set_ids[source[name]] if name in source else -1 for source in sources)
+        amount = _values_in_visit(counts[name], integers) if name in counts else name
+        return f"if(_set = array({own_sets})[{GROUPING_NO}], {amount}, NULL) AS {name}"
+
+    visits = (
+        rows.selectExpr(*keys, *_visit_inputs(sums, counted, integers))
+        .groupingSets([list(by) for by in set_ids], *columns)
+        .agg(
+            F.expr("grouping_id() AS _set"),
+            *(F.expr(f"sum({name}) AS {name}") for name in sums),
+            *(F.expr(f"bit_or({bits}) AS {bits}") for bits in map(_bits_of, integers)),
         )
     )
+    cases = " ".join(f"WHEN {set_id} THEN array({readers(by)})" for by, set_id in set_ids.items())
+    return visits.selectExpr("*", f"explode(CASE _set {cases} END) AS {GROUPING_NO}").selectExpr(
+        GROUPING_NO, *map(key_or_null, keys), *map(contribution, [*sums, *counts])
+    )
 
 
 def _sets_to_read(
@@ -117,29 +129,22 @@ def _sets_to_read(
     return {**dict.fromkeys(sums, next(iter(sets.values()), grouping)), **sets}
 
 
-def _visits(
-    rows: DataFrame,
-    sets: Iterable[Keys],
-    columns: Sequence[str],
-    packed: Mapping[str, bool],
-    sums: Mapping[str, str],
-) -> DataFrame:
-    values = [f"{f'{c} >> 6' if packed[c] else c} AS {_value_of(c)}" for c in packed]
-    bits = {_bits_of(c): f"1L << int({c} & 63)" for c in packed if packed[c]}
-    amounts = [f"{amount} AS _each_{name}" for name, amount in {**sums, **bits}.items()]
-    return (
-        rows.selectExpr("*", *values, *amounts)
-        .groupingSets([list(grouped) for grouped in sets], *columns)
-        .agg(
-            F.expr("grouping_id() AS _set"),
-            *(F.expr(f"sum(_each_{name}) AS {name}") for name in sums),
-            *(F.expr(f"bit_or(_each_{name}) AS {name}") for name in bits),
-        )
-    )
+def _visit_inputs(
+    sums: Mapping[str, str], counted: Iterable[str], integers: Collection[str]
+) -> Iterator[str]:
+    """SQL for a row's amounts and counted values; an integer is a block of 64 and a bit in it."""
+    for name, amount in sums.items():
+        yield f"{amount} AS {name}"
+    for column in counted:
+        if column in integers:
+            yield f"{column} >> 6 AS {_value_of(column)}"
+            yield f"1L << int({column} & 63) AS {_bits_of(column)}"
+        else:
+            yield f"{column} AS {_value_of(column)}"
 
 
-def _values_in_visit(count: Distinct, packed: Mapping[str, bool]) -> str:
-    values = f"bit_count({_bits_of(count.column)})" if packed[count.column] else "1"
+def _values_in_visit(count: Distinct, integers: Collection[str]) -> str:
+    values = f"bit_count({_bits_of(count.column)})" if count.column in integers else "1"
     return f"if({_value_of(count.column)} IS NULL, {int(count.count_null)}, {values})"
 
 

@@ -36,9 +36,11 @@ class CsvExports:
 
 def load_sources(bronze: Layer, sources: Sources, log: RunLog) -> None:
     """Replace the raw tables with extracts that are typed already."""
+    no_file = F.lit(None).cast("string").alias("file_name")
+    tables = {name: rows.select("*", no_file) for name, rows in sources._asdict().items()}
     with bronze.draft() as draft:
         draft.drop(QUARANTINE, FILE_REPORT)
-        log.run(LAYER, table_loads(draft, sources._asdict()))
+        log.run(LAYER, table_loads(draft, tables))
         log.run(LAYER, {"publish_bronze": draft.publish})
 
 
@@ -56,7 +58,7 @@ def load_exports(bronze: Layer, exports: CsvExports, log: RunLog) -> DataFrame:
             files = materialize(_audit_files(lines, exports.error_budget), landing)
             good = _good_lines(lines, files)
         tables = {
-            table: good.where(F.col("source_table") == table).select(f"{table}.*")
+            table: good.where(F.col("source_table") == table).select(f"{table}.*", "file_name")
             for table in exports.tables
         }
         findings = {QUARANTINE: _rejected_lines(lines, files), FILE_REPORT: _file_report(files)}

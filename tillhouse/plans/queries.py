@@ -3,6 +3,8 @@
 Each one loads the warehouse at `target`, by default a scratch one, and returns what it published.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,8 @@ def warehouse_first_run(
 ) -> DataFrame:
     """Build the whole warehouse from the archived CSV exports and list its control totals."""
     warehouse = Warehouse.at(spark, target)
-    warehouse.run(_archived_exports(spark, data_dir, *Sources._fields), as_of)
+    with _archived_exports(spark, data_dir, *Sources._fields) as exports:
+        warehouse.run(exports, as_of)
     return warehouse.inventory().drop("unmatched_lines")
 
 
@@ -126,22 +129,28 @@ def gold_sales_analytics(
     return warehouse.gold.read("sales_analytics")
 
 
-def _archived_exports(spark: SparkSession, data_dir: str, *tables: str) -> bronze.CsvExports:
+@contextmanager
+def _archived_exports(
+    spark: SparkSession, data_dir: str, *tables: str
+) -> Iterator[bronze.CsvExports]:
+    """The archive's exports of some tables as CSV files, which last until the end of the block."""
     archive = read_table(spark, data_dir, "export_lines")
-    folder = scratch_folder(spark, "exports").path
-    restore_exports(archive.where(F.col("source_table").isin(*tables)), folder)
-    return bronze.CsvExports(folder, tables, allow_missing=True)
+    with scratch_folder(spark, "exports") as folder:
+        restore_exports(archive.where(F.col("source_table").isin(*tables)), folder.path)
+        yield bronze.CsvExports(folder.path, tables, allow_missing=True)
 
 
 def _load_bronze(warehouse: Warehouse, data_dir: str, *tables: str) -> DataFrame:
-    exports = _archived_exports(warehouse.spark, data_dir, *tables)
-    with RunLog(warehouse.ops) as log:
+    with (
+        _archived_exports(warehouse.spark, data_dir, *tables) as exports,
+        RunLog(warehouse.ops) as log,
+    ):
         return bronze.load_exports(warehouse.bronze, exports, log)
 
 
 def _bronze_table(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame:
     _load_bronze(warehouse, data_dir, table)
-    return warehouse.bronze.read(table)
+    return warehouse.bronze.read(table).drop("file_name")
 
 
 def _silver_dimension(

@@ -1,5 +1,6 @@
 """The record that each run keeps of its steps."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -16,6 +17,8 @@ from tillhouse.sources.extracts import local_table
 from tillhouse.sources.layers import Draft, Layer
 from tillhouse.sources.schemas import INPUT_SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 RUN_LOG = "etl_run_log"
 
 
@@ -78,6 +81,9 @@ class RunLog:
             raise StepFailedError(step) from error
         finally:
             step.ended_at = utc_now()
+            rows = "" if step.row_count is None else f" with {step.row_count} rows"
+            seconds = (step.ended_at - step.started_at).total_seconds()
+            logger.info("%s %s %s%s after %.1fs", layer, name, step.status, rows, seconds)
             self._on_step(step)
 
     def run(self, layer: str, actions: Mapping[str, Callable[[], int | None]]) -> list[int | None]:

@@ -1,5 +1,6 @@
 """A warehouse folder, and the run that builds or refreshes all of it."""
 
+import logging
 import time
 from dataclasses import dataclass
 from datetime import date
@@ -16,15 +17,17 @@ from tillhouse.plans.silver import load_star
 from tillhouse.plans.star import Star
 from tillhouse.sources.extracts import Sources
 from tillhouse.sources.layers import Layer
-from tillhouse.sources.schemas import INPUT_SCHEMAS, SILVER_SCHEMAS, SOURCE_SCHEMAS
+from tillhouse.sources.schemas import BRONZE_SCHEMAS, INPUT_SCHEMAS, SILVER_SCHEMAS
 from tillhouse.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 # The eleven tables of a complete warehouse.
 OBJECTS = {"bronze": Sources._fields, "silver": Star._fields, "gold": Gold._fields}
 
 # The tables that exist, empty, before the first load. Gold appears only once it is filled.
 DECLARED_TABLES = {
-    "bronze": SOURCE_SCHEMAS,
+    "bronze": BRONZE_SCHEMAS,
     "silver": SILVER_SCHEMAS,
     "gold": {},
     "ops": {RUN_LOG: INPUT_SCHEMAS[RUN_LOG]},
@@ -41,6 +44,10 @@ class RunReport:
     refused_files: int
     elapsed_seconds: float
 
+    def __str__(self) -> str:
+        took = f"{self.mode} run {self.run_id} took {self.elapsed_seconds:.1f}s"
+        return f"{took} and refused {self.refused_files} files" if self.refused_files else took
+
 
 class Warehouse:
     """The bronze, silver, gold and ops layers below one folder."""
@@ -84,7 +91,9 @@ class Warehouse:
             load_star(self.silver, self.read_sources(), log, strict)
             log.flush()
             publish_gold(self.gold, self.read_star(), as_of, log)
-        return RunReport(log.run_id, mode, log.steps, refused_files, time.monotonic() - started)
+        report = RunReport(log.run_id, mode, log.steps, refused_files, time.monotonic() - started)
+        logger.log(logging.WARNING if refused_files else logging.INFO, "%s", report)
+        return report
 
     def run_mode(self) -> str:
         """What the next run will be: a refresh if all eleven tables exist, otherwise a setup."""
@@ -93,8 +102,9 @@ class Warehouse:
         return "refresh" if complete else "setup"
 
     def read_sources(self) -> Sources:
-        """The bronze tables, all from one release."""
-        return Sources(*map(self.bronze.current().read, Sources._fields))
+        """The bronze tables with just the columns of their sources, all from one release."""
+        release = self.bronze.current()
+        return Sources(*(release.read(table).drop("file_name") for table in Sources._fields))
 
     def read_star(self) -> Star:
         """The silver tables, all from one release."""

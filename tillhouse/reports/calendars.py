@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
+from tillhouse.operators.lookup import lookup
 
 
 def order_calendar(sales: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def padded_calendars(sales: DataFrame, **date_columns: str) -> DataFrame:
 
 def with_calendar(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each line with the calendar attributes of its order date; null for an undated line."""
-    return sales.join(calendar, day_of("order_date") == F.col("calendar_date"), "left")
+    dated = sales.withColumn("calendar_date", day_of("order_date"))
+    return lookup(dated, calendar, "calendar_date", ["order_id"])
 
 
 def _each_day(first: str, last: str) -> Column:

@@ -38,20 +38,23 @@ class Selection:
 
     def attribute_filter(self) -> Column:
         """The rest, which also holds for the prior year in a comparison."""
-        chosen = {
+        passes = F.lit(True)
+        for column, values in self.chosen_values().items():
+            listed = F.col(column).isin(*values)
+            inverted = column == "province" and self.provinces_inverted
+            passes &= F.col(column).isNull() | ~listed if inverted else listed
+        return passes
+
+    def chosen_values(self) -> dict[str, Sequence[str]]:
+        """Each attribute that is filtered on, with the values named for it."""
+        choices = {
+            "province": self.provinces,
             "customer_segment": self.segments,
             "price_tier": self.price_tiers,
             "order_channel": () if self.channel is None else [self.channel],
             "category": () if self.category is None else [self.category],
         }
-        passes = F.lit(True)
-        for column, values in chosen.items():
-            if values:
-                passes &= F.col(column).isin(*values)
-        if self.provinces:
-            listed = F.col("province").isin(*self.provinces)
-            passes &= F.col("province").isNull() | ~listed if self.provinces_inverted else listed
-        return passes
+        return {column: values for column, values in choices.items() if values}
 
 
 EVERYTHING = Selection()

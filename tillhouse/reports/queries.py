@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import AMOUNT
 from tillhouse.on_demand import OnDemand
+from tillhouse.plans.gold import CUSTOMER_ATTRIBUTES
 from tillhouse.reports import calendars, kpis, model_export, pages, saved_selections, visuals
 from tillhouse.reports.drilldown import drilldown
 from tillhouse.reports.filters import EVERYTHING, OPENING_SELECTION, Selection
@@ -28,7 +29,11 @@ def report_customer_page(
     spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
 ) -> DataFrame:
     """Every data point of the customer analysis page."""
-    return pages.customer_page(OnDemand(spark, data_dir).sales(), selection)
+    filtered_on = [name for name in selection.chosen_values() if name not in CUSTOMER_ATTRIBUTES]
+    derived = OnDemand(spark, data_dir, dates=selection)
+    # The page shows nothing finer than a customer's month, whose first day stands in for its dates.
+    months = derived.sales_per_customer("month_start", *filtered_on)
+    return pages.customer_page(months.withColumnRenamed("month_start", "order_date"), selection)
 
 
 def report_product_page(
@@ -36,7 +41,7 @@ def report_product_page(
 ) -> DataFrame:
     """Every data point of the product analysis page."""
     derived = OnDemand(spark, data_dir)
-    by_customer = selection.provinces or selection.segments
+    by_customer = any(name in CUSTOMER_ATTRIBUTES for name in selection.chosen_values())
     sales = derived.sales() if by_customer else derived.sales_without_customers()
     return pages.product_page(sales, selection)
 

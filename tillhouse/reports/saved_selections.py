@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
+from tillhouse.operators.lookup import lookup
+from tillhouse.plans.star import LINE_SPREAD
 from tillhouse.reports.filters import EVERYTHING
 from tillhouse.reports.measures import summarise
 from tillhouse.reports.visuals import most_profitable_names
@@ -31,22 +33,21 @@ def selected_lines(sales: DataFrame, selections: DataFrame) -> DataFrame:
     """
     filters = selections.select(
         "selection_id",
-        F.coalesce("order_year", F.lit(_ANY_YEAR)).alias("_chosen_year"),
+        F.coalesce("order_year", F.lit(_ANY_YEAR)).alias("_year"),
         F.struct("*").alias("_chosen"),
     )
-    chosen = F.col("_chosen")
-    inverted = chosen["provinces_inverted"].eqNullSafe(True)
-    passes = [
-        F.col("_year") == F.col("_chosen_year"),
-        _passes_list("province", chosen["provinces"], inverted),
-        _passes_list("customer_segment", chosen["segments"]),
-        _passes_list("price_tier", chosen["price_tiers"]),
-        _passes_click("order_channel", chosen["clicked_channel"]),
-        _passes_click("category", chosen["clicked_category"]),
-    ]
     own_and_any_year = F.explode(F.array(F.year("order_date"), F.lit(_ANY_YEAR)))
     lines = EVERYTHING.apply(sales).withColumn("_year", own_and_any_year)
-    return lines.join(filters, passes).select("selection_id", *sales.columns)
+    chosen = F.col("_chosen")
+    passes = (
+        _passes_list("province", chosen["provinces"], chosen["provinces_inverted"].eqNullSafe(True))
+        & _passes_list("customer_segment", chosen["segments"])
+        & _passes_list("price_tier", chosen["price_tiers"])
+        & _passes_click("order_channel", chosen["clicked_channel"])
+        & _passes_click("category", chosen["clicked_category"])
+    )
+    matches = lookup(lines, filters, "_year", LINE_SPREAD, "inner")
+    return matches.where(passes).select("selection_id", *sales.columns)
 
 
 def selection_kpis(

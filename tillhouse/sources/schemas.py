@@ -137,6 +137,9 @@ INPUT_SCHEMAS = {
     ),
 }
 
+# The raw tables. A row that came from a CSV file carries that file's name.
+BRONZE_SCHEMAS = {name: schema_of(*raw, file_name=TEXT) for name, raw in SOURCE_SCHEMAS.items()}
+
 # The star schema. Every row carries the time of the load that wrote it.
 LOAD_STAMP = "dwh_loaded_date"
 SILVER_SCHEMAS = {

@@ -42,6 +42,7 @@ def ingest_report(bronze: Release) -> DataFrame:
     reason = F.col("reason")
     return (
         stack([*loaded, bronze.read(QUARANTINE)])
+        .dropna(subset="file_name")
         .groupBy("source_table", "file_name")
         .agg(
             F.count_if(reason.isNull()).alias("rows_loaded"),
