@@ -43,6 +43,14 @@ def test_bundles_equal_a_count_of_all_subsets(spark):
     assert_same_rows(bundles, expected)
 
 
+def test_an_order_of_the_whole_catalogue_counts_like_any_other(spark):
+    lines = [{"ord_id": 0, "prd_key": f"P{number}"} for number in range(3000)]
+    lines += [{"ord_id": 1 + number, "prd_key": f"P{number}"} for number in range(3000)]
+    lines += [{"ord_id": 1, "prd_key": "P7"}]
+    bundles = frequent_bundles(table(spark, "crm_sales_details", lines), min_orders=2)
+    assert rows_of(bundles.select("bundle", "order_count")) == [("P0,P7", 2)]
+
+
 def test_growth_is_split_into_volume_mix_price_and_range(spark):
     sold = {
         "2020-12-31": [("cheap", 10, 1), ("dear", 10, 9), ("old", 1, 7)],

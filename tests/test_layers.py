@@ -69,6 +69,15 @@ def test_replacing_some_years_leaves_the_files_of_the_others(spark, layer):
     assert layer.current().paths("days", [2021, UNDATED]) == untouched
 
 
+def test_reading_some_years_keeps_rows_that_were_appended_without_one(spark, layer):
+    old, new = date(2021, 5, 5), date(2023, 1, 1)
+    with layer.draft() as draft:
+        draft.replace("days", frame(spark, "day date", [(old,), (new,), (None,)]), by_year_of="day")
+        draft.append("days", frame(spark, "day date", [(new,)]))
+        assert draft.years("days") == [2021, 2023]
+        assert rows_of(draft.read("days", [2023])) == [(new,), (new,)]
+
+
 def test_small_appends_are_merged(spark, layer, monkeypatch):
     monkeypatch.setattr(layers, "MAX_APPENDED_FOLDERS", 3)
     for number in range(6):

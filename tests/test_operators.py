@@ -1,6 +1,7 @@
 """The general operators against brute force, on random rows with nulls and a hot key."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -12,6 +13,7 @@ from tests.comparing import assert_same_rows, plan_of, rows_of
 from tillhouse.operators.aggregation import Distinct, aggregate, aggregate_each
 from tillhouse.operators.components import connected_components, link_by_shared_value
 from tillhouse.operators.concurrency import concurrently
+from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.latest import greatest_per_key, sole_value
 from tillhouse.operators.lookup import hot_keys, lookup
 from tillhouse.operators.ordered import as_of_join, magnitude_slice, period_before, running_totals
@@ -47,9 +49,18 @@ def test_salted_lookup_spreads_hot_and_null_keys(configure, skewed, names):
     assert max(tasks.values()) < 1.5 * 12_000 / 8
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_salted_lookup_spreads_exact_copies(spark, configure, names):
+    configure("spark.sql.adaptive.enabled", "false")
+    copies = spark.range(12_000, numPartitions=100).selectExpr("id div 12000 AS key")
+    joined = lookup(copies, names, "key", ["key"])
+    tasks = Counter(task for task, _ in rows_of(joined.select(F.spark_partition_id(), "name")))
+    assert tasks.total() == 12_000 and max(tasks.values()) < 2 * 12_000 / 8
+
+
 def test_hot_keys_come_with_their_share(skewed):
-    assert hot_keys(skewed, "key") == {7: pytest.approx(0.4, abs=0.01)}
-    assert hot_keys(skewed.where("id < 0"), "key") == {}
+    assert hot_keys(skewed, "key") == [(7, pytest.approx(0.4, abs=0.01))]
+    assert hot_keys(skewed.where("id < 0"), "key") == []
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, configure):
@@ -165,6 +176,17 @@ def test_a_shared_value_gives_one_edge_per_holder(spark):
     assert_same_rows(edges, [(holder, 0) for holder in range(1, 990)])
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_itemsets_from_several_shares_equal_a_count_of_all_subsets(spark):
+    random = Random(17)
+    baskets = [sorted(set(random.choices(range(12), range(12, 0, -1), k=5))) for _ in range(1500)]
+    counts = Counter(s for items in baskets for n in range(2, 6) for s in combinations(items, n))
+    expected = [(list(itemset), count) for itemset, count in counts.items() if count >= 80]
+    found = frequent_itemsets(frame(spark, "basket int, items array<int>", enumerate(baskets)), 80)
+    assert {len(itemset) for itemset, _ in expected} == {2, 3}
+    assert_same_rows(found.select(F.sort_array("itemset"), "baskets"), expected)
+
+
 def test_concurrent_actions_all_end_before_an_error_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

@@ -3,7 +3,7 @@ from uuid import uuid4
 
 import pytest
 
-from tests.building import sources
+from tests.building import sales, sources
 from tests.comparing import assert_same_rows, database, expected_inventory, rows_of
 from tests.shop import AS_OF, CLEAN, DIRTY
 from tillhouse.plans.quarantine import CUSTOMER_QUARANTINE, PRODUCT_QUARANTINE
@@ -80,6 +80,16 @@ def test_the_layers_can_be_queried_by_name_in_sql(spark, loaded):
     assert spark.table(f"{prefix}silver.fact_orders").schema == SILVER_SCHEMAS["fact_orders"]
 
 
+def test_a_report_on_one_year_opens_only_the_years_that_it_needs(spark, warehouse):
+    lines = sales(spark, [{}, *({"order_date": f"{year}-06-01"} for year in range(2015, 2025))])
+    with warehouse.gold.draft() as draft:
+        draft.replace("sales_analytics", lines, by_year_of="order_date")
+        draft.publish()
+    opened = rows_of(warehouse.read_sales(2021).select("order_date"))
+    assert [day.year for (day,) in opened] == [2015, 2020, 2021, 2024]
+    assert warehouse.read_sales().count() == 11
+
+
 def test_a_failed_layer_is_not_published_and_the_next_run_finishes(spark, warehouse, loaded):
     def fail_at_the_facts(step):
         if (step.procedure_name, step.status) == ("load_fact_orders", "running"):

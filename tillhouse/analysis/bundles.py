@@ -2,12 +2,11 @@
 
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.plans.star import order_lines
 from tillhouse.reports.measures import summarise_levels
 from tillhouse.sources.scratch import materialize
@@ -17,9 +16,9 @@ def frequent_bundles(crm_lines: DataFrame, min_orders: int = 8, one_in: int = 50
     """Every set of two or more products in at least `min_orders` orders and one in `one_in`.
 
     `lift` says how much more often the set occurs than it would if its products were unrelated.
-    Parallel FP-growth finds the sets without listing an order's pairs. Only frequent products can
-    be in a frequent set, so only they enter a basket, and there are at most `one_in` times the
-    average basket size of them: that bounds even an order with a third of all lines.
+    Only frequent products can be in a frequent set, so only they are numbered and enter a basket.
+    There are at most `one_in` times the average basket size of them, which bounds even the basket
+    of an order with a third of all lines.
     """
     lines = order_lines(crm_lines).dropna(subset=["order_id", "prd_key"])
     orders = materialize(summarise_levels(lines, [("prd_key",), ()], ["total_orders"]))
@@ -27,33 +26,28 @@ def frequent_bundles(crm_lines: DataFrame, min_orders: int = 8, one_in: int = 50
     threshold = max(min_orders, ceil(order_total / one_in))
 
     singles = orders.where(F.isnotnull("prd_key") & (F.col("total_orders") >= threshold))
-    frequent_lines = lookup(lines, singles, "prd_key", ["order_id"], "left_semi")
-    baskets = frequent_lines.groupBy("order_id").agg(F.collect_set("prd_key").alias("items"))
-    bundles = _frequent_sets(baskets.where(F.size("items") > 1).select("items"), threshold)
+    commonest_first = Window.orderBy(F.desc("total_orders"), "prd_key")
+    numbered = singles.withColumn("item", F.row_number().over(commonest_first) - 1)
+    baskets = (
+        lookup(lines, numbered, "prd_key", ["order_id"], "inner")
+        .groupBy(F.col("order_id").alias("basket"))
+        .agg(F.collect_set("item").alias("items"))
+    )
 
     support = F.col("order_count") / order_total
+    members = frequent_itemsets(baskets, threshold).withColumn("item", F.explode("itemset"))
     return (
-        bundles.withColumn("prd_key", F.explode("items"))
-        .join(singles, "prd_key")
-        .groupBy("items", "order_count")
-        .agg(F.product(F.col("total_orders") / order_total).alias("expected_support"))
+        lookup(members, numbered, "item", ["itemset"], "inner")
+        .groupBy("itemset", F.col("baskets").alias("order_count"))
+        .agg(
+            F.array_join(F.sort_array(F.collect_list("prd_key")), ",").alias("bundle"),
+            F.product(F.col("total_orders") / order_total).alias("expected_support"),
+        )
         .select(
-            F.array_join("items", ",").alias("bundle"),
-            F.size("items").alias("bundle_size"),
+            "bundle",
+            F.size("itemset").alias("bundle_size"),
             "order_count",
             support.alias("support"),
             (support / F.col("expected_support")).alias("lift"),
         )
     )
-
-
-def _frequent_sets(baskets: DataFrame, threshold: int) -> DataFrame:
-    baskets = materialize(baskets)
-    basket_total = baskets.count()
-    # The miner takes a fraction and rounds its count up; half an order keeps clear of float error.
-    min_support = min(1.0, (threshold - 0.5) / max(1, basket_total))
-    partitions = shuffle_partitions(baskets.sparkSession)
-    found = FPGrowth(minSupport=min_support, numPartitions=partitions).fit(baskets).freqItemsets
-    return found.where((F.size("items") > 1) & (F.col("freq") >= threshold)).select(
-        F.array_sort("items").alias("items"), F.col("freq").alias("order_count")
-    )

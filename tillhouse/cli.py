@@ -89,13 +89,13 @@ def status(spark: SparkSession, args: Namespace) -> None:
 
 def page(spark: SparkSession, args: Namespace) -> None:
     """Answer every visual of a dashboard page."""
-    sales = Warehouse(spark, args.warehouse).gold.read("sales_analytics")
+    sales = Warehouse(spark, args.warehouse).read_sales(args.year)
     _deliver(PAGES[args.page](sales, _selection(args)), args)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Evaluate any measures under any grouping and filters."""
-    sales = Warehouse(spark, args.warehouse).gold.read("sales_analytics")
+    sales = Warehouse(spark, args.warehouse).read_sales(args.year)
     groups = summarise(_selection(args).apply(sales), args.by, args.measures).where(args.having)
     _deliver(groups.orderBy(*args.by, *args.measures), args)
 
@@ -103,7 +103,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the sales and their calendar for a dashboard tool to import."""
     model = Layer(spark, args.folder)
-    export_model(Warehouse(spark, args.warehouse).gold.read("sales_analytics"), model)
+    export_model(Warehouse(spark, args.warehouse).read_sales(), model)
     release = model.current()
     for table in release.tables:
         print(table, *release.paths(table))

@@ -28,8 +28,9 @@ def lookup(
     """Give the same rows as `rows.join(table, key, how)`, where `table` has few rows per key.
 
     A table of a checked, small size is broadcast. A larger one is joined by shuffle, with the rows
-    of hot keys and of the null key cut into pieces by a hash of `spread_by`, and the table's rows
-    for a hot key repeated for each piece. The salt is a function of the row, so a retried task
+    of hot keys and of the null key cut into pieces, and the table's rows for a hot key repeated for
+    each piece. A row's piece follows from its `spread_by` columns and from the partition that it
+    comes from, which parts exact copies too. Row order and chance play no part, so a retried task
     sends every row where it went before.
     """
     if worth_broadcasting(table, rows):
@@ -37,18 +38,18 @@ def lookup(
 
     spark, shares = rows.sparkSession, hot_keys(rows, key)
     all_pieces = shuffle_partitions(spark) * PIECES_PER_PARTITION
-    cuts = [{key: value, "_pieces": ceil(share * all_pieces)} for value, share in shares.items()]
+    cuts = [{key: value, "_pieces": ceil(share * all_pieces)} for value, share in shares]
     hot = F.broadcast(local_table(spark, cuts, schema_of(rows.schema[key], _pieces=INT)))
     pieces = F.when(F.isnull(key), all_pieces).otherwise(F.coalesce("_pieces", F.lit(1)))
 
-    own_salt = F.pmod(F.hash(*spread_by), pieces).alias("_salt")
+    own_salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), pieces).alias("_salt")
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
     salted = rows.join(hot, key, "left").select(*rows.columns, own_salt)
     repeated = table.dropna(subset=key).join(hot, key, "left").select(*table.columns, every_salt)
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
+def hot_keys(rows: DataFrame, key: str) -> list[tuple[Any, float]]:
     """Each key that would fill over half a shuffle partition, with its share of the rows.
 
     So there are fewer than two per partition. They are found in a sample, which only decides how
@@ -58,6 +59,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
     keys = rows.select(key).dropna()
     fraction = min(1.0, partitions * SAMPLE_BYTES_PER_PARTITION / max(1, input_bytes(keys)))
     counts = keys.sample(fraction, seed=0).rollup(key).count()
-    commonest = dict(counts.orderBy(F.desc("count")).head(2 * partitions))
-    sampled = commonest.pop(None, 0)
-    return {value: n / sampled for value, n in commonest.items() if 2 * partitions * n > sampled}
+    commonest = counts.orderBy(F.desc("count")).head(2 * partitions)
+    sampled = max((count for _, count in commonest), default=0)
+    shares = [(value, count / sampled) for value, count in commonest if value is not None]
+    return [(value, share) for value, share in shares if share * partitions > 0.5]

@@ -114,6 +114,17 @@ class Warehouse:
         """The gold tables, all from one release."""
         return Gold(*map(self.gold.current().read, Gold._fields))
 
+    def read_sales(self, year: int | None = None) -> DataFrame:
+        """The gold sales, or what reports on one year need of them; other files are not listed.
+
+        They need that year, the one before, and the first and last, which span the calendar.
+        """
+        release = self.gold.current()
+        if year is None:
+            return release.read("sales_analytics")
+        stored = release.years("sales_analytics")
+        return release.read("sales_analytics", {year, year - 1, *stored[:1], *stored[-1:]})
+
     def read_all(self) -> dict[tuple[str, str], DataFrame]:
         """Those of the eleven tables that are published now, by layer and name."""
         releases = {name: self.layers[name].current() for name in OBJECTS}

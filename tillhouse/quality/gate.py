@@ -1,12 +1,13 @@
-"""The release gate: all checks in one job, and one verdict on the load."""
+"""The release gate: all checks, and one verdict on the load."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now
-from tillhouse.operators.stacking import stack
+from tillhouse.operators.concurrency import concurrently
 from tillhouse.plans.gold import Gold
 from tillhouse.plans.run_log import RUN_LOG
 from tillhouse.plans.star import Star
@@ -42,38 +43,39 @@ def check_warehouse(warehouse: Warehouse, thresholds: DataFrame) -> Verdict:
     return release_gate(count_violations(sources, star, gold, bands), warehouse.ops, run_id)
 
 
-def count_violations(sources: Sources, star: Star, gold: Gold, bands: DataFrame) -> DataFrame:
-    """One row per check with its number of violations; `bands` are the `threshold_results`."""
+def count_violations(sources: Sources, star: Star, gold: Gold, bands: DataFrame) -> dict[str, int]:
+    """Each check's number of violations; `bands` are the `threshold_results`.
+
+    The checks run side by side, and each reads only the columns that it judges.
+    """
     records, lines = sources.crm_cust_info, sources.crm_sales_details
-    shared_ids = keys.customer_id_problems(records, star.dim_customer, lines)
+    shared_ids = keys.suspect_customer_ids(records).where(F.col("cust_id").isNotNull())
     not_passed = F.col("status") != "pass"
     offenders = {
+        "kpi_bands": bands.where(not_passed),
+        "layer_counts": totals.layer_reconciliation(sources, star, gold).where(not_passed),
         "null_customer_ids": records.where(F.col("cust_id").isNull()),
-        "duplicate_customer_ids": shared_ids.where(F.col("cust_id").isNotNull()),
+        "duplicate_customer_ids": shared_ids,
         "product_date_ranges": values.misdated_products(sources.crm_prd_info, lines),
         "order_date_sequence": values.misdated_lines(lines),
         "sales_values": values.invalid_lines(lines),
         "missing_dimension_keys": keys.orphan_lines(lines, star.dim_customer, star.dim_product),
         "key_breaches": keys.key_breaches(sources),
-        "layer_counts": totals.layer_reconciliation(sources, star, gold).where(not_passed),
-        "kpi_bands": bands.where(not_passed),
     }
     counts = {name: rows.agg(F.count("*")) for name, rows in offenders.items()}
     counts["text_widths"] = values.width_breaches(sources).agg(F.sum("rows_over"))
-    return stack(
-        count.select(F.lit(name), "*").toDF("check_name", "violations")
-        for name, count in counts.items()
-    )
+    found = concurrently(lines.sparkSession, *(count.first for count in counts.values()))
+    return {name: violations for name, (violations,) in zip(counts, found)}
 
 
-def release_gate(violations: DataFrame, ops: Layer, run_id: str) -> Verdict:
-    """Judge the rows of `count_violations`, and keep the results under the id of the load."""
-    counts = dict(violations.collect())
-    verdict = {"run_id": run_id, "checked_at": utc_now(), "release_ok": not any(counts.values())}
+def release_gate(violations: Mapping[str, int], ops: Layer, run_id: str) -> Verdict:
+    """Judge the result of `count_violations`, and keep it under the id of the load."""
+    release_ok = not any(violations.values())
+    verdict = {"run_id": run_id, "checked_at": utc_now(), "release_ok": release_ok}
     rows = [
         {**verdict, "check_name": name, "violations": count, "status": "fail" if count else "pass"}
-        for name, count in counts.items()
+        for name, count in violations.items()
     ]
     results = local_table(ops.spark, rows, _RESULT_SCHEMA)
     ops.append(CHECK_RESULTS, results.coalesce(1))
-    return Verdict(verdict["release_ok"], results.drop("run_id", "checked_at"))
+    return Verdict(release_ok, results.drop("run_id", "checked_at"))

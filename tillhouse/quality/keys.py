@@ -40,23 +40,24 @@ def key_breaches(sources: Sources) -> DataFrame:
     return found.where(F.col("breach").isNotNull())
 
 
+def suspect_customer_ids(crm_records: DataFrame) -> DataFrame:
+    """The null id and the ids on several records, each with its records and their distinct keys."""
+    ids = crm_records.groupBy("cust_id").agg(
+        F.count("*").alias("records"),
+        F.count_distinct(clean_code("cust_key")).alias("distinct_keys"),
+    )
+    return ids.where(F.col("cust_id").isNull() | (F.col("records") > 1))
+
+
 def customer_id_problems(
     crm_records: DataFrame, customers: DataFrame, crm_lines: DataFrame
 ) -> DataFrame:
-    """Customer ids that are missing or on several records, and the sales they count twice.
+    """The `suspect_customer_ids` with the lines and sales that they count twice.
 
     Several versions of one customer are harmless. An id that ends up under several keys of the
     dimension repeats each of its order lines in the fact table.
     """
-    cust_id = F.col("cust_id")
-    suspects = (
-        crm_records.groupBy(cust_id)
-        .agg(
-            F.count("*").alias("records"),
-            F.count_distinct(clean_code("cust_key")).alias("distinct_keys"),
-        )
-        .where(cust_id.isNull() | (F.col("records") > 1))
-    )
+    cust_id, suspects = F.col("cust_id"), suspect_customer_ids(crm_records)
     current = customers.groupBy("customer_id").agg(F.count("*").alias("current_keys"))
     ordered = (
         crm_lines.where(cust_id.isNotNull())

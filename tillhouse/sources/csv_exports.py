@@ -41,10 +41,10 @@ REASONS = ("field_count", "bad_value", "too_long")
 # How a value of each type must be written. Ranges and real days are left to the cast.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 VALUE_PATTERNS = {
-    TEXT: r"[^,]+",
-    INT: r"-?\d+",
-    BIGINT: r"-?\d+",
-    MONEY: r"-?\d{1,8}(?:\.\d\d?)?",
+    TEXT: r"[^,]++",
+    INT: r"-?\d++",
+    BIGINT: r"-?\d++",
+    MONEY: r"-?\d{1,8}+(?:\.\d\d?)?",
     DATE: _DAY,
     TIMESTAMP: _DAY + r"(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?",
 }

@@ -100,12 +100,16 @@ class Release:
         """The schema with which a table was written."""
         return StructType.fromJson(self._entry(table)["schema"])
 
+    def years(self, table: str) -> list[int]:
+        """The years in which a table stored by year has dated rows, in order."""
+        return sorted(set(map(_year_of_folder, self._entry(table)["folders"])) - {UNDATED, None})
+
     def paths(self, table: str, years: Collection[int] | None = None) -> list[str]:
-        """The folders of a table, or those of some years of one that is stored by year."""
+        """The folders of a table, less those known to hold only other `years`."""
         return [f"{self._folder.path}/{folder}" for folder in self._folders(table, years)]
 
     def read(self, table: str, years: Collection[int] | None = None) -> DataFrame:
-        """The rows of a table, or those of some years of one that is stored by year."""
+        """The rows in a table's `paths`."""
         return self.read_paths(table, self.paths(table, years))
 
     def read_paths(self, table: str, paths: Collection[str]) -> DataFrame:
@@ -126,8 +130,10 @@ class Release:
             self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table} AS {body}")
 
     def _folders(self, table: str, years: Collection[int] | None) -> list[str]:
-        folders = self._entry(table)["folders"]
-        return [folder for folder in folders if years is None or _year_of_folder(folder) in years]
+        folders = list(self._entry(table)["folders"])
+        if years is None:
+            return folders
+        return [folder for folder in folders if _year_of_folder(folder) in {*years, None}]
 
     def _entry(self, table: str) -> dict:
         if table not in self._tables:
@@ -229,8 +235,7 @@ def _write(rows: DataFrame, path: str, by_year_of: str | None) -> int:
     return written.get["rows"]
 
 
-def _year_of_folder(folder: str) -> int:
+def _year_of_folder(folder: str) -> int | None:
+    """None for a folder that may hold any year, such as a batch that a stream has appended."""
     _, separator, year = folder.rpartition("/year=")
-    if not separator:
-        raise ValueError(f"{folder} is not stored by year")
-    return int(year)
+    return int(year) if separator else None
