@@ -78,6 +78,17 @@ def test_a_failed_load_names_its_step(run, tmp_path, capsys):
     assert "silver step check_source_keys failed" in capsys.readouterr().err
 
 
+def test_a_gated_load_that_fails_a_check_leaves_gold_as_it_was(spark, run, tmp_path, capsys):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    spoilt = CLEAN | {"crm_sales_details": [line(1, 1, "2021-03-01", qty=0)]}
+    good, bad = data_folder(tmp_path / "good", CLEAN), data_folder(tmp_path / "bad", spoilt)
+    assert run("load", warehouse.path, "--parquet", good, "--gate") == 0
+    assert run("load", warehouse.path, "--parquet", bad, "--gate") == 1
+    assert "must not be released: sales_values (1)" in capsys.readouterr().err
+    assert rows_of(warehouse.read_sales().select("qty")) == [(2,), (3,)]
+    assert warehouse.ops.read(CHECK_RESULTS).select("run_id", "release_ok").distinct().count() == 2
+
+
 def test_merged_deltas_reach_the_reports(run, answer, tmp_path):
     order = line(3, 1, "2024-09-01", exported_at="2024-09-02")
     extracts = data_folder(tmp_path, CLEAN | {"crm_cust_delta": [], "crm_sales_delta": [order]})

@@ -58,6 +58,14 @@ def test_salted_lookup_spreads_exact_copies(spark, configure, names):
     assert tasks.total() == 12_000 and max(tasks.values()) < 2 * 12_000 / 8
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_salted_lookup_takes_a_key_of_several_fields(skewed, names):
+    key = F.struct("key", F.lit("shop").alias("kind"))
+    rows, table = skewed.withColumn("key", key), names.withColumn("key", key)
+    joined = lookup(rows, table, "key", ["id"], "inner")
+    assert_same_rows(joined.drop("key"), rows.join(table, "key").drop("key"))
+
+
 def test_hot_keys_come_with_their_share(skewed):
     assert hot_keys(skewed, "key") == [(7, pytest.approx(0.4, abs=0.01))]
     assert hot_keys(skewed.where("id < 0"), "key") == []

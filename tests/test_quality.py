@@ -2,6 +2,8 @@ from datetime import date, timedelta
 
 from tests.building import frame, table
 from tests.comparing import rows_of
+from tests.shop import line
+from tillhouse.quality.plausibility import price_outliers, unbacked_returns
 from tillhouse.quality.queries import dq_rerun_stability
 from tillhouse.quality.reruns import compare_loads
 from tillhouse.quality.volume import daily_volume
@@ -16,6 +18,20 @@ def test_lost_and_doubled_days_stand_out_but_quiet_sundays_do_not(spark):
     assert rows_of(suspect) == [(lost, 0, 100, "too_low"), (doubled, 200, 100, "too_high")]
 
 
+def test_slipped_digits_stand_out_but_discounts_and_rare_products_do_not(spark):
+    prices = {"P1": [100, 100, 90, 50, 0, 10, 1000, 100], "P2": [100, 100, 1000]}
+    lines = [line(1, 1, "2024-01-01", 2, price, key) for key in prices for price in prices[key]]
+    found = rows_of(price_outliers(table(spark, "crm_sales_details", lines)))
+    assert found == [("P1", 2024, 10, 100, 1, -180), ("P1", 2024, 1000, 100, 1, 1800)]
+
+
+def test_an_unbacked_return_is_reported_once_and_does_not_taint_later_ones(spark):
+    moves = [(1, 2), (2, -3), (3, 1), (4, -1), (5, 9), (5, -9), (6, -1)]
+    lines = [line(1, 7, f"2024-01-0{day}", qty) for day, qty in moves]
+    found = rows_of(unbacked_returns(table(spark, "crm_sales_details", lines)))
+    assert found == [(7, "P1", date(2024, 1, 2), 3, 1), (7, "P1", date(2024, 1, 6), 1, 1)]
+
+
 def test_a_second_run_leaves_all_eleven_tables_as_they_were(spark, awkward_dir):
     tables = dq_rerun_stability(spark, awkward_dir).collect()
     assert len(tables) == 11

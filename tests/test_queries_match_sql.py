@@ -48,6 +48,7 @@ def test_on_empty_tables(spark, empty_dir, name):
         "monthly_sales_margin",
         "customer_concentration",
         "dq_orphan_lines",
+        "dq_unbacked_returns",
         "fact_orders_merge",
         "late_customer_repair",
         "stream_sales_enrichment",

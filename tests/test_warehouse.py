@@ -8,9 +8,10 @@ from tests.comparing import assert_same_rows, database, expected_inventory, rows
 from tests.shop import AS_OF, CLEAN, DIRTY
 from tillhouse.plans.quarantine import CUSTOMER_QUARANTINE, PRODUCT_QUARANTINE
 from tillhouse.plans.queries import warehouse_first_run
-from tillhouse.plans.run_log import RUN_LOG, RunLog, StepFailedError
+from tillhouse.plans.run_log import RUN_LOG, RunLog, StepFailedError, read_run_log
 from tillhouse.plans.silver import PRODUCTS, KeyBreachError, load_dimension, load_star
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.quality.run_history import run_summary
 from tillhouse.sources.schemas import LOAD_STAMP, SILVER_SCHEMAS
 from tillhouse.sql_definitions import sql_for
 
@@ -73,6 +74,18 @@ def test_the_log_holds_the_rows_of_every_table(loaded):
     assert_same_rows(loads, counted)
 
 
+def test_a_run_that_never_ends_stays_in_the_log_as_unfinished(warehouse):
+    killed = RunLog(warehouse.ops)
+    killed.announce("bronze")
+    killed.announce("silver")
+    with RunLog(warehouse.ops) as ended:
+        ended.announce("bronze")
+        ended.run("bronze", {"load": lambda: 1})
+    runs = run_summary(read_run_log(warehouse.ops)).select("run_id", "outcome", "stopped_at_step")
+    expected = [(killed.run_id, "unfinished", "load_silver"), (ended.run_id, "succeeded", None)]
+    assert_same_rows(runs, expected)
+
+
 def test_the_layers_can_be_queried_by_name_in_sql(spark, loaded):
     prefix = f"test_{uuid4().hex}_"
     loaded.register_views(prefix)

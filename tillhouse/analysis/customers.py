@@ -10,6 +10,7 @@ from tillhouse.functions.dates import month_index
 from tillhouse.functions.money import ratio_or_zero, total
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import magnitude_slice, running_totals
+from tillhouse.plans.star import customer_records
 from tillhouse.reports.measures import summarise
 from tillhouse.sources.scratch import materialize
 
@@ -61,6 +62,25 @@ def segment_migration(
     )
 
 
+def segments_when_ordered(sales: DataFrame, crm_records: DataFrame) -> DataFrame:
+    """Each year's buyers and sales by the segment that they show now and the one they were in then.
+
+    The dashboard's segment counts from a customer's latest record to today, so it moves old sales
+    to Loyal, and a change of address moves them back to New. `segment_when_ordered` counts from the
+    first record to the year of the order.
+    """
+    first_year = F.year(F.min("created_date")).alias("first_year")
+    sign_ups = customer_records(crm_records).groupBy("cust_key").agg(first_year)
+    years = summarise(sales, ["cust_key", "customer_segment", "order_year"], ["total_sales"])
+    back_then = bands.segment_after("order_year - first_year").alias("segment_when_ordered")
+    return (
+        years.dropna()
+        .join(sign_ups, "cust_key")
+        .groupBy("order_year", "customer_segment", back_then)
+        .agg(F.count("*").alias("customers"), total("total_sales").alias("total_sales"))
+    )
+
+
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """Per month of first purchase and month since: the customers who bought, and their sales.
 

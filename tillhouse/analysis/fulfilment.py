@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, month_of
-from tillhouse.functions.money import SALES, ratio_or_null, total
+from tillhouse.functions.money import SALES, or_zero, ratio_or_null, total
 from tillhouse.functions.text import clean_code
 
 CANCELLED, RETURNED = "CANCELLED", "RETURNED"
@@ -22,7 +22,7 @@ def shipping_punctuality(crm_lines: DataFrame, as_of: date) -> DataFrame:
     ordered, shipped, due = map(day_of, ["order_date", "ship_date", "due_date"])
     late_lines = F.count_if(shipped > due)
     days_to_ship = F.when(shipped >= ordered, F.datediff(shipped, ordered))
-    expected = crm_lines.where(ordered.isNotNull() & ~clean_code("status").eqNullSafe(CANCELLED))
+    expected = _expected_to_ship(crm_lines)
     month, channel = month_of("order_date"), clean_code("channel")
     return expected.groupBy(month.alias("month_start"), channel.alias("order_channel")).agg(
         F.count("*").alias("line_count"),
@@ -34,6 +34,39 @@ def shipping_punctuality(crm_lines: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def open_backlog(crm_lines: DataFrame) -> DataFrame:
+    """Per channel and day with orders or shipments: the lines and sales still to ship that evening.
+
+    A line is not listed for each day that it waits. It enters on the day of its order and leaves on
+    the day it ships, the same day at the earliest, and a running sum over the days does the rest.
+    """
+    ordered, shipped = day_of("order_date"), day_of("ship_date")
+    stays = (
+        _expected_to_ship(crm_lines)
+        .groupBy(
+            clean_code("channel").alias("order_channel"),
+            ordered.alias("opened"),
+            F.when(shipped < ordered, ordered).otherwise(shipped).alias("closed"),
+        )
+        .agg(F.count("*").alias("lines"), SALES.total().alias("sales"))
+    )
+    sign, lines = F.col("sign"), F.col("lines")
+    both_ends = F.explode(F.create_map(F.lit(1), "opened", F.lit(-1), "closed"))
+    days = (
+        stays.select("*", both_ends.alias("sign", "calendar_date"))
+        .dropna(subset="calendar_date")
+        .groupBy("order_channel", "calendar_date")
+        .agg(
+            or_zero(F.sum(F.when(sign > 0, lines))).alias("ordered_lines"),
+            or_zero(F.sum(F.when(sign < 0, lines))).alias("shipped_lines"),
+            F.sum(sign * lines).alias("open_lines"),
+            total(sign * F.col("sales")).alias("open_sales"),
+        )
+    )
+    so_far = Window.partitionBy("order_channel").orderBy("calendar_date")
+    return days.withColumns({n: F.sum(n).over(so_far) for n in ("open_lines", "open_sales")})
+
+
 def net_sales(crm_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per year and category: sales as booked, and what is left after cancellations and returns.
 
@@ -57,3 +90,7 @@ def net_sales(crm_lines: DataFrame, products: DataFrame) -> DataFrame:
             ratio_or_null(lost, total(sales)).alias("lost_share"),
         )
     )
+
+
+def _expected_to_ship(crm_lines: DataFrame) -> DataFrame:
+    return crm_lines.where(F.isnotnull("order_date") & ~clean_code("status").eqNullSafe(CANCELLED))

@@ -40,6 +40,11 @@ def monthly_shipping_punctuality(
     return fulfilment.shipping_punctuality(read_table(spark, data_dir, "crm_sales_details"), as_of)
 
 
+def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and sales ordered but not yet shipped, per channel and day."""
+    return fulfilment.open_backlog(read_table(spark, data_dir, "crm_sales_details"))
+
+
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by sales, with the share of the business down to each."""
     return customers.concentration(OnDemand(spark, data_dir, dates=EVERYTHING).sales_per_customer())
@@ -54,6 +59,13 @@ def customer_segment_migration(
     return customers.segment_migration(buyers, sales, as_of, date(as_of.year + 1, 1, 1))
 
 
+def segment_sales_when_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's sales by the buyers' segment of that time, against the one that they show now."""
+    derived = OnDemand(spark, data_dir)
+    sales, records = derived.sales_per_customer("order_year"), derived.table("crm_cust_info")
+    return customers.segments_when_ordered(sales, records)
+
+
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers still buy in each later month."""
     return customers.cohort_retention(OnDemand(spark, data_dir).sales_per_customer("month_start"))

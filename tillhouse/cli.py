@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.catalogue import QUERIES
 from tillhouse.incremental.nightly import merge_deltas
 from tillhouse.plans.bronze import CsvExports
-from tillhouse.plans.run_log import RUN_LOG, StepFailedError
+from tillhouse.plans.run_log import StepFailedError, read_run_log
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.quality.gate import check_warehouse
+from tillhouse.quality.gate import ChecksFailedError, check_warehouse, gate_audit
 from tillhouse.quality.run_history import run_summary
 from tillhouse.reports import pages
 from tillhouse.reports.filters import HIDDEN_YEARS, Selection
@@ -32,10 +32,6 @@ PAGES = {
 }
 
 
-class ChecksFailedError(Exception):
-    """The warehouse did not pass the release gate."""
-
-
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command; the exit code is 1 if a step of a load or a quality check failed."""
     args = _parser().parse_args(argv)
@@ -55,7 +51,9 @@ def load(spark: SparkSession, args: Namespace) -> None:
         source = CsvExports(args.csv, error_budget=args.error_budget)
     else:
         source = read_sources(spark, args.parquet)
-    Warehouse(spark, args.warehouse).run(source, args.as_of, args.strict)
+    warehouse = Warehouse(spark, args.warehouse)
+    audit = gate_audit(warehouse, _thresholds(spark, args)) if args.gate else None
+    warehouse.run(source, args.as_of, args.strict, audit)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -66,21 +64,16 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Run the quality checks on what is published."""
-    if args.thresholds:
-        thresholds = spark.read.parquet(args.thresholds)
-    else:
-        thresholds = local_table(spark, [], INPUT_SCHEMAS["kpi_thresholds"])
-    verdict = check_warehouse(Warehouse(spark, args.warehouse), thresholds)
+    verdict = check_warehouse(Warehouse(spark, args.warehouse), _thresholds(spark, args))
     _deliver(verdict.checks, args)
-    if not verdict.release_ok:
-        raise ChecksFailedError("the load must not be released")
+    verdict.enforce()
 
 
 def status(spark: SparkSession, args: Namespace) -> None:
     """Show the published tables, the latest runs, and the folders that are no longer needed."""
     warehouse = Warehouse(spark, args.warehouse)
     warehouse.inventory().show(truncate=False)
-    runs = run_summary(warehouse.ops.read(RUN_LOG))
+    runs = run_summary(read_run_log(warehouse.ops))
     runs.orderBy("started_at", ascending=False).show(truncate=False)
     for layer in warehouse.layers.values():
         for path in layer.superseded_paths():
@@ -126,7 +119,7 @@ def _parser() -> ArgumentParser:
             add_options(own)
         return own
 
-    loading = add(load, _warehouse_option, _as_of_option)
+    loading = add(load, _warehouse_option, _as_of_option, _thresholds_option)
     source = loading.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", metavar="FOLDER", help="the CSV exports of the five tables")
     source.add_argument("--parquet", metavar="FOLDER", help="the same as <table>.parquet")
@@ -134,13 +127,12 @@ def _parser() -> ArgumentParser:
         "--error-budget", type=int, default=CsvExports.error_budget, help="bad lines per file"
     )
     loading.add_argument("--strict", action="store_true", help="stop at any broken key")
+    loading.add_argument("--gate", action="store_true", help="publish gold only if all checks pass")
 
     merging = add(merge, _warehouse_option, _as_of_option)
     merging.add_argument("data_dir", help="holds crm_cust_delta and crm_sales_delta as Parquet")
 
-    checking = add(check, _warehouse_option, _output_options)
-    checking.add_argument("--thresholds", metavar="PARQUET", help="expected bands of the metrics")
-
+    add(check, _warehouse_option, _thresholds_option, _output_options)
     add(status, _warehouse_option)
     showing = add(page, _warehouse_option, _filter_options, _output_options)
     showing.add_argument("page", choices=PAGES)
@@ -168,6 +160,10 @@ def _as_of_option(parser: ArgumentParser) -> None:
     )
 
 
+def _thresholds_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--thresholds", metavar="PARQUET", help="metric bands for the checks")
+
+
 def _filter_options(parser: ArgumentParser) -> None:
     filters = parser.add_argument_group("filters")
     filters.add_argument("--year", type=int)
@@ -185,6 +181,13 @@ def _output_options(parser: ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=100, help="otherwise, how many to print")
 
 
+def _thresholds(spark: SparkSession, args: Namespace) -> DataFrame:
+    schema = INPUT_SCHEMAS["kpi_thresholds"]
+    if args.thresholds:
+        return spark.read.schema(schema).parquet(args.thresholds)
+    return local_table(spark, [], schema)
+
+
 def _selection(args: Namespace) -> Selection:
     return Selection(**{field.name: getattr(args, field.name) for field in fields(Selection)})
 

@@ -47,7 +47,11 @@ def tenure_years(created: str, as_of: date) -> Column:
 
 def customer_segment(created: str, as_of: date) -> Column:
     """The segment by calendar years since sign-up; undated records count as the oldest."""
-    years = _calendar_years(created, as_of)
+    return segment_after(_calendar_years(created, as_of))
+
+
+def segment_after(years: str) -> Column:
+    """The segment that a customer has reached after a number of calendar years, given as SQL."""
     bands = {label: f"{years} <= {limit}" for label, limit in SEGMENTS.items()}
     return _first_match(bands, LONGEST_SEGMENT)
 

@@ -23,11 +23,13 @@ def merge_deltas(
     """
     raw = warehouse.read_sources()
     with RunLog(warehouse.ops) as log:
+        log.announce("silver")
         with log.step("silver", "upsert_customers"):
             upsert_customers(warehouse.silver, customer_delta, raw.erp_cust_info, raw.erp_locations)
         with log.step("silver", "merge_orders"):
             customers, products, _ = warehouse.read_star()
             merge_orders(warehouse.silver, order_delta, customers, products)
+        log.announce("gold")
         publish_gold(warehouse.gold, warehouse.read_star(), as_of, log)
         with log.step("gold", "refresh_monthly_sales"):
             refresh_monthly_sales(warehouse.gold, warehouse.silver)

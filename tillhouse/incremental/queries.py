@@ -1,6 +1,6 @@
 """The merges as named queries over a data folder.
 
-Each one stores its starting tables from the full extracts, in the warehouse at `target` or in a
+Each merge stores its starting tables from the full extracts, in the warehouse at `target` or in a
 scratch one, and then applies the folder's deltas.
 """
 
@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental import history, monthly_sales, orphans
+from tillhouse.incremental.audit import export_changes
 from tillhouse.incremental.customers import upsert_customers
 from tillhouse.incremental.nightly import merge_deltas
 from tillhouse.incremental.orders import merge_orders
@@ -88,6 +89,12 @@ def monthly_sales_restatement(
     return monthly_sales.restatement(before, warehouse.gold.read(monthly_sales.MONTHLY_SALES))
 
 
+def nightly_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each nightly order export brings: new, late and restated orders, lines and sales."""
+    lines = read_table(spark, data_dir, "crm_sales_details")
+    return export_changes(lines, read_table(spark, data_dir, "crm_sales_delta"))
+
+
 def _apply_order_delta(silver: Layer, sources: Sources, data_dir: str) -> None:
     delta = read_table(silver.spark, data_dir, "crm_sales_delta")
     customers = latest_customer_records(sources.crm_cust_info)

@@ -59,6 +59,19 @@ def magnitude_slice(amount: str) -> Column:
     return F.floor(F.signum(value) * F.log2(1 + F.abs(value)) * SLICES_PER_DOUBLING)
 
 
+def weighted_median(rows: DataFrame, keys: Sequence[str], amount: str, weight: str) -> DataFrame:
+    """Per group, the least `amount` that reaches half of its `weight`, and that weight in total.
+
+    The result is exact. `rows` holds each amount of a group once, as a count of values does.
+    """
+    weights = {"_weight": F.col(weight)}
+    reached = running_totals(rows, keys, amount, magnitude_slice(amount), weights)
+    upper_half = reached.where(F.col("_weight") * 2 >= F.col("_weight_overall"))
+    return upper_half.groupBy(*keys).agg(
+        F.min(amount).alias(amount), F.max("_weight_overall").alias(weight)
+    )
+
+
 def as_of_join(rows: DataFrame, changes: DataFrame, key: str, day: str, state: str) -> DataFrame:
     """Add to each row the `state` of its key's latest change on or before its day, else null.
 

@@ -1,5 +1,6 @@
 """Gold: the star schema as reports see it, with business classes and one wide sales table."""
 
+from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
@@ -36,6 +37,11 @@ class Gold(NamedTuple):
     sales_analytics: DataFrame
 
 
+# Judges gold tables that are written but not published, given the id of their run. It objects by
+# raising an error.
+Audit = Callable[[Gold, str], None]
+
+
 def dim_customer_info(customers: DataFrame, as_of: date) -> DataFrame:
     """Each customer with full name, age, age group, tenure and segment on a given day."""
     return customers.select(
@@ -93,8 +99,10 @@ def sales_analytics(lines: DataFrame, customers: DataFrame, products: DataFrame)
     )
 
 
-def publish_gold(gold: Layer, star: Star, as_of: date, log: RunLog) -> None:
-    """Replace the three gold tables together.
+def publish_gold(
+    gold: Layer, star: Star, as_of: date, log: RunLog, audit: Audit | None = None
+) -> None:
+    """Replace the three gold tables together, unless an `audit` objects to the new ones.
 
     They are stored rather than left as views, so that no report repeats the joins, and the sales
     are stored by year, so that a filter on the date skips whole files.
@@ -111,4 +119,7 @@ def publish_gold(gold: Layer, star: Star, as_of: date, log: RunLog) -> None:
 
         log.run(LAYER, table_loads(draft, dimensions))
         log.run(LAYER, {"load_sales_analytics": load_sales})
+        if audit:
+            with log.step(LAYER, "audit_gold"):
+                audit(Gold(*map(draft.read, Gold._fields)), log.run_id)
         log.run(LAYER, {"publish_gold": draft.publish})

@@ -1,7 +1,7 @@
 """The record that each run keeps of its steps."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -9,7 +9,7 @@ from functools import partial
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators.concurrency import concurrently
@@ -21,6 +21,9 @@ logger = logging.getLogger(__name__)
 
 RUN_LOG = "etl_run_log"
 
+# The note in which the ops layer keeps, per run that has not ended, its layer and since when.
+_OPEN_RUNS = "open_runs"
+
 
 class StepFailedError(Exception):
     """A run stopped at a step; the error that stopped it is this one's `__cause__`."""
@@ -48,7 +51,7 @@ StepListener = Callable[[Step], None]
 
 
 class RunLog:
-    """Times the steps of one run and appends them to the ops layer, at the latest on exit.
+    """Times the steps of one run and appends them to the ops layer on exit.
 
     `on_step` hears of each step when it starts and when it has ended. An error that it raises at
     the start fails the step.
@@ -59,13 +62,21 @@ class RunLog:
         self.steps: list[Step] = []
         self._ops = ops
         self._on_step = on_step or (lambda step: None)
-        self._stored = 0
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_error: object) -> None:
-        self.flush()
+        with self._ops.draft() as draft:
+            draft.append(RUN_LOG, _as_rows(self._ops.spark, self.steps).coalesce(1))
+            draft.notes.get(_OPEN_RUNS, {}).pop(self.run_id, None)
+            draft.publish()
+
+    def announce(self, layer: str) -> None:
+        """Note that the run has reached a layer, so that it leaves a trace even if it is killed."""
+        with self._ops.draft() as draft:
+            draft.notes.setdefault(_OPEN_RUNS, {})[self.run_id] = layer, utc_now().isoformat()
+            draft.publish()
 
     @contextmanager
     def step(self, layer: str, name: str) -> Iterator[Step]:
@@ -96,15 +107,22 @@ class RunLog:
 
         return concurrently(self._ops.spark, *(partial(run_step, name) for name in actions))
 
-    def flush(self) -> None:
-        """Store the steps since the last flush."""
-        rows = [{**asdict(step), "created_at": utc_now()} for step in self.steps[self._stored :]]
-        if rows:
-            entries = local_table(self._ops.spark, rows, INPUT_SCHEMAS[RUN_LOG])
-            self._ops.append(RUN_LOG, entries.coalesce(1))
-            self._stored += len(rows)
+
+def read_run_log(ops: Layer) -> DataFrame:
+    """The steps of all ended runs, and one running step for each run under way or killed."""
+    release = ops.current()
+    unfinished = [
+        Step(run_id, layer, f"load_{layer}", started_at=datetime.fromisoformat(since))
+        for run_id, (layer, since) in release.notes.get(_OPEN_RUNS, {}).items()
+    ]
+    return release.read(RUN_LOG).unionByName(_as_rows(ops.spark, unfinished))
 
 
 def table_loads(draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, Callable[[], int]]:
     """Actions for `RunLog.run` that each replace one table of a draft."""
     return {f"load_{table}": partial(draft.replace, table, rows) for table, rows in tables.items()}
+
+
+def _as_rows(spark: SparkSession, steps: Iterable[Step]) -> DataFrame:
+    rows = [{**asdict(step), "created_at": utc_now()} for step in steps]
+    return local_table(spark, rows, INPUT_SCHEMAS[RUN_LOG])

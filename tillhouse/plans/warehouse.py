@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import AMOUNT, SALES
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.bronze import CsvExports, load_exports, load_sources
-from tillhouse.plans.gold import Gold, publish_gold
+from tillhouse.plans.gold import Audit, Gold, publish_gold
 from tillhouse.plans.run_log import RUN_LOG, RunLog, Step, StepListener
 from tillhouse.plans.silver import load_star
 from tillhouse.plans.star import Star
@@ -68,12 +68,14 @@ class Warehouse:
         source: CsvExports | Sources,
         as_of: date,
         strict: bool = False,
+        audit: Audit | None = None,
         on_step: StepListener | None = None,
     ) -> RunReport:
         """Load a full export through bronze, silver and gold, replacing each layer as a whole.
 
         The first error stops the run as a StepFailedError. The layer it was in and the later ones
-        stay as they were, so the remedy for any failure is to run again.
+        stay as they were, so the remedy for any failure is to run again. An `audit` sees the new
+        gold tables before any report does, and can fail the run.
         """
         started = time.monotonic()
         mode = self.run_mode()
@@ -82,15 +84,16 @@ class Warehouse:
             if mode == "setup":
                 with log.step("ops", "create_tables"):
                     self._create_tables()
+            log.announce("bronze")
             if isinstance(source, CsvExports):
                 files = load_exports(self.bronze, source, log)
                 refused_files = files.where(F.col("status") == "refused").count()
             else:
                 load_sources(self.bronze, source, log)
-            log.flush()
+            log.announce("silver")
             load_star(self.silver, self.read_sources(), log, strict)
-            log.flush()
-            publish_gold(self.gold, self.read_star(), as_of, log)
+            log.announce("gold")
+            publish_gold(self.gold, self.read_star(), as_of, log, audit)
         report = RunReport(log.run_id, mode, log.steps, refused_files, time.monotonic() - started)
         logger.log(logging.WARNING if refused_files else logging.INFO, "%s", report)
         return report

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators.concurrency import concurrently
-from tillhouse.plans.gold import Gold
-from tillhouse.plans.run_log import RUN_LOG
+from tillhouse.plans.gold import Audit, Gold
+from tillhouse.plans.run_log import read_run_log
 from tillhouse.plans.star import Star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import keys, totals, values
@@ -28,19 +28,33 @@ _RESULT_SCHEMA = schema_of(
 )
 
 
+class ChecksFailedError(Exception):
+    """A load did not pass the release gate."""
+
+
 class Verdict(NamedTuple):
     """Whether a load may be released, and the result of each check."""
 
     release_ok: bool
     checks: DataFrame
 
+    def enforce(self) -> None:
+        """Raise a ChecksFailedError that names the failed checks, if there are any."""
+        if not self.release_ok:
+            failed = self.checks.where(F.col("status") == "fail").collect()
+            found = ", ".join(f"{check.check_name} ({check.violations})" for check in failed)
+            raise ChecksFailedError(f"the load must not be released: {found}")
+
 
 def check_warehouse(warehouse: Warehouse, thresholds: DataFrame) -> Verdict:
     """Run all checks on the published tables, and file the results under the latest run."""
-    sources, star, gold = warehouse.read_sources(), warehouse.read_star(), warehouse.read_gold()
-    bands = totals.threshold_results(gold.sales_analytics, thresholds)
-    (run_id,) = warehouse.ops.read(RUN_LOG).agg(F.max_by("run_id", "started_at")).first()
-    return release_gate(count_violations(sources, star, gold, bands), warehouse.ops, run_id)
+    (run_id,) = read_run_log(warehouse.ops).agg(F.max_by("run_id", "started_at")).first()
+    return _check(warehouse, warehouse.read_gold(), thresholds, run_id)
+
+
+def gate_audit(warehouse: Warehouse, thresholds: DataFrame) -> Audit:
+    """An audit for `Warehouse.run` that keeps the earlier gold in place unless all checks pass."""
+    return lambda gold, run_id: _check(warehouse, gold, thresholds, run_id).enforce()
 
 
 def count_violations(sources: Sources, star: Star, gold: Gold, bands: DataFrame) -> dict[str, int]:
@@ -79,3 +93,9 @@ def release_gate(violations: Mapping[str, int], ops: Layer, run_id: str) -> Verd
     results = local_table(ops.spark, rows, _RESULT_SCHEMA)
     ops.append(CHECK_RESULTS, results.coalesce(1))
     return Verdict(release_ok, results.drop("run_id", "checked_at"))
+
+
+def _check(warehouse: Warehouse, gold: Gold, thresholds: DataFrame, run_id: str) -> Verdict:
+    bands = totals.threshold_results(gold.sales_analytics, thresholds)
+    violations = count_violations(warehouse.read_sources(), warehouse.read_star(), gold, bands)
+    return release_gate(violations, warehouse.ops, run_id)

@@ -59,21 +59,16 @@ def customer_id_problems(
     """
     cust_id, suspects = F.col("cust_id"), suspect_customer_ids(crm_records)
     current = customers.groupBy("customer_id").agg(F.count("*").alias("current_keys"))
-    ordered = (
-        crm_lines.where(cust_id.isNotNull())
-        .groupBy(cust_id)
-        .agg(F.count("*").alias("order_lines"), SALES.total().alias("sales"))
-    )
     extra_copies = F.greatest(or_zero("current_keys") - 1, F.lit(0))
     return (
-        suspects.join(ordered, "cust_id", "left")
+        suspects.join(_sales_per_id(crm_lines), "cust_id", "left")
         .join(current, cust_id.eqNullSafe(F.col("customer_id")), "left")
         .select(
             *suspects.columns,
             or_zero("current_keys").alias("current_keys"),
             or_zero("order_lines").alias("order_lines"),
             (or_zero("order_lines") * extra_copies).alias("extra_lines"),
-            (or_zero("sales") * extra_copies).cast(AMOUNT).alias("extra_sales"),
+            (or_zero("total_sales") * extra_copies).cast(AMOUNT).alias("extra_sales"),
         )
     )
 
@@ -94,5 +89,39 @@ def orphan_lines(crm_lines: DataFrame, customers: DataFrame, products: DataFrame
     return links.where((F.col("customer_link") != "ok") | (F.col("product_link") != "ok"))
 
 
+def orphan_causes(
+    crm_lines: DataFrame, customers: DataFrame, crm_records: DataFrame, delta: DataFrame
+) -> DataFrame:
+    """Each customer id that is on order lines but not in the dimension, and the `cause` of that.
+
+    The first of these applies: a late_record in the delta has the id, only a superseded_record has
+    it, only a keyless_record does, or there is no_record of it at all.
+    """
+    has_key = clean_code("cust_key").isNotNull()
+    found_in = {
+        "dimension": customers.select(F.col("customer_id").alias("cust_id")),
+        "late_record": delta.where(has_key),
+        "superseded_record": crm_records.where(has_key),
+        "keyless_record": stack([crm_records, delta]).where(~has_key),
+    }
+    sightings = stack(
+        records.select("cust_id", F.lit(place).alias("place"))
+        for place, records in enumerate(found_in.values())
+    )
+    first_place = F.get(F.lit(list(found_in)), F.min("place")).alias("cause")
+    return (
+        _sales_per_id(crm_lines)
+        .join(sightings.groupBy("cust_id").agg(first_place), "cust_id", "left")
+        .fillna({"cause": "no_record"})
+        .where(F.col("cause") != "dimension")
+        .select("cust_id", "cause", "order_lines", "total_sales")
+    )
+
+
+def _sales_per_id(crm_lines: DataFrame) -> DataFrame:
+    per_id = crm_lines.where(F.col("cust_id").isNotNull()).groupBy("cust_id")
+    return per_id.agg(F.count("*").alias("order_lines"), SALES.total().alias("total_sales"))
+
+
 def _link(key: str, found: str) -> Column:
     return F.when(F.col(key).isNull(), "missing").when(F.col(found), "ok").otherwise("unknown")

@@ -9,6 +9,7 @@ from tillhouse.plans.gold import REPORTING_DATE, Gold
 from tillhouse.plans.star import Star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import gate, grain, keys, profile, run_history, totals, values
+from tillhouse.quality.plausibility import price_outliers, unbacked_returns
 from tillhouse.quality.reruns import compare_loads
 from tillhouse.quality.volume import daily_volume
 from tillhouse.sources.extracts import read_sources, read_table
@@ -37,6 +38,23 @@ def dq_orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphan_lines(lines, derived.dim_customer, derived.dim_product)
 
 
+def dq_orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each unknown customer id is unknown, with the lines and sales that hang on it."""
+    derived = OnDemand(spark, data_dir)
+    records = derived.table("crm_cust_info"), derived.table("crm_cust_delta")
+    return keys.orphan_causes(derived.table("crm_sales_details"), derived.dim_customer, *records)
+
+
+def dq_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices far from their product's usual one, and what they do to sales."""
+    return price_outliers(read_table(spark, data_dir, "crm_sales_details"))
+
+
+def dq_unbacked_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returns of units that the customer had not bought."""
+    return unbacked_returns(read_table(spark, data_dir, "crm_sales_details"))
+
+
 def dq_sales_value_rules(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
