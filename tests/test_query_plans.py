@@ -57,3 +57,10 @@ def test_the_year_of_a_page_reaches_the_scan(plan):
     (lines,) = scans(plan("report_customer_page"), "crm_sales_details")
     assert "GreaterThanOrEqual(order_date,2021-01-01" in lines
     assert "LessThan(order_date,2022-01-01" in lines
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_executive_page_reads_other_years_only_for_its_calendar(plan):
+    found = scans(plan("report_executive_page"), "crm_sales_details")
+    (unfiltered,) = (scan for scan in found if "LessThan(order_date,2022-01-01" not in scan)
+    assert columns_read(unfiltered) == {"order_date"}

@@ -12,7 +12,6 @@ from tillhouse.on_demand import OnDemand
 from tillhouse.plans.gold import REPORTING_DATE
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.reports.calendars import order_calendar
-from tillhouse.reports.filters import EVERYTHING
 from tillhouse.sources.extracts import read_table
 
 
@@ -47,7 +46,7 @@ def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by sales, with the share of the business down to each."""
-    return customers.concentration(OnDemand(spark, data_dir, dates=EVERYTHING).sales_per_customer())
+    return customers.concentration(OnDemand.shown(spark, data_dir).sales_per_customer())
 
 
 def customer_segment_migration(
@@ -105,5 +104,5 @@ def approx_distinct_rollup(
 
 def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of order value per year and channel."""
-    shown = OnDemand(spark, data_dir, dates=EVERYTHING)
+    shown = OnDemand.shown(spark, data_dir)
     return estimates.order_value_percentiles(shown.sales_without_customers())

@@ -2,22 +2,23 @@
 
 from datetime import date
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.functions.dates import day_of
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sizing import worth_broadcasting
 from tillhouse.plans import gold, star
 from tillhouse.plans.star import LINE_SPREAD
-from tillhouse.reports.filters import Selection
+from tillhouse.reports.filters import EVERYTHING, Selection
 from tillhouse.reports.measures import partial_sums
 from tillhouse.sources.extracts import read_table
 from tillhouse.sources.scratch import materialize
 
 
 class OnDemand:
-    """The dimensions and the gold sales of a data folder, on the dates that `dates` selects.
+    """The dimensions and the gold sales of a data folder; `dates` is a filter on `order_date`.
 
     Joining the lines to the customers is the one step that shuffles all lines, so the sales come
     in several forms, and a query takes the cheapest that has its columns. Lookups that it does not
@@ -29,9 +30,15 @@ class OnDemand:
         spark: SparkSession,
         data_dir: str,
         as_of: date = gold.REPORTING_DATE,
-        dates: Selection | None = None,
+        dates: Column | None = None,
     ) -> None:
         self._spark, self._data_dir, self._as_of, self._dates = spark, data_dir, as_of, dates
+        self._tables: dict[str, DataFrame] = {}
+
+    @classmethod
+    def shown(cls, spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> Self:
+        """With only the lines of the dates that the dashboard shows under a selection."""
+        return cls(spark, data_dir, dates=selection.date_filter("order_date"))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -58,11 +65,13 @@ class OnDemand:
     def order_lines(self) -> DataFrame:
         """The raw lines of the selected dates, under the warehouse's names."""
         lines = star.order_lines(self.table("crm_sales_details"))
-        return lines.where(self._dates.date_filter("order_date")) if self._dates else lines
+        return lines if self._dates is None else lines.where(self._dates)
 
     def table(self, name: str) -> DataFrame:
-        """One of the folder's own tables."""
-        return read_table(self._spark, self._data_dir, name)
+        """One of the folder's own tables, always with the files that it had on first use."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self._spark, self._data_dir, name)
+        return self._tables[name]
 
     def sales(self) -> DataFrame:
         """The gold sales lines with all their columns."""

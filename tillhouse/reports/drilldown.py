@@ -1,6 +1,6 @@
 """Measures at every level of a date hierarchy: year, quarter, month and day."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,24 @@ from tillhouse.reports.measures import summarise_levels
 from tillhouse.sources.extracts import local_table
 from tillhouse.sources.schemas import TEXT, schema_of
 
-HIERARCHY = ("year", "quarter", "month", "day")
+# The levels of each hierarchy from the top, with the column that holds a period's first day.
+ORDER_DATE_HIERARCHY = {
+    "year": "year_start",
+    "quarter": "quarter_start",
+    "month": "month_start",
+    "day": "order_date",
+}
+BIRTHDATE_HIERARCHY = {
+    "year": "birth_year_start",
+    "quarter": "birth_quarter_start",
+    "month": "birth_month_start",
+    "day": "birthdate",
+}
 
 
 def drilldown(
     sales: DataFrame,
-    date_column: str,
+    hierarchy: Mapping[str, str],
     measures: Sequence[str],
     dateless_label: str,
     total_label: str | None = None,
@@ -27,18 +39,17 @@ def drilldown(
     Lines without the date form one row named `dateless_label`. A row over all lines is added if
     `total_label` names it.
     """
-    starts = {level: F.trunc(date_column, level) for level in HIERARCHY[:-1]}
-    periods = sales.withColumns({**starts, "day": F.col(date_column)})
-    levels = {name: HIERARCHY[: depth + 1] for depth, name in enumerate(HIERARCHY)}
+    starts = tuple(hierarchy.values())
+    levels = {name: starts[: depth + 1] for depth, name in enumerate(hierarchy)}
     if total_label:
         levels[total_label] = ()
 
     level = F.get(F.lit(list(levels)), F.col(GROUPING_NO))
-    start = F.coalesce(*reversed(HIERARCHY))
-    # Dateless lines are a null period at all four levels; the one among the years stands for them.
-    is_dateless = start.isNull() & level.isin(*HIERARCHY)
-    rows = summarise_levels(periods, list(levels.values()), measures)
-    labelled = rows.where(~is_dateless | (level == "year")).select(
+    start = F.coalesce(*reversed(starts))
+    # Dateless lines are a null period at every level; the one at the top stands for them.
+    is_dateless = start.isNull() & level.isin(*hierarchy)
+    rows = summarise_levels(sales, list(levels.values()), measures)
+    labelled = rows.where(~is_dateless | (F.col(GROUPING_NO) == 0)).select(
         F.when(is_dateless, dateless_label).otherwise(level).alias("drill_level"),
         start.alias("period_start"),
         *measures,

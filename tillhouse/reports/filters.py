@@ -36,6 +36,12 @@ class Selection:
             passes &= F.col(column).isNull() | ~in_year(column, year)
         return passes
 
+    def compared_dates(self, column: str) -> Column:
+        """The dates that a comparison with the prior year reads, those of hidden years included."""
+        if self.year is None:
+            return F.lit(True)
+        return in_year(column, self.year - 1) | in_year(column, self.year)
+
     def attribute_filter(self) -> Column:
         """The rest, which also holds for the prior year in a comparison."""
         passes = F.lit(True)

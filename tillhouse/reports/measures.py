@@ -43,6 +43,26 @@ class Ratio(NamedTuple):
     nullable: bool = False
 
 
+# What lines can be grouped by besides their own columns. These equal the calendars' attributes,
+# but computing them from the date spares every report a join.
+ORDER_DATE_PARTS = {
+    "order_year": "year(order_date)",
+    "quarter_number": "quarter(order_date)",
+    "month_number": "month(order_date)",
+    "year_start": "trunc(order_date, 'year')",
+    "quarter_start": "trunc(order_date, 'quarter')",
+    "month_start": "trunc(order_date, 'month')",
+    "week_start": "trunc(order_date, 'week')",
+}
+BIRTHDATE_PARTS = {
+    "birth_year_start": "trunc(birthdate, 'year')",
+    "birth_quarter_start": "trunc(birthdate, 'quarter')",
+    "birth_month_start": "trunc(birthdate, 'month')",
+}
+DATE_PARTS = ORDER_DATE_PARTS | BIRTHDATE_PARTS
+
+_FIXED_PER_CUSTOMER = (*CUSTOMER_ATTRIBUTES, *BIRTHDATE_PARTS)
+
 MEASURES: dict[str, Money | Tally | Distinct | Ratio] = {
     "total_sales": Money(money.SALES),
     "gross_profit": Money(money.PROFIT),
@@ -50,7 +70,7 @@ MEASURES: dict[str, Money | Tally | Distinct | Ratio] = {
     "line_count": Tally("1"),
     "categorised_lines": Tally("if(category IS NULL, 0, 1)"),
     "total_orders": Distinct("order_id", count_null=True),
-    "unique_customers": Distinct("cust_key", count_null=True, determines=CUSTOMER_ATTRIBUTES),
+    "unique_customers": Distinct("cust_key", count_null=True, determines=_FIXED_PER_CUSTOMER),
     "profit_margin": Ratio("gross_profit", "total_sales"),
     "sales_per_customer": Ratio("total_sales", "unique_customers"),
     "profit_per_customer": Ratio("gross_profit", "unique_customers"),
@@ -59,21 +79,10 @@ MEASURES: dict[str, Money | Tally | Distinct | Ratio] = {
     "sql_total_sales": Money(money.SALES, nullable=True),
     "sql_gross_profit": Money(money.SQL_PROFIT, nullable=True),
     "sql_total_orders": Distinct("order_id"),
-    "sql_unique_customers": Distinct("cust_key", determines=CUSTOMER_ATTRIBUTES),
+    "sql_unique_customers": Distinct("cust_key", determines=_FIXED_PER_CUSTOMER),
     "sql_profit_margin": Ratio("sql_gross_profit", "sql_total_sales", nullable=True),
 }
 
-# What lines can be grouped by besides their own columns. These equal the calendar's attributes,
-# but computing them from the date spares every report a join.
-DATE_PARTS = {
-    "order_year": "year(order_date)",
-    "quarter_number": "quarter(order_date)",
-    "month_number": "month(order_date)",
-    "year_start": "trunc(order_date, 'year')",
-    "month_start": "trunc(order_date, 'month')",
-    "week_start": "trunc(order_date, 'week')",
-}
-
 
 def summarise(sales: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per group of lines, with the columns `by` and then the named measures."""

@@ -65,10 +65,16 @@ PRODUCT_CHARTS = (
 )
 
 
-def executive_page(sales: DataFrame, selection: Selection) -> DataFrame:
-    """The executive overview. Its growth card also reads the year before the selected one."""
+def executive_page(
+    sales: DataFrame, selection: Selection, calendar: DataFrame | None = None
+) -> DataFrame:
+    """The executive overview. Its growth card also reads the year before the selected one.
+
+    If `sales` holds just these two years, pass the `calendar` of all orders as well.
+    """
     charts = answer_charts(selection.apply(sales), EXECUTIVE_CHARTS).drop("series", "is_total")
-    years = year_over_year(sales, order_calendar(sales), ["order_year"], selection=selection)
+    days = order_calendar(sales) if calendar is None else calendar
+    years = year_over_year(sales, days, ["order_year"], selection=selection)
     card = years.groupBy(F.lit("yoy_growth_card").alias("visual")).agg(
         F.lit("yoy_growth").alias("measure"),
         growth(F.sum("total_sales"), F.sum("prior_year_sales")).alias("measure_value"),

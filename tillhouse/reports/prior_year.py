@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import in_year
 from tillhouse.functions.money import ratio_or_zero
 from tillhouse.reports.filters import EVERYTHING, Selection
 from tillhouse.reports.measures import summarise
@@ -28,9 +27,7 @@ def with_prior_year(
 
     The lines are scanned once and reduced to daily sums; all else works on days.
     """
-    selected = sales.where(selection.attribute_filter())
-    if (year := selection.year) is not None:
-        selected = selected.where(in_year("order_date", year - 1) | in_year("order_date", year))
+    selected = sales.where(selection.compared_dates("order_date") & selection.attribute_filter())
     daily = summarise(selected, ["order_date", *by], sums)
     days = _days_of_both_years(calendar.where(selection.date_filter("calendar_date")), period)
     current = [f"coalesce(sum({name}) FILTER (WHERE NOT is_prior), 0) AS {name}" for name in sums]

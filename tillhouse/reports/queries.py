@@ -7,7 +7,7 @@ from tillhouse.functions.money import AMOUNT
 from tillhouse.on_demand import OnDemand
 from tillhouse.plans.gold import CUSTOMER_ATTRIBUTES
 from tillhouse.reports import calendars, kpis, model_export, pages, saved_selections, visuals
-from tillhouse.reports.drilldown import drilldown
+from tillhouse.reports.drilldown import BIRTHDATE_HIERARCHY, ORDER_DATE_HIERARCHY, drilldown
 from tillhouse.reports.filters import EVERYTHING, OPENING_SELECTION, Selection
 from tillhouse.reports.prior_year import daily_year_over_year, year_over_year
 from tillhouse.sources.extracts import read_table
@@ -22,7 +22,9 @@ def report_executive_page(
     spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
 ) -> DataFrame:
     """Every data point of the executive overview page."""
-    return pages.executive_page(OnDemand(spark, data_dir).sales(), selection)
+    derived = OnDemand(spark, data_dir, dates=selection.compared_dates("order_date"))
+    calendar = calendars.order_calendar(derived.table("crm_sales_details"))
+    return pages.executive_page(derived.sales(), selection, calendar)
 
 
 def report_customer_page(
@@ -30,7 +32,7 @@ def report_customer_page(
 ) -> DataFrame:
     """Every data point of the customer analysis page."""
     filtered_on = [name for name in selection.chosen_values() if name not in CUSTOMER_ATTRIBUTES]
-    derived = OnDemand(spark, data_dir, dates=selection)
+    derived = OnDemand.shown(spark, data_dir, selection)
     # The page shows nothing finer than a customer's month, whose first day stands in for its dates.
     months = derived.sales_per_customer("month_start", *filtered_on)
     return pages.customer_page(months.withColumnRenamed("month_start", "order_date"), selection)
@@ -40,7 +42,7 @@ def report_product_page(
     spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
 ) -> DataFrame:
     """Every data point of the product analysis page."""
-    derived = OnDemand(spark, data_dir)
+    derived = OnDemand.shown(spark, data_dir, selection)
     by_customer = any(name in CUSTOMER_ATTRIBUTES for name in selection.chosen_values())
     sales = derived.sales() if by_customer else derived.sales_without_customers()
     return pages.product_page(sales, selection)
@@ -86,23 +88,27 @@ def padded_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_date_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit, orders and customers at every level of the order date hierarchy."""
     measures = ["total_sales", "gross_profit", "total_orders", "unique_customers"]
-    return drilldown(OnDemand(spark, data_dir).sales(), "order_date", measures, "undated", "total")
+    sales = OnDemand(spark, data_dir).sales()
+    return drilldown(sales, ORDER_DATE_HIERARCHY, measures, "undated", "total")
 
 
 def sales_birthdate_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, orders and customers at every level of the buyers' birthdate hierarchy."""
     measures = ["total_sales", "total_orders", "unique_customers"]
-    return drilldown(OnDemand(spark, data_dir).sales(), "birthdate", measures, "unknown")
+    sales = OnDemand(spark, data_dir).sales()
+    return drilldown(sales, BIRTHDATE_HIERARCHY, measures, "unknown")
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine core measures per year."""
-    return kpis.kpi_cards(_shown(spark, data_dir).sales())
+    sales = OnDemand.shown(spark, data_dir).sales()
+    return kpis.kpi_cards(sales)
 
 
 def kpi_slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core measures per year for every combination of province, segment and price tier."""
-    return kpis.slicer_cube(_shown(spark, data_dir).sales())
+    sales = OnDemand.shown(spark, data_dir).sales()
+    return kpis.slicer_cube(sales)
 
 
 def kpi_sql_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +124,7 @@ def default_column_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def slicer_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the four slicers offer."""
     shown_days = order_calendar(spark, data_dir).where(EVERYTHING.date_filter("calendar_date"))
-    sales = _shown(spark, data_dir).sales_per_customer("order_year", "price_tier")
+    sales = OnDemand.shown(spark, data_dir).sales_per_customer("order_year", "price_tier")
     return kpis.slicer_values(sales, shown_days)
 
 
@@ -142,62 +148,74 @@ def yoy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's provinces, ranked by sales."""
-    return visuals.sales_by_province(_shown(spark, data_dir).sales_per_customer("order_year"))
+    sales = OnDemand.shown(spark, data_dir).sales_per_customer("order_year")
+    return visuals.sales_by_province(sales)
 
 
 def order_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's orders and average order value by channel."""
-    return visuals.order_channel_mix(_shown(spark, data_dir).sales_without_customers())
+    sales = OnDemand.shown(spark, data_dir).sales_without_customers()
+    return visuals.order_channel_mix(sales)
 
 
 def monthly_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per customer and per unit, month by month."""
-    return visuals.monthly_unit_economics(_shown(spark, data_dir).sales_per_customer(*_MONTH))
+    sales = OnDemand.shown(spark, data_dir).sales_per_customer(*_MONTH)
+    return visuals.monthly_unit_economics(sales)
 
 
 def monthly_sales_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit and margin, month by month."""
-    return visuals.monthly_sales_margin(_shown(spark, data_dir).sales_without_customers())
+    sales = OnDemand.shown(spark, data_dir).sales_without_customers()
+    return visuals.monthly_sales_margin(sales)
 
 
 def top_customers_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten most profitable customer names."""
-    return visuals.top_customers_by_profit(_shown(spark, data_dir).sales_per_customer("order_year"))
+    sales = OnDemand.shown(spark, data_dir).sales_per_customer("order_year")
+    return visuals.top_customers_by_profit(sales)
 
 
 def age_gender_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per customer by age group and gender."""
-    return visuals.age_gender_matrix(_shown(spark, data_dir).sales_per_customer("order_year"))
+    sales = OnDemand.shown(spark, data_dir).sales_per_customer("order_year")
+    return visuals.age_gender_matrix(sales)
 
 
 def monthly_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying customers and the profit on each, month by month."""
-    return visuals.monthly_customer_value(_shown(spark, data_dir).sales_per_customer(*_MONTH))
+    sales = OnDemand.shown(spark, data_dir).sales_per_customer(*_MONTH)
+    return visuals.monthly_customer_value(sales)
 
 
 def segment_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How new, regular and loyal customers share each month's sales."""
-    return visuals.segment_sales_by_month(_shown(spark, data_dir).sales_per_customer(*_MONTH))
+    sales = OnDemand.shown(spark, data_dir).sales_per_customer(*_MONTH)
+    return visuals.segment_sales_by_month(sales)
 
 
 def product_performance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's sales, selling price and margin within its price tier."""
-    return visuals.product_performance_matrix(_shown(spark, data_dir).sales_without_customers())
+    sales = OnDemand.shown(spark, data_dir).sales_without_customers()
+    return visuals.product_performance_matrix(sales)
 
 
 def product_catalogue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and orders per category and product, with a total row for each year."""
-    return visuals.product_catalogue_totals(_shown(spark, data_dir).sales_without_customers())
+    sales = OnDemand.shown(spark, data_dir).sales_without_customers()
+    return visuals.product_catalogue_totals(sales)
 
 
 def orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's categories, ranked by the orders that touch them."""
-    return visuals.orders_by_category(_shown(spark, data_dir).product_lines())
+    sales = OnDemand.shown(spark, data_dir).product_lines()
+    return visuals.orders_by_category(sales)
 
 
 def price_tier_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's price tiers, ranked by sales."""
-    return visuals.price_tier_composition(_shown(spark, data_dir).sales_without_customers())
+    sales = OnDemand.shown(spark, data_dir).sales_without_customers()
+    return visuals.price_tier_composition(sales)
 
 
 def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,9 +233,6 @@ def selection_product_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_selections.selection_products(*_sales_and_selections(spark, data_dir))
 
 
-def _shown(spark: SparkSession, data_dir: str) -> OnDemand:
-    return OnDemand(spark, data_dir, dates=EVERYTHING)
-
-
 def _sales_and_selections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return OnDemand(spark, data_dir).sales(), read_table(spark, data_dir, "report_selections")
+    derived = OnDemand.shown(spark, data_dir)
+    return derived.sales(), derived.table("report_selections")

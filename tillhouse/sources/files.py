@@ -19,6 +19,10 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._root)
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._fs.exists(self._resolve(name))
+
     def matches(self, pattern: str) -> bool:
         """Whether anything matches a glob pattern."""
         return len(self._glob(pattern)) > 0

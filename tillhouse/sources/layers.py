@@ -34,6 +34,7 @@ class Layer:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._newest = 0
 
     def current(self) -> "Release":
         """The newest release; read several tables from it to see them in one state."""
@@ -61,9 +62,16 @@ class Layer:
             draft.publish()
 
     def newest_release(self) -> int:
-        """The number of the newest release. They count from 1; release 0 has no tables."""
-        name = self.folder.last_name("_releases/*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """The number of the newest release. They count from 1; release 0 has no tables.
+
+        A stream adds one with every batch, so they are listed once and counted up from there.
+        """
+        if not self._newest:
+            name = self.folder.last_name("_releases/*.json")
+            self._newest = int(name.removesuffix(".json")) if name else 0
+        while self.folder.exists(_release_file(self._newest + 1)):
+            self._newest += 1
+        return self._newest
 
     def superseded_paths(self, keep_releases: int = 2) -> list[str]:
         """The folders that only releases before the last few refer to, for housekeeping."""
