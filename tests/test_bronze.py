@@ -75,6 +75,16 @@ def test_a_file_read_in_many_blocks_loses_only_its_first_line(configure, warehou
     assert warehouse.bronze.read("erp_cust_info").count() == 499
 
 
+def test_reloading_one_table_keeps_the_quarantine_of_the_others(warehouse, exports):
+    (exports / "erp_cust_info.csv").write_text(HEADER + "bad birthdate\n")
+    (exports / "erp_locations.csv").write_text("header\nbad address\n")
+    load(warehouse, exports)
+    load(warehouse, exports, "erp_locations")
+    assert load(warehouse, exports) == {"erp_cust_info.csv": (1, 1, 0, "loaded")}
+    quarantined = rows_of(warehouse.bronze.read(QUARANTINE).select("line_text"))
+    assert quarantined == [("bad address",), ("bad birthdate",)]
+
+
 def test_a_missing_export_does_not_empty_its_table(warehouse, exports):
     (exports / "erp_cust_info.csv").write_text(HEADER + "A,\n")
     load(warehouse, exports)

@@ -1,5 +1,7 @@
 """The command line from CSV files to reports. The exports are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.building import data_folder
@@ -100,3 +102,18 @@ def test_merged_deltas_reach_the_reports(run, answer, tmp_path):
 def test_a_named_query(answer, tmp_path):
     _, provinces = answer("query", "sales_by_province", data_folder(tmp_path, CLEAN))
     assert rows_of(provinces) == [(2021, "NO", 20, 1), (2022, "SO", 30, 1)]
+
+
+def test_a_named_query_takes_its_own_options(spark, run, tmp_path):
+    extracts, target = data_folder(tmp_path, CLEAN), tmp_path / "warehouse"
+    options = "--target", target, "--as-of", "2030-01-01"
+    assert run("query", "gold_dim_customer_info", extracts, *options) == 0
+    stored = Warehouse(spark, target).gold.read("dim_customer_info")
+    assert rows_of(stored.select("cust_key", "customer_age")) == [("A", 40), ("B", None)]
+    with pytest.raises(SystemExit):
+        run("query", "order_calendar", extracts, *options)
+
+
+def test_the_page_of_named_queries_is_up_to_date(run, capsys):
+    assert run("queries") == 0
+    assert capsys.readouterr().out == (Path(__file__).parents[1] / "docs/queries.md").read_text()

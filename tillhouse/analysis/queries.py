@@ -16,18 +16,28 @@ from tillhouse.sources.extracts import read_table
 
 
 def weekly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly sales by province, price tier and segment, next to the week before."""
+    """Weekly sales by province, price tier and segment, next to the week before.
+
+    Shows a turn sooner than the monthly charts do. Weeks start on Monday.
+    """
     return weekly_trend(OnDemand(spark, data_dir).sales())
 
 
 def sales_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's growth over the year before, split into volume, mix, price and range."""
+    """Each category's growth over the year before, split into volume, mix, price and range.
+
+    Answers the question that follows the growth card: why? The five effects add up to the cent.
+    """
     derived = OnDemand(spark, data_dir)
     return growth_bridge(derived.sales_without_customers(), order_calendar(derived.order_lines))
 
 
 def net_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's yearly sales before and after cancellations and returns."""
+    """Each category's yearly sales before and after cancellations and returns.
+
+    Gold has no order status, so this is the only place that says how much of the reported sales was
+    kept.
+    """
     derived = OnDemand(spark, data_dir)
     return fulfilment.net_sales(derived.table("crm_sales_details"), derived.dim_product)
 
@@ -35,74 +45,114 @@ def net_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_shipping_punctuality(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """Days to ship, and the late and overdue lines, per month and channel."""
+    """Days to ship, and the late and overdue lines, per month and channel.
+
+    Shows in which seasons and channels fulfilment falls behind its promises.
+    """
     return fulfilment.shipping_punctuality(read_table(spark, data_dir, "crm_sales_details"), as_of)
 
 
 def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines and sales ordered but not yet shipped, per channel and day."""
+    """The lines and sales ordered but not yet shipped, per channel and day.
+
+    A backlog that only grows means that orders are being forgotten, or that their status is.
+    """
     return fulfilment.open_backlog(read_table(spark, data_dir, "crm_sales_details"))
 
 
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers ranked by sales, with the share of the business down to each."""
+    """All customers ranked by sales, with the share of the business down to each.
+
+    Measures how much depends on a few accounts. Customers with equal sales have equal figures.
+    """
     return customers.concentration(OnDemand.shown(spark, data_dir).sales_per_customer())
 
 
 def customer_segment_migration(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """The customers and sales that change segment or age group at the next New Year."""
+    """The customers and sales that change segment or age group at the next New Year.
+
+    Both classes go by calendar years, so the charts jump on 1 January with no change in the data.
+    This says by how much.
+    """
     derived = OnDemand(spark, data_dir)
     buyers, sales = derived.dim_customer, derived.sales_per_customer()
     return customers.segment_migration(buyers, sales, as_of, date(as_of.year + 1, 1, 1))
 
 
 def segment_sales_when_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's sales by the buyers' segment of that time, against the one that they show now."""
+    """Each year's sales by the buyers' segment of that time, against the one that they show now.
+
+    The dashboard's segments are today's, and restart with each new CRM record. This shows how far
+    that rewrites the past.
+    """
     derived = OnDemand(spark, data_dir)
     sales, records = derived.sales_per_customer("order_year"), derived.table("crm_cust_info")
     return customers.segments_when_ordered(sales, records)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's first-time buyers still buy in each later month."""
+    """How many of each month's first-time buyers still buy in each later month.
+
+    Shows how soon customers are lost, and whether recent ones stay longer than earlier ones.
+    """
     return customers.cohort_retention(OnDemand(spark, data_dir).sales_per_customer("month_start"))
 
 
 def sku_margin_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where discounts and sales below cost squeeze each product's margin, year by year."""
+    """Where discounts and sales below cost squeeze each product's margin, year by year.
+
+    For price reviews. Lines without a quantity, price or cost are left out, as they have no margin.
+    """
     derived = OnDemand(spark, data_dir)
     return products.margin_pressure(derived.sales_without_customers(), derived.dim_product_info)
 
 
 def product_aging(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Each product's age and recent demand."""
+    """Each product's age and recent demand.
+
+    For finding stock to clear and launches to push. Products that never sold are listed too.
+    """
     derived = OnDemand(spark, data_dir)
     return products.aging(derived.dim_product, derived.sales_without_customers(), as_of)
 
 
 def profit_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's yearly profit at the costs of the time, against that at today's cost."""
+    """Each product's yearly profit at the costs of the time, against that at today's cost.
+
+    The facts carry today's cost, so a change of cost rewrites all past profit. This says by how
+    much.
+    """
     lines = read_table(spark, data_dir, "crm_sales_details")
     return products.profit_at_historic_cost(lines, read_table(spark, data_dir, "crm_prd_info"))
 
 
 def frequent_product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of products often ordered together, with their support and lift."""
+    """The sets of products often ordered together, with their support and lift.
+
+    Candidates for joint offers. A lift near 1 means that the products are merely all popular.
+    """
     return frequent_bundles(read_table(spark, data_dir, "crm_sales_details"))
 
 
 def approx_distinct_rollup(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store sketches per month and province, and estimate orders and customers at every level."""
+    """Store sketches per month and province, and estimate orders and customers at every level.
+
+    Distinct counts cannot be added, but sketches can, so the coarser levels never touch the lines.
+    The error is about one percent.
+    """
     gold = Warehouse.at(spark, target).gold
     sketches = estimates.monthly_sketches(OnDemand(spark, data_dir).sales())
     return estimates.rollup_sketches(gold.replace(estimates.MONTHLY_SKETCHES, sketches))
 
 
 def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of order value per year and channel."""
+    """The estimated median and upper percentiles of order value per year and channel.
+
+    A few huge orders pull the average far from what a usual order is worth.
+    """
     shown = OnDemand.shown(spark, data_dir)
     return estimates.order_value_percentiles(shown.sales_without_customers())

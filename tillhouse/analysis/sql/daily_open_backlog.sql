@@ -12,5 +12,6 @@ SELECT days.order_channel, day AS calendar_date,
        sum(if(closed = day, lines, 0))::BIGINT AS shipped_lines,
        sum(if(closed <= day, 0, lines))::BIGINT AS open_lines,
        sum(if(closed <= day, 0, sales)) AS open_sales
-FROM days JOIN stays ON days.order_channel IS NOT DISTINCT FROM stays.order_channel AND opened <= day
+FROM days
+JOIN stays ON days.order_channel IS NOT DISTINCT FROM stays.order_channel AND opened <= day
 GROUP BY ALL

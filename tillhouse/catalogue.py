@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,10 +15,26 @@ from tillhouse.quality import queries as quality
 from tillhouse.reports import queries as reports
 from tillhouse.streaming import queries as streaming
 
-# A query is a public function of a package's `queries` module.
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: query
-    for module in (plans, reports, analysis, quality, incremental, streaming, identity, learning)
-    for name, query in vars(module).items()
-    if inspect.isfunction(query) and inspect.getmodule(query) is module and name[0] != "_"
-}
+_MODULES = (plans, reports, analysis, quality, incremental, streaming, identity, learning)
+
+
+def _queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A query is a public function of a package's `queries` module."""
+    return {
+        name: query
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and inspect.getmodule(query) is module and name[0] != "_"
+    }
+
+
+QUERIES = {name: query for module in _MODULES for name, query in _queries_of(module).items()}
+
+
+def describe_queries() -> str:
+    """The docstrings of all queries, as a Markdown page."""
+    blocks = ["# Named queries", "This page is the output of `python -m tillhouse queries`."]
+    for module in _MODULES:
+        blocks += [f"## {module.__package__}", inspect.getdoc(module)]
+        for name, query in _queries_of(module).items():
+            blocks += [f"### {name}", inspect.getdoc(query)]
+    return "\n\n".join(blocks)

@@ -1,5 +1,6 @@
 """Load, check and query a retail sales warehouse."""
 
+import inspect
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
@@ -9,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.catalogue import QUERIES
+from tillhouse.catalogue import QUERIES, describe_queries
 from tillhouse.incremental.nightly import merge_deltas
 from tillhouse.plans.bronze import CsvExports
 from tillhouse.plans.run_log import StepFailedError, read_run_log
@@ -31,10 +32,20 @@ PAGES = {
     "product": pages.product_page,
 }
 
+# The parameters of named queries that the command line offers, each with its parser and meaning.
+QUERY_OPTIONS = {
+    "target": (str, "the warehouse to store tables in; by default a scratch one"),
+    "as_of": (date.fromisoformat, "the day on which the result is stated"),
+    "cut_off": (date.fromisoformat, "the first day that the model does not learn from"),
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command; the exit code is 1 if a step of a load or a quality check failed."""
     args = _parser().parse_args(argv)
+    if args.command is queries:
+        queries()
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
@@ -104,7 +115,13 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of Parquet extracts."""
-    _deliver(QUERIES[args.name](spark, args.data_dir), args)
+    options = {name: value for name, value in vars(args).items() if name in QUERY_OPTIONS}
+    _deliver(args.query(spark, args.data_dir, **options), args)
+
+
+def queries() -> None:
+    """Say what each named query does and why."""
+    print(describe_queries())
 
 
 def _parser() -> ArgumentParser:
@@ -144,12 +161,26 @@ def _parser() -> ArgumentParser:
 
     add(export, _warehouse_option).add_argument("folder")
 
-    querying = add(query, _output_options)
-    querying.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
-    querying.add_argument("data_dir")
+    add(query, _query_commands)
+    add(queries)
     return parser
 
 
+def _query_commands(parser: ArgumentParser) -> None:
+    names = parser.add_subparsers(required=True, metavar="name")
+    for name, named_query in QUERIES.items():
+        about = inspect.getdoc(named_query)
+        own = names.add_parser(name, help=about.splitlines()[0], description=about)
+        own.set_defaults(query=named_query)
+        own.add_argument("data_dir", help="holds the input tables as <table>.parquet")
+        for option, parameter in inspect.signature(named_query).parameters.items():
+            if option in QUERY_OPTIONS:
+                parse, meaning = QUERY_OPTIONS[option]
+                flag = "--" + option.replace("_", "-")
+                own.add_argument(flag, type=parse, default=parameter.default, help=meaning)
+        _output_options(own)
+
+
 def _warehouse_option(parser: ArgumentParser) -> None:
     parser.add_argument("warehouse", help="the warehouse's folder")
 

@@ -8,11 +8,18 @@ from tillhouse.sources.extracts import read_table
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer keys that share an email or phone, directly or through others."""
+    """The customer keys that share an email or phone, directly or through others.
+
+    A wide net for duplicate accounts: it also catches households, so its clusters are for review.
+    """
     return contact_clusters(read_table(spark, data_dir, "crm_cust_info"))
 
 
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account with the one surviving record proposed for the person behind it."""
+    """Each account with the one surviving record proposed for the person behind it.
+
+    Duplicates split a person's history and inflate the customer count. A match needs nearly the
+    same name and one more shared detail.
+    """
     tables = ("crm_cust_info", "erp_cust_info", "erp_locations")
     return match_accounts(*(read_table(spark, data_dir, table) for table in tables))

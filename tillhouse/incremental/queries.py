@@ -25,7 +25,10 @@ from tillhouse.sources.schemas import LOAD_STAMP
 def warehouse_nightly_merge(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """The warehouse's control totals after both deltas have gone through silver and gold."""
+    """The warehouse's control totals after both deltas have gone through silver and gold.
+
+    The run for the nights between two full exports. Bronze keeps the last full one.
+    """
     warehouse = Warehouse.at(spark, target)
     warehouse.run(read_sources(spark, data_dir), as_of)
     records = read_table(spark, data_dir, "crm_cust_delta")
@@ -34,7 +37,11 @@ def warehouse_nightly_merge(
 
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The customer dimension after the nightly records, and what they did to each row."""
+    """The customer dimension after the nightly records, and what they did to each row.
+
+    The result is that of a full load, whatever the order of arrival, so a stale or repeated record
+    does no harm.
+    """
     silver, sources = Warehouse.at(spark, target).silver, read_sources(spark, data_dir)
     load_dimension(silver, sources, CUSTOMERS)
     delta = read_table(spark, data_dir, "crm_cust_delta")
@@ -47,7 +54,10 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str, target: str | None =
 def customer_version_history(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Every version of each customer, the nightly ones included, with its period of validity."""
+    """Every version of each customer, the nightly ones included, with its period of validity.
+
+    The dimension knows only the present. This answers what was on file at any earlier moment.
+    """
     silver = Warehouse.at(spark, target).silver
     for table in ("crm_cust_info", "crm_cust_delta"):
         history.record_versions(silver, read_table(spark, data_dir, table))
@@ -57,7 +67,11 @@ def customer_version_history(
 def late_customer_repair(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """The orphaned order lines that the nightly customer records give an owner, per customer."""
+    """The orphaned order lines that the nightly customer records give an owner, per customer.
+
+    Orders are often exported before their buyer is. Such lines wait with their customer id, and are
+    moved once it is known.
+    """
     silver = Warehouse.at(spark, target).silver
     lines, records, delta = (
         read_table(spark, data_dir, table)
@@ -69,7 +83,11 @@ def late_customer_repair(
 
 
 def fact_orders_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The fact table after the nightly order exports, each restated order replaced as a whole."""
+    """The fact table after the nightly order exports, each restated order replaced as a whole.
+
+    Lines have no key to update them by, and a correction may drop some, so the order is the unit of
+    change.
+    """
     silver, sources = Warehouse.at(spark, target).silver, read_sources(spark, data_dir)
     load_facts(silver, sources)
     _apply_order_delta(silver, sources, data_dir)
@@ -79,7 +97,11 @@ def fact_orders_merge(spark: SparkSession, data_dir: str, target: str | None = N
 def monthly_sales_restatement(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Sales per month and channel before and after the nightly order exports."""
+    """Sales per month and channel before and after the nightly order exports.
+
+    Late and corrected orders change months that were reported already. Finance needs to know which,
+    and by how much.
+    """
     warehouse, sources = Warehouse.at(spark, target), read_sources(spark, data_dir)
     load_facts(warehouse.silver, sources)
     monthly_sales.refresh_monthly_sales(warehouse.gold, warehouse.silver)
@@ -90,7 +112,10 @@ def monthly_sales_restatement(
 
 
 def nightly_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each nightly order export brings: new, late and restated orders, lines and sales."""
+    """What each nightly order export brings: new, late and restated orders, lines and sales.
+
+    It stores nothing, so an unusual night can be spotted before it is merged.
+    """
     lines = read_table(spark, data_dir, "crm_sales_details")
     return export_changes(lines, read_table(spark, data_dir, "crm_sales_delta"))
 

@@ -26,14 +26,21 @@ MODEL_QUALITY = "model_quality"
 def customer_value_clusters(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """Five customer groups learned from recency, frequency and spend."""
+    """Five customer groups learned from recency, frequency and spend.
+
+    The segments say how long someone has been a customer. These groups say how they buy.
+    """
     return value_clusters(OnDemand(spark, data_dir).sales(), as_of)
 
 
 def customer_lapse_model(
     spark: SparkSession, data_dir: str, target: str | None = None, cut_off: date = CUT_OFF
 ) -> DataFrame:
-    """Each customer's chance of buying nothing for six months, and whether they did."""
+    """Each customer's chance of buying nothing for six months, and whether they did.
+
+    For choosing who gets a retention offer. The half-year after the cut-off is used only to test
+    the model.
+    """
     warehouse = Warehouse.at(spark, target)
     sales = OnDemand(spark, data_dir).sales()
     scores = warehouse.gold.replace("lapse_scores", lapse_scores(sales, cut_off))
@@ -44,7 +51,10 @@ def customer_lapse_model(
 def category_sales_forecast(
     spark: SparkSession, data_dir: str, target: str | None = None, cut_off: date = CUT_OFF
 ) -> DataFrame:
-    """Seven months of forecast sales per category, next to the real ones and a flat baseline."""
+    """Seven months of forecast sales per category, next to the real ones and a flat baseline.
+
+    For planning purchases. It combines each category's trend with the seasons of the whole shop.
+    """
     warehouse = Warehouse.at(spark, target)
     sales = OnDemand(spark, data_dir).sales_without_customers()
     months = category_forecast(sales, cut_off, FORECAST_MONTHS)
@@ -56,7 +66,11 @@ def category_sales_forecast(
 def product_recommendations(
     spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF
 ) -> DataFrame:
-    """The five active products to promote to each customer."""
+    """The five active products to promote to each customer.
+
+    They are popular products that the customer lacks, weighted by the categories that they buy
+    from.
+    """
     derived = OnDemand(spark, data_dir)
     return recommend(derived.sales(), derived.dim_product, cut_off)
 

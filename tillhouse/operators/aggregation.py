@@ -15,6 +15,7 @@ Integers are counted 64 at a time: their visit holds one bit for each of 64 neig
 For ids that are handed out in sequence, such as order ids, this leaves far fewer rows to shuffle.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from itertools import chain
 from typing import NamedTuple
@@ -25,6 +26,8 @@ from pyspark.sql.types import IntegralType
 
 GROUPING_NO = "grouping_no"
 
+_NO_SET = -1
+
 Keys = tuple[str, ...]
 
 
@@ -84,35 +87,45 @@ def _contributions(
     counted = sorted({count.column for count in counts.values()})
     integers = [name for name in counted if isinstance(rows.schema[name].dataType, IntegralType)]
     columns = [*keys, *map(_value_of, counted)]
-
-    # Per grouping, the grouping set from which each of its figures is read.
     sources = [_sets_to_read(grouping, groupings, sums) for grouping in groupings]
-    set_ids = {by: _grouping_id(by, columns) for source in sources for by in source.values()}
-
-    def readers(by: Keys) -> str:
-        return _listed(number for number, source in enumerate(sources) if by in source.values())
-
-    def key_or_null(key: str) -> str:
-        holders = _listed(number for number, grouping in enumerate(groupings) if key in grouping)
-        return f"if({GROUPING_NO} IN ({holders}), {key}, NULL) AS {key}"
-
-    def contribution(name: str) -> str:
-        own_sets = _listed(set_ids[source[name]] if name in source else -1 for source in sources)
-        amount = _values_in_visit(counts[name], integers) if name in counts else name
-        return f"if(_set = array({own_sets})[{GROUPING_NO}], {amount}, NULL) AS {name}"
+    grouping_sets = dict.fromkeys(by for source in sources for by in source.values())
 
     visits = (
         rows.selectExpr(*keys, *_visit_inputs(sums, counted, integers))
-        .groupingSets([list(by) for by in set_ids], *columns)
+        .groupingSets([list(by) for by in grouping_sets], *columns)
         .agg(
             F.expr("grouping_id() AS _set"),
             *(F.expr(f"sum({name}) AS {name}") for name in sums),
-            *(F.expr(f"bit_or({bits}) AS {bits}") for bits in map(_bits_of, integers)),
+            *(F.expr(f"{_values_in_visit(counts[name], integers)} AS {name}") for name in counts),
         )
     )
-    cases = " ".join(f"WHEN {set_id} THEN array({readers(by)})" for by, set_id in set_ids.items())
+    set_ids = [{name: _grouping_id(by, columns) for name, by in own.items()} for own in sources]
+    return _hand_to_groupings(visits, list(groupings), set_ids)
+
+
+def _hand_to_groupings(
+    visits: DataFrame, groupings: Sequence[Keys], set_ids: Sequence[Mapping[str, int]]
+) -> DataFrame:
+    """Each visit once per grouping that reads its `_set`, with that grouping's keys and figures.
+
+    `set_ids` gives, grouping by grouping, the set from which each figure is read.
+    """
+    readers = defaultdict(list)
+    for number, own in enumerate(set_ids):
+        for set_id in set(own.values()):
+            readers[set_id].append(number)
+    cases = " ".join(f"WHEN {set_id} THEN array({_listed(readers[set_id])})" for set_id in readers)
+
+    def key_or_null(key: str) -> str:
+        holders = _listed(number for number, grouping in enumerate(groupings) if key in grouping)
+        return f"if({GROUPING_NO} IN ({holders}), {key}, NULL) AS {key}"
+
+    def figure_or_null(name: str) -> str:
+        read_from = _listed(own.get(name, _NO_SET) for own in set_ids)
+        return f"if(_set = array({read_from})[{GROUPING_NO}], {name}, NULL) AS {name}"
+
     return visits.selectExpr("*", f"explode(CASE _set {cases} END) AS {GROUPING_NO}").selectExpr(
-        GROUPING_NO, *map(key_or_null, keys), *map(contribution, [*sums, *counts])
+        GROUPING_NO, *map(key_or_null, all_of(groupings)), *map(figure_or_null, all_of(set_ids))
     )
 
 
@@ -144,7 +157,8 @@ def _visit_inputs(
 
 
 def _values_in_visit(count: Distinct, integers: Collection[str]) -> str:
-    values = f"bit_count({_bits_of(count.column)})" if count.column in integers else "1"
+    """SQL for the aggregate that says how many distinct values a visit stands for."""
+    values = f"bit_count(bit_or({_bits_of(count.column)}))" if count.column in integers else "1"
     return f"if({_value_of(count.column)} IS NULL, {int(count.count_null)}, {values})"
 
 

@@ -12,7 +12,7 @@ from tillhouse.operators.stacking import stack
 from tillhouse.plans.run_log import RunLog, table_loads
 from tillhouse.sources.csv_exports import EXPORT_KEY, parse_lines, read_lines
 from tillhouse.sources.extracts import Sources
-from tillhouse.sources.layers import Layer
+from tillhouse.sources.layers import Draft, Layer
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 LAYER = "bronze"
@@ -45,7 +45,7 @@ def load_sources(bronze: Layer, sources: Sources, log: RunLog) -> None:
 
 
 def load_exports(bronze: Layer, exports: CsvExports, log: RunLog) -> DataFrame:
-    """Replace the raw tables and the quarantine from CSV files; returns a report on each file.
+    """Replace raw tables and their quarantined lines from CSV files; returns a report on each file.
 
     The text is parsed once, into a scratch table. A narrow scan of that table finds the headers
     and the refused files, and the good lines then move to their tables without a shuffle.
@@ -62,15 +62,15 @@ def load_exports(bronze: Layer, exports: CsvExports, log: RunLog) -> DataFrame:
             for table in exports.tables
         }
         findings = {QUARANTINE: _rejected_lines(lines, files), FILE_REPORT: _file_report(files)}
-
-        def record(table: str) -> None:
-            draft.replace(table, findings[table])
-
-        records = {f"record_{table}": partial(record, table) for table in findings}
+        records = {
+            f"record_{name}": partial(_replace_findings, draft, name, rows, exports.tables)
+            for name, rows in findings.items()
+        }
         written = dict(zip(tables, log.run(LAYER, table_loads(draft, tables) | records)))
         log.run(LAYER, {"publish_bronze": draft.publish})
     table_rows = [F.when(F.col("source_table") == table, rows) for table, rows in written.items()]
-    return draft.read(FILE_REPORT).withColumn("table_rows", F.coalesce(*table_rows).cast("bigint"))
+    report = draft.read(FILE_REPORT).where(F.col("source_table").isin(*written))
+    return report.withColumn("table_rows", F.coalesce(*table_rows).cast("bigint"))
 
 
 def _parsed_lines(spark: SparkSession, exports: CsvExports) -> DataFrame:
@@ -122,3 +122,10 @@ def _file_report(files: DataFrame) -> DataFrame:
         F.sum(loaded).alias("rows_loaded"),
         F.when(F.bool_or("refused"), "refused").otherwise("loaded").alias("status"),
     )
+
+
+def _replace_findings(draft: Draft, name: str, rows: DataFrame, tables: Sequence[str]) -> None:
+    """Replace what is on record about some source tables, and keep what is about the others."""
+    if name in draft.tables:
+        rows = rows.unionByName(draft.read(name).where(~F.col("source_table").isin(*tables)))
+    draft.replace(name, rows)

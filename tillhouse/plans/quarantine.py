@@ -49,7 +49,8 @@ def quarantined(rows: DataFrame, source_table: str, reason: str) -> DataFrame:
 def add_to_quarantine(draft: Draft, table: str, rejected: DataFrame) -> None:
     """Append the rows that the quarantine does not hold yet, so a repeated delta adds none."""
     if table in draft.tables:
-        rejected = rejected.exceptAll(draft.read(table))
+        held = draft.read(table).select("record").distinct()
+        rejected = lookup(rejected, held, "record", [], "left_anti").select(*rejected.columns)
     draft.append(table, rejected)
 
 

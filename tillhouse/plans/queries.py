@@ -26,7 +26,11 @@ from tillhouse.sources.scratch import scratch_folder
 def warehouse_first_run(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """Build the whole warehouse from the archived CSV exports and list its control totals."""
+    """Build the whole warehouse from the archived CSV exports and list its control totals.
+
+    Shows that one call gets from files to reports. There is a row for each of the eleven tables,
+    and the sales of the fact table and of gold must agree.
+    """
     warehouse = Warehouse.at(spark, target)
     with _archived_exports(spark, data_dir, *Sources._fields) as exports:
         warehouse.run(exports, as_of)
@@ -34,14 +38,22 @@ def warehouse_first_run(
 
 
 def bronze_load_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the archived CSV exports and report on each file."""
+    """Load the archived CSV exports and report on each file.
+
+    A few bad lines should not hold up a night's load, but a broken file should not get in by
+    halves: one with more than ten bad lines is refused, and the others still load.
+    """
     return _load_bronze(Warehouse.at(spark, target), data_dir, *Sources._fields)
 
 
 def bronze_rejected_lines(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Quarantine the bad lines of the archived CSV exports, without loading the good ones."""
+    """Quarantine the bad lines of the archived CSV exports, without loading the good ones.
+
+    Gives the owners of the source systems the text of each line to fix, its file, and its first
+    fault: field_count, bad_value or too_long.
+    """
     rejected = bad_lines(read_table(spark, data_dir, "export_lines"))
     return Warehouse.at(spark, target).bronze.replace(bronze.QUARANTINE, rejected)
 
@@ -49,36 +61,57 @@ def bronze_rejected_lines(
 def bronze_crm_customers(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Load the CRM customer exports into their raw table."""
+    """Load the CRM customer exports into their raw table.
+
+    Every version and every keyless record is kept, so that silver can be rebuilt without the files.
+    """
     return _bronze_table(Warehouse.at(spark, target), data_dir, "crm_cust_info")
 
 
 def bronze_crm_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the CRM product exports into their raw table."""
+    """Load the CRM product exports into their raw table.
+
+    Quotes are ordinary characters, because product names use them for inches.
+    """
     return _bronze_table(Warehouse.at(spark, target), data_dir, "crm_prd_info")
 
 
 def bronze_crm_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the CRM order line exports into their raw table."""
+    """Load the CRM order line exports into their raw table.
+
+    Only the form of a value is checked here. Negative amounts and impossible dates load, for the
+    quality checks to report.
+    """
     return _bronze_table(Warehouse.at(spark, target), data_dir, "crm_sales_details")
 
 
 def bronze_erp_birthdates(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Load the ERP birthdate exports into their raw table."""
+    """Load the ERP birthdate exports into their raw table.
+
+    They are the only source of customers' ages. Conflicting rows are left for silver to settle.
+    """
     return _bronze_table(Warehouse.at(spark, target), data_dir, "erp_cust_info")
 
 
 def bronze_erp_locations(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Load the ERP address exports into their raw table."""
+    """Load the ERP address exports into their raw table.
+
+    They give the reports their provinces. Nothing is quoted, so a comma in an address spoils its
+    line.
+    """
     return _bronze_table(Warehouse.at(spark, target), data_dir, "erp_locations")
 
 
 def silver_load_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the star schema and count the rows read, loaded and left incomplete."""
+    """Publish the star schema and count the rows read, loaded and left incomplete.
+
+    Dimensions and facts change in one step, so no reader joins new lines to old customers. A rise
+    in incomplete rows points to an ERP or product export that has fallen behind.
+    """
     warehouse, sources = Warehouse.at(spark, target), read_sources(spark, data_dir)
     with RunLog(warehouse.ops) as log:
         silver.load_star(warehouse.silver, sources, log)
@@ -86,17 +119,29 @@ def silver_load_star(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def silver_dim_customer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the customer dimension: each key's latest record, completed from the ERP."""
+    """Publish the customer dimension: each key's latest record, completed from the ERP.
+
+    The CRM writes a new record at each change; reports need one row per customer. A value on which
+    the ERP contradicts itself is left empty instead of guessed.
+    """
     return _silver_dimension(Warehouse.at(spark, target), data_dir, silver.CUSTOMERS)
 
 
 def silver_dim_product(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the product dimension: each key's latest version."""
+    """Publish the product dimension: each key's latest version.
+
+    It supplies the cost behind every profit figure. Any end date, even one still to come, makes a
+    product inactive.
+    """
     return _silver_dimension(Warehouse.at(spark, target), data_dir, silver.PRODUCTS)
 
 
 def silver_fact_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the fact table: each order line with its customer's key and its product's cost."""
+    """Publish the fact table: each order line with its customer's key and its product's cost.
+
+    Lines that match nothing are kept, so that no sales go missing. Those of an id that two
+    customers share appear under both.
+    """
     warehouse = Warehouse.at(spark, target)
     silver.load_facts(warehouse.silver, read_sources(spark, data_dir))
     return warehouse.silver.read("fact_orders").drop("exported_at", LOAD_STAMP)
@@ -105,7 +150,11 @@ def silver_fact_orders(spark: SparkSession, data_dir: str, target: str | None =
 def gold_dim_customer_info(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """Publish the customers with their age, tenure and segment on a given day."""
+    """Publish the customers with their age, tenure and segment on a given day.
+
+    These classes are defined here once, so that all reports agree on them. The day is a parameter,
+    which lets an old report be reproduced.
+    """
     customers = OnDemand(spark, data_dir, as_of).dim_customer_info
     return Warehouse.at(spark, target).gold.replace("dim_customer_info", customers)
 
@@ -113,7 +162,10 @@ def gold_dim_customer_info(
 def gold_dim_product_info(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Publish the products with their price tier."""
+    """Publish the products with their price tier.
+
+    The tier follows the list price, so a discount does not move a product to another one.
+    """
     products = OnDemand(spark, data_dir).dim_product_info
     return Warehouse.at(spark, target).gold.replace("dim_product_info", products)
 
@@ -121,7 +173,11 @@ def gold_dim_product_info(
 def gold_sales_analytics(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """Publish all of gold and return the wide sales table that every report reads."""
+    """Publish all of gold and return the wide sales table that every report reads.
+
+    Each line carries its customer's and its product's attributes, which spares the reports all
+    joins. They are null where there is no match.
+    """
     warehouse, derived = Warehouse.at(spark, target), OnDemand(spark, data_dir)
     star = Star(derived.dim_customer, derived.dim_product, derived.order_lines)
     with RunLog(warehouse.ops) as log:

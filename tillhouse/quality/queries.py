@@ -16,14 +16,22 @@ from tillhouse.sources.extracts import read_sources, read_table
 
 
 def post_run_quick_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row count per layer and the two top-line totals."""
+    """One row count per layer and the two top-line totals.
+
+    The first thing to look at after a load. The totals follow SQL's null rules, so they can be
+    checked with any tool.
+    """
     derived = OnDemand(spark, data_dir)
     records, sales = derived.table("crm_cust_info"), derived.sales_without_customers()
     return totals.quick_checks(records, derived.dim_customer, sales)
 
 
 def dq_release_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Run all checks, store their results and say whether the load may be released."""
+    """Run all checks, store their results and say whether the load may be released.
+
+    One verdict for a scheduler to act on. All ten checks run even if one fails, so all faults are
+    known at once.
+    """
     derived = OnDemand(spark, data_dir)
     sources, (star, gold) = read_sources(spark, data_dir), _countable_layers(derived)
     bands = totals.threshold_results(derived.sales(), derived.table("kpi_thresholds"))
@@ -32,33 +40,50 @@ def dq_release_gate(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def dq_orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines that link to no customer or no product."""
+    """The order lines that link to no customer or no product.
+
+    They count in every total but show under a blank in the breakdowns. A link is missing if the
+    line names nothing, and unknown if the dimension lacks what it names.
+    """
     derived = OnDemand(spark, data_dir)
     lines = derived.table("crm_sales_details")
     return keys.orphan_lines(lines, derived.dim_customer, derived.dim_product)
 
 
 def dq_orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each unknown customer id is unknown, with the lines and sales that hang on it."""
+    """Why each unknown customer id is unknown, with the lines and sales that hang on it.
+
+    Tells the ids that the next merge may resolve from those that someone must fix in the CRM.
+    """
     derived = OnDemand(spark, data_dir)
     records = derived.table("crm_cust_info"), derived.table("crm_cust_delta")
     return keys.orphan_causes(derived.table("crm_sales_details"), derived.dim_customer, *records)
 
 
 def dq_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices far from their product's usual one, and what they do to sales."""
+    """The prices far from their product's usual one, and what they do to sales.
+
+    A price with a slipped digit passes every rule on single lines.
+    """
     return price_outliers(read_table(spark, data_dir, "crm_sales_details"))
 
 
 def dq_unbacked_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The returns of units that the customer had not bought."""
+    """The returns of units that the customer had not bought.
+
+    They point to a purchase booked on another account, or to a refund that should not have been
+    paid.
+    """
     return unbacked_returns(read_table(spark, data_dir, "crm_sales_details"))
 
 
 def dq_sales_value_rules(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store invalid and valid order lines apart, and list the invalid ones."""
+    """Store invalid and valid order lines apart, and list the invalid ones.
+
+    A line needs a quantity above 0, a price of 0 or more, and an amount that fits a money column.
+    """
     layer = Warehouse.at(spark, target).silver
     values.split_by_value_rules(read_table(spark, data_dir, "crm_sales_details"), layer)
     shown = ["ord_id", "prd_key", "qty", "unit_price", "line_amount", *values.VALUE_FLAGS]
@@ -66,57 +91,92 @@ def dq_sales_value_rules(
 
 
 def dq_order_date_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines that were shipped or fell due before they were ordered."""
+    """The order lines that were shipped or fell due before they were ordered.
+
+    Such dates come from typing errors or wrong clocks, and would spoil any measure of delivery
+    time.
+    """
     return values.misdated_lines(read_table(spark, data_dir, "crm_sales_details"))
 
 
 def dq_product_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product records that were discontinued before their launch."""
+    """The product records that were discontinued before their launch.
+
+    Each comes with its product's order lines, so that those that matter are fixed first.
+    """
     records = read_table(spark, data_dir, "crm_prd_info")
     return values.misdated_products(records, read_table(spark, data_dir, "crm_sales_details"))
 
 
 def dq_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and repeated customer ids, with the sales that shared ids count twice."""
+    """Missing and repeated customer ids, with the sales that shared ids count twice.
+
+    Lines find their customer by id, so an id under two keys inflates every report.
+    """
     derived = OnDemand(spark, data_dir)
     records, lines = derived.table("crm_cust_info"), derived.table("crm_sales_details")
     return keys.customer_id_problems(records, derived.dim_customer, lines)
 
 
 def dq_key_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that would abort a strict silver load."""
+    """The keys that would abort a strict silver load.
+
+    The list to work off before switching strict loads on: keyless CRM records, and customers with
+    several rows in an ERP table.
+    """
     return keys.key_breaches(read_sources(spark, data_dir))
 
 
 def dq_width_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text column's longest value against its declared width."""
+    """Every text column's longest value against its declared width.
+
+    Parquet takes text of any length, but a system that is fed from here may cut or refuse it.
+    """
     return values.width_breaches(read_sources(spark, data_dir))
 
 
 def dq_order_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose lines repeat or disagree on customer, day or channel."""
+    """The orders whose lines repeat or disagree on customer, day or channel.
+
+    Order lines have no key, so nothing else notices a line exported twice or an order id used
+    again.
+    """
     return grain.inconsistent_orders(read_table(spark, data_dir, "crm_sales_details"))
 
 
 def dq_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row gained or lost between bronze, silver and gold, by cause."""
+    """Every row gained or lost between bronze, silver and gold, by cause.
+
+    Row counts differ between layers for good reasons. This tells those from records lost and lines
+    doubled.
+    """
     star, gold = _countable_layers(OnDemand(spark, data_dir))
     return totals.layer_reconciliation(read_sources(spark, data_dir), star, gold)
 
 
 def dq_kpi_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-line metrics against the bands that analysts expect."""
+    """The top-line metrics against the bands that analysts expect.
+
+    Catches a load that is well formed and yet wrong, such as one with a year missing.
+    """
     derived = OnDemand(spark, data_dir)
     return totals.threshold_results(derived.sales(), derived.table("kpi_thresholds"))
 
 
 def dq_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's order lines against the usual number, to expose lost or doubled days."""
+    """Each day's order lines against the usual number, to expose lost or doubled days.
+
+    A single day vanishes in yearly totals. The usual number is the median of the same weekday in
+    the six weeks before.
+    """
     return daily_volume(read_table(spark, data_dir, "crm_sales_details"))
 
 
 def dq_rerun_stability(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the same extracts twice, and say of each table whether it came out the same."""
+    """Load the same extracts twice, and say of each table whether it came out the same.
+
+    Running again is the remedy for every failure, so it must never change a row.
+    """
     warehouse, sources = Warehouse.at(spark, target), read_sources(spark, data_dir)
     warehouse.run(sources, REPORTING_DATE)
     first = warehouse.read_all()
@@ -125,17 +185,26 @@ def dq_rerun_stability(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls and estimated distinct values of every raw column."""
+    """Rows, nulls and estimated distinct values of every raw column.
+
+    A cheap look before a load, in which a column that arrives empty or constant stands out.
+    """
     return profile.source_profile(read_sources(spark, data_dir))
 
 
 def run_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged load's outcome, duration and rows."""
+    """Each logged load's outcome, duration and rows.
+
+    The operator's overview. For a run that failed or never ended, it names the step to look at.
+    """
     return run_history.run_summary(read_table(spark, data_dir, "etl_run_log"))
 
 
 def run_log_row_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each load step's row count against its previous successful run."""
+    """Each load step's row count against its previous successful run.
+
+    A step succeeds just as well on half a file. Only the change in its count gives that away.
+    """
     return run_history.row_drift(read_table(spark, data_dir, "etl_run_log"))
 
 

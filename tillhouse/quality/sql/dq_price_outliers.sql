@@ -1,5 +1,6 @@
 WITH priced AS (
-    SELECT upper(trim(prd_key, ' ')) AS prd_key, year(order_date)::INT AS order_year, unit_price, qty
+    SELECT upper(trim(prd_key, ' ')) AS prd_key, year(order_date)::INT AS order_year,
+           unit_price, qty
     FROM crm_sales_details
     WHERE unit_price > 0 AND trim(prd_key, ' ') <> '' AND order_date IS NOT NULL
 ),

@@ -21,7 +21,11 @@ _MONTH = ("order_year", "month_number")
 def report_executive_page(
     spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
 ) -> DataFrame:
-    """Every data point of the executive overview page."""
+    """Every data point of the executive overview page.
+
+    Management's first look: sales, margin and growth, then provinces, channels and months. One
+    selection applies to all of them.
+    """
     derived = OnDemand(spark, data_dir, dates=selection.compared_dates("order_date"))
     calendar = calendars.order_calendar(derived.table("crm_sales_details"))
     return pages.executive_page(derived.sales(), selection, calendar)
@@ -30,7 +34,10 @@ def report_executive_page(
 def report_customer_page(
     spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
 ) -> DataFrame:
-    """Every data point of the customer analysis page."""
+    """Every data point of the customer analysis page.
+
+    Shows who buys: the leading names, age and gender, the value of a customer, and the segments.
+    """
     filtered_on = [name for name in selection.chosen_values() if name not in CUSTOMER_ATTRIBUTES]
     derived = OnDemand.shown(spark, data_dir, selection)
     # The page shows nothing finer than a customer's month, whose first day stands in for its dates.
@@ -41,7 +48,10 @@ def report_customer_page(
 def report_product_page(
     spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
 ) -> DataFrame:
-    """Every data point of the product analysis page."""
+    """Every data point of the product analysis page.
+
+    Shows what sells and at what margin: single products, categories and price tiers.
+    """
     derived = OnDemand.shown(spark, data_dir, selection)
     by_customer = any(name in CUSTOMER_ATTRIBUTES for name in selection.chosen_values())
     sales = derived.sales() if by_customer else derived.sales_without_customers()
@@ -51,7 +61,11 @@ def report_product_page(
 def report_model_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Export the dashboard's extract and read it back, each line with its calendar day."""
+    """Export the dashboard's extract and read it back, each line with its calendar day.
+
+    A dashboard tool imports these files instead of querying the cluster. Reading them back shows
+    that each dated line finds its day.
+    """
     export = Layer(spark, target or scratch_folder(spark, "model").path)
     model_export.export_model(OnDemand(spark, data_dir).sales(), export)
     sales, calendar = map(export.current().read, [model_export.SALES, model_export.CALENDAR])
@@ -75,161 +89,255 @@ def report_model_refresh(
 
 
 def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day from the first order to the last."""
+    """Every day from the first order to the last.
+
+    Days without sales are in it, so that time axes and prior-year periods have no holes.
+    """
     return calendars.order_calendar(read_table(spark, data_dir, "crm_sales_details"))
 
 
 def padded_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole-year calendars behind the order date and birthdate hierarchies."""
+    """The whole-year calendars behind the order date and birthdate hierarchies.
+
+    They run from New Year to New Year's Eve, so that a reader who drills down meets no partial
+    year.
+    """
     sales = OnDemand(spark, data_dir).sales_per_customer("year_start")
     return calendars.padded_calendars(sales, order="year_start", birth="birthdate")
 
 
 def sales_date_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, profit, orders and customers at every level of the order date hierarchy."""
+    """Sales, profit, orders and customers at every level of the order date hierarchy.
+
+    Lets a reader go from years down to days without a new scan. Orders and customers do not add up
+    across periods, so each row counts its own.
+    """
     measures = ["total_sales", "gross_profit", "total_orders", "unique_customers"]
     sales = OnDemand(spark, data_dir).sales()
     return drilldown(sales, ORDER_DATE_HIERARCHY, measures, "undated", "total")
 
 
 def sales_birthdate_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, orders and customers at every level of the buyers' birthdate hierarchy."""
+    """Sales, orders and customers at every level of the buyers' birthdate hierarchy.
+
+    It is finer than the age groups, and makes placeholder birthdates stand out.
+    """
     measures = ["total_sales", "total_orders", "unique_customers"]
     sales = OnDemand(spark, data_dir).sales()
     return drilldown(sales, BIRTHDATE_HIERARCHY, measures, "unknown")
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine core measures per year."""
+    """The nine core measures per year.
+
+    The figures that all other reports must add up to. A line without a cost counts as pure profit.
+    """
     sales = OnDemand.shown(spark, data_dir).sales()
     return kpis.kpi_cards(sales)
 
 
 def kpi_slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The core measures per year for every combination of province, segment and price tier."""
+    """The core measures per year for every combination of province, segment and price tier.
+
+    A dashboard can answer any single choice per slicer from these rows alone. Flags tell a slicer
+    set to all from a missing value.
+    """
     sales = OnDemand.shown(spark, data_dir).sales()
     return kpis.slicer_cube(sales)
 
 
 def kpi_sql_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics per category under SQL's null rules, next to the dashboard's profit."""
+    """The metrics per category under SQL's null rules, next to the dashboard's profit.
+
+    Explains why an analyst's own SQL finds less profit than the dashboard: it skips lines that lack
+    a cost.
+    """
     return kpis.sql_definitions(OnDemand(spark, data_dir).sales())
 
 
 def default_column_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of the numeric sales columns per year and channel."""
+    """Control totals of the numeric sales columns per year and channel.
+
+    The sums mean nothing by themselves. A tool that has imported the same rows must show the same
+    ones.
+    """
     return kpis.column_totals(OnDemand(spark, data_dir).sales())
 
 
 def slicer_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that the four slicers offer."""
+    """The values that the four slicers offer.
+
+    Provinces, segments and tiers come from the lines shown, so that none of them leads to an empty
+    report.
+    """
     shown_days = order_calendar(spark, data_dir).where(EVERYTHING.date_filter("calendar_date"))
     sales = OnDemand.shown(spark, data_dir).sales_per_customer("order_year", "price_tier")
     return kpis.slicer_values(sales, shown_days)
 
 
 def yoy_growth_card(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's sales against the same stretch of the year before."""
+    """Each year's sales against the same stretch of the year before.
+
+    Set against a whole year, the running one would always seem to shrink.
+    """
     sales = OnDemand(spark, data_dir).sales_without_customers()
     return year_over_year(sales, order_calendar(spark, data_dir), ["order_year"])
 
 
 def yoy_monthly_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each province's monthly sales against its own a year earlier."""
+    """Each province's monthly sales against its own a year earlier.
+
+    Shows where growth comes from, free of the seasons. A province that has stopped selling keeps
+    its row.
+    """
     sales = OnDemand(spark, data_dir).sales()
     return year_over_year(sales, order_calendar(spark, data_dir), _MONTH, by=["province"])
 
 
 def yoy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's sales against the same date a year earlier."""
+    """Each day's sales against the same date a year earlier.
+
+    For following a campaign or a holiday. A leap day is set against 28 February.
+    """
     sales = OnDemand(spark, data_dir).sales_without_customers()
     return daily_year_over_year(sales, order_calendar(spark, data_dir))
 
 
 def sales_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's provinces, ranked by sales."""
+    """Each year's provinces, ranked by sales.
+
+    Shows which regions carry the business. Sales that cannot be placed have a row of their own, so
+    the provinces add up to the year.
+    """
     sales = OnDemand.shown(spark, data_dir).sales_per_customer("order_year")
     return visuals.sales_by_province(sales)
 
 
 def order_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's orders and average order value by channel."""
+    """Each year's orders and average order value by channel.
+
+    Shows whether a channel earns its sales by many orders or by large ones.
+    """
     sales = OnDemand.shown(spark, data_dir).sales_without_customers()
     return visuals.order_channel_mix(sales)
 
 
 def monthly_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per customer and per unit, month by month."""
+    """Sales per customer and per unit, month by month.
+
+    Tells customers who spend more from products that cost more.
+    """
     sales = OnDemand.shown(spark, data_dir).sales_per_customer(*_MONTH)
     return visuals.monthly_unit_economics(sales)
 
 
 def monthly_sales_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, profit and margin, month by month."""
+    """Sales, profit and margin, month by month.
+
+    Shows the months in which sales were bought with margin.
+    """
     sales = OnDemand.shown(spark, data_dir).sales_without_customers()
     return visuals.monthly_sales_margin(sales)
 
 
 def top_customers_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's ten most profitable customer names."""
+    """Each year's ten most profitable customer names.
+
+    They are chosen by profit and shown with their sales, since the largest account need not be the
+    best. Ties for tenth place stay.
+    """
     sales = OnDemand.shown(spark, data_dir).sales_per_customer("order_year")
     return visuals.top_customers_by_profit(sales)
 
 
 def age_gender_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per customer by age group and gender."""
+    """Sales per customer by age group and gender.
+
+    For choosing whom a campaign addresses. A row's total is its own ratio, not a mean of the cells.
+    """
     sales = OnDemand.shown(spark, data_dir).sales_per_customer("order_year")
     return visuals.age_gender_matrix(sales)
 
 
 def monthly_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buying customers and the profit on each, month by month."""
+    """Buying customers and the profit on each, month by month.
+
+    Shows whether a busy month brought good customers or only many.
+    """
     sales = OnDemand.shown(spark, data_dir).sales_per_customer(*_MONTH)
     return visuals.monthly_customer_value(sales)
 
 
 def segment_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How new, regular and loyal customers share each month's sales."""
+    """How new, regular and loyal customers share each month's sales.
+
+    Shows how far the business lives on its base. Customers count in the segment that they are in
+    today.
+    """
     sales = OnDemand.shown(spark, data_dir).sales_per_customer(*_MONTH)
     return visuals.segment_sales_by_month(sales)
 
 
 def product_performance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's sales, selling price and margin within its price tier."""
+    """Each product's sales, selling price and margin within its price tier.
+
+    Sets best sellers with a thin margin apart from niche products with a rich one.
+    """
     sales = OnDemand.shown(spark, data_dir).sales_without_customers()
     return visuals.product_performance_matrix(sales)
 
 
 def product_catalogue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales and orders per category and product, with a total row for each year."""
+    """Sales and orders per category and product, with a total row for each year.
+
+    The product managers' full list. The total counts an order once, so it is less than the sum of
+    the rows.
+    """
     sales = OnDemand.shown(spark, data_dir).sales_without_customers()
     return visuals.product_catalogue_totals(sales)
 
 
 def orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's categories, ranked by the orders that touch them."""
+    """Each year's categories, ranked by the orders that touch them.
+
+    Shows what brings customers in, whatever it costs. A mixed order counts for each of its
+    categories.
+    """
     sales = OnDemand.shown(spark, data_dir).product_lines()
     return visuals.orders_by_category(sales)
 
 
 def price_tier_composition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's price tiers, ranked by sales."""
+    """Each month's price tiers, ranked by sales.
+
+    Shows when customers trade up or down.
+    """
     sales = OnDemand.shown(spark, data_dir).sales_without_customers()
     return visuals.price_tier_composition(sales)
 
 
 def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main measures under every saved selection."""
+    """The main measures under every saved selection.
+
+    Refreshes all readers' bookmarks in one scan. A selection that matches nothing gives zeros.
+    """
     return saved_selections.selection_kpis(*_sales_and_selections(spark, data_dir))
 
 
 def selection_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most profitable customer names under every saved selection."""
+    """The ten most profitable customer names under every saved selection.
+
+    The leaders of a province or tier are rarely those of the whole business, so each selection is
+    ranked by itself.
+    """
     return saved_selections.selection_top_customers(*_sales_and_selections(spark, data_dir))
 
 
 def selection_product_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that reach the sales floor of each saved selection."""
+    """The products that reach the sales floor of each saved selection.
+
+    Keeps the long tail out of a bookmarked product list. The floor applies to a product's total.
+    """
     return saved_selections.selection_products(*_sales_and_selections(spark, data_dir))
 
 

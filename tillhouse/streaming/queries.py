@@ -15,7 +15,10 @@ from tillhouse.streaming import customers, ingest, sales
 def stream_export_ingest(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Sort arriving CSV lines into bronze and quarantine, and count them per file."""
+    """Sort arriving CSV lines into bronze and quarantine, and count them per file.
+
+    For exports that trickle in. No file is ever complete here, so none is refused.
+    """
     bronze = Warehouse.at(spark, target).bronze
     lines = stream_table(spark, data_dir, "export_lines")
     ingest.ingest_export_lines(lines, bronze).awaitTermination()
@@ -25,7 +28,11 @@ def stream_export_ingest(
 def stream_sales_enrichment(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Append arriving order lines to the gold sales; the dimensions are built on the first call."""
+    """Append arriving order lines to the gold sales; the dimensions are built on the first call.
+
+    Reports see today's orders without waiting for the night, and get the rows that a full load
+    would give.
+    """
     gold = Warehouse.at(spark, target).gold
     derived, published = OnDemand(spark, data_dir), gold.current().tables
     if "dim_customer_info" not in published:
@@ -40,7 +47,10 @@ def stream_sales_enrichment(
 def stream_daily_channel_sales(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Daily sales and profit per channel, kept current from arriving order lines."""
+    """Daily sales and profit per channel, kept current from arriving order lines.
+
+    The figures for a live display. A line is added to the day of its order, however late it comes.
+    """
     gold = Warehouse.at(spark, target).gold
     lines = stream_table(spark, data_dir, "crm_sales_details")
     products = OnDemand(spark, data_dir).dim_product
@@ -51,7 +61,11 @@ def stream_daily_channel_sales(
 def stream_latest_customer(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Each customer's latest record, kept current from CRM records in any order."""
+    """Each customer's latest record, kept current from CRM records in any order.
+
+    For those who need current contact details. An old record that arrives late never replaces a
+    newer one.
+    """
     silver = Warehouse.at(spark, target).silver
     records = stream_table(spark, data_dir, "crm_cust_info")
     customers.track_latest_customers(records, silver).awaitTermination()
@@ -59,7 +73,10 @@ def stream_latest_customer(
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Each order's current value, kept from nightly exports that restate each other."""
+    """Each order's current value, kept from nightly exports that restate each other.
+
+    Adding up all exported lines would count a corrected order twice. Only its latest export counts.
+    """
     silver = Warehouse.at(spark, target).silver
     lines = stream_table(spark, data_dir, "crm_sales_delta")
     sales.track_order_totals(lines, silver).awaitTermination()
