@@ -1,6 +1,8 @@
 """Matching accounts. All names, contacts and addresses are made up for the tests."""
 
 from collections import Counter
+from itertools import combinations
+from random import Random
 
 import pytest
 
@@ -36,6 +38,9 @@ RECORDS = [
     record("HOME1", "Ben Reed"),
     record("HOME2", "Benn Reed"),
     record("MOVED", "Ben Reed"),
+    record("MAIDEN", "Eva Stone", None, "555-0103"),
+    record("MARRIED", "Eva Brook-Stone", None, "555-0103"),
+    record("SWAPPED", "Stone Eva", None, "555-0103"),
     record("SPOUSE", "Max Marsh", None, "555-0101"),
     record("NAMESAKE1", "Ann Lake", "ann.lake@mail.example"),
     record("NAMESAKE2", "Ann Lake", "ann.lake@post.example"),
@@ -70,6 +75,8 @@ def test_a_near_name_and_one_more_clue_make_a_match(matches):
         "PROVIDER2": ("PROVIDER1", "mailbox"),
         "HOME1": ("MOVED", "address,birth"),
         "HOME2": ("MOVED", "address,birth"),
+        "MAIDEN": ("SWAPPED", "phone"),
+        "MARRIED": ("SWAPPED", "phone"),
     }
 
 
@@ -83,6 +90,34 @@ def test_the_surviving_record_takes_the_latest_usable_value_of_each_detail(match
     assert (person.first_name, person.email, person.phone) == ("ZOE", "zoe@mail.example", "5550101")
 
 
+def test_signatures_find_the_people_that_comparing_all_pairs_finds(spark):
+    random = Random(19)
+    first_names = ["anna", "ana", "nana", "otto", "oto"]
+    last_names = ["reed", "reid", "rede", "marsh", "marsh-reed", "otto"]
+    phones = [None, *(f"55501{number:02}" for number in range(25))]
+    keys = [f"K{number:03}" for number in range(120)]
+    drawn = [tuple(map(random.choice, (keys, first_names, last_names, phones))) for _ in range(150)]
+
+    def spellings(first, last):
+        surname = last.replace("-", "")
+        name = first + surname
+        typos = {name[:cut] + name[cut + 1 :] for cut in range(len(name) + 1)}
+        return {*typos, surname + first, *(first + half for half in last.split("-"))}
+
+    people = {key: {key} for key, *_ in drawn}
+    for (one, *name, phone), (other, *other_name, other_phone) in combinations(drawn, 2):
+        if phone and phone == other_phone and spellings(*name) & spellings(*other_name):
+            merged = people[one] | people[other]
+            people |= dict.fromkeys(merged, merged)
+
+    records = [record(key, f"{first} {last}", phone=phone) for key, first, last, phone in drawn]
+    erp = table(spark, "erp_cust_info"), table(spark, "erp_locations")
+    found = match_accounts(table(spark, "crm_cust_info", records), *erp)
+    assert {len(person) for person in people.values()} > {1, 2, 3}
+    survivors = dict(rows_of(found.select("cust_key", "survivor_key")))
+    assert survivors == {key: max(person) for key, person in people.items()}
+
+
 def test_every_account_points_to_one_survivor(spark, awkward_dir):
     accounts = customer_fuzzy_matching(spark, awkward_dir).collect()
     keys = sql_rows(awkward_dir, "SELECT cust_key FROM silver_dim_customer")

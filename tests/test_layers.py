@@ -95,6 +95,14 @@ def test_superseded_paths_are_those_that_no_recent_release_needs(spark, layer):
     assert layer.superseded_paths(keep_releases=1) == first
 
 
+def test_what_a_killed_writer_left_is_superseded_once_another_has_published(spark, layer):
+    killed = layer.draft()
+    killed.replace("days", frame(spark, "day date", [(date(2021, 5, 5),)]), by_year_of="day")
+    assert layer.superseded_paths() == []
+    layer.replace("ids", spark.range(1))
+    assert layer.superseded_paths() == killed.paths("days")
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     with scratch_folder(spark, "test") as folder:
         assert materialize(spark.range(3), folder).count() == 3

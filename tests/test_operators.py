@@ -66,6 +66,14 @@ def test_salted_lookup_takes_a_key_of_several_fields(skewed, names):
     assert_same_rows(joined.drop("key"), rows.join(table, "key").drop("key"))
 
 
+def test_a_few_rows_filter_a_large_table_before_its_shuffle(spark, configure):
+    configure(BROADCAST_LIMIT, str(10**5))
+    table = spark.range(10**5).selectExpr("id AS key", "-id AS value")
+    found = lookup(frame(spark, "key bigint", [(5,), (5,), (-1,), (None,)]), table, "key", [])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(found)
+    assert rows_of(found) == [(None, None), (-1, None), (5, -5), (5, -5)]
+
+
 def test_hot_keys_come_with_their_share(skewed):
     assert hot_keys(skewed, "key") == [(7, pytest.approx(0.4, abs=0.01))]
     assert hot_keys(skewed.where("id < 0"), "key") == []

@@ -2,6 +2,7 @@ import json
 from uuid import uuid4
 
 import pytest
+from pyspark import TaskContext
 
 from tests.building import sales, sources
 from tests.comparing import assert_same_rows, database, expected_inventory, rows_of
@@ -120,6 +121,20 @@ def test_a_failed_layer_is_not_published_and_the_next_run_finishes(spark, wareho
     assert failure.error_message == "OSError: disk full" and failure.run_id != report.run_id
 
 
+def test_tasks_that_die_while_writing_leave_no_trace(spark, warehouse, loaded):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    raw = sources(spark, **DIRTY)
+    lines = raw.crm_sales_details.mapInArrow(die_on_the_first_attempt, raw.crm_sales_details.schema)
+    report = warehouse.run(raw._replace(crm_sales_details=lines), AS_OF)
+    logged = {step.procedure_name: step.row_count for step in report.steps}
+    assert logged["load_crm_sales_details"] == len(DIRTY["crm_sales_details"])
+    assert_same_rows(warehouse.inventory(), loaded.inventory())
+
+
 def test_a_strict_load_takes_clean_keys_and_keeps_the_old_tables_otherwise(spark, warehouse):
     log = RunLog(warehouse.ops)
     load_star(warehouse.silver, sources(spark, **CLEAN), log, strict=True)

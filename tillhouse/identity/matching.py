@@ -1,8 +1,8 @@
 """Accounts of one person, found despite misspelt names and changed contacts.
 
 Neither a name nor a contact is enough: there are namesakes, and households share a phone. Two
-accounts match if, in any of their past or present records, the names are the same up to one typo
-and they also agree on one of
+accounts match if, in any of their past or present records, the names are the same but for one typo,
+for their order, or for half of a double-barrelled surname, and they also agree on one of
 
 - email: the address;
 - mailbox: the part before the "@", if a digit makes it more than a name (a change of provider);
@@ -31,6 +31,8 @@ PLACEHOLDER_BIRTHDATE = date(1900, 1, 1)
 
 SURVIVING_DETAILS = ("first_name", "last_name", "email", "phone", "birthdate", "province")
 
+_NAMES = ("first_name", "last_name")
+
 
 def match_accounts(
     crm_records: DataFrame, birthdates: DataFrame, locations: DataFrame
@@ -67,7 +69,7 @@ def match_accounts(
 
 
 def _evidence(records: DataFrame, birthdates: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per named record and piece of evidence: cust_key, name, kind, clue."""
+    """One row per named record and piece of evidence: cust_key, both names, kind, clue."""
     key = text.clean_code("cust_key").alias("cust_key")
     born = birthdates.groupBy(key).agg(sole_value(_real_birthdate()).alias("birthdate"))
     homes = locations.select(
@@ -86,11 +88,11 @@ def _evidence(records: DataFrame, birthdates: DataFrame, locations: DataFrame) -
         "address": F.col("address"),
         "birth": F.concat(F.col("birthdate").cast("string"), "city"),
     }
-    name = text.bare_letters(text.full_name("first_name", "last_name")).alias("name")
-    known = records.join(born, "cust_key", "left").join(placed, "cust_key", "left")
+    named = records.where(text.full_name(*_NAMES).rlike(r"[\p{L}\p{N}]"))
+    known = named.join(born, "cust_key", "left").join(placed, "cust_key", "left")
     labelled = [F.concat(F.lit(f"{kind}:"), clue).alias(kind) for kind, clue in clues.items()]
-    wide = known.select("cust_key", name, *labelled)
-    return wide.unpivot(["cust_key", "name"], list(clues), "kind", "clue").dropna()
+    wide = known.select("cust_key", *_NAMES, *labelled)
+    return wide.unpivot(["cust_key", *_NAMES], list(clues), "kind", "clue").dropna(subset="clue")
 
 
 def _signatures(evidence: DataFrame) -> DataFrame:
@@ -98,7 +100,15 @@ def _signatures(evidence: DataFrame) -> DataFrame:
     evidence = materialize(evidence)
     holders = evidence.groupBy("clue").agg(values_differ("cust_key").alias("shared"))
     contested = lookup(evidence, holders.where("shared"), "clue", ["cust_key"], "left_semi")
-    spelled = contested.distinct().withColumn("variant", F.explode(text.one_letter_less("name")))
+    first, last = _NAMES
+    halves = [(first, f"substring_index({last}, '-', {end})") for end in (1, -1)]
+    other_forms = [text.bare_letters(text.full_name(*form)) for form in [(last, first), *halves]]
+    variants = F.array_union(text.one_letter_less("name"), F.array_compact(F.array(*other_forms)))
+    spelled = (
+        contested.distinct()
+        .withColumn("name", text.bare_letters(text.full_name(first, last)))
+        .withColumn("variant", F.explode(variants))
+    )
     signature = F.concat_ws(" ", "variant", "clue").alias("signature")
     return materialize(spelled.select("cust_key", "kind", signature))
 

@@ -13,7 +13,7 @@ from tillhouse.plans import gold, star
 from tillhouse.plans.star import LINE_SPREAD
 from tillhouse.reports.filters import EVERYTHING, Selection
 from tillhouse.reports.measures import partial_sums
-from tillhouse.sources.extracts import read_table
+from tillhouse.sources.extracts import Sources, read_table
 from tillhouse.sources.scratch import materialize
 
 
@@ -77,6 +77,13 @@ class OnDemand:
         """The gold sales lines with all their columns."""
         return gold.sales_analytics(self.order_lines, self.dim_customer_info, self.dim_product_info)
 
+    def layers(self) -> tuple[Sources, star.Star, gold.Gold]:
+        """The tables of bronze, silver and gold."""
+        raw = Sources(*map(self.table, Sources._fields))
+        facts = star.fact_orders(raw.crm_sales_details, self.dim_customer, self.dim_product)
+        silver = star.Star(self.dim_customer, self.dim_product, facts)
+        return raw, silver, gold.Gold(self.dim_customer_info, self.dim_product_info, self.sales())
+
     def product_lines(self) -> DataFrame:
         """Each raw line exactly once, with its product's columns and its `customer_id`."""
         lines = self.order_lines.withColumn("order_date", day_of("order_date"))

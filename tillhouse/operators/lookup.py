@@ -17,36 +17,23 @@ PIECES_PER_PARTITION = 16
 # About a thousand order lines.
 SAMPLE_BYTES_PER_PARTITION = 16 << 10
 
+JoinType = Literal["left", "inner", "left_semi", "left_anti"]
+
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    spread_by: Sequence[str],
-    how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: JoinType = "left"
 ) -> DataFrame:
     """Give the same rows as `rows.join(table, key, how)`, where `table` has few rows per key.
 
     A table of a checked, small size is broadcast. A larger one is joined by shuffle, with the rows
-    of hot keys and of the null key cut into pieces, and the table's rows for a hot key repeated for
-    each piece. A row's piece follows from its `spread_by` columns and from the partition that it
-    comes from, which parts exact copies too. Row order and chance play no part, so a retried task
-    sends every row where it went before.
+    of a hot key spread over tasks by their `spread_by` columns. If the rows are few, as those of a
+    delta or a micro-batch are, their keys filter the table before it is shuffled.
     """
     if worth_broadcasting(table, rows):
         return rows.join(F.broadcast(table), key, how)
-
-    spark, shares = rows.sparkSession, hot_keys(rows, key)
-    all_pieces = shuffle_partitions(spark) * PIECES_PER_PARTITION
-    cuts = [{key: value, "_pieces": ceil(share * all_pieces)} for value, share in shares]
-    hot = F.broadcast(local_table(spark, cuts, schema_of(rows.schema[key], _pieces=INT)))
-    pieces = F.when(F.isnull(key), all_pieces).otherwise(F.coalesce("_pieces", F.lit(1)))
-
-    own_salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), pieces).alias("_salt")
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
-    salted = rows.join(hot, key, "left").select(*rows.columns, own_salt)
-    repeated = table.dropna(subset=key).join(hot, key, "left").select(*table.columns, every_salt)
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    if worth_broadcasting(rows, table):
+        table = table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
+    return _salted_join(rows, table, key, spread_by, how)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[tuple[Any, float]]:
@@ -63,3 +50,25 @@ def hot_keys(rows: DataFrame, key: str) -> list[tuple[Any, float]]:
     sampled = max((count for _, count in commonest), default=0)
     shares = [(value, count / sampled) for value, count in commonest if value is not None]
     return [(value, share) for value, share in shares if share * partitions > 0.5]
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: JoinType
+) -> DataFrame:
+    """Cut the rows of hot keys and of the null key into pieces, and give each the table's rows.
+
+    A row's piece follows from its `spread_by` columns and from the partition that it comes from,
+    which parts exact copies too. Row order and chance play no part, so a retried task sends every
+    row where it went before.
+    """
+    spark, shares = rows.sparkSession, hot_keys(rows, key)
+    all_pieces = shuffle_partitions(spark) * PIECES_PER_PARTITION
+    cuts = [{key: value, "_pieces": ceil(share * all_pieces)} for value, share in shares]
+    hot = F.broadcast(local_table(spark, cuts, schema_of(rows.schema[key], _pieces=INT)))
+    pieces = F.when(F.isnull(key), all_pieces).otherwise(F.coalesce("_pieces", F.lit(1)))
+
+    own_salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), pieces).alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
+    salted = rows.join(hot, key, "left").select(*rows.columns, own_salt)
+    repeated = table.dropna(subset=key).join(hot, key, "left").select(*table.columns, every_salt)
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -27,8 +27,9 @@ def worth_broadcasting(table: DataFrame, joined_to: DataFrame) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions with which the session starts a shuffle."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def input_bytes(rows: DataFrame) -> int:

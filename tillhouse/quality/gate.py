@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_now
+from tillhouse.functions.dates import timestamp_literal, utc_now
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.plans.gold import Audit, Gold
 from tillhouse.plans.run_log import read_run_log
@@ -84,15 +84,15 @@ def count_violations(sources: Sources, star: Star, gold: Gold, bands: DataFrame)
 
 def release_gate(violations: Mapping[str, int], ops: Layer, run_id: str) -> Verdict:
     """Judge the result of `count_violations`, and keep it under the id of the load."""
-    release_ok = not any(violations.values())
-    verdict = {"run_id": run_id, "checked_at": utc_now(), "release_ok": release_ok}
+    release_ok, now = not any(violations.values()), utc_now()
+    verdict = {"run_id": run_id, "checked_at": now, "release_ok": release_ok}
     rows = [
         {**verdict, "check_name": name, "violations": count, "status": "fail" if count else "pass"}
         for name, count in violations.items()
     ]
-    results = local_table(ops.spark, rows, _RESULT_SCHEMA)
-    ops.append(CHECK_RESULTS, results.coalesce(1))
-    return Verdict(release_ok, results.drop("run_id", "checked_at"))
+    ops.append(CHECK_RESULTS, local_table(ops.spark, rows, _RESULT_SCHEMA).coalesce(1))
+    stored = ops.read(CHECK_RESULTS).where(F.col("checked_at") == timestamp_literal(now))
+    return Verdict(release_ok, stored.drop("run_id", "checked_at"))
 
 
 def _check(warehouse: Warehouse, gold: Gold, thresholds: DataFrame, run_id: str) -> Verdict:

@@ -5,8 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.on_demand import OnDemand
-from tillhouse.plans.gold import REPORTING_DATE, Gold
-from tillhouse.plans.star import Star
+from tillhouse.plans.gold import REPORTING_DATE
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import gate, grain, keys, profile, run_history, totals, values
 from tillhouse.quality.plausibility import price_outliers, unbacked_returns
@@ -33,8 +32,8 @@ def dq_release_gate(spark: SparkSession, data_dir: str, target: str | None = Non
     known at once.
     """
     derived = OnDemand(spark, data_dir)
-    sources, (star, gold) = read_sources(spark, data_dir), _countable_layers(derived)
-    bands = totals.threshold_results(derived.sales(), derived.table("kpi_thresholds"))
+    sources, star, gold = derived.layers()
+    bands = totals.threshold_results(gold.sales_analytics, derived.table("kpi_thresholds"))
     violations = gate.count_violations(sources, star, gold, bands)
     return gate.release_gate(violations, Warehouse.at(spark, target).ops, str(uuid4())).checks
 
@@ -150,8 +149,7 @@ def dq_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     Row counts differ between layers for good reasons. This tells those from records lost and lines
     doubled.
     """
-    star, gold = _countable_layers(OnDemand(spark, data_dir))
-    return totals.layer_reconciliation(read_sources(spark, data_dir), star, gold)
+    return totals.layer_reconciliation(*OnDemand(spark, data_dir).layers())
 
 
 def dq_kpi_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,10 +204,3 @@ def run_log_row_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     A step succeeds just as well on half a file. Only the change in its count gives that away.
     """
     return run_history.row_drift(read_table(spark, data_dir, "etl_run_log"))
-
-
-def _countable_layers(derived: OnDemand) -> tuple[Star, Gold]:
-    """Silver and gold with all their rows. The lines are only counted, so they lack customers."""
-    lines = derived.sales_without_customers()
-    star = Star(derived.dim_customer, derived.dim_product, lines)
-    return star, Gold(derived.dim_customer_info, derived.dim_product_info, lines)

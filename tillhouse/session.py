@@ -17,6 +17,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
     # Well-compressed files hold many rows in a few megabytes, so even those are split among tasks.
     "spark.sql.files.openCostInBytes": "1m",
     # Tables stored by year are written without sorting their rows first.

@@ -28,11 +28,13 @@ class Folder:
         return len(self._glob(pattern)) > 0
 
     def names(self, pattern: str) -> list[str]:
-        """The last path component of everything that matches a glob pattern."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
+        """Everything that matches a glob pattern."""
+        depth = pattern.count("/") + 1
+        paths = (status.getPath().toString() for status in self._glob(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
 
     def last_name(self, pattern: str) -> str | None:
-        """The greatest of `names`, without fetching the others."""
+        """The last component of the greatest of `names`, without fetching the others."""
         in_order = self._glob(pattern)
         return in_order[len(in_order) - 1].getPath().getName() if len(in_order) else None
 

@@ -4,8 +4,8 @@ Overwriting Parquet in place shows readers half a load, and cannot be undone. So
 to a new folder, and one small release file then names the folders that make up each table:
 
     silver/_releases/0000000007.json
-    silver/dim_customer/load-<id>/
-    silver/fact_orders/load-<id>/year=2021/
+    silver/dim_customer/load-7-<id>/
+    silver/fact_orders/load-4-<id>/year=2021/
 
 Readers follow the newest release file. Published folders are never changed or deleted, so a
 DataFrame keeps showing the release it was read from.
@@ -74,14 +74,20 @@ class Layer:
         return self._newest
 
     def superseded_paths(self, keep_releases: int = 2) -> list[str]:
-        """The folders that only releases before the last few refer to, for housekeeping."""
+        """For housekeeping: the folders that the last few releases do not refer to.
+
+        They include what killed writers left behind, but nothing that may yet be published.
+        """
         newest = self.newest_release()
-        earlier, kept = set(), set()
-        for number in range(1, newest + 1):
-            release = Release(self, number)
-            found = kept if number > newest - max(1, keep_releases) else earlier
-            found.update(*map(release.paths, release.tables))
-        return sorted(earlier - kept)
+        recent = [Release(self, number) for number in range(newest, 0, -1)[: max(1, keep_releases)]]
+        needed = {path for each in recent for table in each.tables for path in each.paths(table)}
+        settled = [load for load in self.folder.names("*/load-*") if _release_of(load) <= newest]
+        stored = {
+            f"{self.folder.path}/{folder}"
+            for load in settled
+            for folder in self.folder.names(f"{load}/year=*") or [load]
+        }
+        return sorted(stored - needed)
 
 
 class Release:
@@ -194,7 +200,7 @@ class Draft(Release):
         self.create(table, rows.schema.toNullable())
         if rows.schema.simpleString() != self.schema(table).simpleString():
             raise ValueError(f"{table} cannot take rows of {rows.schema.simpleString()}")
-        target = OwnFolder(self.spark, f"{self._folder.path}/{table}", "load")
+        target = OwnFolder(self.spark, f"{self._folder.path}/{table}", f"load-{self.number}")
         self._unpublished.append(target)
         row_count = _write(rows, target.path, by_year_of)
         folders = self._tables[table]["folders"]
@@ -243,6 +249,11 @@ def _write(rows: DataFrame, path: str, by_year_of: str | None) -> int:
     return written.get["rows"]
 
 
+def _release_of(load: str) -> int:
+    """The release for which a folder `<table>/load-<release>-<id>` was written."""
+    return int(load.split("-")[-2])
+
+
 def _year_of_folder(folder: str) -> int | None:
     """None for a folder that may hold any year, such as a batch that a stream has appended."""
     _, separator, year = folder.rpartition("/year=")
