@@ -33,7 +33,7 @@ def lookup(
         return rows.join(F.broadcast(table), key, how)
     if worth_broadcasting(rows, table):
         table = table.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
-    return _salted_join(rows, table, key, spread_by, how)
+    return salted_join(rows, table, key, spread_by, how)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[tuple[Any, float]]:
@@ -52,8 +52,8 @@ def hot_keys(rows: DataFrame, key: str) -> list[tuple[Any, float]]:
     return [(value, share) for value, share in shares if share * partitions > 0.5]
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: JoinType
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: JoinType = "left"
 ) -> DataFrame:
     """Cut the rows of hot keys and of the null key into pieces, and give each the table's rows.
 

@@ -1,17 +1,24 @@
 """Working space on shared storage, where intermediate results outlive any executor."""
 
-import tempfile
-from functools import cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """An unused folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    """An unused folder that lasts until the application ends.
+
+    It lies under `spark.checkpoint.dir` or, where that is unset, under the SQL warehouse folder.
+    """
     return OwnFolder(spark, _application_folder(spark, _shared_root(spark)), label)
 
 
@@ -19,7 +26,7 @@ def materialize(rows: DataFrame, within: OwnFolder | None = None) -> DataFrame:
     """Compute rows once into a scratch table and read them from there.
 
     This cuts their lineage and tells the optimizer their real size. A caller that wants the space
-    back before the application ends puts the table `within` a `scratch_folder` and removes that.
+    back before the application ends uses a `workspace`.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, within.path, "rows") if within else scratch_folder(spark, "rows")
@@ -27,13 +34,28 @@ def materialize(rows: DataFrame, within: OwnFolder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A `materialize` for the steps of one job, whose tables are removed when the block ends.
+
+    Meanwhile each step frees its shuffle files as soon as its table is written, so the executors
+    need disk for the largest step only.
+    """
+    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        with scratch_folder(spark, label) as folder:
+            yield partial(materialize, within=folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
+
+
 def _shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    return tempfile.gettempdir()
+    return (
+        spark.conf.get(CHECKPOINT_DIR, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
 
 
 @cache
