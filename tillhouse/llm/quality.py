@@ -26,12 +26,16 @@ class NgramModel(NamedTuple):
 
     weights: list[int]
 
-    def score(self, tokens: Column) -> Column:
-        """The mean log ratio of the unigrams and bigrams of an array of tokens; 0 without any."""
+    def score(self, hashes: Column) -> Column:
+        """The mean log ratio of the n-grams of a text, given its tokens' hashes; 0 without any."""
         table = constant_array(self.weights)
-        buckets = _ngram_buckets(tokens, len(self.weights))
-        total = F.aggregate(buckets, F.lit(0).cast("long"), lambda so_far, at: so_far + table[at])
-        return total / _UNITS_PER_NAT / F.greatest(2 * F.size(tokens), F.lit(1))
+
+        def weight(token: Column, at: Column) -> Column:
+            unigram, bigram = _buckets(token, F.get(hashes, at + 1), len(self.weights))
+            return table[unigram] + table[bigram]
+
+        total = F.aggregate(F.transform(hashes, weight), F.lit(0).cast("long"), lambda a, b: a + b)
+        return total / _UNITS_PER_NAT / F.greatest(2 * F.size(hashes), F.lit(1))
 
 
 def tokens_of(text: Column | str) -> Column:
@@ -49,13 +53,14 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fit_ngram_model(
-    target: DataFrame, raw: DataFrame, n_buckets: int = 1 << 14, smoothing: float = 1.0
+    target: DataFrame, raw: DataFrame, bucket_bits: int = 14, smoothing: float = 1.0
 ) -> NgramModel:
-    """Count the n-grams of every `text` of both corpora.
+    """Count the n-grams of every `text` of both corpora into 2 ** `bucket_bits` buckets.
 
     The target is smoothed towards the raw corpus by `smoothing` n-grams per bucket. So what has
     hardly been seen weighs nothing, and without any target text every weight is 0.
     """
+    n_buckets = 1 << bucket_bits
     in_target, in_raw = _bucket_counts(target, n_buckets), _bucket_counts(raw, n_buckets)
     n_target, n_raw, prior = sum(in_target), sum(in_raw), smoothing * n_buckets
     weights = []
@@ -69,7 +74,7 @@ def fit_ngram_model(
 def judge_quality(
     docs: DataFrame,
     model: NgramModel,
-    min_score: float = -0.25,
+    min_score: float = -0.3,
     min_words: int = 10,
     max_repeat_percent: int = 20,
 ) -> DataFrame:
@@ -86,18 +91,22 @@ def judge_quality(
     A null text is empty, and fails. Each row is judged by itself, whatever its other columns hold.
     """
     text, split = or_empty("row.text"), F.col("words")
-    parsed = boxed(docs).select("row", words(text).alias("words"), tokens_of(text).alias("tokens"))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    parsed = parsed.withColumns({"lines": lines, "windows": _window_hashes(split)})
+    parsed = boxed(docs).select(
+        "row",
+        words(text).alias("words"),
+        F.transform(tokens_of(text), F.crc32).alias("token_hashes"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+    )
+    parsed = parsed.withColumn("word_hashes", F.transform(split, F.crc32))
     measures = {
         "n_words": F.size(split),
         "word_chars": F.length(F.array_join(split, "")),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": F.when(_has_repeats("windows"), _repeated_words(split)).otherwise(0),
+        "n_repeat_words": F.when(_may_repeat("word_hashes"), _repeated_words(split)).otherwise(0),
     }
     figures = [value.cast("long").alias(name) for name, value in measures.items()]
-    figures.append(model.score(F.col("tokens")).alias("score"))
+    figures.append(model.score(F.col("token_hashes")).alias("score"))
     # As the output of a generator, the figures are computed once even if a filter uses them.
     measured = parsed.select("row", F.inline(F.array(F.struct(*figures))))
 
@@ -118,45 +127,39 @@ def keep_quality(docs: DataFrame, model: NgramModel, **limits: float) -> DataFra
     return judge_quality(whole, model, **limits).where("kept").select("document.*")
 
 
-def _ngram_buckets(tokens: Column, n_buckets: int) -> Column:
-    """The bucket of each token, then of each token with the next one or the end of the text."""
-    unigrams = F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), n_buckets))
-    bigrams = F.transform(
-        tokens,
-        lambda token, at: F.pmod(F.xxhash64(token, or_empty(F.get(tokens, at + 1))), n_buckets),
-    )
-    return F.concat(unigrams, bigrams)
+def _buckets(token: Column, following: Column, n_buckets: int) -> tuple[Column, Column]:
+    """From two hashes, the buckets of a token and of its pair with the next token or the end."""
+    pair = F.shiftright(token, 12).bitwiseXOR(F.coalesce(following, F.lit(0)))
+    return token.bitwiseAND(n_buckets - 1), pair.bitwiseAND(n_buckets - 1)
 
 
 def _bucket_counts(docs: DataFrame, n_buckets: int) -> list[int]:
     tokens = docs.select(tokens_of("text").alias("tokens"))
-    ngrams = tokens.select(F.explode(_ngram_buckets(F.col("tokens"), n_buckets)).alias("bucket"))
+    each = tokens.select("tokens", F.posexplode_outer("tokens").alias("at", "token"))
+    both = _buckets(F.crc32("token"), F.crc32(F.get("tokens", F.col("at") + 1)), n_buckets)
+    ngrams = each.where("token IS NOT NULL").select(F.explode(F.array(*both)).alias("bucket"))
     counts = dict(ngrams.groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(n_buckets)]
 
 
-def _window_starts(split: Column) -> Column:
-    """An array with one element per window."""
-    return F.array_repeat(F.lit(0), F.size(split) - (WINDOW_WORDS - 1))
-
-
-def _window_words(split: Column, at: Column) -> list[Column]:
-    return [split[at + step] for step in range(WINDOW_WORDS)]
-
-
-def _window_hashes(split: Column) -> Column:
-    return F.transform(_window_starts(split), lambda _, at: F.xxhash64(*_window_words(split, at)))
+def _may_repeat(word_hashes: str) -> Column:
+    """Whether two windows have the same hash, which spares most texts the exact comparison."""
 
+    def window_hash(last: Column, at: Column) -> Column:
+        for step in range(WINDOW_WORDS - 1):
+            last = last.bitwiseXOR(F.shiftleft(F.get(word_hashes, at + step), 8 * step + 7))
+        return last
 
-def _has_repeats(values: str) -> Column:
-    return F.size(F.array_distinct(values)) < F.size(values)
+    lasts = F.slice(word_hashes, WINDOW_WORDS, F.size(word_hashes))
+    return F.size(F.array_distinct(F.transform(lasts, window_hash))) < F.size(lasts)
 
 
 def _repeated_words(split: Column) -> Column:
     """Sort the windows by their words; those that equal a neighbour are the repeated ones."""
 
     def window(_: Column, at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *_window_words(split, at)).alias("text"), at.alias("at"))
+        text = F.array_join(F.array(*(split[at + step] for step in range(WINDOW_WORDS))), " ")
+        return F.struct(text.alias("text"), at.alias("at"))
 
     def covered(windows: Column) -> Column:
         def has_twin(one: Column, rank: Column) -> Column:
@@ -166,6 +169,6 @@ def _repeated_words(split: Column) -> Column:
         places = F.transform(repeated, lambda one: F.sequence(one.at, one.at + WINDOW_WORDS - 1))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    in_order = F.sort_array(F.transform(_window_starts(split), window))
+    in_order = F.sort_array(F.transform(F.slice(split, WINDOW_WORDS, F.size(split)), window))
     # Passing the sorted windows as a lambda's argument keeps each lookup from sorting them again.
     return F.transform(F.array(in_order), covered)[0]
