@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import KEY, keyed, unboxed, words
+from tillhouse.llm.documents import KEY, keyed, unboxed
 from tillhouse.operators.lookup import salted_join
 from tillhouse.sources.scratch import Store, materialize, workspace
 
@@ -84,10 +84,13 @@ def _without(docs: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _units(line: Column, unit: Unit) -> Column:
+def _spaced(line: Column, unit: Unit) -> Column:
+    """The line's units with one space between each two. Among characters, a tab is the space."""
+    odd = line.rlike(r"[\t-\r]") | line.contains("  ")
+    plain = F.trim(F.when(odd, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
     if unit == "word":
-        return words(line)
-    return F.regexp_extract_all(F.array_join(words(line), " "), F.lit("(?s)."), 0)
+        return plain
+    return F.rtrim(F.regexp_replace(F.translate(plain, " ", "\t"), "(?s).", "$0 "))
 
 
 def _fingerprints(docs: DataFrame, unit: Unit, min_units: int) -> DataFrame:
@@ -98,13 +101,15 @@ def _fingerprints(docs: DataFrame, unit: Unit, min_units: int) -> DataFrame:
     """
     numbered = F.posexplode(F.split("row.text", "\n")).alias("line_no", "line")
     lines = keyed(docs).select(*KEY, numbered).where(F.col("line").rlike(r"\S"))
-    units, size = F.col("units"), F.size("units")
-    halves = []
-    for kept in (size, size - 1):
-        half = F.shiftright(kept, 1)
-        halves.append(F.xxhash64(kept, F.slice(units, 1, half)))
-        halves.append(F.xxhash64(-kept - 1, F.slice(units, size - half + 1, half)))
-    return lines.withColumn("units", _units(F.col("line"), unit)).select(
+    units, size = F.col("units"), F.col("size")
+    lines = lines.withColumn("units", _spaced(F.col("line"), unit))
+    spaces = F.octet_length(units) - F.octet_length(F.replace(units, F.lit(" ")))
+    halves = [
+        F.xxhash64(kept, F.lit(side), F.call_function("substring_index", units, F.lit(" "), count))
+        for kept in (size, size - 1)
+        for side, count in (("head", F.shiftright(kept, 1)), ("tail", -F.shiftright(kept, 1)))
+    ]
+    return lines.withColumn("size", spaces + 1).select(
         *PLACE,
         F.xxhash64(units).alias("line_id"),
         F.xxhash64(size, units).alias("line_check"),
@@ -135,7 +140,7 @@ def _with_units(docs: DataFrame, wanted: DataFrame, unit: Unit) -> DataFrame:
         "line_nos", lambda at: F.struct(at.alias("line_no"), F.col("lines")[at].alias("line"))
     )
     lines = lined.select(*KEY, F.inline(chosen)).distinct()
-    return lines.select(*PLACE, _units(F.col("line"), unit).alias("units"))
+    return lines.select(*PLACE, F.split(_spaced(F.col("line"), unit), " ").alias("units"))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
