@@ -29,7 +29,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     in the order of a hash of their columns, so reruns agree and repeated rows each get a place of
     their own. Nulls in other columns have no effect, and no pieces give no rows.
     """
-    stored = materialize(boxed(pieces).withColumn("length", F.col("row.length").cast("long")))
+    drawn = {"length": F.col("row.length").cast("long"), "lot": F.xxhash64(F.to_json("row"))}
+    stored = materialize(boxed(pieces).withColumns(drawn))
     counts = dict(stored.groupBy("length").count().collect())
     # Each pattern uses up a length, so there are a few runs per length whatever the corpus.
     runs = local_table(
@@ -62,12 +63,11 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length from 1, sorting n of them in √n slices of √n."""
+    """Number the pieces of each length by `lot`, sorting n of them in √n slices of √n."""
     slices = [isqrt(counts.get(length, 1)) for length in range(max(counts, default=0) + 1)]
-    drawn = pieces.withColumn("lot", F.xxhash64(F.to_json("row")))
     share = F.col("lot") / 2.0**64 + 0.5
     slice_by = F.floor(share * constant_array(slices)[F.col("length")])
-    return running_totals(drawn, ["length"], "lot", slice_by, {"rank": F.lit(1)})
+    return running_totals(pieces, ["length"], "lot", slice_by, {"rank": F.lit(1)})
 
 
 def _runs(patterns: list[Pattern]) -> Iterator[dict[str, int]]:
