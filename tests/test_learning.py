@@ -12,7 +12,7 @@ from tests.building import frame, sales
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tillhouse.learning import queries, recommendations
 from tillhouse.learning.forecast import category_forecast
-from tillhouse.learning.lapse import lapse_scores
+from tillhouse.learning.lapse import lapse_quality, lapse_scores
 from tillhouse.learning.queries import CUT_OFF, MODEL_QUALITY
 from tillhouse.learning.value_clusters import TRAITS, value_clusters
 from tillhouse.on_demand import OnDemand
@@ -94,6 +94,27 @@ def test_the_lapse_model_beats_a_constant_and_keeps_up_with_recency(spark, mediu
     }
 
 
+def test_the_lapse_model_beats_a_constant_on_two_months_of_history(spark, medium_dir):
+    lines = OnDemand(spark, medium_dir).sales().where("order_date >= '2023-11-01'")
+    error, constant_error, _ = lapse_quality(lapse_scores(lines, CUT_OFF)).first()
+    assert error < constant_error
+
+
+def test_the_forecast_repeats_a_sixfold_peak_of_one_category_but_not_a_typo(spark):
+    def price(category, year, month):
+        peak, typo = (category, month) == ("Fans", 2), (category, year, month) == ("TV", 2023, 3)
+        return 600 if peak else 1_000_000 if typo else 100
+
+    rows = [
+        {"category": name, "order_date": date(year, month, 9), "unit_price": price(name, year, month)}
+        for name in ("Fans", "TV")
+        for year in (2021, 2022, 2023)
+        for month in range(1, 13)
+    ]
+    forecast = [row[-1] for row in rows_of(category_forecast(sales(spark, rows), CUT_OFF, 3))]
+    assert forecast == pytest.approx([100, 600, 100, 100, 100, 100], rel=0.01)
+
+
 def test_the_forecast_beats_last_years_mean(spark, medium_dir, warehouse):
     found = queries.category_sales_forecast(spark, medium_dir, warehouse.path)
     assert_same_rows(found.drop("forecast_sales"), sql_rows(medium_dir, MONTHS_SQL))

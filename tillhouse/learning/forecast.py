@@ -1,4 +1,4 @@
-"""Monthly sales per category, forecast from each category's trend and the shop's seasons."""
+"""Monthly sales per category, forecast from each category's trend and seasons."""
 
 from datetime import date
 
@@ -13,9 +13,12 @@ from tillhouse.sources.scratch import materialize
 # A month counts half as much for the trend as one this many months later.
 HALF_LIFE_MONTHS = 12
 
-# No month counts for more than this multiple of its category's median: a mistyped quantity can
-# outweigh years of sales.
-OUTLIER_FACTOR = 4
+# A month keeps half of its residual if that is this many times what its season leads one to expect,
+# and ever less beyond. A mistyped quantity could otherwise outweigh years of sales.
+RESIDUAL_SCALE = 3
+
+# A category has a season of its own where it departs from the shop's by this many standard errors.
+OWN_SEASON_ERRORS = 3
 
 # Added to the variance of the months, this flattens a slope that rests on a short history.
 SLOPE_DAMPING = 12.0
@@ -35,17 +38,17 @@ def category_forecast(sales: DataFrame, first_month: date, months: int) -> DataF
             "offset", month_index("month_start") - month_index(start)
         )
     )
-    history = _gapless_history(monthly.where(F.col("offset") < 0))
+    history = materialize(_robust(_gapless_history(monthly.where(F.col("offset") < 0))))
     seasons = _seasonal_factors(history)
     ahead = (
-        _trends(history.join(seasons, "season", "left"))
+        _trends(history.join(seasons, ["category", "season"], "left"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .withColumn("season", F.pmod("offset", 12))
     )
     trend = F.col("level") + F.col("slope") * F.col("offset")
     in_season = trend * F.coalesce("factor", F.lit(1.0))
     return (
-        ahead.join(seasons, "season", "left")
+        ahead.join(seasons, ["category", "season"], "left")
         .join(monthly, ["category", "offset"], "left")
         .select(
             "category",
@@ -68,29 +71,62 @@ def forecast_quality(forecast: DataFrame) -> DataFrame:
 
 
 def _gapless_history(past: DataFrame) -> DataFrame:
-    """Each category's months since its first sale, those without sales too, outliers clipped."""
+    """Each category's months since its first sale, those without sales too, and its `usual` sales."""
     category = Window.partitionBy("category")
     next_sale = F.lead("offset", default=0).over(category.orderBy("offset"))
     sold = F.col("total_sales").cast("double")
-    limit = F.median(F.abs(sold)).over(category) * OUTLIER_FACTOR
-    spans = past.withColumns({"span": F.sequence("offset", next_sale - 1), "limit": limit})
+    usual = F.median(F.abs(sold)).over(category)
+    spans = past.withColumns({"span": F.sequence("offset", next_sale - 1), "usual": usual})
     has_sales = F.col("month") == F.col("offset")
     return spans.withColumn("month", F.explode("span")).select(
         "category",
+        "usual",
         F.col("month").alias("offset"),
         F.pmod("month", 12).alias("season"),
         F.when(has_sales, F.col("total_sales")).alias("total_sales"),
-        F.greatest(F.when(has_sales, F.least(sold, "limit")), F.lit(0.0)).alias("sales"),
+        F.greatest(F.when(has_sales, sold), F.lit(0.0)).alias("sales"),
     )
 
 
+def _robust(history: DataFrame) -> DataFrame:
+    """Give less weight to the part of a month's `sales` that its season does not explain.
+
+    The season is the lower median of the same calendar month, so a peak that recurs leaves no
+    residual however high it is.
+    """
+    same_month = Window.partitionBy("category", "season")
+    seasonal = F.percentile_approx("sales", 0.5).over(same_month)
+    expected, residual = F.col("expected"), F.col("sales") - F.col("expected")
+    weight = 1 / (1 + or_zero(ratio_or_null(residual, expected * RESIDUAL_SCALE)) ** 4)
+    judged = history.withColumn("expected", F.greatest("usual", seasonal))
+    return judged.withColumn("sales", F.least("sales", expected + weight * residual))
+
+
 def _seasonal_factors(history: DataFrame) -> DataFrame:
-    """Each calendar month's sales over the mean of its year, averaged over the complete years."""
+    """Per category and season, the month's sales over the mean of its year, in complete years.
+
+    That is the whole shop's factor, and as much of the category's own departure from it as stands
+    out from the differences between years.
+    """
+    year = F.floor(F.col("offset") / 12)
+
+    def relative(*keys: str) -> Column:
+        months = Window.partitionBy(*keys, year)
+        complete = F.count("*").over(months) == 12
+        return F.when(complete, ratio_or_null("sales", F.avg("sales").over(months)))
+
     shop = history.groupBy("offset", "season").agg(F.sum("sales").alias("sales"))
-    year = Window.partitionBy(F.floor(F.col("offset") / 12))
-    relative = ratio_or_null("sales", F.avg("sales").over(year))
-    months = shop.withColumn("factor", F.when(F.count("*").over(year) == 12, relative))
-    return months.groupBy("season").agg(F.avg("factor").alias("factor"))
+    common = shop.withColumn("common", relative()).groupBy("season").agg(F.avg("common").alias("common"))
+    own = history.withColumn("own", relative("category")).groupBy("category", "season")
+    own = own.agg(F.avg("own").alias("own"), ratio_or_null(F.variance("own"), F.count("own")).alias("noise"))
+    departure = F.col("own") - F.col("common")
+    noise = F.avg("noise").over(Window.partitionBy("category"))
+    credible = F.greatest(1 - ratio_or_null(OWN_SEASON_ERRORS**2 * noise, departure**2), F.lit(0.0))
+    factor = F.col("common") + or_zero(credible * departure)
+    categories = history.select("category").distinct()
+    seasons = categories.withColumn("season", F.explode(F.sequence(F.lit(0), F.lit(11))))
+    joined = seasons.join(common, "season").join(own, ["category", "season"], "left")
+    return joined.select("category", "season", factor.alias("factor"))
 
 
 def _trends(history: DataFrame) -> DataFrame:

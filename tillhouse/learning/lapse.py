@@ -2,40 +2,48 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio_or_null
+from tillhouse.learning.buying import BuyingModel
 from tillhouse.sources.scratch import materialize
 
 HORIZON_MONTHS = 6
 
-# The half-years to learn from, the better first, and how many months before the cut-off they start.
-TRAINING_PERIODS = {"same_season": 12, "just_before": HORIZON_MONTHS}
-
-# With fewer past examples of either outcome, a fitted model would be mostly noise.
-MIN_EXAMPLES = 10
+# For the fit, histories are pooled in so many steps per doubling of visits and of days. Even a
+# century of orders then gives fewer than 100,000 pools.
+STEPS_PER_DOUBLING = 3
 
 
 def lapse_scores(sales: DataFrame, cut_off: date) -> DataFrame:
     """Each customer known before `cut_off`, with the chance of no purchase in the half-year after.
 
-    The model learns from the same half-year one year earlier, because fewer customers lapse over
-    the holiday season; with less history, from the half-year just before the cut-off. `lapsed` is
-    what really happened. It is there to test the model, and nothing from the cut-off on reaches
-    `lapse_probability`.
+    One `BuyingModel` is fitted to all customers, whatever their number and the history's length.
+    `lapsed` is what really happened. It is there to test the model, and nothing from the cut-off on
+    reaches `lapse_probability`.
     """
+    horizon = F.datediff(F.add_months(F.lit(cut_off), HORIZON_MONTHS), F.lit(cut_off))
+    days_before = F.datediff(F.lit(cut_off), "order_date")
+    earlier = F.when(days_before > 0, days_before)
     visits = sales.select("cust_key", "order_date").dropna().distinct()
-    on_each_day = [
-        _standing(F.add_months(F.lit(cut_off), -months_back)).alias(name)
-        for name, months_back in {"current": 0, **TRAINING_PERIODS}.items()
-    ]
-    standings = materialize(visits.groupBy("cust_key").agg(*on_each_day))
-    probability = _learn(standings).alias("lapse_probability")
-    customers = _known_customers(standings, "current")
-    return customers.select("cust_key", "recency_days", "lapsed", probability)
+    histories = visits.groupBy("cust_key").agg(
+        (F.count(earlier) - 1).alias("repeats"),
+        F.min(earlier).alias("recency_days"),
+        F.max(earlier).alias("known_days"),
+        (F.count_if((days_before <= 0) & (-days_before < horizon)) == 0).alias("lapsed"),
+    )
+    customers = materialize(histories.where("repeats >= 0"))
+
+    repeats, recency, known = map(F.col, ("repeats", "recency_days", "known_days"))
+    active = known - recency
+    steps = [F.floor(F.log2(1 + value) * STEPS_PER_DOUBLING) for value in (repeats, active, recency)]
+    pooled = customers.groupBy(*steps).agg(*map(F.avg, (repeats, active, known)), F.count("*"))
+    pools = np.array([pool[len(steps) :] for pool in sorted(pooled.collect())], float).reshape(-1, 4)
+    history = float(pools[:, 2].max(initial=1))
+    probability = BuyingModel.fit(pools).no_visit(repeats, active, known, horizon, history)
+    return customers.select("cust_key", recency, "lapsed", probability.alias("lapse_probability"))
 
 
 def lapse_quality(scores: DataFrame) -> DataFrame:
@@ -56,52 +64,3 @@ def lapse_quality(scores: DataFrame) -> DataFrame:
         ratio_or_null(gone * stayed, (gone + stayed) ** 2).alias("constant_mean_squared_error"),
         ratio_or_null(F.sum("right_pairs"), gone * stayed).alias("area_under_roc"),
     )
-
-
-def _standing(day: Column) -> Column:
-    """Aggregate: a customer's history before a day, and whether they then stayed away."""
-    ordered = F.col("order_date")
-
-    def visits_between(from_month: int, to_month: int) -> Column:
-        start, end = F.add_months(day, from_month), F.add_months(day, to_month)
-        return F.count_if((ordered >= start) & (ordered < end))
-
-    earlier = F.when(ordered < day, ordered)
-    return F.struct(
-        F.datediff(day, F.max(earlier)).alias("recency_days"),
-        F.datediff(day, F.min(earlier)).alias("known_days"),
-        F.count(earlier).alias("visits"),
-        visits_between(-12, 0).alias("visits_last_year"),
-        visits_between(-3, 0).alias("visits_last_quarter"),
-        (visits_between(0, HORIZON_MONTHS) == 0).alias("lapsed"),
-    )
-
-
-def _known_customers(standings: DataFrame, period: str) -> DataFrame:
-    """Those who had bought before a period, with their `_standing` at its start as columns."""
-    return standings.select("cust_key", f"{period}.*").where("visits > 0")
-
-
-def _learn(standings: DataFrame) -> Column:
-    """The lapse probability as an expression over the columns of `_known_customers`."""
-    for period in TRAINING_PERIODS:
-        examples = _known_customers(standings, period)
-        outcomes = examples.agg(F.count_if("lapsed"), F.count_if(~F.col("lapsed"))).first()
-        if min(outcomes) >= MIN_EXAMPLES:
-            return _logistic_regression(examples)
-    # Nothing to learn from: the odds are even after a silence of two months.
-    return F.col("recency_days") / (F.col("recency_days") + 60)
-
-
-def _logistic_regression(examples: DataFrame) -> Column:
-    counts = ["recency_days", "known_days", "visits", "visits_last_year", "visits_last_quarter"]
-    visits_missed = F.col("recency_days") * F.col("visits") / F.col("known_days")
-    features = [*map(F.log1p, counts), F.log1p(visits_missed), F.sqrt("recency_days")]
-    labelled = examples.select(
-        array_to_vector(F.array(*features)).alias("features"),
-        F.col("lapsed").cast("double").alias("label"),
-    )
-    model = LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4).fit(labelled)
-    weights = model.coefficients.toArray().tolist()
-    log_odds = sum(feature * weight for feature, weight in zip(features, weights)) + model.intercept
-    return 1 / (1 + F.exp(-log_odds))
