@@ -36,12 +36,14 @@ RECORDS = [
     record("PROVIDER1", "Ida Quill", "changed@mail.example", created="2022-01-01"),
     record("PROVIDER2", "Ida Quil", "IQ77@post.example"),
     record("HOME1", "Ben Reed"),
-    record("HOME2", "Benn Reed"),
-    record("MOVED", "Ben Reed"),
+    record("HOME2", "Ben Reeed"),
+    record("MOVED", "Benn Reeed"),
     record("MAIDEN", "Eva Stone", None, "555-0103"),
     record("MARRIED", "Eva Brook-Stone", None, "555-0103"),
     record("SWAPPED", "Stone Eva", None, "555-0103"),
     record("SPOUSE", "Max Marsh", None, "555-0101"),
+    record("FATHER", "Mario Rossi", "mario@mail.example", "555-0104"),
+    record("DAUGHTER", "Maria Rossi", "maria@mail.example", "555-0104"),
     record("NAMESAKE1", "Ann Lake", "ann.lake@mail.example"),
     record("NAMESAKE2", "Ann Lake", "ann.lake@post.example"),
     record("NAMELESS1", "", None, "555-0101"),
@@ -82,7 +84,8 @@ def test_a_near_name_and_one_more_clue_make_a_match(matches):
 
 def test_households_namesakes_and_nameless_accounts_stay_apart(matches):
     alone = {key for key, match in matches.items() if match.accounts == 1}
-    assert alone == {"SPOUSE", "NAMESAKE1", "NAMESAKE2", "NAMELESS1", "NAMELESS2"}
+    relatives = {"SPOUSE", "FATHER", "DAUGHTER"}
+    assert alone == {*relatives, "NAMESAKE1", "NAMESAKE2", "NAMELESS1", "NAMELESS2"}
 
 
 def test_the_surviving_record_takes_the_latest_usable_value_of_each_detail(matches):
@@ -100,9 +103,8 @@ def test_signatures_find_the_people_that_comparing_all_pairs_finds(spark):
 
     def spellings(first, last):
         surname = last.replace("-", "")
-        name = first + surname
-        typos = {name[:cut] + name[cut + 1 :] for cut in range(len(name) + 1)}
-        return {*typos, surname + first, *(first + half for half in last.split("-"))}
+        typos = [surname[:cut] + surname[cut + 1 :] for cut in range(len(surname) + 1)]
+        return {(surname, first), *((first, form) for form in [*typos, *last.split("-")])}
 
     people = {key: {key} for key, *_ in drawn}
     for (one, *name, phone), (other, *other_name, other_phone) in combinations(drawn, 2):

@@ -10,6 +10,9 @@ for their order, or for half of a double-barrelled surname, and they also agree
 - address: street and postal code;
 - birth: birthdate and city.
 
+Relatives share a phone and an address, and may be called Mario and Maria. So on these two kinds of
+evidence the first names must be the same, and the typo can only be in the surname.
+
 No two records are ever compared. Each is turned into signatures, a piece of evidence together with
 a variant of the name, and accounts with an equal signature are linked.
 """
@@ -31,6 +34,7 @@ PLACEHOLDER_BIRTHDATE = date(1900, 1, 1)
 
 SURVIVING_DETAILS = ("first_name", "last_name", "email", "phone", "birthdate", "province")
 
+_HOUSEHOLD_EVIDENCE = ("phone", "address")
 _NAMES = ("first_name", "last_name")
 
 
@@ -100,14 +104,26 @@ def _signatures(evidence: DataFrame) -> DataFrame:
     evidence = materialize(evidence)
     holders = evidence.groupBy("clue").agg(values_differ("cust_key").alias("shared"))
     contested = lookup(evidence, holders.where("shared"), "clue", ["cust_key"], "left_semi")
-    first, last = _NAMES
-    halves = [(first, f"substring_index({last}, '-', {end})") for end in (1, -1)]
-    other_forms = [text.bare_letters(text.full_name(*form)) for form in [(last, first), *halves]]
-    variants = F.array_union(text.one_letter_less("name"), F.array_compact(F.array(*other_forms)))
+    first, last = map(F.col, _NAMES)
+    halves = [F.substring_index(last, "-", end) for end in (1, -1)]
+    other_forms = [(last, first), *((first, half) for half in halves)]
+
+    def spelling(gap: str, *names: Column) -> Column:
+        return F.nullif(F.concat_ws(gap, *map(text.bare_letters, names)), F.lit(""))
+
+    def variants(typos: Column, gap: str) -> Column:
+        others = F.array(*(spelling(gap, *form) for form in other_forms))
+        return F.array_compact(F.array_union(F.coalesce(typos, F.array()), others))
+
+    names = {"name": spelling("", first, last), "given": spelling("", first)}
+    in_surname = F.transform(text.one_letter_less("surname"), lambda s: F.concat_ws("+", "given", s))
+    allowed = F.when(F.col("kind").isin(*_HOUSEHOLD_EVIDENCE), variants(in_surname, "+")).otherwise(
+        variants(text.one_letter_less("name"), "")
+    )
     spelled = (
         contested.distinct()
-        .withColumn("name", text.bare_letters(text.full_name(first, last)))
-        .withColumn("variant", F.explode(variants))
+        .withColumns({**names, "surname": spelling("", last)})
+        .withColumn("variant", F.explode(allowed))
     )
     signature = F.concat_ws(" ", "variant", "clue").alias("signature")
     return materialize(spelled.select("cust_key", "kind", signature))
