@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.on_demand import OnDemand
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.extracts import stream_table
-from tillhouse.streaming import customers, ingest, sales
+from tillhouse.streaming import customers, ingest, orders, sales
 
 
 def stream_export_ingest(
@@ -79,5 +79,5 @@ def stream_order_totals(spark: SparkSession, data_dir: str, target: str | None =
     """
     silver = Warehouse.at(spark, target).silver
     lines = stream_table(spark, data_dir, "crm_sales_delta")
-    sales.track_order_totals(lines, silver).awaitTermination()
-    return sales.ORDER_TOTALS.read(silver.current())
+    orders.track_order_totals(lines, silver).awaitTermination()
+    return orders.ORDER_TOTALS.read(silver.current())

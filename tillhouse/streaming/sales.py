@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import day_of
-from tillhouse.functions.money import SALES, or_zero, total
-from tillhouse.operators.latest import greatest_per_key
+from tillhouse.functions.money import total
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.gold import sales_analytics
 from tillhouse.plans.star import LINE_SPREAD, order_lines
 from tillhouse.reports.measures import summarise
 from tillhouse.sources.layers import Draft, Layer
-from tillhouse.streaming.sinks import KeyedTable, start_stream
+from tillhouse.streaming.sinks import start_stream
 
 ENRICHED_SALES = "sales_analytics"
 DAILY_SALES = "daily_channel_sales"
-ORDER_EXPORTS = KeyedTable("order_exports", ["ord_id", "exported_at"])
-ORDER_TOTALS = KeyedTable("order_totals", ["ord_id"])
 
 
 def enrich_sales(crm_lines: DataFrame, gold: Layer, every: str | None = None) -> StreamingQuery:
-    """Append arriving lines to the gold sales, with the attributes of the published dimensions."""
+    """Append arriving lines to the gold sales, with the attributes of the published dimensions.
+
+    They stay until a merge brings their order, or a full load replaces everything.
+    """
 
     def write(draft: Draft, batch: DataFrame) -> None:
         dimensions = draft.read("dim_customer_info"), draft.read("dim_product_info")
@@ -59,33 +59,3 @@ def track_daily_sales(
     # The optimizer cannot see into `write`, so the columns that it does not need are dropped here.
     lines = order_lines(crm_lines).drop("order_id", "order_number", "customer_id")
     return start_stream(lines, gold, DAILY_SALES, write, every=every)
-
-
-def track_order_totals(
-    delta_lines: DataFrame, silver: Layer, every: str | None = None
-) -> StreamingQuery:
-    """Keep each order's lines, units and value as its latest export states them.
-
-    The stream adds up each export of an order by itself, so the rows of one may come in different
-    batches, and a straggler from an older one never reaches the current totals.
-    """
-    exports = (
-        delta_lines.where(F.col("ord_id").isNotNull())
-        .groupBy(*ORDER_EXPORTS.keys)
-        .agg(
-            F.count("*").alias("line_count"),
-            or_zero(F.sum("qty")).alias("units"),
-            SALES.total().alias("order_value"),
-        )
-    )
-    figures = ["line_count", "units", "order_value"]
-
-    def write(draft: Draft, changed: DataFrame) -> None:
-        touched = ORDER_EXPORTS.upsert(draft, changed)
-        their_exports = ORDER_EXPORTS.read(draft).join(touched, "ord_id", "left_semi")
-        latest = greatest_per_key(
-            their_exports, ["ord_id"], [["exported_at", *figures]], exports_seen=F.count("*")
-        )
-        ORDER_TOTALS.upsert(draft, latest.select("ord_id", "exported_at", "exports_seen", *figures))
-
-    return start_stream(exports, silver, ORDER_TOTALS.name, write, "update", every)

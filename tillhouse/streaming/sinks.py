@@ -61,14 +61,12 @@ class KeyedTable:
     name: str
     keys: Sequence[str]
 
-    def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        """Make `rows`, at most one per key, the current ones; returns their keys as stored."""
+    def upsert(self, draft: Draft, rows: DataFrame) -> None:
+        """Make `rows`, at most one per key, the current ones."""
         draft.append(self.name, rows.withColumn("_release", F.lit(draft.number)))
-        written = draft.read(self.name).where(F.col("_release") == draft.number)
         # This comes before the layer would merge small folders, which would mix up their order.
         if len(draft.paths(self.name)) >= MAX_APPENDED_FOLDERS:
             draft.replace(self.name, self._current(draft))
-        return written.select(*self.keys)
 
     def read(self, release: Release) -> DataFrame:
         """The current row of each key."""
