@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import combinations
 from math import prod
 from random import Random
@@ -9,7 +10,7 @@ from tests.building import sales, table
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tillhouse.analysis import queries
 from tillhouse.analysis.bundles import frequent_bundles
-from tillhouse.analysis.estimates import PERCENTILES
+from tillhouse.analysis.estimates import PERCENTILES, order_value_percentiles
 from tillhouse.analysis.growth import growth_bridge
 from tillhouse.quality.queries import approx_source_profile
 from tillhouse.reports.calendars import order_calendar
@@ -112,3 +113,9 @@ def test_the_profile_covers_every_raw_column(spark, data_dir):
         for column, values in zip(schema.names, zip(*sql_rows(data_dir, f"SELECT * FROM {name}")))
     }
     assert {row[:2]: row[2:] for row in rows_of(approx_source_profile(spark, data_dir))} == expected
+
+
+def test_a_huge_order_value_comes_back_to_the_cent(spark):
+    order = {"order_id": 1, "qty": 1_999_999_999, "unit_price": "99999999.99"}
+    (found,) = order_value_percentiles(sales(spark, [order])).collect()
+    assert found[-3:] == (order["qty"] * Decimal(order["unit_price"]),) * 3

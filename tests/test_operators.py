@@ -193,7 +193,7 @@ def test_a_shared_value_gives_one_edge_per_holder(spark):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_itemsets_from_several_shares_equal_a_count_of_all_subsets(spark):
+def test_itemsets_equal_a_count_of_all_subsets(spark):
     random = Random(17)
     baskets = [sorted(set(random.choices(range(12), range(12, 0, -1), k=5))) for _ in range(1500)]
     counts = Counter(s for items in baskets for n in range(2, 6) for s in combinations(items, n))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sketches import distinct_sketch
+from tillhouse.operators.lookup import lookup
 from tillhouse.reports.measures import summarise
+from tillhouse.sources.scratch import materialize
 
 MONTHLY_SKETCHES = "monthly_province_sketches"
 
@@ -56,12 +58,24 @@ def rollup_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_percentiles(sales: DataFrame) -> DataFrame:
-    """Per year and channel: the orders, and their estimated median and upper percentiles."""
+    """Per year and channel: the orders, and their estimated median and upper percentiles.
+
+    The sketch works in doubles, so each estimate is traced back to an order's exact value.
+    """
     group = ["order_year", "order_channel"]
     identified = sales.where(F.col("order_id").isNotNull())
     orders = summarise(identified, [*group, "order_id"], ["total_sales"])
-    values = F.percentile_approx("total_sales", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return orders.groupBy(*group).agg(
-        F.count("*").alias("order_count"),
-        *(values[index].alias(name) for index, name in enumerate(PERCENTILES)),
+    orders = materialize(orders.select(F.struct(*group).alias("group"), "total_sales"))
+    exact, rounded = F.col("total_sales"), F.col("total_sales").cast("double")
+    sketched = F.percentile_approx(rounded, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    estimates = materialize(orders.groupBy("group").agg(sketched.alias("estimates")))
+    traced = [
+        F.min(F.when(rounded == F.col("estimates")[index], exact)).alias(name)
+        for index, name in enumerate(PERCENTILES)
+    ]
+    return (
+        lookup(orders, estimates, "group", ["total_sales"])
+        .groupBy("group")
+        .agg(F.count("*").alias("order_count"), *traced)
+        .select("group.*", "order_count", *PERCENTILES)
     )

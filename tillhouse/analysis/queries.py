@@ -39,7 +39,8 @@ def net_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     kept.
     """
     derived = OnDemand(spark, data_dir)
-    return fulfilment.net_sales(derived.table("crm_sales_details"), derived.dim_product)
+    as_in_gold = derived.repeated(derived.table("crm_sales_details"), "cust_id")
+    return fulfilment.net_sales(as_in_gold, derived.dim_product)
 
 
 def monthly_shipping_punctuality(

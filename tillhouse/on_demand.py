@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.functions.dates import day_of
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.sizing import worth_broadcasting
 from tillhouse.plans import gold, star
 from tillhouse.plans.star import LINE_SPREAD
 from tillhouse.reports.filters import EVERYTHING, Selection
@@ -73,6 +72,11 @@ class OnDemand:
             self._tables[name] = read_table(self._spark, self._data_dir, name)
         return self._tables[name]
 
+    def with_stored_dimensions(self) -> Self:
+        """Compute both dimensions now, for a job that will read them many times."""
+        self.dim_customer, self.dim_product = map(materialize, (self.dim_customer, self.dim_product))
+        return self
+
     def sales(self) -> DataFrame:
         """The gold sales lines with all their columns."""
         return gold.sales_analytics(self.order_lines, self.dim_customer_info, self.dim_product_info)
@@ -90,19 +94,19 @@ class OnDemand:
         return lookup(lines, self.dim_product_info, "prd_key", LINE_SPREAD)
 
     def sales_without_customers(self) -> DataFrame:
-        """The gold sales lines without the customer's columns.
+        """The gold sales lines without the customer's columns."""
+        return self.repeated(self.product_lines(), "customer_id").drop("customer_id")
+
+    def repeated(self, lines: DataFrame, id_column: str) -> DataFrame:
+        """Each line as often as gold has it: once for each key that shares its customer's id.
 
-        All that customers do to the other columns is repeat the lines of an id that several keys
-        share. Such ids are few as a rule, so the lines are not shuffled.
+        Such ids are few as a rule, so only they are joined to the lines.
         """
         customers = star.latest_customer_records(self.table("crm_cust_info"))
         keys_per_id = customers.groupBy("customer_id").count()
         shared = keys_per_id.where("customer_id IS NOT NULL AND count > 1")
-        repeats = shared.selectExpr("customer_id", "explode(sequence(1, count)) AS copy")
-        if not worth_broadcasting(repeats, self.order_lines):
-            repeats = materialize(repeats)
-        repeated = lookup(self.product_lines(), repeats, "customer_id", LINE_SPREAD)
-        return repeated.drop("customer_id", "copy")
+        repeats = shared.selectExpr(f"customer_id AS {id_column}", "explode(sequence(1, count))")
+        return lookup(lines, repeats, id_column, LINE_SPREAD).select(*lines.columns)
 
     def sales_per_customer(self, *by: str) -> DataFrame:
         """The `partial_sums` of the lines per customer and `by`, with the customer's columns.

@@ -1,54 +1,43 @@
 """Frequent itemsets, grown one item at a time by joins and aggregates.
 
 Spark's FPGrowth keeps a tree of all baskets that share an item in the memory of one task, and a
-single basket with a few thousand items overflows its stack. Here no task holds more than a fixed
-number of baskets, and the pairs within a basket are never listed:
-
-1. The baskets are dealt into n equal shares. A pair that is frequent overall reaches an n-th of
-   the threshold in at least one share, so each share nominates the pairs that do (Savasere,
-   Omiecinski and Navathe, VLDB 1995).
-2. Within a basket, a set grows only by items that were nominated with each of its members. The
-   sets are counted exactly over all baskets, and only the frequent ones grow further.
+single basket with a few thousand items overflows its stack. Here each basket is split by item, and
+the pieces are shuffled, so even one huge basket is shared among tasks. Pairs are counted from the
+pieces with partial aggregation. After that a set grows only by items that make a frequent pair with
+each of its members, and only the frequent sets grow further.
 """
 
-from math import ceil
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.stacking import stack
-from tillhouse.sources.scratch import materialize
-
-# A share is just large enough for a borderline pair to occur this often in it. In smaller ones,
-# chance would nominate many rare pairs.
-OCCURRENCES_PER_SHARE = 16
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 
 def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Every `itemset` of two or more items in at least `min_baskets` baskets, with its `baskets`.
 
-    The input has a `basket` id and its distinct `items`, which are numbered from 0. The work is
-    least if commoner items have smaller numbers.
+    The input has each basket's distinct `items`, which are integers. The work is least if commoner
+    items have smaller numbers.
     """
-    baskets = materialize(baskets.where(F.size("items") > 1))
-    partners = materialize(_nominated_partners(baskets, min_baskets))
-    empty_sets = baskets.select(
-        F.array().cast("array<int>").alias("itemset"),
-        F.col("items").alias("extensions"),
-        F.lit(1).alias("baskets"),
-    )
-    growing, found = _extend(empty_sets, partners), []
-    while True:
-        grown = materialize(_extend(growing, partners))
-        frequent = _baskets_per(grown, "itemset").where(F.col("baskets") >= min_baskets)
-        found.append(frequent)
-        extensible = grown.where(F.size("extensions") > 0)
-        if extensible.isEmpty():
-            return stack(found)
-        growing = lookup(extensible, frequent, "itemset", ["extensions"], "left_semi")
+    with scratch_folder(baskets.sparkSession, "itemsets") as scratch:
+        singles = materialize(_split_by_item(baskets), scratch)
+        partners = materialize(_frequent_partners(singles, min_baskets), scratch)
+        growing = lookup(singles, partners, "item", ["extensions"], "inner").select(
+            F.array("item").alias("itemset"),
+            F.array_intersect("partners", "extensions").alias("extensions"),
+            "baskets",
+        )
+        found = []
+        while True:
+            grown = materialize(_extend(growing, partners), scratch)
+            frequent = _baskets_per(grown, "itemset").where(F.col("baskets") >= min_baskets)
+            found.append(frequent)
+            extensible = grown.where(F.size("extensions") > 0)
+            if extensible.isEmpty():
+                return materialize(stack(found))
+            growing = lookup(extensible, frequent, "itemset", ["extensions"], "left_semi")
 
 
 def _extend(sets: DataFrame, partners: DataFrame) -> DataFrame:
@@ -69,25 +58,16 @@ def _baskets_per(sets: DataFrame, *columns: str) -> DataFrame:
     return sets.groupBy(*columns).agg(F.sum("baskets").alias("baskets"))
 
 
-def _nominated_partners(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """Each `item` with the smaller items that any share finds often enough in its company."""
-    shares = max(1, min_baskets // OCCURRENCES_PER_SHARE)
-    often_enough = ceil(min_baskets / shares)
+def _split_by_item(baskets: DataFrame) -> DataFrame:
+    """Each `item` of a basket with the basket's smaller items as its `extensions`."""
+    in_order = baskets.select(F.sort_array("items").alias("items"))
+    pieces = in_order.select("items", F.posexplode("items").alias("smaller", "item"))
+    extensions = F.slice("items", 1, F.col("smaller")).alias("extensions")
+    return pieces.where("smaller > 0").groupBy("item", extensions).agg(F.count("*").alias("baskets"))
 
-    def nominate(share: pa.Table) -> pa.Table:
-        contents = share["items"].combine_chunks()
-        held = pa.table({"item": contents.flatten(), "holder": contents.value_parent_indices()})
-        items = held.group_by("item", use_threads=False).aggregate([("holder", "list")])
-        partners = []
-        for item, holders in zip(items["item"].to_pylist(), items["holder_list"]):
-            company = np.bincount(contents.take(holders.values).flatten())
-            partners.append(np.flatnonzero(company[:item] >= often_enough).tolist())
-        return items.select(["item"]).append_column("partners", pa.array(partners, contents.type))
 
-    dealt = baskets.select(F.pmod(F.xxhash64("basket"), shares).alias("share"), "items")
-    nominations = dealt.groupBy("share").applyInArrow(nominate, "item int, partners array<int>")
-    return (
-        nominations.select("item", F.explode("partners").alias("partner"))
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_set("partner")).alias("partners"))
-    )
+def _frequent_partners(singles: DataFrame, min_baskets: int) -> DataFrame:
+    """Each `item` with the smaller items that are in its company often enough."""
+    pairs = _baskets_per(singles.withColumn("partner", F.explode("extensions")), "item", "partner")
+    frequent = pairs.where(F.col("baskets") >= min_baskets)
+    return frequent.groupBy("item").agg(F.sort_array(F.collect_list("partner")).alias("partners"))
