@@ -9,7 +9,8 @@ tasks. A second, small aggregate then counts the visits. For orders and customer
     2021  2      -         5        ->    2021  2       1          35
     2021  -      A         35
 
-Unlike with `count_distinct`, the sums need no copy of the rows for themselves.
+Unlike with `count_distinct`, the sums need no copy of the rows for themselves. Nor do the levels of
+a cube: only the finest visits are made from the rows, and the coarser ones from those.
 
 Integers are counted 64 at a time: their visit holds one bit for each of 64 neighbouring values.
 For ids that are handed out in sequence, such as order ids, this leaves far fewer rows to shuffle.
@@ -20,7 +21,7 @@ from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -88,21 +89,49 @@ def _contributions(
     integers = [name for name in counted if isinstance(rows.schema[name].dataType, IntegralType)]
     columns = [*keys, *map(_value_of, counted)]
     sources = [_sets_to_read(grouping, groupings, sums) for grouping in groupings]
-    grouping_sets = dict.fromkeys(by for source in sources for by in source.values())
-
-    visits = (
-        rows.selectExpr(*keys, *_visit_inputs(sums, counted, integers))
-        .groupingSets([list(by) for by in grouping_sets], *columns)
-        .agg(
-            F.expr("grouping_id() AS _set"),
-            *(F.expr(f"sum({name}) AS {name}") for name in sums),
-            *(F.expr(f"{_values_in_visit(counts[name], integers)} AS {name}") for name in counts),
-        )
+    grouping_sets = list(dict.fromkeys(by for source in sources for by in source.values()))
+
+    inputs = rows.selectExpr(*keys, *_visit_inputs(sums, counted, integers))
+    merges = dict.fromkeys(sums, "sum") | dict.fromkeys(map(_bits_of, integers), "bit_or")
+    grouped, set_id = _grouped_by_sets(inputs, grouping_sets, columns, merges)
+    visits = grouped.agg(
+        F.expr(f"{set_id} AS _set"),
+        *(F.expr(f"sum({name}) AS {name}") for name in sums),
+        *(F.expr(f"{_values_in_visit(counts[name], integers)} AS {name}") for name in counts),
     )
     set_ids = [{name: _grouping_id(by, columns) for name, by in own.items()} for own in sources]
     return _hand_to_groupings(visits, list(groupings), set_ids)
 
 
+def _grouped_by_sets(
+    inputs: DataFrame, sets: Sequence[Keys], columns: Sequence[str], merges: Mapping[str, str]
+) -> tuple[GroupedData, str]:
+    """The inputs grouped by each of the sets, and SQL for the `_grouping_id` of a group's set.
+
+    Where that saves more than one copy of each row, the coarser sets are rolled up from the finest
+    ones. `merges` names the function that combines each input on the way.
+    """
+    finest = [by for by in sets if not any(set(by) < set(other) for other in sets)]
+    if len(sets) - len(finest) < 2:
+        return inputs.groupingSets([list(by) for by in sets], *columns), "grouping_id()"
+
+    fine = inputs.groupingSets([list(by) for by in finest], *columns).agg(
+        F.expr("grouping_id() AS _fine"),
+        *(F.expr(f"{merge}({name}) AS {name}") for name, merge in merges.items()),
+    )
+    feeds = defaultdict(list)
+    for by in sets:
+        source = next(other for other in finest if set(by) <= set(other))
+        feeds[_grouping_id(source, columns)].append(_grouping_id(by, columns))
+    cases = " ".join(f"WHEN {source} THEN array({_listed(fed)})" for source, fed in feeds.items())
+    kept = [
+        f"if((_coarse & {1 << bit}) = 0, {column}, NULL) AS {column}"
+        for bit, column in enumerate(reversed(columns))
+    ]
+    coarse = fine.selectExpr("*", f"explode(CASE _fine {cases} END) AS _coarse")
+    return coarse.selectExpr("_coarse", *kept, *merges).groupBy("_coarse", *columns), "_coarse"
+
+
 def _hand_to_groupings(
     visits: DataFrame, groupings: Sequence[Keys], set_ids: Sequence[Mapping[str, int]]
 ) -> DataFrame:
