@@ -104,3 +104,18 @@ def test_a_long_archived_export_is_restored_in_parts_that_count_as_one(spark, wa
     assert load(warehouse, folder) == {"long.csv": (101, 1, 100, "loaded")}
     expected = [(key, None, "long.csv") for key in keys]
     assert_same_rows(warehouse.bronze.read("erp_cust_info"), expected)
+
+
+def test_files_that_give_no_lines_are_reported_and_cannot_empty_a_table(warehouse, exports):
+    (exports / "erp/old").mkdir()
+    (exports / "erp_cust_info_1.csv").touch()
+    with pytest.raises(StepFailedError, match="holds no export"):
+        load(warehouse, exports)
+    for name in ("erp_cust_info_2.CSV", "erp_cust_info.txt", "erp/old/erp_cust_info.csv"):
+        (exports / name).write_text(f"{HEADER}K1,2000-01-01")
+    assert load(warehouse, exports) == {
+        "erp_cust_info_1.csv": (0, 0, 0, "empty"),
+        "erp_cust_info_2.CSV": (1, 0, 1, "loaded"),
+        "erp_cust_info.txt": (0, 0, 0, "skipped"),
+        "erp/old/erp_cust_info.csv": (0, 0, 0, "skipped"),
+    }

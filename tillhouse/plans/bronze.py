@@ -1,5 +1,6 @@
 """Bronze: the five raw tables, typed but otherwise exactly as the sources exported them."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -10,15 +11,18 @@ from pyspark.sql import functions as F
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.run_log import RunLog, table_loads
-from tillhouse.sources.csv_exports import EXPORT_KEY, parse_lines, read_lines
-from tillhouse.sources.extracts import Sources
+from tillhouse.sources.csv_exports import EXPORT_KEY, parse_lines, read_lines, unread_files
+from tillhouse.sources.extracts import Sources, local_table
 from tillhouse.sources.layers import Draft, Layer
+from tillhouse.sources.schemas import TEXT, schema_of
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 LAYER = "bronze"
 QUARANTINE = "rejected_lines"
 FILE_REPORT = "loaded_files"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CsvExports:
@@ -61,7 +65,8 @@ def load_exports(bronze: Layer, exports: CsvExports, log: RunLog) -> DataFrame:
             table: good.where(F.col("source_table") == table).select(f"{table}.*", "file_name")
             for table in exports.tables
         }
-        findings = {QUARANTINE: _rejected_lines(lines, files), FILE_REPORT: _file_report(files)}
+        report = stack([_file_report(files), _unread_files(spark, exports)]).fillna(0)
+        findings = {QUARANTINE: _rejected_lines(lines, files), FILE_REPORT: report}
         records = {
             f"record_{name}": partial(_replace_findings, draft, name, rows, exports.tables)
             for name, rows in findings.items()
@@ -124,6 +129,13 @@ def _file_report(files: DataFrame) -> DataFrame:
     )
 
 
+def _unread_files(spark: SparkSession, exports: CsvExports) -> DataFrame:
+    unread = unread_files(spark, exports.folder, exports.tables)
+    for file in unread:
+        logger.warning("%s/%s is %s", exports.folder, file["file_name"], file["status"])
+    return local_table(spark, unread, schema_of(source_table=TEXT, file_name=TEXT, status=TEXT))
+
+
 def _replace_findings(draft: Draft, name: str, rows: DataFrame, tables: Sequence[str]) -> None:
     """Replace what is on record about some source tables, and keep what is about the others."""
     if name in draft.tables:

@@ -13,6 +13,8 @@ An export folder may hold, for each source table,
 An *archive* holds the same text as a table: source_table, file_name, line_no and raw_line.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ _FILE_LINES = schema_of(file_name=TEXT, path=TEXT, in_first_block=FLAG, raw_line
 def read_lines(spark: SparkSession, folder: str, table: str, required: bool = True) -> DataFrame:
     """Every line of a table's files, headers included, in file order within each task.
 
-    Raises FileNotFoundError if a `required` table has no file.
+    Raises FileNotFoundError if a `required` table has no file, or only files of zero bytes.
     """
     exports = Folder(spark, folder)
     reader = spark.read.option("lineSep", "\n")
@@ -65,8 +67,8 @@ def read_lines(spark: SparkSession, folder: str, table: str, required: bool = Tr
         F.col("value").alias("raw_line"),
     ]
     found = []
-    name = f"{table}*.csv{{,.gz,.bz2,.zst}}"
-    plain = [f"{exports.path}/{glob}" for glob in (name, f"*/{name}") if exports.matches(glob)]
+    filled = (glob for glob in _export_globs(table) if any(exports.file_sizes(glob).values()))
+    plain = [f"{exports.path}/{glob}" for glob in filled]
     if plain:
         found.append(reader.text(plain).select("_metadata.file_name", *line))
     if exports.matches(f"source_table={table}/file_name=*"):
@@ -78,6 +80,31 @@ def read_lines(spark: SparkSession, folder: str, table: str, required: bool = Tr
     return stack(found) if found else local_table(spark, [], _FILE_LINES)
 
 
+def unread_files(spark: SparkSession, folder: str, tables: Sequence[str]) -> list[dict[str, str]]:
+    """The files named after a table from which `read_lines` gets nothing, each with a `status`.
+
+    One is `empty` if it has not even a header, and `skipped` if it is no CSV file or lies too deep.
+    """
+    exports, sizes, level = Folder(spark, folder), {}, ""
+    while exports.matches(f"{level}*"):
+        sizes |= exports.file_sizes(f"{level}{{{','.join(tables)}}}*")
+        level += "*/"
+    unread = []
+    for table in tables:
+        named = [name for name in sizes if name.rpartition("/")[2].startswith(table)]
+        read = named and {name for glob in _export_globs(table) for name in exports.names(glob)}
+        for name in named:
+            if name not in read or not sizes[name]:
+                status = "empty" if name in read else "skipped"
+                unread.append({"source_table": table, "file_name": name, "status": status})
+    return unread
+
+
+def _export_globs(table: str) -> tuple[str, str]:
+    name = f"{table}*.[cC][sS][vV]{{,.gz,.bz2,.zst}}"
+    return name, f"*/{name}"
+
+
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     """Check each `raw_line` against a table's schema; the other columns pass through.
 

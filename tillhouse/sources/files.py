@@ -15,6 +15,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, however its path is spelled."""
+        return self._fs.makeQualified(self._root).toString()
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._root)
@@ -33,6 +38,12 @@ class Folder:
         paths = (status.getPath().toString() for status in self._glob(pattern))
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a glob pattern."""
+        depth = pattern.count("/") + 1
+        files = (status for status in self._glob(pattern) if status.isFile())
+        return {"/".join(f.getPath().toString().split("/")[-depth:]): f.getLen() for f in files}
+
     def last_name(self, pattern: str) -> str | None:
         """The last component of the greatest of `names`, without fetching the others."""
         in_order = self._glob(pattern)
@@ -59,6 +70,13 @@ class Folder:
             self._fs.delete(self._resolve(pending), False)
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken; its parents are made if need be."""
+        target = self._resolve(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._resolve(name), target):
+            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -86,6 +104,14 @@ class OwnFolder(Folder):
         """Delete the folder with all that was written into it."""
         self._fs.delete(self._root, True)
 
+    def free(self, name: str = "") -> int:
+        """Delete a folder within this one, or without a name all of it; returns the bytes freed."""
+        if not self.exists(name):
+            return 0
+        size = self._fs.getContentSummary(self._resolve(name)).getLength()
+        self._fs.delete(self._resolve(name), True)
+        return size
+
     def remove_on_exit(self) -> None:
         """Create the folder and have it deleted when the application ends."""
         self.create()
