@@ -61,12 +61,12 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _shared_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _shared_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -77,3 +77,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return data_folder(tmp_path_factory.mktemp("empty"), dict.fromkeys(INPUT_SCHEMAS, ()))
+
+
+def _shared_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))

@@ -71,7 +71,7 @@ def test_status_and_export_say_what_is_stored(run, loaded, tmp_path, capsys):
     assert run("status", loaded) == 0
     assert "fact_orders" in capsys.readouterr().out
     assert run("export", loaded, tmp_path) == 0
-    assert f"order_calendar {tmp_path}/order_calendar/" in capsys.readouterr().out
+    assert f"order_calendar {tmp_path}/order_calendar\n" in capsys.readouterr().out
 
 
 def test_a_failed_load_names_its_step(run, tmp_path, capsys):
@@ -99,6 +99,21 @@ def test_merged_deltas_reach_the_reports(run, answer, tmp_path):
     assert rows_of(answer("report", target, "--measures", "total_orders")[1]) == [(3,)]
 
 
+def test_an_audit_names_the_damage_and_passes_after_a_rebuild(spark, run, tmp_path, capsys):
+    target = tmp_path / "warehouse"
+    assert run("load", target, "--parquet", data_folder(tmp_path, CLEAN)) == run("audit", target) == 0
+    silver = Warehouse(spark, target).silver
+    silver.replace("dim_customer", silver.read("dim_customer").limit(1))
+    assert run("audit", target) == 1
+    assert "changed since the last run: silver_customers\n" in capsys.readouterr().err
+    assert run("rebuild", target) == run("audit", target) == 0
+
+
+def test_a_named_report_is_answered_from_stored_gold(answer, loaded):
+    _, provinces = answer("show", loaded, "sales_by_province")
+    assert rows_of(provinces) == [(2021, "NO", 20, 1), (2022, "SO", 30, 1)]
+
+
 def test_a_named_query(answer, tmp_path):
     _, provinces = answer("query", "sales_by_province", data_folder(tmp_path, CLEAN))
     assert rows_of(provinces) == [(2021, "NO", 20, 1), (2022, "SO", 30, 1)]

@@ -3,17 +3,20 @@ from datetime import date, datetime
 import pytest
 
 from tests.building import data_folder, sources, table
-from tests.comparing import assert_same_rows, database, expected_inventory, rows_of
-from tests.shop import CLEAN, customer, line
+from tests.comparing import assert_same_rows, database, expected_inventory, rows_of, sql_rows
+from tests.shop import AS_OF, CLEAN, customer, line
 from tillhouse.incremental import orphans
-from tillhouse.incremental.customers import upsert_customers
+from tillhouse.incremental.dimensions import upsert_customers
 from tillhouse.incremental.history import CUSTOMER_HISTORY, record_versions
 from tillhouse.incremental.monthly_sales import MONTHLY_SALES, refresh_monthly_sales
+from tillhouse.incremental.nightly import merge_deltas, merge_products
 from tillhouse.incremental.orders import merge_orders
-from tillhouse.incremental.queries import warehouse_nightly_merge
+from tillhouse.incremental.queries import late_customer_repair, warehouse_nightly_merge
 from tillhouse.plans.quarantine import CUSTOMER_QUARANTINE, ORDER_QUARANTINE
 from tillhouse.plans.silver import CUSTOMERS, PRODUCTS, load_dimension, load_facts
 from tillhouse.plans.star import latest_customer_records
+from tillhouse.quality.gate import check_warehouse
+from tillhouse.streaming.queries import stream_sales_enrichment
 
 MONDAY, TUESDAY = {"exported_at": "2024-09-02"}, {"exported_at": "2024-09-03"}
 
@@ -30,7 +33,8 @@ def merge(spark, warehouse, raw):
     dimensions = CUSTOMERS.rows(raw), PRODUCTS.rows(raw)
 
     def merge_lines(*lines):
-        return merge_orders(warehouse.silver, table(spark, "crm_sales_delta", lines), *dimensions)
+        delta = table(spark, "crm_sales_delta", lines)
+        return merge_orders(warehouse.silver, delta, *dimensions).months
 
     return merge_lines
 
@@ -57,7 +61,7 @@ def test_stale_and_repeated_customer_records_change_nothing(spark, warehouse, ra
 
 
 def test_an_older_or_repeated_export_does_not_undo_a_later_one(warehouse, merge):
-    untouched = warehouse.silver.current().paths("fact_orders", [2022])
+    untouched = warehouse.silver.current().paths("fact_orders", [202203])
     later = [*[line(1, 1, "2023-05-05", qty=7, **TUESDAY)] * 2, line(None, 1, None, **TUESDAY)]
     assert merge(*later) == [202103, 202305]
     assert merge(line(1, 1, "2021-03-01", qty=5, **MONDAY), *later) == []
@@ -65,7 +69,7 @@ def test_an_older_or_repeated_export_does_not_undo_a_later_one(warehouse, merge)
 
     silver = warehouse.silver.current()
     assert rows_of(silver.read("fact_orders").select("order_id", "qty")) == [(1, 7), (1, 7), (2, 3)]
-    assert silver.paths("fact_orders", [2022]) == untouched
+    assert silver.paths("fact_orders", [202203]) == untouched
     assert silver.read(ORDER_QUARANTINE).count() == 1
 
 
@@ -114,21 +118,75 @@ def test_each_orphan_is_repaired_once_when_its_customer_arrives(spark, warehouse
     assert rows_of(warehouse.silver.read(orphans.WAITING_LINES).select("cust_id")) == [(4,)]
 
 
-def test_a_nightly_merge_gives_the_totals_of_a_full_load(spark, warehouse, tmp_path):
-    new_customer = customer("C", 3, "2024-09-01", "Cove")
-    orders = [line(2, 2, "2022-03-01", qty=9), line(3, 3, "2024-09-01"), line(4, 99, None)]
-    deltas = {
-        "crm_cust_delta": [new_customer | MONDAY] * 2,
+def test_a_repeated_repair_stores_each_line_once(spark, warehouse, tmp_path):
+    late = {"crm_sales_details": [line(1, 7, None)], "crm_cust_delta": [customer("L", 7, None)]}
+    data_dir = data_folder(tmp_path / "data", CLEAN | late)
+    for _ in range(2):
+        late_customer_repair(spark, data_dir, warehouse.path)
+    assert warehouse.silver.read(orphans.REPAIRED_LINES).count() == 1
+
+
+def test_one_new_version_rewrites_one_bucket_of_the_history(spark, warehouse):
+    everyone = [customer(f"K{number}", number, None) for number in range(40)]
+    record_versions(warehouse.silver, table(spark, "crm_cust_info", everyone), buckets=4)
+    before = set(warehouse.silver.current().paths(CUSTOMER_HISTORY))
+    record_versions(warehouse.silver, table(spark, "crm_cust_info", everyone[:1]))
+    assert len(before & set(warehouse.silver.current().paths(CUSTOMER_HISTORY))) == 3
+
+
+def test_a_nightly_merge_gives_the_rows_of_a_full_load(spark, warehouse, tmp_path):
+    late, sharing = customer("L", 7, "2024-09-01", "Late"), customer("S", 1, "2020-01-01", "Sharer")
+    renumbered = customer("S", 2, "2024-09-01", "Sharer")
+    records = [late, renumbered, customer("A", 1, "2024-09-01", "Renamed")]
+    staying = [*[line(5, 1, "2021-07-01")] * 2, line(6, 7, "2023-01-01"), line(None, 2, None)]
+    orders = [line(2, 2, "2022-04-01", qty=9), line(3, 7, "2024-09-01"), line(4, 99, None)]
+    stored = [*CLEAN["crm_cust_info"], sharing]
+    nightly = CLEAN | {
+        "crm_cust_info": stored,
+        "crm_sales_details": [*staying, line(2, 2, "2022-03-01")],
+        "crm_cust_delta": [record | MONDAY for record in records] * 2,
         "crm_sales_delta": [order | MONDAY for order in orders],
     }
-    full_export = {
-        "crm_cust_info": [*CLEAN["crm_cust_info"], new_customer],
-        "crm_sales_details": [CLEAN["crm_sales_details"][0], *orders],
-        "crm_cust_delta": [],
-    }
-    nightly = data_folder(tmp_path / "nightly", CLEAN | deltas)
-    full = data_folder(tmp_path / "full", CLEAN | full_export)
-
-    merged = warehouse_nightly_merge(spark, nightly, warehouse.path).where("layer <> 'bronze'")
-    assert_same_rows(merged, [t for t in expected_inventory(database(full)) if t[0] != "bronze"])
-    assert warehouse.gold.read(MONTHLY_SALES).count() == 4
+    export = CLEAN | {"crm_cust_info": stored + records, "crm_sales_details": staying + orders}
+    full = data_folder(tmp_path / "full", export | {"crm_cust_delta": []})
+
+    merged = warehouse_nightly_merge(spark, data_folder(tmp_path / "nightly", nightly), warehouse.path)
+    totals = [row for row in expected_inventory(database(full)) if row[0] != "bronze"]
+    assert_same_rows(merged.where("layer <> 'bronze'"), totals)
+    by_name = spark.table(f"{warehouse.name}_gold.sales_analytics")
+    assert_same_rows(by_name, sql_rows(full, "SELECT * FROM gold_sales_analytics"))
+    assert warehouse.gold.read(MONTHLY_SALES).count() == 5
+
+
+def test_a_merge_rewrites_only_its_months_and_keeps_streamed_lines(spark, warehouse, raw, tmp_path):
+    def merge(*lines, as_of=AS_OF):
+        def folders():
+            facts = warehouse.silver.current().paths("fact_orders")
+            return {*facts, *warehouse.gold.current().paths("sales_analytics")}
+
+        before, delta = folders(), table(spark, "crm_sales_delta", lines)
+        merge_deltas(warehouse, table(spark, "crm_cust_delta"), delta, as_of)
+        return [path.rpartition("part=")[2] for path in folders() - before if "part=" in path]
+
+    warehouse.run(raw, AS_OF)
+    today = {"crm_sales_details": [line(8, 1, "2022-03-09"), line(9, 1, "2024-09-01")]}
+    stream_sales_enrichment(spark, data_folder(tmp_path / "stream", today), warehouse.path)
+
+    assert merge(line(8, 1, "2022-03-09", qty=4, **MONDAY)) == ["202203", "202203"]
+    assert merge(as_of=date(2024, 12, 31)) == []
+    found = rows_of(warehouse.read_sales().select("order_id", "qty"))
+    assert found == [(1, 2), (2, 3), (8, 4), (9, 1)]
+    assert check_warehouse(warehouse, table(spark, "kpi_thresholds")).release_ok
+
+
+def test_new_product_versions_restate_past_lines_once(spark, warehouse, raw):
+    dearer = {"prd_key": "p1", "prd_cost": "8", "prd_list_price": "1200", "prd_launch_date": AS_OF}
+    records = table(spark, "crm_prd_info", [dearer, {"prd_key": "P2"}, {"prd_key": " "}])
+    warehouse.run(raw, date(2023, 12, 31))
+    assert rows_of(merge_products(warehouse, records, AS_OF)) == [
+        ("P1", "updated", "Budget", "Mid-Range", 2, 20, 10),
+        ("P2", "inserted", None, "Budget", 0, 0, 0),
+    ]
+    again = merge_products(warehouse, records, AS_OF)
+    assert rows_of(again.select("change_type", "profit_after")) == [("unchanged", p) for p in (0, 10)]
+    assert rows_of(warehouse.read_sales().select("customer_age")) == [(None,), (34,)]

@@ -2,12 +2,17 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import rows_of
 from tillhouse.sources import layers
-from tillhouse.sources.layers import UNDATED, Layer
-from tillhouse.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder
+from tillhouse.sources.layers import LOOSE, Layer
+from tillhouse.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder, workspace
+
+
+def year():
+    return F.coalesce(F.year("day"), F.lit(0))
 
 
 @pytest.fixture
@@ -57,25 +62,25 @@ def test_an_empty_table_keeps_its_schema_and_refuses_another(spark, layer):
         layer.read("names")
 
 
-def test_replacing_some_years_leaves_the_files_of_the_others(spark, layer):
+def test_replacing_some_parts_leaves_the_files_of_the_others(spark, layer):
     old, new = date(2021, 5, 5), date(2023, 1, 1)
     with layer.draft() as draft:
         days = frame(spark, "day date", [(old,), (date(2022, 1, 1),), (None,)])
-        draft.replace("days", days, by_year_of="day")
-        untouched = draft.paths("days", [2021, UNDATED])
-        draft.replace_years("days", frame(spark, "day date", [(new,)]), "day", [2022, 2023])
+        draft.replace("days", days, year())
+        untouched = draft.paths("days", [2021, 0])
+        draft.replace_parts("days", frame(spark, "day date", [(new,)]), year(), [2022, 2023])
         draft.publish()
     assert rows_of(layer.read("days")) == [(None,), (old,), (new,)]
-    assert layer.current().paths("days", [2021, UNDATED]) == untouched
+    assert layer.current().paths("days", [2021, 0]) == untouched
 
 
-def test_reading_some_years_keeps_rows_that_were_appended_without_one(spark, layer):
+def test_rows_that_were_appended_without_a_part_are_loose(spark, layer):
     old, new = date(2021, 5, 5), date(2023, 1, 1)
     with layer.draft() as draft:
-        draft.replace("days", frame(spark, "day date", [(old,), (new,), (None,)]), by_year_of="day")
+        draft.replace("days", frame(spark, "day date", [(old,), (new,), (None,)]), year())
         draft.append("days", frame(spark, "day date", [(new,)]))
-        assert draft.years("days") == [2021, 2023]
-        assert rows_of(draft.read("days", [2023])) == [(new,), (new,)]
+        assert draft.parts("days") == [0, 2021, 2023]
+        assert rows_of(draft.read("days", [2023, LOOSE])) == [(new,), (new,)]
 
 
 def test_small_appends_are_merged(spark, layer, monkeypatch):
@@ -97,12 +102,33 @@ def test_superseded_paths_are_those_that_no_recent_release_needs(spark, layer):
 
 def test_what_a_killed_writer_left_is_superseded_once_another_has_published(spark, layer):
     killed = layer.draft()
-    killed.replace("days", frame(spark, "day date", [(date(2021, 5, 5),)]), by_year_of="day")
+    killed.replace("days", frame(spark, "day date", [(date(2021, 5, 5),)]), year())
     assert layer.superseded_paths() == []
     layer.replace("ids", spark.range(1))
     assert layer.superseded_paths() == killed.paths("days")
 
 
+def test_a_layer_frees_only_what_it_wrote_itself_and_nothing_needs(spark, layer):
+    Layer(spark, layer.folder.path).replace("ids", spark.range(1))
+    foreign = layer.current().paths("ids")
+    with layer.draft() as draft:
+        draft.replace("ids", spark.range(2), F.col("id"))
+        kept = draft.paths("ids", [0])
+        draft.replace_parts("ids", spark.range(1, 3), F.col("id"), [1])
+        draft.publish()
+    assert layer.free_superseded()["ids"] > 0 and layer.free_superseded().total() == 0
+    assert layer.superseded_paths(keep_releases=1) == foreign
+    assert layer.current().paths("ids", [0]) == kept and layer.read("ids").count() == 3
+
+
+def test_a_workspace_leaves_neither_tables_nor_settings_behind(spark):
+    settings = spark.conf.getAll
+    with workspace(spark, "test") as store:
+        (file,) = store(spark.range(3, numPartitions=1)).inputFiles()
+    assert not Path(file.removeprefix("file:")).exists()
+    assert settings.items() <= spark.conf.getAll.items()
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     with scratch_folder(spark, "test") as folder:
         assert materialize(spark.range(3), folder).count() == 3

@@ -14,15 +14,26 @@ def test_lost_and_doubled_days_stand_out_but_quiet_sundays_do_not(spark):
     lost, doubled = days[22], days[24]
     volume = {day: 10 if day.isoweekday() == 7 else 100 for day in days} | {lost: 0, doubled: 200}
     lines = [{"order_date": day} for day, count in volume.items() for _ in range(count)]
-    suspect = daily_volume(table(spark, "crm_sales_details", lines)).where("status <> 'pass'")
-    assert rows_of(suspect) == [(lost, 0, 100, "too_low"), (doubled, 200, 100, "too_high")]
+    unsent = days[-1] + timedelta(1)
+    judged = daily_volume(table(spark, "crm_sales_details", lines), as_of=unsent + timedelta(1))
+    assert rows_of(judged.where("status LIKE 'too%'")) == [
+        (lost, 0, 100, "too_low"),
+        (doubled, 200, 100, "too_high"),
+        (unsent, 0, 100, "too_low"),
+    ]
+    unjudged = {day for day, *_ in rows_of(judged.where("status = 'not_judged'"))}
+    assert unjudged == {*days[:7], *(day for day in days if day.isoweekday() == 7)}
 
 
-def test_slipped_digits_stand_out_but_discounts_and_rare_products_do_not(spark):
+def test_slipped_digits_stand_out_in_rare_products_too_but_discounts_do_not(spark):
     prices = {"P1": [100, 100, 90, 50, 0, 10, 1000, 100], "P2": [100, 100, 1000]}
     lines = [line(1, 1, "2024-01-01", 2, price, key) for key in prices for price in prices[key]]
     found = rows_of(price_outliers(table(spark, "crm_sales_details", lines)))
-    assert found == [("P1", 2024, 10, 100, 1, -180), ("P1", 2024, 1000, 100, 1, 1800)]
+    assert found == [
+        ("P1", 2024, 10, 100, 1, -180, 7),
+        ("P1", 2024, 1000, 100, 1, 1800, 7),
+        ("P2", 2024, 1000, 100, 1, 1800, 3),
+    ]
 
 
 def test_an_unbacked_return_is_reported_once_and_does_not_taint_later_ones(spark):

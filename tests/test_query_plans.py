@@ -6,6 +6,8 @@ import pytest
 
 from tests.comparing import plan_of
 from tillhouse.catalogue import QUERIES
+from tillhouse.on_demand import OnDemand
+from tillhouse.quality.gate import count_violations
 
 
 @pytest.fixture
@@ -64,3 +66,24 @@ def test_the_executive_page_reads_other_years_only_for_its_calendar(plan):
     found = scans(plan("report_executive_page"), "crm_sales_details")
     (unfiltered,) = (scan for scan in found if "LessThan(order_date,2022-01-01" not in scan)
     assert columns_read(unfiltered) == {"order_date"}
+
+
+@pytest.mark.parametrize("name", ["kpi_slicer_cube", "sales_date_drilldown", "dq_kpi_thresholds"])
+def test_a_cube_copies_each_line_only_twice(plan, name):
+    (copies,) = re.findall(r"\) Expand\n.*\nArguments: (.*)", plan(name))
+    assert copies.partition("]]")[0].count("], [") + 1 == 2
+
+
+def test_the_gate_reads_the_raw_lines_once(spark, small_dir):
+    derived, rows_read = OnDemand(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    raw, star, gold = derived.layers()
+    lines = raw.crm_sales_details
+    watched = raw._replace(crm_sales_details=lines.mapInArrow(counting, lines.schema))
+    count_violations(watched, star, gold, derived.table("kpi_thresholds"), {})
+    assert rows_read.value == lines.count()

@@ -5,15 +5,18 @@ from datetime import date
 import pytest
 
 from tests.building import sales
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, database, rows_of, sql_rows
 from tillhouse.on_demand import OnDemand
 from tillhouse.reports import pages, visuals
 from tillhouse.reports.calendars import order_calendar
 from tillhouse.reports.filters import Selection
 from tillhouse.reports.measures import partial_sums, summarise
-from tillhouse.reports.model_export import CALENDAR, SALES, export_model
+from tillhouse.reports.model_export import export_model
 from tillhouse.reports.prior_year import daily_year_over_year, year_over_year
 from tillhouse.reports.queries import report_customer_page, report_product_page
+from tillhouse.reports.stored import report_pack
+from tillhouse.sources.scratch import materialize
+from tillhouse.sql_definitions import sql_for
 
 
 def priced_days(spark, prices):
@@ -125,8 +128,28 @@ def test_a_page_from_extracts_equals_the_page_from_full_gold_lines(spark, small_
     assert_same_rows(query(spark, small_dir, selection), expected)
 
 
-def test_the_model_extract_turns_unconvertible_values_into_null(spark, warehouse):
+def test_the_extract_replaces_the_last_one_and_turns_unconvertible_values_into_null(spark, tmp_path):
     lines = priced_days(spark, {"2020-02-28": "19.99", "2020-03-01": "19.99"})
-    export_model(lines.withColumn("qty", lines.order_date.cast("string")), warehouse.gold)
-    assert rows_of(warehouse.gold.read(SALES).select("qty", "unit_price")) == [(None, 19.99)] * 2
-    assert warehouse.gold.read(CALENDAR).count() == 3
+    folders = export_model(lines, str(tmp_path))
+    assert export_model(lines.withColumn("qty", lines.order_date.cast("string")), tmp_path) == folders
+    extract, calendar = map(spark.read.parquet, folders.values())
+    assert rows_of(extract.select("qty", "unit_price")) == [(None, 19.99)] * 2
+    assert calendar.count() == 3
+
+
+def test_the_extract_never_takes_the_place_of_another_folder(spark, tmp_path):
+    (tmp_path / "sales_analytics").mkdir()
+    with pytest.raises(FileExistsError, match="is not an extract"):
+        export_model(sales(spark, []), str(tmp_path))
+
+
+def test_the_pack_from_stored_gold_has_the_rows_of_the_three_pages(spark, warehouse, awkward_dir):
+    warehouse.gold.replace("sales_analytics", OnDemand(spark, awkward_dir).sales())
+    pack = materialize(report_pack(warehouse))
+    for page in ("executive", "customer", "product"):
+        expected = database(awkward_dir).sql(sql_for(f"report_{page}_page"))
+        opening = pack.where(f"page = '{page}' AND order_year = 2021")
+        assert_same_rows(opening.select(*expected.columns), expected.fetchall())
+    cards = pack.where("visual = 'kpi_cards' AND measure = 'total_sales'")
+    yearly = sql_rows(awkward_dir, "SELECT order_year, total_sales::DOUBLE FROM kpi_cards")
+    assert_same_rows(cards.select("order_year", "measure_value"), yearly)

@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from tests.building import sales, sources
 from tests.comparing import assert_same_rows, database, expected_inventory, rows_of
 from tests.shop import AS_OF, CLEAN, DIRTY
+from tillhouse.plans.fact_changes import month_label
 from tillhouse.plans.quarantine import CUSTOMER_QUARANTINE, PRODUCT_QUARANTINE
 from tillhouse.plans.queries import warehouse_first_run
 from tillhouse.plans.run_log import RUN_LOG, RunLog, StepFailedError, read_run_log
@@ -87,17 +88,25 @@ def test_a_run_that_never_ends_stays_in_the_log_as_unfinished(warehouse):
     assert_same_rows(runs, expected)
 
 
-def test_the_layers_can_be_queried_by_name_in_sql(spark, loaded):
-    prefix = f"test_{uuid4().hex}_"
-    loaded.register_views(prefix)
-    assert rows_of(spark.sql(f"SELECT sum(qty) FROM {prefix}gold.sales_analytics")) == [(9,)]
-    assert spark.table(f"{prefix}silver.fact_orders").schema == SILVER_SCHEMAS["fact_orders"]
+def test_sql_names_follow_every_run_and_keep_two_warehouses_apart(spark, loaded, tmp_path):
+    def units(name):
+        return spark.sql(f"SELECT sum(qty) FROM {name}_gold.sales_analytics").first()[0]
+
+    name = f"shop_{uuid4().hex}"
+    Warehouse(spark, tmp_path / "shop", name).run(sources(spark), AS_OF)
+    assert (units(name), units(loaded.name)) == (None, 9)
+    Warehouse(spark, tmp_path / "shop").run(sources(spark, **CLEAN), AS_OF)
+    assert (units(name), units(loaded.name)) == (5, 9)
+    assert spark.table(f"{name}_silver.fact_orders").schema == SILVER_SCHEMAS["fact_orders"]
+    assert spark.table(f"{name}_ops.{RUN_LOG}").select("run_id").distinct().count() == 2
+    with pytest.raises(ValueError, match="is not that of"):
+        Warehouse(spark, tmp_path / "other", name).run(sources(spark), AS_OF)
 
 
 def test_a_report_on_one_year_opens_only_the_years_that_it_needs(spark, warehouse):
     lines = sales(spark, [{}, *({"order_date": f"{year}-06-01"} for year in range(2015, 2025))])
     with warehouse.gold.draft() as draft:
-        draft.replace("sales_analytics", lines, by_year_of="order_date")
+        draft.replace("sales_analytics", lines, month_label("order_date"))
         draft.publish()
     opened = rows_of(warehouse.read_sales(2021).select("order_date"))
     assert [day.year for (day,) in opened] == [2015, 2020, 2021, 2024]

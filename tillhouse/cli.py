@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalogue import QUERIES, describe_queries
-from tillhouse.incremental.nightly import merge_deltas
+from tillhouse.incremental.nightly import merge_deltas, merge_products
 from tillhouse.plans.bronze import CsvExports
 from tillhouse.plans.run_log import StepFailedError, read_run_log
 from tillhouse.plans.warehouse import Warehouse
@@ -21,9 +21,9 @@ from tillhouse.reports import pages
 from tillhouse.reports.filters import HIDDEN_YEARS, Selection
 from tillhouse.reports.measures import MEASURES, summarise
 from tillhouse.reports.model_export import export_model
+from tillhouse.reports.stored import REPORTS, report_pack, stored_report
 from tillhouse.session import build_session
 from tillhouse.sources.extracts import local_table, read_sources, read_table
-from tillhouse.sources.layers import Layer
 from tillhouse.sources.schemas import INPUT_SCHEMAS
 
 PAGES = {
@@ -62,9 +62,9 @@ def load(spark: SparkSession, args: Namespace) -> None:
         source = CsvExports(args.csv, error_budget=args.error_budget)
     else:
         source = read_sources(spark, args.parquet)
-    warehouse = Warehouse(spark, args.warehouse)
-    audit = gate_audit(warehouse, _thresholds(spark, args)) if args.gate else None
-    warehouse.run(source, args.as_of, args.strict, audit)
+    warehouse = Warehouse(spark, args.warehouse, args.name)
+    gate = gate_audit(warehouse, _thresholds(spark, args)) if args.gate else None
+    warehouse.run(source, args.as_of, args.strict, gate)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -73,6 +73,27 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     merge_deltas(Warehouse(spark, args.warehouse), *deltas, args.as_of)
 
 
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Merge new product records, and show whose profit they move."""
+    records = read_table(spark, args.data_dir, "crm_prd_info")
+    _deliver(merge_products(Warehouse(spark, args.warehouse), records, args.as_of), args)
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Compare the stored rows with the control figures that the last run recorded."""
+    figures = Warehouse(spark, args.warehouse).quick_checks().first().asDict()
+    failed = figures.pop("failed")
+    for name, value in figures.items():
+        print(name, value)
+    if failed:
+        raise ChecksFailedError(f"changed since the last run: {', '.join(failed)}")
+
+
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Make silver and gold anew from stored bronze."""
+    Warehouse(spark, args.warehouse).rebuild(args.as_of)
+
+
 def check(spark: SparkSession, args: Namespace) -> None:
     """Run the quality checks on what is published."""
     verdict = check_warehouse(Warehouse(spark, args.warehouse), _thresholds(spark, args))
@@ -97,6 +118,16 @@ def page(spark: SparkSession, args: Namespace) -> None:
     _deliver(PAGES[args.page](sales, _selection(args)), args)
 
 
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Answer one of the dashboard's named reports from stored gold."""
+    _deliver(stored_report(Warehouse(spark, args.warehouse), args.report), args)
+
+
+def pack(spark: SparkSession, args: Namespace) -> None:
+    """Answer the dashboard's reports for every year, as one table."""
+    _deliver(report_pack(Warehouse(spark, args.warehouse), args.reports), args)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Evaluate any measures under any grouping and filters."""
     sales = Warehouse(spark, args.warehouse).read_sales(args.year)
@@ -106,11 +137,9 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the sales and their calendar for a dashboard tool to import."""
-    model = Layer(spark, args.folder)
-    export_model(Warehouse(spark, args.warehouse).read_sales(), model)
-    release = model.current()
-    for table in release.tables:
-        print(table, *release.paths(table))
+    folders = export_model(Warehouse(spark, args.warehouse).read_sales(), args.folder)
+    for table, folder in folders.items():
+        print(table, folder)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -143,16 +172,25 @@ def _parser() -> ArgumentParser:
     loading.add_argument(
         "--error-budget", type=int, default=CsvExports.error_budget, help="bad lines per file"
     )
+    loading.add_argument("--name", help="what its SQL databases start with, as shop in shop_gold")
     loading.add_argument("--strict", action="store_true", help="stop at any broken key")
     loading.add_argument("--gate", action="store_true", help="publish gold only if all checks pass")
 
     merging = add(merge, _warehouse_option, _as_of_option)
     merging.add_argument("data_dir", help="holds crm_cust_delta and crm_sales_delta as Parquet")
 
+    restating = add(restate, _warehouse_option, _as_of_option, _output_options)
+    restating.add_argument("data_dir", help="holds the new records as crm_prd_info.parquet")
+
+    add(audit, _warehouse_option)
+    add(rebuild, _warehouse_option, _as_of_option)
     add(check, _warehouse_option, _thresholds_option, _output_options)
     add(status, _warehouse_option)
     showing = add(page, _warehouse_option, _filter_options, _output_options)
     showing.add_argument("page", choices=PAGES)
+    add(show, _warehouse_option, _output_options).add_argument("report", choices=REPORTS)
+    packing = add(pack, _warehouse_option, _output_options)
+    packing.add_argument("--reports", nargs="+", choices=REPORTS, default=REPORTS, metavar="NAME")
 
     reporting = add(report, _warehouse_option, _filter_options, _output_options)
     reporting.add_argument("--measures", nargs="+", required=True, choices=MEASURES, metavar="NAME")

@@ -24,8 +24,13 @@ DAYS_PER_YEAR = Decimal("365.25")
 
 def age(birthdate: str, as_of: date) -> Column:
     """Completed years of life; in a common year, 29 February birthdays fall on the 28th."""
+    return F.expr(age_sql(birthdate, as_of))
+
+
+def age_sql(birthdate: str, as_of: date) -> str:
+    """`age` as SQL."""
     years = _calendar_years(birthdate, as_of)
-    return F.expr(f"{years} - if(add_months({birthdate}, {years} * 12) > DATE '{as_of}', 1, 0)")
+    return f"{years} - if(add_months({birthdate}, {years} * 12) > DATE '{as_of}', 1, 0)"
 
 
 def age_group(birthdate: str, as_of: date) -> Column:

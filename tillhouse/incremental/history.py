@@ -3,48 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of
 from tillhouse.operators.latest import greatest_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordered import running_totals
 from tillhouse.plans.star import CUSTOMER_DETAILS, customer_records
 from tillhouse.sources.layers import Layer
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 CUSTOMER_HISTORY = "customer_history"
 
 
-def record_versions(silver: Layer, crm_records: DataFrame) -> None:
-    """Add CRM records to the history, starting it if there is none.
+def record_versions(silver: Layer, crm_records: DataFrame, buckets: int = 16) -> None:
+    """Add CRM records to the history, starting it with so many `buckets` of keys if there is none.
 
-    Only the customers that the records name are sequenced again, which closes their open periods
-    and fits late versions in between.
+    Only the buckets with a customer that the records name are rewritten, and only those customers
+    are sequenced again, which closes their open periods and fits late versions in between.
     """
     records = customer_records(crm_records).withColumnRenamed("created_date", "valid_from")
     with silver.draft() as draft:
+        buckets = draft.notes.setdefault(f"{CUSTOMER_HISTORY}_buckets", buckets)
+        bucket = F.pmod(F.xxhash64("cust_key"), buckets)
         if CUSTOMER_HISTORY in draft.tables:
-            keys = records.select("cust_key").distinct().withColumn("named", F.lit(True))
-            marked = lookup(draft.read(CUSTOMER_HISTORY), keys, "cust_key", ["valid_from"])
-            earlier = marked.where("named").select(*records.columns)
-            others = marked.where(F.col("named").isNull()).drop("named")
-            history = sequence_versions(records.unionByName(earlier)).unionByName(others)
+            hit = [number for (number,) in records.select(bucket).distinct().collect()]
+            stored, keys = draft.read(CUSTOMER_HISTORY, hit), records.select("cust_key").distinct()
+            earlier = lookup(stored, keys, "cust_key", ["valid_from"], "left_semi")
+            others = lookup(stored, keys, "cust_key", ["valid_from"], "left_anti")
+            with scratch_folder(silver.spark, "versions") as scratch:
+                named = materialize(records.unionByName(earlier.select(*records.columns)), scratch)
+                history = sequence_versions(named).unionByName(others)
+                draft.replace_parts(CUSTOMER_HISTORY, history, bucket, hit)
         else:
-            history = sequence_versions(records)
-        draft.replace(CUSTOMER_HISTORY, history)
+            draft.replace(CUSTOMER_HISTORY, sequence_versions(records), bucket)
         draft.publish()
 
 
 def sequence_versions(records: DataFrame) -> DataFrame:
     """One version per key and `valid_from`, numbered, and valid until the next one starts.
 
-    Undated records form the first version. A key's versions are sorted day by day, so one that a
-    faulty feed has given millions is still shared among tasks.
+    Undated records form the first version. A key's versions are sorted minute by minute, so one
+    that a faulty feed has given millions is still shared among tasks.
     """
     versions = greatest_per_key(records, ["cust_key", "valid_from"], [CUSTOMER_DETAILS])
     sequenced = running_totals(
         versions,
         keys=["cust_key"],
         order="valid_from",
-        slice_by=day_of("valid_from"),
+        slice_by=F.substring(F.col("valid_from").cast("string"), 1, len("yyyy-mm-dd hh:mm")),
         totals={"version_no": F.lit(1)},
         successor="valid_to",
     )

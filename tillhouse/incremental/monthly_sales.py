@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import AMOUNT, SALES, or_zero, total
 from tillhouse.operators.stacking import stack
-from tillhouse.plans.fact_changes import month_label, months_changed, years_of
+from tillhouse.plans.fact_changes import month_label, months_changed
 from tillhouse.sources.layers import Layer
 
 MONTHLY_SALES = "monthly_channel_sales"
@@ -26,8 +26,7 @@ def refresh_monthly_sales(gold: Layer, silver: Layer) -> list[int] | None:
         if stale is None:
             summary = _summarise(facts.read("fact_orders"))
         else:
-            lines = facts.read("fact_orders", years_of(stale))
-            fresh = _summarise(lines.where(month_label("order_date").isin(stale)))
+            fresh = _summarise(facts.read("fact_orders", stale))
             kept = draft.read(MONTHLY_SALES).where(~month_label("month_start").isin(stale))
             summary = fresh.unionByName(kept)
         draft.replace(MONTHLY_SALES, summary)

@@ -1,15 +1,19 @@
-"""The nightly run between two full loads."""
+"""The runs between two full loads. Every step can be repeated, so after a failure run again."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.incremental.customers import upsert_customers
+from tillhouse.functions.money import or_zero
+from tillhouse.incremental.dimensions import upsert_customers, upsert_products
+from tillhouse.incremental.gold import refresh_gold
 from tillhouse.incremental.monthly_sales import refresh_monthly_sales
 from tillhouse.incremental.orders import merge_orders
-from tillhouse.plans.gold import publish_gold
+from tillhouse.plans.gold import Gold
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.reports.measures import summarise
 
 
 def merge_deltas(
@@ -17,20 +21,59 @@ def merge_deltas(
 ) -> str:
     """Merge both deltas into silver and bring gold up to date; returns the id of the run.
 
-    Customers go first, so that a new customer's first order finds them. Lines that were stored
-    earlier keep the key they got then, until the next full load. Every step can be repeated, so
-    the remedy for a failure is to run again.
+    Both layers then hold the rows that a full load of the same data would give.
     """
-    raw = warehouse.read_sources()
-    with RunLog(warehouse.ops) as log:
+    raw, silver = warehouse.read_sources(), warehouse.silver
+    with warehouse.logged_run() as log:
         log.announce("silver")
-        with log.step("silver", "upsert_customers"):
-            upsert_customers(warehouse.silver, customer_delta, raw.erp_cust_info, raw.erp_locations)
-        with log.step("silver", "merge_orders"):
+        with log.step("silver", "upsert_customers") as step:
+            changes = upsert_customers(silver, customer_delta, raw.erp_cust_info, raw.erp_locations)
+            step.row_count = changes.count()
+        with log.step("silver", "merge_orders") as step:
             customers, products, _ = warehouse.read_star()
-            merge_orders(warehouse.silver, order_delta, customers, products)
-        log.announce("gold")
-        publish_gold(warehouse.gold, warehouse.read_star(), as_of, log)
-        with log.step("gold", "refresh_monthly_sales"):
-            refresh_monthly_sales(warehouse.gold, warehouse.silver)
+            step.row_count = merge_orders(silver, order_delta, customers, products).lines
+        _follow_silver(warehouse, as_of, log)
     return log.run_id
+
+
+def merge_products(warehouse: Warehouse, records: DataFrame, as_of: date) -> DataFrame:
+    """Take new product records through silver and gold, and say what that did to each product.
+
+    Past lines take the current cost and tier, so profits that were reported already may move. The
+    result has each product's `change_type`, its lines, and its tier and profit before and after.
+    """
+    before = warehouse.read_gold()
+    with warehouse.logged_run() as log:
+        log.announce("silver")
+        with log.step("silver", "upsert_products") as step:
+            changes = upsert_products(warehouse.silver, records)
+            step.row_count = changes.count()
+        _follow_silver(warehouse, as_of, log)
+    return (
+        _product_state(warehouse.read_gold(), "after")
+        .join(_product_state(before, "before"), "prd_key", "left")
+        .join(changes.select("prd_key", "change_type"), "prd_key", "left")
+        .where("tier_after IS NOT NULL")
+        .select(
+            "prd_key",
+            F.coalesce("change_type", F.lit("unchanged")).alias("change_type"),
+            "tier_before",
+            "tier_after",
+            or_zero("lines_after").alias("line_count"),
+            *(or_zero(name).alias(name) for name in ("profit_before", "profit_after")),
+        )
+    )
+
+
+def _follow_silver(warehouse: Warehouse, as_of: date, log: RunLog) -> None:
+    log.announce("gold")
+    refresh_gold(warehouse.gold, warehouse.silver.current(), as_of, log)
+    with log.step("gold", "refresh_monthly_sales"):
+        refresh_monthly_sales(warehouse.gold, warehouse.silver)
+
+
+def _product_state(gold: Gold, when: str) -> DataFrame:
+    tiers = gold.dim_product_info.select("prd_key", "price_tier")
+    sold = summarise(gold.sales_analytics, ["prd_key"], ["line_count", "gross_profit"])
+    both = tiers.join(sold, "prd_key", "full")
+    return both.toDF("prd_key", f"tier_{when}", f"lines_{when}", f"profit_{when}")

@@ -3,24 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_now
+from tillhouse.incremental.facts import FACTS, Merged, lines_with, replace_lines
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.lookup import lookup
-from tillhouse.plans.fact_changes import month_label, note_merge, years_of
+from tillhouse.plans.fact_changes import month_label
 from tillhouse.plans.quarantine import ORDER_QUARANTINE, add_to_quarantine, quarantined
-from tillhouse.plans.silver import stamped
 from tillhouse.plans.star import LINE_SPREAD, fact_orders, order_lines
-from tillhouse.sources.layers import Draft, Layer
+from tillhouse.sources.layers import Layer
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 
 def merge_orders(
     silver: Layer, delta: DataFrame, customers: DataFrame, products: DataFrame
-) -> list[int]:
-    """Replace each order that the delta restates with its latest export; returns the months hit.
+) -> Merged:
+    """Replace each order that the delta restates with its latest export.
 
     An order is replaced only by an export later than the one it came from, so exports may be
-    applied in any order, or twice. The stored lines are searched by a narrow scan, only the years
+    applied in any order, or twice. The stored lines are searched by a narrow scan, only the months
     that lose or gain lines are rewritten, and readers get all of these at once.
     """
     has_id = F.col("ord_id").isNotNull()
@@ -29,17 +28,15 @@ def merge_orders(
         offered = order_lines(delta.where(has_id), "exported_at")
         moves, _ = concurrently(
             silver.spark,
-            lambda: materialize(_moves(draft.read("fact_orders"), offered), scratch),
+            lambda: materialize(_moves(draft.read(FACTS), offered), scratch),
             lambda: add_to_quarantine(draft, ORDER_QUARANTINE, rejected),
         )
         months = sorted(month for (month,) in moves.select("month").distinct().collect())
-        if months:
-            winners = moves.select("order_id", "latest").distinct()
-            facts = fact_orders(_winning_lines(delta, winners), customers, products, "exported_at")
-            _replace_orders(draft, years_of(months), winners, facts)
-            note_merge(draft, months)
+        winners = moves.select("order_id", "latest").distinct()
+        facts = fact_orders(_winning_lines(delta, winners), customers, products, "exported_at")
+        merged = replace_lines(draft, winners.select("order_id"), lambda _: facts, months)
         draft.publish()
-    return months
+    return merged
 
 
 def _moves(stored: DataFrame, offered: DataFrame) -> DataFrame:
@@ -49,8 +46,7 @@ def _moves(stored: DataFrame, offered: DataFrame) -> DataFrame:
         month, side = month_label("order_date").alias("month"), F.lit(is_offered).alias("offered")
         return lines.select("order_id", "exported_at", month, side)
 
-    order_ids = offered.select("order_id").distinct()
-    named = lookup(stored, order_ids, "order_id", LINE_SPREAD, "left_semi")
+    named = lines_with(stored, offered.select("order_id").distinct())
     places = placements(named, False).unionByName(placements(offered, True)).distinct()
 
     order = Window.partitionBy("order_id")
@@ -70,9 +66,3 @@ def _moves(stored: DataFrame, offered: DataFrame) -> DataFrame:
 def _winning_lines(delta: DataFrame, winners: DataFrame) -> DataFrame:
     exports = winners.withColumnRenamed("order_id", "ord_id")
     return lookup(delta, exports, "ord_id", LINE_SPREAD, "inner").where("exported_at = latest")
-
-
-def _replace_orders(draft: Draft, years: set[int], orders: DataFrame, facts: DataFrame) -> None:
-    kept = lookup(draft.read("fact_orders", years), orders, "order_id", LINE_SPREAD, "left_anti")
-    rows = kept.unionByName(stamped(facts, "fact_orders", utc_now()))
-    draft.replace_years("fact_orders", rows, "order_date", years)

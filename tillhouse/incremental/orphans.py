@@ -15,9 +15,17 @@ REPAIRED_LINES = "repaired_lines"
 
 
 def hold_orphans(silver: Layer, crm_lines: DataFrame, customers: DataFrame) -> None:
-    """Keep the raw lines whose customer id the dimension lacks; the fact table drops that id."""
+    """Keep the lines of a full export whose customer id the dimension lacks.
+
+    Earlier repairs of those ids are taken back, so a line is never both waiting and repaired.
+    """
     with_id = crm_lines.where(F.col("cust_id").isNotNull())
-    silver.replace(WAITING_LINES, _still_unknown(with_id, _keys_by_id(customers)))
+    with silver.draft() as draft:
+        draft.replace(WAITING_LINES, _of_other_ids(with_id, _keys_by_id(customers)))
+        if REPAIRED_LINES in draft.tables:
+            awaited = draft.read(WAITING_LINES).select("cust_id").distinct()
+            draft.replace(REPAIRED_LINES, _of_other_ids(draft.read(REPAIRED_LINES), awaited))
+        draft.publish()
 
 
 def repair_orphans(silver: Layer, customers: DataFrame) -> DataFrame:
@@ -35,7 +43,7 @@ def repair_orphans(silver: Layer, customers: DataFrame) -> DataFrame:
         concurrently(
             silver.spark,
             lambda: draft.append(REPAIRED_LINES, repaired),
-            lambda: draft.replace(WAITING_LINES, _still_unknown(waiting, arrived)),
+            lambda: draft.replace(WAITING_LINES, _of_other_ids(waiting, arrived)),
         )
         draft.publish()
     return repaired
@@ -54,5 +62,5 @@ def _keys_by_id(customers: DataFrame) -> DataFrame:
     return customers.select(F.col("customer_id").alias("cust_id"), "cust_key")
 
 
-def _still_unknown(lines: DataFrame, known: DataFrame) -> DataFrame:
-    return lookup(lines, known.select("cust_id"), "cust_id", LINE_SPREAD, "left_anti")
+def _of_other_ids(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    return lookup(lines, ids.select("cust_id"), "cust_id", LINE_SPREAD, "left_anti")

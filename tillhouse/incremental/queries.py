@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental import history, monthly_sales, orphans
 from tillhouse.incremental.audit import export_changes
-from tillhouse.incremental.customers import upsert_customers
+from tillhouse.incremental.dimensions import upsert_customers
 from tillhouse.incremental.nightly import merge_deltas
 from tillhouse.incremental.orders import merge_orders
 from tillhouse.plans.gold import REPORTING_DATE
@@ -27,7 +27,8 @@ def warehouse_nightly_merge(
 ) -> DataFrame:
     """The warehouse's control totals after both deltas have gone through silver and gold.
 
-    The run for the nights between two full exports. Bronze keeps the last full one.
+    The run for the nights between two full exports. Bronze keeps the last full one, and silver and
+    gold get the rows that a full load would give, the lines of late customers included.
     """
     warehouse = Warehouse.at(spark, target)
     warehouse.run(read_sources(spark, data_dir), as_of)
@@ -91,7 +92,7 @@ def fact_orders_merge(spark: SparkSession, data_dir: str, target: str | None = N
     silver, sources = Warehouse.at(spark, target).silver, read_sources(spark, data_dir)
     load_facts(silver, sources)
     _apply_order_delta(silver, sources, data_dir)
-    return silver.read("fact_orders").drop(LOAD_STAMP)
+    return silver.read("fact_orders").drop("customer_id", LOAD_STAMP)
 
 
 def monthly_sales_restatement(

@@ -1,4 +1,4 @@
-"""Which months of the fact table changed in which silver release.
+"""What merges did to silver since its last full load: the months of facts, and the rows gained.
 
 The record is published with the facts themselves, so a summary that remembers the release it was
 made from can catch up after any number of merges and full loads, or after a crash.
@@ -13,6 +13,7 @@ from tillhouse.sources.layers import Draft, Release
 
 _LOADED_IN = "facts_loaded_in"
 _MERGED_IN = "fact_months_merged_in"
+_ROWS_GAINED = "rows_gained_by_merges"
 
 
 def month_label(date_column: str) -> Column:
@@ -20,14 +21,9 @@ def month_label(date_column: str) -> Column:
     return F.expr(f"coalesce(year({date_column}) * 100 + month({date_column}), 0)")
 
 
-def years_of(months: Iterable[int]) -> set[int]:
-    """The years under which the facts of some `month_label` values are stored."""
-    return {month // 100 for month in months}
-
-
 def note_full_load(draft: Draft) -> None:
     """Record that a draft replaces all facts."""
-    draft.notes |= {_LOADED_IN: draft.number, _MERGED_IN: {}}
+    draft.notes |= {_LOADED_IN: draft.number, _MERGED_IN: {}, _ROWS_GAINED: {}}
 
 
 def note_merge(draft: Draft, months: Iterable[int]) -> None:
@@ -35,6 +31,17 @@ def note_merge(draft: Draft, months: Iterable[int]) -> None:
     draft.notes[_MERGED_IN] |= {str(month): draft.number for month in months}
 
 
+def note_rows(draft: Draft, table: str, gained: int) -> None:
+    """Record how many more rows a merge has put into a table than it has taken out."""
+    so_far = draft.notes.setdefault(_ROWS_GAINED, {})
+    so_far[table] = so_far.get(table, 0) + gained
+
+
+def rows_gained(silver: Release) -> dict[str, int]:
+    """Per table, the sum of `note_rows` since the last full load."""
+    return silver.notes.get(_ROWS_GAINED, {})
+
+
 def months_changed(silver: Release, since_release: int) -> list[int] | None:
     """The months merged after an earlier release; None if all facts were replaced meanwhile."""
     if silver.notes[_LOADED_IN] > since_release:

@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import bands
 from tillhouse.functions.text import full_name
 from tillhouse.operators.lookup import lookup
+from tillhouse.plans.fact_changes import month_label
 from tillhouse.plans.run_log import RunLog, table_loads
 from tillhouse.plans.star import LINE_SPREAD, Star
-from tillhouse.sources.layers import Layer
+from tillhouse.sources.layers import Draft, Layer
 
 LAYER = "gold"
+SALES = "sales_analytics"
+
+# The note in which gold keeps the number of the silver release that it shows.
+BUILT_FROM = "built_from_silver"
 
 # The day for which the named queries state ages and tenures, so that their results are repeatable.
 REPORTING_DATE = date(2024, 10, 1)
@@ -99,27 +104,44 @@ def sales_analytics(lines: DataFrame, customers: DataFrame, products: DataFrame)
     )
 
 
+def dimensions(star: Star, as_of: date) -> dict[str, DataFrame]:
+    """The two gold dimensions by name."""
+    return {
+        "dim_customer_info": dim_customer_info(star.dim_customer, as_of),
+        "dim_product_info": dim_product_info(star.dim_product),
+    }
+
+
 def publish_gold(
-    gold: Layer, star: Star, as_of: date, log: RunLog, audit: Audit | None = None
+    gold: Layer,
+    star: Star,
+    as_of: date,
+    log: RunLog,
+    audit: Audit | None = None,
+    silver_release: int = 0,
 ) -> None:
     """Replace the three gold tables together, unless an `audit` objects to the new ones.
 
-    They are stored rather than left as views, so that no report repeats the joins, and the sales
-    are stored by year, so that a filter on the date skips whole files.
+    They are stored rather than left as views, so that no report repeats the joins. The sales are
+    stored by month, so that a filter on the date skips whole files and a merge rewrites few.
     """
     with gold.draft() as draft:
-        dimensions = {
-            "dim_customer_info": dim_customer_info(star.dim_customer, as_of),
-            "dim_product_info": dim_product_info(star.dim_product),
-        }
+        described = dimensions(star, as_of)
 
         def load_sales() -> int:
-            sales = sales_analytics(star.fact_orders, *map(draft.read, dimensions))
-            return draft.replace("sales_analytics", sales, by_year_of="order_date")
+            sales = sales_analytics(star.fact_orders, *map(draft.read, described))
+            return draft.replace(SALES, sales, month_label("order_date"))
 
-        log.run(LAYER, table_loads(draft, dimensions))
+        log.run(LAYER, table_loads(draft, described))
         log.run(LAYER, {"load_sales_analytics": load_sales})
+        note_state(draft, as_of, silver_release)
         if audit:
             with log.step(LAYER, "audit_gold"):
                 audit(Gold(*map(draft.read, Gold._fields)), log.run_id)
         log.run(LAYER, {"publish_gold": draft.publish})
+
+
+def note_state(draft: Draft, as_of: date, silver_release: int) -> None:
+    """Record what a draft of gold shows. Ages are computed on reading, so a new day moves no line."""
+    draft.notes[BUILT_FROM] = silver_release
+    draft.compute_on_read(SALES, customer_age=bands.age_sql("birthdate", as_of))

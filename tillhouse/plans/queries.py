@@ -144,7 +144,7 @@ def silver_fact_orders(spark: SparkSession, data_dir: str, target: str | None =
     """
     warehouse = Warehouse.at(spark, target)
     silver.load_facts(warehouse.silver, read_sources(spark, data_dir))
-    return warehouse.silver.read("fact_orders").drop("exported_at", LOAD_STAMP)
+    return warehouse.silver.read("fact_orders").drop("customer_id", "exported_at", LOAD_STAMP)
 
 
 def gold_dim_customer_info(

@@ -127,7 +127,7 @@ class _Load(NamedTuple):
         never_restated = facts.withColumn("exported_at", F.lit(None).cast(TIMESTAMP))
         rows = stamped(never_restated, "fact_orders", self.loaded_at)
         fact_changes.note_full_load(self.draft)
-        return self.draft.replace("fact_orders", rows, by_year_of="order_date")
+        return self.draft.replace("fact_orders", rows, fact_changes.month_label("order_date"))
 
 
 def _require_sound_keys(sources: Sources) -> None:

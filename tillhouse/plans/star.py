@@ -121,7 +121,8 @@ def fact_orders(
 ) -> DataFrame:
     """Each order line with its customer's key and its product's current cost.
 
-    No line is lost. One whose customer id belongs to two keys appears once for each.
+    No line is lost. One whose customer id belongs to two keys appears once for each. The id stays
+    on the line, so that a customer who arrives late can still claim it.
     """
     lines = order_lines(crm_lines, *carried)
     keyed = lookup(lines, customers.select("customer_id", "cust_key"), "customer_id", LINE_SPREAD)
@@ -129,6 +130,7 @@ def fact_orders(
     return costed.select(
         "order_id",
         "order_number",
+        "customer_id",
         "cust_key",
         "prd_key",
         "qty",

@@ -1,9 +1,13 @@
 """A warehouse folder, and the run that builds or refreshes all of it."""
 
 import logging
+import re
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +19,18 @@ from tillhouse.plans.gold import Audit, Gold, publish_gold
 from tillhouse.plans.run_log import RUN_LOG, RunLog, Step, StepListener
 from tillhouse.plans.silver import load_star
 from tillhouse.plans.star import Star
-from tillhouse.sources.extracts import Sources
-from tillhouse.sources.layers import Layer
-from tillhouse.sources.schemas import BRONZE_SCHEMAS, INPUT_SCHEMAS, SILVER_SCHEMAS
+from tillhouse.quality.totals import quick_checks
+from tillhouse.sources.extracts import Sources, local_table
+from tillhouse.sources.files import Folder
+from tillhouse.sources.layers import LOOSE, Layer
+from tillhouse.sources.schemas import (
+    BIGINT,
+    BRONZE_SCHEMAS,
+    INPUT_SCHEMAS,
+    SILVER_SCHEMAS,
+    TEXT,
+    schema_of,
+)
 from tillhouse.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -33,6 +46,12 @@ DECLARED_TABLES = {
     "ops": {RUN_LOG: INPUT_SCHEMAS[RUN_LOG]},
 }
 
+# The ops table that holds the quick checks as the last run left them.
+CONTROL_FIGURES = "control_figures"
+
+_NAME_FILE = "_name"
+_CLEANUP = schema_of(layer=TEXT, object_name=TEXT, leftover_files=BIGINT, bytes_freed=BIGINT)
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -50,12 +69,22 @@ class RunReport:
 
 
 class Warehouse:
-    """The bronze, silver, gold and ops layers below one folder."""
+    """The bronze, silver, gold and ops layers below one folder.
+
+    From its first run on, SQL readers find the current tables under names such as
+    `shop_gold.sales_analytics`. The `name` is remembered with the folder. The empty one gives plain
+    `gold`; by default it is the folder's own with a hash of its path, so that no two collide.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None) -> None:
         self.spark = spark
         self.path = str(path)
-        self.layers = {name: Layer(spark, f"{path}/{name}") for name in DECLARED_TABLES}
+        self._folder = Folder(spark, self.path)
+        self.name = self._settled_name(name)
+        prefix = f"{self.name}_" if self.name else ""
+        self.layers = {
+            layer: Layer(spark, f"{path}/{layer}", prefix + layer) for layer in DECLARED_TABLES
+        }
         self.bronze, self.silver, self.gold, self.ops = self.layers.values()
 
     @classmethod
@@ -80,7 +109,7 @@ class Warehouse:
         started = time.monotonic()
         mode = self.run_mode()
         refused_files = 0
-        with RunLog(self.ops, on_step) as log:
+        with self.logged_run(on_step) as log:
             if mode == "setup":
                 with log.step("ops", "create_tables"):
                     self._create_tables()
@@ -90,14 +119,57 @@ class Warehouse:
                 refused_files = files.where(F.col("status") == "refused").count()
             else:
                 load_sources(self.bronze, source, log)
-            log.announce("silver")
-            load_star(self.silver, self.read_sources(), log, strict)
-            log.announce("gold")
-            publish_gold(self.gold, self.read_star(), as_of, log, audit)
+            self._build_from_bronze(as_of, log, strict, audit)
         report = RunReport(log.run_id, mode, log.steps, refused_files, time.monotonic() - started)
         logger.log(logging.WARNING if refused_files else logging.INFO, "%s", report)
         return report
 
+    def rebuild(self, as_of: date) -> str:
+        """Make silver and gold anew from stored bronze, as after damage; returns the run's id.
+
+        Bronze holds the last full export, so deltas that came since must be merged again.
+        """
+        with self.logged_run() as log:
+            self._build_from_bronze(as_of, log)
+        return log.run_id
+
+    @contextmanager
+    def logged_run(self, on_step: StepListener | None = None) -> Iterator[RunLog]:
+        """The frame of every run: SQL names before it, and the control figures once it succeeds."""
+        for layer in self.layers.values():
+            layer.create_database()
+        if not self._folder.exists(_NAME_FILE):
+            self._folder.write_new(_NAME_FILE, self.name)
+        with RunLog(self.ops, on_step) as log:
+            yield log
+            with log.step("ops", "record_control_figures"):
+                self.ops.replace(CONTROL_FIGURES, self._control_figures())
+
+    def quick_checks(self) -> DataFrame:
+        """The control figures from the stored rows; `failed` names those changed since the last run.
+
+        Any change outside of a run shows, also the lines that a stream has added.
+        """
+        found, recorded = self._control_figures(), self.ops.read(CONTROL_FIGURES).first()
+        differing = [F.when(~F.col(name).eqNullSafe(recorded[name]), name) for name in found.columns]
+        return found.withColumn("failed", F.array_compact(F.array(*differing)))
+
+    def free_superseded(self) -> DataFrame:
+        """Free the data that this object has written and that no current table uses any more.
+
+        Each table of bronze, silver and gold gets a row with the `bytes_freed`, and with the
+        `leftover_files` that are unused too but were written by another process, and so stay.
+        """
+        rows = []
+        for name in OBJECTS:
+            layer = self.layers[name]
+            freed, left = layer.free_superseded(), layer.superseded_paths(keep_releases=1)
+            for table in layer.current().tables:
+                unused = (path for path in left if path.startswith(f"{layer.folder.path}/{table}/"))
+                files = sum(len(Folder(self.spark, path).names("*.parquet")) for path in unused)
+                rows.append(dict(zip(_CLEANUP.names, (name, table, files, freed[table]))))
+        return local_table(self.spark, rows, _CLEANUP)
+
     def run_mode(self) -> str:
         """What the next run will be: a refresh if all eleven tables exist, otherwise a setup."""
         published = {name: set(self.layers[name].current().tables) for name in OBJECTS}
@@ -120,13 +192,14 @@ class Warehouse:
     def read_sales(self, year: int | None = None) -> DataFrame:
         """The gold sales, or what reports on one year need of them; other files are not listed.
 
-        They need that year, the one before, and the first and last, which span the calendar.
+        They need that year, the one before, and the outermost months, which span the calendar.
         """
         release = self.gold.current()
         if year is None:
             return release.read("sales_analytics")
-        stored = release.years("sales_analytics")
-        return release.read("sales_analytics", {year, year - 1, *stored[:1], *stored[-1:]})
+        dated = [month for month in release.parts("sales_analytics") if month]
+        compared = [month for month in dated if month // 100 in (year, year - 1)]
+        return release.read("sales_analytics", {*compared, *dated[:1], *dated[-1:], LOOSE})
 
     def read_all(self) -> dict[tuple[str, str], DataFrame]:
         """Those of the eleven tables that are published now, by layer and name."""
@@ -144,12 +217,33 @@ class Warehouse:
         Tables of order lines also show their sales and, from silver on, the lines without a
         customer.
         """
-        return stack(_control_totals(*name, rows) for name, rows in self.read_all().items())
+        return stack(control_totals(*name, rows) for name, rows in self.read_all().items())
 
-    def register_views(self, prefix: str = "") -> None:
-        """Offer the current releases to Spark SQL, as in `SELECT * FROM gold.sales_analytics`."""
-        for name, layer in self.layers.items():
-            layer.current().register_views(prefix + name)
+    def _settled_name(self, wanted: str | None) -> str:
+        if self._folder.exists(_NAME_FILE):
+            name = self._folder.read_text(_NAME_FILE)
+            if wanted not in (None, name):
+                raise ValueError(f"the warehouse at {self.path} is named {name!r}")
+            return name
+        if wanted is None:
+            uri = self._folder.uri
+            stem = re.sub("[^a-z0-9]+", "_", uri.rpartition("/")[2].lower())
+            return f"{stem}_{crc32(uri.encode()):08x}"
+        if not re.fullmatch("[a-z0-9_]*", wanted):
+            raise ValueError("a warehouse's name is made of a-z, digits and underscores")
+        return wanted
+
+    def _build_from_bronze(
+        self, as_of: date, log: RunLog, strict: bool = False, audit: Audit | None = None
+    ) -> None:
+        log.announce("silver")
+        load_star(self.silver, self.read_sources(), log, strict)
+        log.announce("gold")
+        publish_gold(self.gold, self.read_star(), as_of, log, audit, self.silver.newest_release())
+
+    def _control_figures(self) -> DataFrame:
+        customers = self.bronze.read("crm_cust_info"), self.silver.read("dim_customer")
+        return quick_checks(*customers, self.read_sales())
 
     def _create_tables(self) -> None:
         for name, layer in self.layers.items():
@@ -159,7 +253,8 @@ class Warehouse:
                 draft.publish()
 
 
-def _control_totals(layer: str, table: str, rows: DataFrame) -> DataFrame:
+def control_totals(layer: str, table: str, rows: DataFrame) -> DataFrame:
+    """One table's row of the `inventory`."""
     has_lines = "qty" in rows.columns
     has_customer = has_lines and "cust_key" in rows.columns
     sales = SALES.total() if has_lines else F.lit(None)

@@ -1,6 +1,8 @@
 """The release gate: all checks, and one verdict on the load."""
 
+from collections import Counter
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import timestamp_literal, utc_now
 from tillhouse.operators.concurrency import concurrently
-from tillhouse.plans.gold import Audit, Gold
+from tillhouse.operators.stacking import stack
+from tillhouse.plans.fact_changes import rows_gained
+from tillhouse.plans.gold import SALES, Audit, Gold
 from tillhouse.plans.run_log import read_run_log
 from tillhouse.plans.star import Star
 from tillhouse.plans.warehouse import Warehouse
@@ -16,6 +20,7 @@ from tillhouse.quality import keys, totals, values
 from tillhouse.sources.extracts import Sources, local_table
 from tillhouse.sources.layers import Layer
 from tillhouse.sources.schemas import BIGINT, FLAG, TEXT, TIMESTAMP, schema_of
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 CHECK_RESULTS = "check_results"
 _RESULT_SCHEMA = schema_of(
@@ -47,9 +52,14 @@ class Verdict(NamedTuple):
 
 
 def check_warehouse(warehouse: Warehouse, thresholds: DataFrame) -> Verdict:
-    """Run all checks on the published tables, and file the results under the latest run."""
+    """Run all checks on the published tables, and file the results under the latest run.
+
+    Lines that a stream has added to gold belong to no load yet, and are left out.
+    """
     (run_id,) = read_run_log(warehouse.ops).agg(F.max_by("run_id", "started_at")).first()
-    return _check(warehouse, warehouse.read_gold(), thresholds, run_id)
+    release = warehouse.gold.current()
+    gold = Gold(*map(release.read, Gold._fields[:2]), release.read(SALES, release.parts(SALES)))
+    return _check(warehouse, gold, thresholds, run_id)
 
 
 def gate_audit(warehouse: Warehouse, thresholds: DataFrame) -> Audit:
@@ -57,29 +67,43 @@ def gate_audit(warehouse: Warehouse, thresholds: DataFrame) -> Audit:
     return lambda gold, run_id: _check(warehouse, gold, thresholds, run_id).enforce()
 
 
-def count_violations(sources: Sources, star: Star, gold: Gold, bands: DataFrame) -> dict[str, int]:
-    """Each check's number of violations; `bands` are the `threshold_results`.
+def count_violations(
+    sources: Sources, star: Star, gold: Gold, thresholds: DataFrame, merged: Mapping[str, int]
+) -> dict[str, int]:
+    """Each check's number of violations; `merged` gives the rows gained by each silver table.
 
-    The checks run side by side, and each reads only the columns that it judges.
+    The order lines of each layer are read once, and the checks run side by side.
     """
-    records, lines = sources.crm_cust_info, sources.crm_sales_details
-    shared_ids = keys.suspect_customer_ids(records).where(F.col("cust_id").isNotNull())
-    not_passed = F.col("status") != "pass"
-    offenders = {
-        "kpi_bands": bands.where(not_passed),
-        "layer_counts": totals.layer_reconciliation(sources, star, gold).where(not_passed),
-        "null_customer_ids": records.where(F.col("cust_id").isNull()),
-        "duplicate_customer_ids": shared_ids,
-        "product_date_ranges": values.misdated_products(sources.crm_prd_info, lines),
-        "order_date_sequence": values.misdated_lines(lines),
-        "sales_values": values.invalid_lines(lines),
-        "missing_dimension_keys": keys.orphan_lines(lines, star.dim_customer, star.dim_product),
-        "key_breaches": keys.key_breaches(sources),
-    }
-    counts = {name: rows.agg(F.count("*")) for name, rows in offenders.items()}
-    counts["text_widths"] = values.width_breaches(sources).agg(F.sum("rows_over"))
-    found = concurrently(lines.sparkSession, *(count.first for count in counts.values()))
-    return {name: violations for name, (violations,) in zip(counts, found)}
+    records, lines, spark = sources.crm_cust_info, sources.crm_sales_details, thresholds.sparkSession
+    on_lines = values.line_violations() | {"missing_dimension_keys": F.count_if("is_orphan")}
+    line_totals = keys.linked_lines(lines, star.dim_customer, star.dim_product).agg(
+        F.count("*").alias("bronze_rows"),
+        F.sum(F.col("customer_keys") - 1).alias("added_rows"),
+        *(count.alias(name) for name, count in on_lines.items()),
+    )
+    with scratch_folder(spark, "gate") as scratch:
+        line_totals, scopes = concurrently(
+            spark,
+            partial(materialize, line_totals, scratch),
+            partial(materialize, totals.scope_totals(gold.sales_analytics), scratch),
+        )
+        line_counts = stack([line_totals, scopes.agg(F.max("line_count").alias("gold_rows"))])
+        layers = totals.layer_reconciliation(sources, star, gold, merged, line_counts)
+        others = sources._replace(crm_sales_details=lines.limit(0))
+        offenders = {
+            "kpi_bands": totals.threshold_results(scopes, thresholds).where("status <> 'pass'"),
+            "layer_counts": layers.where("status <> 'pass'"),
+            "null_customer_ids": records.where("cust_id IS NULL"),
+            "duplicate_customer_ids": keys.suspect_customer_ids(records).dropna(subset="cust_id"),
+            "product_date_ranges": values.misdated_products(others.crm_prd_info, lines.limit(0)),
+            "key_breaches": keys.key_breaches(sources),
+        }
+        counts = {name: rows.agg(F.count("*")) for name, rows in offenders.items()}
+        counts["text_widths"] = values.width_breaches(others).agg(F.sum("rows_over"))
+        violations = Counter(line_totals.select(*on_lines).first().asDict())
+        for name, (found,) in zip(counts, concurrently(spark, *(c.first for c in counts.values()))):
+            violations[name] += found
+    return dict(violations)
 
 
 def release_gate(violations: Mapping[str, int], ops: Layer, run_id: str) -> Verdict:
@@ -96,6 +120,6 @@ def release_gate(violations: Mapping[str, int], ops: Layer, run_id: str) -> Verd
 
 
 def _check(warehouse: Warehouse, gold: Gold, thresholds: DataFrame, run_id: str) -> Verdict:
-    bands = totals.threshold_results(gold.sales_analytics, thresholds)
-    violations = count_violations(warehouse.read_sources(), warehouse.read_star(), gold, bands)
+    layers = warehouse.read_sources(), warehouse.read_star(), gold
+    violations = count_violations(*layers, thresholds, rows_gained(warehouse.silver.current()))
     return release_gate(violations, warehouse.ops, run_id)

@@ -7,6 +7,10 @@ from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.text import clean_code
 from tillhouse.operators.aggregation import Distinct, aggregate
+from tillhouse.operators.latest import values_differ
+from tillhouse.operators.lookup import lookup
+from tillhouse.plans.star import LINE_SPREAD
+from tillhouse.sources.scratch import materialize
 
 _HEADER_COUNTS = {
     "customer_ids": Distinct("cust_id"),
@@ -18,12 +22,17 @@ _HEADER_COUNTS = {
 def inconsistent_orders(crm_lines: DataFrame) -> DataFrame:
     """The orders with repeated lines, or with lines that disagree on customer, day or channel.
 
-    Lines are first grouped by more than their order id, so one huge order is still spread out.
+    Two hashes per line single out the suspect orders, and only their lines are compared in full.
+    Lines are always grouped by more than their order id first, so one huge order is spread out.
     """
-    lines = crm_lines.where(F.col("ord_id").isNotNull())
-    headed = lines.withColumns(
-        {"order_day": day_of("order_date"), "order_channel": clean_code("channel")}
-    )
+    header = {"order_day": day_of("order_date"), "order_channel": clean_code("channel")}
+    hashes = F.xxhash64(*crm_lines.columns), F.xxhash64("cust_id", *header.values()).alias("header")
+    alike = crm_lines.where(F.col("ord_id").isNotNull()).groupBy("ord_id", *hashes).count()
+    is_suspect = (F.max("count") > 1) | values_differ("header")
+    suspects = materialize(alike.groupBy("ord_id").agg(is_suspect.alias("suspect")).where("suspect"))
+
+    lines = materialize(lookup(crm_lines, suspects, "ord_id", LINE_SPREAD, "left_semi"))
+    headed = lines.withColumns(header)
     headers = aggregate(headed, ["ord_id"], {"line_count": "1"}, _HEADER_COUNTS)
     copies = lines.groupBy(*lines.columns).count().where(F.col("count") > 1)
     repeats = copies.groupBy("ord_id").agg(F.sum(F.col("count") - 1).alias("repeats"))

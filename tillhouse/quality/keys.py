@@ -73,20 +73,25 @@ def customer_id_problems(
     )
 
 
+def linked_lines(crm_lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each raw line once, with its `product` key, the `customer_keys` of its id, and both links."""
+    ids = customers.groupBy(F.col("customer_id").alias("cust_id"))
+    linked = lookup(crm_lines, ids.agg(F.count("*").alias("customer_keys")), "cust_id", LINE_SPREAD)
+    keys = products.select(F.col("prd_key").alias("product"), F.lit(1).alias("product_keys"))
+    linked = lookup(linked.withColumn("product", clean_code("prd_key")), keys, "product", LINE_SPREAD)
+    links = {
+        "customer_link": _link("cust_id", "customer_keys"),
+        "product_link": _link("product", "product_keys"),
+        "is_orphan": F.isnull("customer_keys") | F.isnull("product_keys"),
+    }
+    return linked.withColumns(links)
+
+
 def orphan_lines(crm_lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The order lines whose customer or product is missing, or unknown to its dimension."""
-    prd_key = clean_code("prd_key").alias("prd_key")
-    lines = crm_lines.select("ord_id", "cust_id", prd_key, "qty", "unit_price", "order_date")
-    found = F.lit(True)
-    ids = customers.select(F.col("customer_id").alias("cust_id")).distinct()
-    linked = lookup(lines, ids.withColumn("has_customer", found), "cust_id", LINE_SPREAD)
-    keys = products.select("prd_key", found.alias("has_product"))
-    links = lookup(linked, keys, "prd_key", LINE_SPREAD).select(
-        *lines.columns,
-        _link("cust_id", "has_customer").alias("customer_link"),
-        _link("prd_key", "has_product").alias("product_link"),
-    )
-    return links.where((F.col("customer_link") != "ok") | (F.col("product_link") != "ok"))
+    orphans = linked_lines(crm_lines, customers, products).where("is_orphan")
+    shown = ["ord_id", "cust_id", "product AS prd_key", "qty", "unit_price", "order_date"]
+    return orphans.selectExpr(*shown, "customer_link", "product_link")
 
 
 def orphan_causes(
@@ -124,4 +129,4 @@ def _sales_per_id(crm_lines: DataFrame) -> DataFrame:
 
 
 def _link(key: str, found: str) -> Column:
-    return F.when(F.col(key).isNull(), "missing").when(F.col(found), "ok").otherwise("unknown")
+    return F.when(F.col(key).isNull(), "missing").when(F.col(found) > 0, "ok").otherwise("unknown")

@@ -13,16 +13,14 @@ from tillhouse.sources.scratch import materialize
 # No discount explains a price that is off by more than this factor; a slipped digit does.
 PRICE_FACTOR = 3
 
-# With fewer lines in a year, a product has no usual price.
-MIN_PRICED_LINES = 5
-
 
 def price_outliers(crm_lines: DataFrame) -> DataFrame:
     """The prices far from the median that their product fetched in the same year.
 
     `sales_effect` is what the lines at such a price add to sales compared with the `usual_price`.
-    Free and negative lines are left to the value rules. The lines are counted per price first, so
-    the exact median sorts prices and never lines.
+    That is the lower median of the product's `year_lines`, however few they are. Free and negative
+    lines are left to the value rules. The lines are counted per price first, so the exact median
+    sorts prices and never lines.
     """
     group = ["prd_key", "order_year"]
     price, usual = F.col("unit_price"), F.col("usual_price")
@@ -33,12 +31,11 @@ def price_outliers(crm_lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("order_lines"), or_zero(F.sum("qty")).alias("units"))
     )
     medians = weighted_median(prices, group, "unit_price", "order_lines")
-    established = medians.where(F.col("order_lines") >= MIN_PRICED_LINES)
     effect = (F.col("units") * (price - usual)).cast(AMOUNT).alias("sales_effect")
     return (
-        prices.join(established.select(*group, price.alias("usual_price")), group)
+        prices.join(medians.toDF(*group, "usual_price", "year_lines"), group)
         .where((price > usual * PRICE_FACTOR) | (price * PRICE_FACTOR < usual))
-        .select(*group, price, usual, "order_lines", effect)
+        .select(*group, price, usual, "order_lines", effect, "year_lines")
     )
 
 

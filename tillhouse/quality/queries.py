@@ -1,5 +1,6 @@
 """The quality checks as named queries over a data folder."""
 
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from tillhouse.on_demand import OnDemand
 from tillhouse.plans.gold import REPORTING_DATE
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import gate, grain, keys, profile, run_history, totals, values
+from tillhouse.quality.coverage import erp_coverage
 from tillhouse.quality.plausibility import price_outliers, unbacked_returns
 from tillhouse.quality.reruns import compare_loads
 from tillhouse.quality.volume import daily_volume
@@ -31,10 +33,8 @@ def dq_release_gate(spark: SparkSession, data_dir: str, target: str | None = Non
     One verdict for a scheduler to act on. All ten checks run even if one fails, so all faults are
     known at once.
     """
-    derived = OnDemand(spark, data_dir)
-    sources, star, gold = derived.layers()
-    bands = totals.threshold_results(gold.sales_analytics, derived.table("kpi_thresholds"))
-    violations = gate.count_violations(sources, star, gold, bands)
+    derived = OnDemand(spark, data_dir).with_stored_dimensions()
+    violations = gate.count_violations(*derived.layers(), derived.table("kpi_thresholds"), {})
     return gate.release_gate(violations, Warehouse.at(spark, target).ops, str(uuid4())).checks
 
 
@@ -59,10 +59,20 @@ def dq_orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphan_causes(derived.table("crm_sales_details"), derived.dim_customer, *records)
 
 
+def dq_crm_erp_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whom only one of CRM and ERP knows, or on whom the ERP is silent or unsure.
+
+    Their sales show without an age or province, so the largest of them are worth looking up.
+    """
+    sales = OnDemand(spark, data_dir).sales_per_customer()
+    return erp_coverage(read_sources(spark, data_dir), sales)
+
+
 def dq_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices far from their product's usual one, and what they do to sales.
 
-    A price with a slipped digit passes every rule on single lines.
+    A price with a slipped digit passes every rule on single lines. `year_lines` says on how many
+    lines the usual price rests.
     """
     return price_outliers(read_table(spark, data_dir, "crm_sales_details"))
 
@@ -158,16 +168,17 @@ def dq_kpi_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     Catches a load that is well formed and yet wrong, such as one with a year missing.
     """
     derived = OnDemand(spark, data_dir)
-    return totals.threshold_results(derived.sales(), derived.table("kpi_thresholds"))
+    scopes = totals.scope_totals(derived.sales())
+    return totals.threshold_results(scopes, derived.table("kpi_thresholds"))
 
 
-def dq_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_daily_volume(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Each day's order lines against the usual number, to expose lost or doubled days.
 
     A single day vanishes in yearly totals. The usual number is the median of the same weekday in
-    the six weeks before.
+    the six weeks before. The days run up to the eve of `as_of`, so a feed that has stopped shows.
     """
-    return daily_volume(read_table(spark, data_dir, "crm_sales_details"))
+    return daily_volume(read_table(spark, data_dir, "crm_sales_details"), as_of)
 
 
 def dq_rerun_stability(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,6 +1,12 @@
-WITH days AS (
+WITH spanned AS (
+    SELECT unnest(generate_series(min(order_date)::DATE,
+                                  greatest(max(order_date)::DATE, DATE '2024-09-30'),
+                                  INTERVAL 1 DAY))::DATE AS calendar_date
+    FROM crm_sales_details
+),
+days AS (
     SELECT calendar_date, count(order_date) AS line_count
-    FROM order_calendar LEFT JOIN crm_sales_details ON order_date::DATE = calendar_date
+    FROM spanned LEFT JOIN crm_sales_details ON order_date::DATE = calendar_date
     GROUP BY calendar_date
 ),
 compared AS (
@@ -12,9 +18,9 @@ compared AS (
     GROUP BY ALL
 )
 SELECT *,
-       CASE WHEN usual_lines IS NULL THEN 'pass'
-            WHEN abs(line_count - usual_lines)
-                 <= greatest(usual_lines * 0.75, 5 * sqrt(usual_lines + 1)) THEN 'pass'
-            WHEN line_count < usual_lines THEN 'too_low'
-            ELSE 'too_high' END AS status
+       CASE WHEN abs(line_count - usual_lines)
+                 > greatest(usual_lines * 0.75, 5 * sqrt(usual_lines + 1))
+            THEN if(line_count < usual_lines, 'too_low', 'too_high')
+            WHEN usual_lines > 5 * sqrt(usual_lines + 1) THEN 'pass'
+            ELSE 'not_judged' END AS status
 FROM compared

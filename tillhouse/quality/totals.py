@@ -1,5 +1,7 @@
 """Checks on row counts and top-line figures across the layers."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ _LOADS = {
     "fact_orders": ("crm_sales_details", "cust_key", "cost"),
 }
 
+_SCOPE = ("order_year", "category")
+
 _RECONCILED = (
     "bronze_rows",
     "keyless_rows",
@@ -62,40 +66,54 @@ def load_summary(sources: Sources, star: Star) -> DataFrame:
     return stack(counts(table, *load) for table, load in _LOADS.items())
 
 
-def layer_reconciliation(sources: Sources, star: Star, gold: Gold) -> DataFrame:
+def layer_reconciliation(
+    sources: Sources,
+    star: Star,
+    gold: Gold,
+    merged: Mapping[str, int] | None = None,
+    line_counts: DataFrame | None = None,
+) -> DataFrame:
     """Per entity, its rows in each layer and the reasons why they differ.
 
     The reasons are counted from the raw rows, not taken as differences, so they are a real check:
-    bronze_rows - keyless_rows - superseded_rows + added_rows must equal silver_rows.
+    bronze_rows - keyless_rows - superseded_rows + added_rows must equal silver_rows, less the rows
+    that a silver table has gained by being `merged` into since. A caller who has counted the order
+    lines' bronze_rows, added_rows and gold_rows already passes them as `line_counts`.
     """
-    explained = {
-        "customers": _dropped_records(sources.crm_cust_info, "cust_key"),
-        "products": _dropped_records(sources.crm_prd_info, "prd_key"),
-        "order_lines": _added_lines(sources.crm_sales_details, star.dim_customer),
+    customers, products, sales = (_count(table, "gold_rows") for table in gold)
+    if line_counts is None:
+        line_counts = stack([_added_lines(sources.crm_sales_details, star.dim_customer), sales])
+    counted = {
+        "customers": stack([_dropped_records(sources.crm_cust_info, "cust_key"), customers]),
+        "products": stack([_dropped_records(sources.crm_prd_info, "prd_key"), products]),
+        "order_lines": line_counts,
     }
     figures = stack(
-        part.withColumn("entity", F.lit(entity))
-        for (entity, raw), conformed, published in zip(explained.items(), star, gold)
-        for part in (raw, _count(conformed, "silver_rows"), _count(published, "gold_rows"))
+        part.withColumns({"entity": F.lit(entity), "gained": F.lit((merged or {}).get(table, 0))})
+        for (entity, counts), (table, conformed) in zip(counted.items(), star._asdict().items())
+        for part in (counts, _count(conformed, "silver_rows"))
     )
-    entities = figures.groupBy("entity").agg(*(or_zero(F.max(n)).alias(n) for n in _RECONCILED))
+    entities = figures.groupBy("entity", "gained")
+    entities = entities.agg(*(or_zero(F.max(name)).alias(name) for name in _RECONCILED))
     bronze, keyless, superseded, added, silver, published = map(F.col, _RECONCILED)
-    sound = (keyless == 0) & (added == 0) & (silver == bronze - superseded) & (published == silver)
-    return entities.withColumn("status", F.when(sound, "pass").otherwise("fail"))
-
+    expected = bronze - superseded + F.col("gained")
+    sound = (keyless == 0) & (added == 0) & (silver == expected) & (published == silver)
+    return entities.withColumn("status", F.when(sound, "pass").otherwise("fail")).drop("gained")
 
-def threshold_results(sales: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each rule's metric over its year and category, judged against the rule's band.
 
-    All scopes come from one cube of the sales, however many rules there are.
-    """
-    scope = ("order_year", "category")
-    levels = [scope, scope[:1], scope[1:], ()]
-    cube = summarise_levels(sales, levels, list(THRESHOLD_METRICS.values()))
+def scope_totals(sales: DataFrame) -> DataFrame:
+    """The lines and metrics of every year and category that a rule can name, null meaning all."""
+    levels = [_SCOPE, _SCOPE[:1], _SCOPE[1:], ()]
+    cube = summarise_levels(sales, levels, ["line_count", *THRESHOLD_METRICS.values()])
     # In a rule null means "all", so the groups of undated or uncategorised lines match no rule.
-    for key in scope:
+    for key in _SCOPE:
         cube = cube.where(F.col(key).isNotNull() | rolled_up(key, levels))
-    scoped = rules.join(cube, [rules[key].eqNullSafe(cube[key]) for key in scope], "left")
+    return cube
+
+
+def threshold_results(scopes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each rule's metric from the `scope_totals`, judged against the rule's band."""
+    scoped = rules.join(scopes, [rules[key].eqNullSafe(scopes[key]) for key in _SCOPE], "left")
 
     metric, actual = F.col("metric"), F.col("actual_value")
     values = [

@@ -40,8 +40,7 @@ def split_by_value_rules(crm_lines: DataFrame, target: Layer) -> None:
 
 def misdated_lines(crm_lines: DataFrame) -> DataFrame:
     """The order lines that were shipped or fell due before they were ordered."""
-    shipped_early = F.col("ship_date") < F.col("order_date")
-    due_early = F.col("due_date") < F.col("order_date")
+    shipped_early, due_early = _date_flags()
     return crm_lines.where(shipped_early | due_early).select(
         "ord_id",
         "prd_key",
@@ -88,6 +87,21 @@ def width_breaches(sources: Sources) -> DataFrame:
     return per_table.select("source_table", F.inline("columns"))
 
 
+def line_violations() -> dict[str, Column]:
+    """Aggregates over the raw order lines that count what the checks above would list of them."""
+    shipped_early, due_early = _date_flags()
+    too_long = (F.length(name) > TEXT_WIDTHS[name] for name in text_columns("crm_sales_details"))
+    return {
+        "order_date_sequence": F.count_if(shipped_early | due_early),
+        "sales_values": F.count_if(_breaks_value_rule()),
+        "text_widths": sum(map(F.count_if, too_long)),
+    }
+
+
+def _date_flags() -> tuple[Column, Column]:
+    return F.col("ship_date") < F.col("order_date"), F.col("due_date") < F.col("order_date")
+
+
 def _line_amount() -> Column:
     return F.col("qty") * F.col("unit_price")
 

@@ -1,5 +1,7 @@
 """A check for days that an export lost or doubled, which yearly totals would hide."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +17,16 @@ TOLERATED_SHARE = 0.75
 TOLERATED_DEVIATIONS = 5
 
 
-def daily_volume(crm_lines: DataFrame) -> DataFrame:
+def daily_volume(crm_lines: DataFrame, as_of: date) -> DataFrame:
     """Each calendar day's lines against the median of the same weekday in the weeks before.
 
-    The window runs over one row per day. The first week has no `usual_lines`, and passes.
+    The days reach at least to the eve of `as_of`. One is `not_judged` if it has no `usual_lines`,
+    or so few that chance could explain losing them all. The window runs over one row per day.
     """
     counted = crm_lines.groupBy(day_of("order_date").alias("calendar_date")).count()
-    days = order_calendar(crm_lines).join(counted, "calendar_date", "left")
+    eve = F.greatest("calendar_date", F.lit(as_of - timedelta(1)))
+    ends = counted.dropna().select(F.explode(F.array("calendar_date", eve)).alias("order_date"))
+    days = order_calendar(ends).join(counted, "calendar_date", "left")
     same_weekday = Window.partitionBy(F.dayofweek("calendar_date")).orderBy("calendar_date")
     weeks_before = same_weekday.rowsBetween(-WEEKS_COMPARED, -1)
 
@@ -30,7 +35,8 @@ def daily_volume(crm_lines: DataFrame) -> DataFrame:
     status = (
         F.when(lines < usual - tolerance, "too_low")
         .when(lines > usual + tolerance, "too_high")
-        .otherwise("pass")
+        .when(tolerance < usual, "pass")
+        .otherwise("not_judged")
     )
     return (
         days.select("calendar_date", or_zero("count").alias("line_count"))

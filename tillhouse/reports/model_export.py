@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.reports.calendars import order_calendar
-from tillhouse.sources.layers import Layer
+from tillhouse.sources.files import Folder, OwnFolder
 
 SALES = "sales_analytics"
 CALENDAR = "order_calendar"
 
+# Where earlier extracts wait for housekeeping, and the file that marks a folder as an extract.
+SUPERSEDED = "_superseded"
+_MARK = "_EXTRACT"
+
 # The type in which the dashboard's model holds each column.
 MODEL_TYPES = {
     "order_id": "bigint",
@@ -32,10 +36,25 @@ MODEL_TYPES = {
 }
 
 
-def export_model(sales: DataFrame, export: Layer) -> None:
-    """Replace the extract and its calendar together; a value that does not convert becomes null."""
-    typed = [F.col(column).try_cast(kind).alias(column) for column, kind in MODEL_TYPES.items()]
-    with export.draft() as draft:
-        draft.replace(SALES, sales.select(*typed))
-        draft.replace(CALENDAR, order_calendar(draft.read(SALES)))
-        draft.publish()
+def export_model(sales: DataFrame, path: str) -> dict[str, str]:
+    """Replace the extract and its calendar below `path`; returns their folders, which never change.
+
+    A value that does not convert becomes null. Both tables are written in full before either is
+    moved into place, and the folders then hold nothing else. The last extract is moved below
+    SUPERSEDED, and a folder that is no extract is never touched.
+    """
+    spark, export, tables = sales.sparkSession, Folder(sales.sparkSession, path), (SALES, CALENDAR)
+    for table in tables:
+        if export.exists(table) and not export.exists(f"{table}/{_MARK}"):
+            raise FileExistsError(f"{export.path}/{table} is not an extract")
+    typed = sales.select(*(F.col(name).try_cast(kind) for name, kind in MODEL_TYPES.items()))
+    with OwnFolder(spark, export.path, "_next") as staged:
+        typed.write.parquet(f"{staged.path}/{SALES}")
+        written = spark.read.schema(typed.schema).parquet(f"{staged.path}/{SALES}")
+        order_calendar(written).write.parquet(f"{staged.path}/{CALENDAR}")
+        for table in tables:
+            staged.write_new(f"{table}/{_MARK}", "")
+            if export.exists(table):
+                export.move(table, f"{SUPERSEDED}/{staged.name.removeprefix('_next-')}/{table}")
+            export.move(f"{staged.name}/{table}", table)
+    return {table: f"{export.path}/{table}" for table in tables}

@@ -94,19 +94,24 @@ def product_page(sales: DataFrame, selection: Selection) -> DataFrame:
     return answer_charts(selection.apply(sales), PRODUCT_CHARTS)
 
 
-def answer_charts(sales: DataFrame, charts: Sequence[Chart]) -> DataFrame:
-    """Every data point of the charts. One with `top_by` keeps only its leaders by that measure."""
+def answer_charts(sales: DataFrame, charts: Sequence[Chart], within: Keys = ()) -> DataFrame:
+    """Every data point of the charts, for each group of `within`.
+
+    A chart with `top_by` keeps only its leaders by that measure.
+    """
     wanted: dict[Keys, list[str]] = defaultdict(list)
     points: dict[Keys, list[Column]] = defaultdict(list)
     for chart in charts:
-        wanted[chart.keys] += [*chart.measures, *filter(None, [chart.top_by])]
-        points[chart.keys] += [_point(chart, measure) for measure in chart.measures]
+        keys = within + chart.keys
+        wanted[keys] += [*chart.measures, *filter(None, [chart.top_by])]
+        points[keys] += [_point(chart, measure) for measure in chart.measures]
     grouping = F.col(GROUPING_NO)
     shown = [F.when(grouping == no, F.array(*points[keys])) for no, keys in enumerate(wanted)]
-    answers = summarise_each(sales, wanted).select(F.inline(F.coalesce(*shown)))
+    answers = summarise_each(sales, wanted).select(*within, F.inline(F.coalesce(*shown)))
     if any(chart.top_by for chart in charts):
         # The points of all other charts have no standing, so they tie for first place and stay.
-        answers = top_with_ties(answers, TOP_CUSTOMERS, "standing", ["visual", "measure"], "place")
+        contests = [*within, "visual", "measure"]
+        answers = top_with_ties(answers, TOP_CUSTOMERS, "standing", contests, "place")
     return answers.drop("standing", "place")
 
 

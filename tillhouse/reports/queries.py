@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import AMOUNT
+from tillhouse.incremental.nightly import merge_deltas
 from tillhouse.on_demand import OnDemand
-from tillhouse.plans.gold import CUSTOMER_ATTRIBUTES
+from tillhouse.plans.gold import CUSTOMER_ATTRIBUTES, REPORTING_DATE
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.reports import calendars, kpis, model_export, pages, saved_selections, visuals
 from tillhouse.reports.drilldown import BIRTHDATE_HIERARCHY, ORDER_DATE_HIERARCHY, drilldown
 from tillhouse.reports.filters import EVERYTHING, OPENING_SELECTION, Selection
 from tillhouse.reports.prior_year import daily_year_over_year, year_over_year
-from tillhouse.sources.extracts import read_table
-from tillhouse.sources.layers import Layer
+from tillhouse.reports.stored import report_pack
+from tillhouse.sources.extracts import read_sources, read_table
 from tillhouse.sources.schemas import MONEY
 from tillhouse.sources.scratch import scratch_folder
 
@@ -58,6 +60,21 @@ def report_product_page(
     return pages.product_page(sales, selection)
 
 
+def report_pack_from_gold(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Load and merge a warehouse, then answer all three pages for every year from its gold.
+
+    The reports read one published state and no source, so they agree with each other and with what
+    analysts find by SQL.
+    """
+    warehouse = Warehouse.at(spark, target)
+    warehouse.run(read_sources(spark, data_dir), REPORTING_DATE)
+    deltas = [read_table(spark, data_dir, table) for table in ("crm_cust_delta", "crm_sales_delta")]
+    merge_deltas(warehouse, *deltas, REPORTING_DATE)
+    return report_pack(warehouse)
+
+
 def report_model_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -66,9 +83,9 @@ def report_model_refresh(
     A dashboard tool imports these files instead of querying the cluster. Reading them back shows
     that each dated line finds its day.
     """
-    export = Layer(spark, target or scratch_folder(spark, "model").path)
-    model_export.export_model(OnDemand(spark, data_dir).sales(), export)
-    sales, calendar = map(export.current().read, [model_export.SALES, model_export.CALENDAR])
+    export = target or scratch_folder(spark, "model").path
+    folders = model_export.export_model(OnDemand(spark, data_dir).sales(), export)
+    sales, calendar = map(spark.read.parquet, folders.values())
     unit_profit = F.col("unit_price").cast(MONEY) - F.col("cost").cast(MONEY)
     return calendars.with_calendar(sales, calendar).select(
         "order_id",

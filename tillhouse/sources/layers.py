@@ -5,36 +5,50 @@ to a new folder, and one small release file then names the folders that make up
 
     silver/_releases/0000000007.json
     silver/dim_customer/load-7-<id>/
-    silver/fact_orders/load-4-<id>/year=2021/
+    silver/fact_orders/load-4-<id>/part=202103/
 
-Readers follow the newest release file. Published folders are never changed or deleted, so a
-DataFrame keeps showing the release it was read from.
+Readers follow the newest release file. Published folders are never changed, so a DataFrame keeps
+showing the release it was read from.
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.extracts import local_table
 from tillhouse.sources.files import Folder, OwnFolder
+from tillhouse.sources.sql_names import Namespace
 
 MAX_APPENDED_FOLDERS = 32
 
-# The year under which a table stored by year keeps its rows without a date.
-UNDATED = 0
+# The part of the rows that were added without one, as a stream's batches are.
+LOOSE = None
 
 
 class Layer:
-    """A folder of tables that change together, with one writer at a time."""
+    """A folder of tables that change together, with one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Once its SQL `database` has been created, every release is shown there as it is published.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, database: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.namespace = database and Namespace(spark, database, self.folder.uri)
         self._newest = 0
+        self._own_loads: list[tuple[str, OwnFolder]] = []
+
+    def create_database(self) -> None:
+        """Offer the tables to SQL readers, unless the catalog has them already."""
+        if not self.namespace.exists():
+            self.namespace.create()
+            release = self.current()
+            self.namespace.replace_views({table: release.sql(table) for table in release.tables})
 
     def current(self) -> "Release":
         """The newest release; read several tables from it to see them in one state."""
@@ -85,10 +99,32 @@ class Layer:
         stored = {
             f"{self.folder.path}/{folder}"
             for load in settled
-            for folder in self.folder.names(f"{load}/year=*") or [load]
+            for folder in self.folder.names(f"{load}/part=*") or [load]
         }
         return sorted(stored - needed)
 
+    def new_load(self, table: str, release: int) -> OwnFolder:
+        """An unused folder for rows of a table."""
+        folder = OwnFolder(self.spark, f"{self.folder.path}/{table}", f"load-{release}")
+        self._own_loads.append((table, folder))
+        return folder
+
+    def free_superseded(self, keep_releases: int = 1) -> Counter[str]:
+        """Remove those `superseded_paths` that this very object wrote; returns bytes per table.
+
+        What another process wrote is only ever listed. Readers of a release that goes will fail.
+        """
+        superseded, freed = set(self.superseded_paths(keep_releases)), Counter()
+        for table, load in list(self._own_loads):
+            parts = load.names("part=*")
+            unused = [part for part in parts if f"{load.path}/{part}" in superseded]
+            if load.path in superseded or (parts and unused == parts):
+                freed[table] += load.free()
+                self._own_loads.remove((table, load))
+            else:
+                freed[table] += sum(map(load.free, unused))
+        return freed
+
 
 class Release:
     """The tables of a layer at one moment.
@@ -114,40 +150,41 @@ class Release:
         """The schema with which a table was written."""
         return StructType.fromJson(self._entry(table)["schema"])
 
-    def years(self, table: str) -> list[int]:
-        """The years in which a table stored by year has dated rows, in order."""
-        return sorted(set(map(_year_of_folder, self._entry(table)["folders"])) - {UNDATED, None})
+    def parts(self, table: str) -> list[int]:
+        """The parts in which a table has rows, in order and without LOOSE."""
+        return sorted(set(map(_part_of_folder, self._entry(table)["folders"])) - {LOOSE})
 
-    def paths(self, table: str, years: Collection[int] | None = None) -> list[str]:
-        """The folders of a table, less those known to hold only other `years`."""
-        return [f"{self._folder.path}/{folder}" for folder in self._folders(table, years)]
+    def paths(self, table: str, parts: Collection[int | None] | None = None) -> list[str]:
+        """The folders of a table, or those of some of its `parts`."""
+        return [f"{self._folder.path}/{folder}" for folder in self._folders(table, parts)]
 
-    def read(self, table: str, years: Collection[int] | None = None) -> DataFrame:
+    def read(self, table: str, parts: Collection[int | None] | None = None) -> DataFrame:
         """The rows in a table's `paths`."""
-        return self.read_paths(table, self.paths(table, years))
+        return self.read_paths(table, self.paths(table, parts))
 
     def read_paths(self, table: str, paths: Collection[str]) -> DataFrame:
         """The rows in some of a table's `paths`."""
         if not paths:
             return local_table(self.spark, [], self.schema(table))
-        return self.spark.read.schema(self.schema(table)).parquet(*paths)
-
-    def register_views(self, database: str) -> None:
-        """Create a catalog database with a view of each table, replacing earlier views."""
-        location = self._folder.path.replace("'", r"\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
-        for table in self.tables:
-            schema = self.schema(table)
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
-            parts = [f"SELECT * FROM parquet.`{path}`" for path in self.paths(table)]
-            body = " UNION ALL ".join(parts) or f"SELECT {', '.join(nulls)} WHERE FALSE"
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table} AS {body}")
-
-    def _folders(self, table: str, years: Collection[int] | None) -> list[str]:
-        folders = list(self._entry(table)["folders"])
-        if years is None:
-            return folders
-        return [folder for folder in folders if _year_of_folder(folder) in {*years, None}]
+        stored = self.spark.read.schema(self.schema(table)).parquet(*paths)
+        return stored.selectExpr(self._columns(table))
+
+    def sql(self, table: str) -> str:
+        """A SELECT statement that gives the rows of `read`."""
+        if folders := ",".join(self._folders(table, None)):
+            files = f"parquet.`{self._folder.uri}/{{{folders}}}`"
+            return f"SELECT {', '.join(self._columns(table))} FROM {files}"
+        types = {field.name: field.dataType.simpleString() for field in self.schema(table)}
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+        return f"SELECT {nulls} WHERE FALSE"
+
+    def _columns(self, table: str) -> list[str]:
+        computed = self._entry(table).get("computed", {})
+        return [f"{computed.get(name, name)} AS {name}" for name in self.schema(table).names]
+
+    def _folders(self, table: str, parts: Collection[int | None] | None) -> list[str]:
+        folders = self._entry(table)["folders"]
+        return [folder for folder in folders if parts is None or _part_of_folder(folder) in parts]
 
     def _entry(self, table: str) -> dict:
         if table not in self._tables:
@@ -165,7 +202,9 @@ class Draft(Release):
     def __init__(self, layer: Layer) -> None:
         super().__init__(layer, layer.newest_release())
         self.number += 1
+        self._layer = layer
         self._unpublished: list[OwnFolder] = []
+        self._changed: set[str] = set()
 
     def __enter__(self) -> Self:
         return self
@@ -177,35 +216,42 @@ class Draft(Release):
     def create(self, table: str, schema: StructType) -> None:
         """Declare an empty table, unless the table exists."""
         self._tables.setdefault(table, {"schema": schema.jsonValue(), "folders": {}})
+        self._changed.add(table)
 
     def drop(self, *tables: str) -> None:
         """Leave tables out of the release, if it has them."""
         for table in tables:
             self._tables.pop(table, None)
+            self._changed.add(table)
+
+    def compute_on_read(self, table: str, **columns: str) -> None:
+        """Let readers get some columns from SQL expressions, in place of their stored values."""
+        self._entry(table)["computed"] = columns
+        self._changed.add(table)
 
-    def replace(self, table: str, rows: DataFrame, by_year_of: str | None = None) -> int:
-        """Make `rows` the whole table, stored by the year of a date column if one is named."""
+    def replace(self, table: str, rows: DataFrame, part: Column | None = None) -> int:
+        """Make `rows` the whole table, with a folder for each value of an integer `part`."""
         self.drop(table)
-        return self.append(table, rows, by_year_of)
+        return self.append(table, rows, part)
 
-    def replace_years(
-        self, table: str, rows: DataFrame, by_year_of: str, years: Collection[int]
+    def replace_parts(
+        self, table: str, rows: DataFrame, part: Column | None, parts: Collection[int | None]
     ) -> int:
-        """Put `rows` in the place of some years of a table; the others are not rewritten."""
-        self._forget(table, self._folders(table, years))
-        return self.append(table, rows, by_year_of)
+        """Put `rows` in the place of some `parts` of a table; the others are not rewritten."""
+        self._forget(table, self._folders(table, parts))
+        return self.append(table, rows, part)
 
-    def append(self, table: str, rows: DataFrame, by_year_of: str | None = None) -> int:
+    def append(self, table: str, rows: DataFrame, part: Column | None = None) -> int:
         """Add rows to a table, creating it if need be. Every write returns its number of rows."""
         self.create(table, rows.schema.toNullable())
         if rows.schema.simpleString() != self.schema(table).simpleString():
             raise ValueError(f"{table} cannot take rows of {rows.schema.simpleString()}")
-        target = OwnFolder(self.spark, f"{self._folder.path}/{table}", f"load-{self.number}")
+        target = self._layer.new_load(table, self.number)
         self._unpublished.append(target)
-        row_count = _write(rows, target.path, by_year_of)
+        row_count = _write(rows, target.path, part)
         folders = self._tables[table]["folders"]
-        if by_year_of:
-            folders |= {f"{table}/{target.name}/{year}": None for year in target.names("year=*")}
+        if part is not None:
+            folders |= {f"{table}/{target.name}/{name}": None for name in target.names("part=*")}
         elif row_count:
             folders[f"{table}/{target.name}"] = row_count
             self._merge_small_appends(table)
@@ -221,6 +267,9 @@ class Draft(Release):
         except FileExistsError:
             self._unpublished = written
             raise
+        if (namespace := self._layer.namespace) and namespace.exists():
+            kept = self._changed.intersection(self.tables)
+            namespace.replace_views(dict.fromkeys(self._changed) | {t: self.sql(t) for t in kept})
 
     def _merge_small_appends(self, table: str) -> None:
         """Once appends have piled up many folders, rewrite the smaller half of them as one."""
@@ -239,13 +288,13 @@ def _release_file(number: int) -> str:
     return f"_releases/{number:010d}.json"
 
 
-def _write(rows: DataFrame, path: str, by_year_of: str | None) -> int:
-    if by_year_of:
-        # Years are so few that each task writes its own share of them, without a shuffle.
-        rows = rows.withColumn("year", F.coalesce(F.year(by_year_of), F.lit(UNDATED)))
+def _write(rows: DataFrame, path: str, part: Column | None) -> int:
+    if part is not None:
+        # Otherwise each task would write a small file to every part. Large parts are split.
+        rows = rows.withColumn("part", part).hint("rebalance", "part")
     written = Observation()
     counted = rows.observe(written, F.expr("count(*) AS rows"))
-    counted.write.parquet(path, partitionBy="year" if by_year_of else None)
+    counted.write.parquet(path, partitionBy=None if part is None else "part")
     return written.get["rows"]
 
 
@@ -254,7 +303,6 @@ def _release_of(load: str) -> int:
     return int(load.split("-")[-2])
 
 
-def _year_of_folder(folder: str) -> int | None:
-    """None for a folder that may hold any year, such as a batch that a stream has appended."""
-    _, separator, year = folder.rpartition("/year=")
-    return int(year) if separator else None
+def _part_of_folder(folder: str) -> int | None:
+    _, separator, part = folder.rpartition("/part=")
+    return int(part) if separator else LOOSE

@@ -172,6 +172,7 @@ SILVER_SCHEMAS = {
     "fact_orders": schema_of(
         order_id=BIGINT,
         order_number=TEXT,
+        customer_id=BIGINT,
         cust_key=TEXT,
         prd_key=TEXT,
         qty=INT,
