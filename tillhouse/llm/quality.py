@@ -6,6 +6,7 @@ Here it is divided by the document's length and held against a threshold, not us
 Fitting shuffles one count per bucket and task, and judging shuffles nothing.
 """
 
+from collections.abc import Callable
 from math import log
 from typing import NamedTuple
 
@@ -17,6 +18,9 @@ from tillhouse.operators.lookup import lookup
 
 WINDOW_WORDS = 5
 
+# The low bits of a hashed window, which hold its start. No string has more words than fit there.
+_START = (1 << 30) - 1
+
 # Weights are whole thousandths of a nat, so their sums do not depend on the order of adding.
 _UNITS_PER_NAT = 1000
 
@@ -94,19 +98,19 @@ def judge_quality(
     parsed = boxed(docs).select(
         "row",
         words(text).alias("words"),
-        F.transform(tokens_of(text), F.crc32).alias("token_hashes"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
     )
-    parsed = parsed.withColumn("word_hashes", F.transform(split, F.crc32))
+    parsed = parsed.withColumn("windows", _given(F.transform(split, F.crc32), _hashed_windows))
+    parsed = parsed.withColumn("windows", F.when(F.size("windows") > 1, F.sort_array("windows")))
     measures = {
         "n_words": F.size(split),
         "word_chars": F.length(F.array_join(split, "")),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": F.when(_may_repeat("word_hashes"), _repeated_words(split)).otherwise(0),
+        "n_repeat_words": F.coalesce(_repeated_words(split, F.col("windows")), F.lit(0)),
     }
     figures = [value.cast("long").alias(name) for name, value in measures.items()]
-    figures.append(model.score(F.col("token_hashes")).alias("score"))
+    figures.append(_given(F.transform(tokens_of(text), F.crc32), model.score).alias("score"))
     # As the output of a generator, the figures are computed once even if a filter uses them.
     measured = parsed.select("row", F.inline(F.array(F.struct(*figures))))
 
@@ -142,33 +146,46 @@ def _bucket_counts(docs: DataFrame, n_buckets: int) -> list[int]:
     return [counts.get(bucket, 0) for bucket in range(n_buckets)]
 
 
-def _may_repeat(word_hashes: str) -> Column:
-    """Whether two windows have the same hash, which spares most texts the exact comparison."""
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often a lambda looks at it."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
+def _hashed_windows(word_hashes: Column) -> Column:
+    """Each window as one number: its hash in the high bits, and where it starts in the low ones."""
 
-    def window_hash(last: Column, at: Column) -> Column:
+    def window(last: Column, at: Column) -> Column:
+        hashed = F.shiftleft(last, 30)
         for step in range(WINDOW_WORDS - 1):
-            last = last.bitwiseXOR(F.shiftleft(F.get(word_hashes, at + step), 8 * step + 7))
-        return last
+            word = word_hashes[at + step if step else at]
+            hashed = hashed.bitwiseXOR(F.shiftleft(word, 31 + step))
+        return F.coalesce(hashed.bitwiseOR(at), F.lit(0))
 
-    lasts = F.slice(word_hashes, WINDOW_WORDS, F.size(word_hashes))
-    return F.size(F.array_distinct(F.transform(lasts, window_hash))) < F.size(lasts)
+    return F.transform(F.slice(word_hashes, WINDOW_WORDS, F.size(word_hashes)), window)
 
 
-def _repeated_words(split: Column) -> Column:
-    """Sort the windows by their words; those that equal a neighbour are the repeated ones."""
+def _with_twin(in_order: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The elements of a sorted array that are like a neighbour; some appear twice."""
+    pairs = F.zip_with(
+        in_order,
+        F.slice(in_order, 2, F.array_size(in_order)),
+        lambda one, other: F.when(alike(one, other), F.array(one, other)),
+    )
+    return F.flatten(F.array_compact(pairs))
 
-    def window(_: Column, at: Column) -> Column:
-        text = F.array_join(F.array(*(split[at + step] for step in range(WINDOW_WORDS))), " ")
-        return F.struct(text.alias("text"), at.alias("at"))
 
-    def covered(windows: Column) -> Column:
-        def has_twin(one: Column, rank: Column) -> Column:
-            return one.text.isin(F.get(windows, rank - 1).text, F.get(windows, rank + 1).text)
+def _repeated_words(split: Column, sorted_windows: Column) -> Column:
+    """Only the windows that share their hash are spelled out, and compared word for word."""
 
-        repeated = F.filter(windows, has_twin)
-        places = F.transform(repeated, lambda one: F.sequence(one.at, one.at + WINDOW_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def spelled(window: Column) -> Column:
+        at = window.bitwiseAND(_START).cast("int")
+        text = F.array_join(F.array(*(split[at + step] for step in range(WINDOW_WORDS))), " ")
+        return F.struct(text.alias("text"), at.alias("at"))
 
-    in_order = F.sort_array(F.transform(F.slice(split, WINDOW_WORDS, F.size(split)), window))
-    # Passing the sorted windows as a lambda's argument keeps each lookup from sorting them again.
-    return F.transform(F.array(in_order), covered)[0]
+    suspects = _with_twin(sorted_windows, lambda a, b: a.bitwiseOR(_START) == b.bitwiseOR(_START))
+    texts = F.sort_array(F.transform(F.array_distinct(suspects), spelled))
+    repeated = _given(texts, lambda in_order: _with_twin(in_order, lambda a, b: a.text == b.text))
+    places = F.transform(
+        F.array_distinct(repeated.at), lambda at: F.sequence(at, at + WINDOW_WORDS - 1)
+    )
+    return F.array_size(F.array_distinct(F.flatten(places)))
