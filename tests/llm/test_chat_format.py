@@ -41,7 +41,9 @@ def test_only_conflicting_content_is_escaped():
     assert rendered("\\ ### x") == f"### user:\n\\ {ESCAPED_HASH}## x</turn>\n"
 
 
-@pytest.mark.parametrize("broken", ["user:\nhi</turn>\n", "### user:\nhi", "### a:\n### b:\n</turn>\n"])
+@pytest.mark.parametrize(
+    "broken", ["user:\nhi</turn>\n", "### user:\nhi", "### a:\n### b:\n</turn>\n"]
+)
 def test_the_parser_refuses_what_the_grammar_does_not_produce(broken):
     with pytest.raises(ChatSyntaxError):
         list(ChatTemplate().parse(broken))

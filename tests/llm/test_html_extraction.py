@@ -43,8 +43,9 @@ def declared_article(html):
         ("<nav>m</nav><p>a</p><div class='ad top'>b</div><form>c</form><footer>d", "a"),
         ("<article><header><h1>t</h1></header><p>a<div id=comments><p>c</div></article>", "t\n\na"),
         ("<div><a href=/>Home</a></div><div class=has-sidebar><p>a<p hidden>b</div>", "a"),
-        ("<div><h1>t</h1></div><div><p>the long body text</div><div>x</div>", "t\n\nthe long body text"),
-        ("<section>a long first chapter</section><section>b</section>", "a long first chapter\n\nb"),
+        ("<div><h1>t</h1></div><div><p>the long body</div><div>x</div>", "t\n\nthe long body"),
+        ("<section>a long chapter</section><section>b</section>", "a long chapter\n\nb"),
+        ("<form><nav>m</nav><main><p>a</main></form>", "a"),
         ("<p>cut <a href='", "cut"),
     ],
 )
@@ -111,9 +112,7 @@ def test_the_query_returns_each_declared_article(spark, medium_dir):
 
 def test_the_same_articles_are_found_with_all_telling_names_removed(spark, medium_dir):
     pages = read_corpus_table(spark, medium_dir, "pages").collect()
-    plain = [
-        (page.page_id, "http://one.example/", re.sub(r'(</?)(nav|article|footer|div)[^>]*', r"\1div", page.html))
-        for page in pages
-    ]
+    telling = re.compile("(</?)(?:nav|article|footer|div)[^>]*")
+    plain = [(p.page_id, "http://one.example/", telling.sub(r"\1div", p.html)) for p in pages]
     expected = {page.page_id: declared_article(page.html) for page in pages}
     assert extracted(frame(spark, PAGES, plain)) == expected

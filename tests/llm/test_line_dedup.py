@@ -28,7 +28,9 @@ def edit_distance(one, other):
     return costs[-1]
 
 
-@pytest.mark.parametrize(("unit", "alphabet"), [("word", ["a ", "b ", "é\t"]), ("character", "a𝄞 ")])
+@pytest.mark.parametrize(
+    ("unit", "alphabet"), [("word", ["a ", "b ", "é\t"]), ("character", "a𝄞 ")]
+)
 def test_the_join_removes_what_comparing_all_pairs_removes(spark, unit, alphabet):
     random, least = Random(5), 6
     lines = ["".join(random.choices(alphabet, k=random.randrange(12))) for _ in range(300)]

@@ -35,7 +35,7 @@ def test_stopping_early_gives_the_signature_of_all_ranks_of_all_elements():
 def test_signatures_estimate_jaccard_with_less_variance_than_independent_hashes():
     random, size, jaccard = np.random.default_rng(2), 128, 0.5
     unions = random.integers(0, 2**64, (400, 80), np.uint64)
-    estimates = [(signature(both[:60], size) == signature(both[20:], size)).mean() for both in unions]
+    estimates = [(signature(u[:60], size) == signature(u[20:], size)).mean() for u in unions]
     assert np.mean(estimates) == pytest.approx(jaccard, abs=0.01)
     assert np.var(estimates) < 0.7 * jaccard * (1 - jaccard) / size
 
@@ -80,7 +80,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
 
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     huge = prose(Random(5), 200_000)
-    kept = [(None, "alone"), (1, "twice"), (2, None), (3, ""), (4, "x"), (4, "y"), (5, " ".join(huge))]
+    kept = [(None, "alone"), (1, "twice"), (2, None), (3, ""), (4, "x"), (4, "y")]
+    kept.append((5, " ".join(huge)))
     copies = [(None, "Twice"), (1, "twice"), (6, " ".join(huge[9:]))]
     crowd = [(100 + n, "x") for n in range(2000)]
     docs = with_clashing_columns(documents(spark, copies + kept + crowd))

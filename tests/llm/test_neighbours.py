@@ -70,6 +70,7 @@ def test_fewer_candidates_than_asked_for_are_all_returned(spark, count):
 
 
 def test_the_query_finds_nine_in_ten_true_neighbours(spark, medium_dir):
-    rows = read_corpus_table(spark, medium_dir, "embeddings").select("vec_id", "embedding").collect()
+    vectors = read_corpus_table(spark, medium_dir, "embeddings")
+    rows = vectors.select("vec_id", "embedding").collect()
     truth = brute_force(rows, [vec_id for vec_id, _ in rows if vec_id % 50 == 0], 5)
     assert recall(rows_of(nearest_embeddings(spark, medium_dir)), truth) >= 0.9

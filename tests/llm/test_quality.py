@@ -31,10 +31,11 @@ def figures_of(text):
     lines = [line for line in text.split("\n") if re.search(r"\S", line, re.ASCII)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     times = Counter(windows)
-    repeated = {at + step for at, each in enumerate(windows) if times[each] > 1 for step in range(5)}
+    repeated = {at + n for at, each in enumerate(windows) if times[each] > 1 for n in range(5)}
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 10 or 5 * len(repeated) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, dup_lines, len(repeated), failed
 
 
 def test_the_figures_equal_plain_counting_on_odd_texts(spark):

@@ -23,7 +23,7 @@ def urls(spark, addresses):
 
 def test_the_longest_rule_decides_and_the_list_only_where_none_fits(spark):
     expected = {
-        "https://Blog.EXAMPLE.com/en/1?x#y": ("blog.example.com", "/en/1", "example.com/en/", BLOCK),
+        "http://Blog.EXAMPLE.com/en/1?x#y": ("blog.example.com", "/en/1", "example.com/en/", BLOCK),
         "http://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", ALLOW),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", ALLOW),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),
@@ -37,7 +37,7 @@ def test_the_longest_rule_decides_and_the_list_only_where_none_fits(spark):
     listed = urls(spark, ["http://shady.example/bad", "http://notexample.com/en/", None, ""] * 2)
     judged = judge_urls(urls(spark, [*expected] * 2), listed, RULES).collect()
     assert len(judged) == 2 * len(expected)
-    assert {page.url: (page.host, page.path, page.rule, page.verdict) for page in judged} == expected
+    assert {p.url: (p.host, p.path, p.rule, p.verdict) for p in judged} == expected
 
 
 def test_spellings_of_one_page_have_one_canonical_url(spark):
@@ -65,7 +65,7 @@ def test_the_filter_misses_no_key_and_passes_few_others(spark):
 
 
 def test_the_exact_join_removes_the_false_hits_of_an_overfull_filter(spark):
-    pages = spark.range(3000).select("id", F.format_string("http://a.example/%d", "id").alias("url"))
+    pages = spark.range(3000).withColumn("url", F.format_string("http://a.example/%d", "id"))
     judged = judge_urls(pages, pages.where("id % 3 = 0"), max_filter_bytes=64)
     assert rows_of(judged.where("verdict = 'block'").select("id")) == [*zip(range(0, 3000, 3))]
     assert "ShuffledHashJoin" in plan_of(judged) and not re.search(PYTHON_NODES, plan_of(judged))

@@ -67,7 +67,8 @@ def article_text(html: str, host: str, template: Template) -> str:
     blocks = [
         slot
         for slot in slots
-        if slot in inside and (slot.prose or slot.parent.tag in _PARAGRAPHS or main.tag == "article")
+        if slot in inside
+        and (slot.prose or slot.parent.tag in _PARAGRAPHS or main.tag == "article")
     ]
     if blocks and all(block.parent.tag != "h1" for block in blocks):
         earlier = slots[: slots.index(blocks[0])]

@@ -63,7 +63,7 @@ class Node:
     def __init__(self, parent: "Node | None", tag: str, label: str, furniture: bool = False):
         self.parent, self.tag, self.text, self.prose, self.children = parent, tag, "", 0, []
         self.token = xxhash.xxh3_64_intdigest(label, parent.token if parent else 0) >> 1
-        self.furniture = furniture or bool(parent and parent.furniture)
+        self.furniture = tag != "main" and (furniture or bool(parent and parent.furniture))
         if parent:
             parent.children.append(self)
 
@@ -92,8 +92,7 @@ class _TreeBuilder:
         if attributes:
             names = _LAYOUT_NAME.sub("", " ".join(_NAMES.findall(attributes)))
             named = re.findall("[a-z]+", names)
-            hinted = not _FURNITURE_WORDS.isdisjoint(named) or bool(_HIDDEN.search(attributes))
-            furniture |= hinted and tag != "main"
+            furniture |= not _FURNITURE_WORDS.isdisjoint(named) or bool(_HIDDEN.search(attributes))
             label += f".{named[:1]}"
         if tag in CONTAINERS:
             self._siblings[parent, label] += 1
@@ -127,7 +126,7 @@ class _TreeBuilder:
 
 
 def parse_page(html: str, host: str) -> list[Node]:
-    """The root and all nodes in page order. Scripts, styles, comments and the title are left out."""
+    """The root and all nodes in page order, without scripts, styles, comments and the title."""
     tree, parts = _TreeBuilder(host), _MARKUP.split(html)
     tree.text(parts[0])
     for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):

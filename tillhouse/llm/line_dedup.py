@@ -32,7 +32,7 @@ def dedup_lines(docs: DataFrame, unit: Unit = "word", min_units: int = 8) -> Dat
 
 
 def drop_repeated_lines(docs: DataFrame, unit: Unit = "word", min_units: int = 8) -> DataFrame:
-    """As `dedup_lines`, in the given columns and without the documents that lose all their words."""
+    """As `dedup_lines`, in the given columns and without documents that lose all their words."""
     cut = _without(docs, repeated_lines(docs, unit, min_units))
     return unboxed(cut.where(r"n_removed = 0 OR text RLIKE '\\S'"), text="text")
 

@@ -28,7 +28,7 @@ _ITEM = "struct<size: long, lot: long, order: long, row_hash: long, mass: double
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """(source, weight): the sources by code point, null last, take the weights of `cycle` in turn."""
+    """(source, weight): the sources by code point, null last, weigh as `cycle` says in turn."""
     name = F.struct(F.isnull("source").alias("is_null"), "source").alias("name")
     ranges = docs.select("source").distinct().select(name).repartitionByRange("name")
     stretches = materialize(ranges.withColumn("stretch", F.spark_partition_id()))
@@ -142,7 +142,7 @@ def _state(still_open: Column, winners: Column) -> Column:
 def _copies(
     docs: DataFrame, weights: DataFrame, budget: float, max_epochs: int, seed: int
 ) -> DataFrame:
-    """Each distinct row with its `repeats`, and the `copies` that the mix takes of them together."""
+    """Each distinct row with its `repeats`, and the `copies` that the mix takes of them all."""
     measured = keyed(docs).select(
         *KEY, "row.doc_id", "row.source", F.size(words("row.text")).cast("long").alias("size")
     )

@@ -82,7 +82,9 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in training sequences with hardly any padding."""
     pieces = training_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
     return place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
