@@ -22,7 +22,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier one, and the documents that this leaves without a word."""
+    """Remove lines that repeat an earlier one, and documents that this leaves without a word."""
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
