@@ -100,8 +100,8 @@ def test_merged_deltas_reach_the_reports(run, answer, tmp_path):
 
 
 def test_an_audit_names_the_damage_and_passes_after_a_rebuild(spark, run, tmp_path, capsys):
-    target = tmp_path / "warehouse"
-    assert run("load", target, "--parquet", data_folder(tmp_path, CLEAN)) == run("audit", target) == 0
+    extracts, target = data_folder(tmp_path, CLEAN), tmp_path / "warehouse"
+    assert run("load", target, "--parquet", extracts) == run("audit", target) == 0
     silver = Warehouse(spark, target).silver
     silver.replace("dim_customer", silver.read("dim_customer").limit(1))
     assert run("audit", target) == 1

@@ -150,7 +150,8 @@ def test_a_nightly_merge_gives_the_rows_of_a_full_load(spark, warehouse, tmp_pat
     export = CLEAN | {"crm_cust_info": stored + records, "crm_sales_details": staying + orders}
     full = data_folder(tmp_path / "full", export | {"crm_cust_delta": []})
 
-    merged = warehouse_nightly_merge(spark, data_folder(tmp_path / "nightly", nightly), warehouse.path)
+    data_dir = data_folder(tmp_path / "nightly", nightly)
+    merged = warehouse_nightly_merge(spark, data_dir, warehouse.path)
     totals = [row for row in expected_inventory(database(full)) if row[0] != "bronze"]
     assert_same_rows(merged.where("layer <> 'bronze'"), totals)
     by_name = spark.table(f"{warehouse.name}_gold.sales_analytics")
@@ -187,6 +188,6 @@ def test_new_product_versions_restate_past_lines_once(spark, warehouse, raw):
         ("P1", "updated", "Budget", "Mid-Range", 2, 20, 10),
         ("P2", "inserted", None, "Budget", 0, 0, 0),
     ]
-    again = merge_products(warehouse, records, AS_OF)
-    assert rows_of(again.select("change_type", "profit_after")) == [("unchanged", p) for p in (0, 10)]
+    again = merge_products(warehouse, records, AS_OF).select("change_type", "profit_after")
+    assert rows_of(again) == [("unchanged", 0), ("unchanged", 10)]
     assert rows_of(warehouse.read_sales().select("customer_age")) == [(None,), (34,)]

@@ -106,8 +106,8 @@ def test_the_forecast_repeats_a_sixfold_peak_of_one_category_but_not_a_typo(spar
         return 600 if peak else 1_000_000 if typo else 100
 
     rows = [
-        {"category": name, "order_date": date(year, month, 9), "unit_price": price(name, year, month)}
-        for name in ("Fans", "TV")
+        {"category": c, "order_date": date(year, month, 9), "unit_price": price(c, year, month)}
+        for c in ("Fans", "TV")
         for year in (2021, 2022, 2023)
         for month in range(1, 13)
     ]

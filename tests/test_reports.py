@@ -128,10 +128,11 @@ def test_a_page_from_extracts_equals_the_page_from_full_gold_lines(spark, small_
     assert_same_rows(query(spark, small_dir, selection), expected)
 
 
-def test_the_extract_replaces_the_last_one_and_turns_unconvertible_values_into_null(spark, tmp_path):
+def test_the_extract_replaces_the_last_one_and_has_null_for_unconvertible_values(spark, tmp_path):
     lines = priced_days(spark, {"2020-02-28": "19.99", "2020-03-01": "19.99"})
     folders = export_model(lines, str(tmp_path))
-    assert export_model(lines.withColumn("qty", lines.order_date.cast("string")), tmp_path) == folders
+    spoilt = lines.withColumn("qty", lines.order_date.cast("string"))
+    assert export_model(spoilt, str(tmp_path)) == folders
     extract, calendar = map(spark.read.parquet, folders.values())
     assert rows_of(extract.select("qty", "unit_price")) == [(None, 19.99)] * 2
     assert calendar.count() == 3

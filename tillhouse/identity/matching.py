@@ -104,31 +104,34 @@ def _signatures(evidence: DataFrame) -> DataFrame:
     evidence = materialize(evidence)
     holders = evidence.groupBy("clue").agg(values_differ("cust_key").alias("shared"))
     contested = lookup(evidence, holders.where("shared"), "clue", ["cust_key"], "left_semi")
-    first, last = map(F.col, _NAMES)
-    halves = [F.substring_index(last, "-", end) for end in (1, -1)]
-    other_forms = [(last, first), *((first, half) for half in halves)]
-
-    def spelling(gap: str, *names: Column) -> Column:
-        return F.nullif(F.concat_ws(gap, *map(text.bare_letters, names)), F.lit(""))
-
-    def variants(typos: Column, gap: str) -> Column:
-        others = F.array(*(spelling(gap, *form) for form in other_forms))
-        return F.array_compact(F.array_union(F.coalesce(typos, F.array()), others))
-
-    names = {"name": spelling("", first, last), "given": spelling("", first)}
-    in_surname = F.transform(text.one_letter_less("surname"), lambda s: F.concat_ws("+", "given", s))
-    allowed = F.when(F.col("kind").isin(*_HOUSEHOLD_EVIDENCE), variants(in_surname, "+")).otherwise(
-        variants(text.one_letter_less("name"), "")
-    )
+    first, last = _NAMES
+    names = {"name": _spelling("", first, last), "given": _spelling("", first)}
+    surnames = text.one_letter_less("surname")
+    typo_in_surname = F.transform(surnames, lambda surname: F.concat_ws("+", "given", surname))
+    variants = F.when(
+        F.col("kind").isin(*_HOUSEHOLD_EVIDENCE), _with_other_forms(typo_in_surname, "+")
+    ).otherwise(_with_other_forms(text.one_letter_less("name"), ""))
     spelled = (
         contested.distinct()
-        .withColumns({**names, "surname": spelling("", last)})
-        .withColumn("variant", F.explode(allowed))
+        .withColumns({**names, "surname": _spelling("", last)})
+        .withColumn("variant", F.explode(variants))
     )
     signature = F.concat_ws(" ", "variant", "clue").alias("signature")
     return materialize(spelled.select("cust_key", "kind", signature))
 
 
+def _with_other_forms(typos: Column, gap: str) -> Column:
+    """Add the names in the other order and with each half of the surname, joined by `gap`."""
+    first, last = _NAMES
+    forms = [(last, first), *((first, F.substring_index(last, "-", end)) for end in (1, -1))]
+    others = F.array(*(_spelling(gap, *form) for form in forms))
+    return F.array_compact(F.array_union(F.coalesce(typos, F.array()), others))
+
+
+def _spelling(gap: str, *names: Column | str) -> Column:
+    return F.nullif(F.concat_ws(gap, *map(text.bare_letters, names)), F.lit(""))
+
+
 def _surviving_records(accounts: DataFrame) -> DataFrame:
     usable = {
         "first_name": F.nullif("first_name", F.lit("")),

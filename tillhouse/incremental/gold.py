@@ -14,42 +14,46 @@ from tillhouse.plans.star import LINE_SPREAD, Star
 from tillhouse.sources.layers import LOOSE, Draft, Layer, Release
 from tillhouse.sources.scratch import materialize, scratch_folder
 
-# Per dimension: its key, and what the stored lines carry of it. Their age is computed on reading.
+# Per silver dimension: its gold table, its key, and what the stored lines carry of it. Their age is
+# computed on reading.
 _CARRIED = {
-    "dim_customer_info": (
+    "dim_customer": (
+        "dim_customer_info",
         "cust_key",
-        "customer_name",
-        *(name for name in gold.CUSTOMER_ATTRIBUTES if name != "customer_age"),
+        ["customer_name", *(name for name in gold.CUSTOMER_ATTRIBUTES if name != "customer_age")],
     ),
-    "dim_product_info": ("prd_key", *gold.PRODUCT_ATTRIBUTES),
+    "dim_product": ("dim_product_info", "prd_key", gold.PRODUCT_ATTRIBUTES),
 }
 
 
-def refresh_gold(layer: Layer, silver: Release, as_of: date, log: RunLog) -> None:
+def refresh_gold(layer: Layer, silver_layer: Layer, as_of: date, log: RunLog) -> None:
     """Give gold the rows that `publish_gold` would, and keep the lines that a stream has added.
 
     What is stale follows from the two layers' published states, so this catches up after any
     number of merges or a crash. A streamed line goes once a merge brings its order.
     """
-    star, before = Star(*map(silver.read, Star._fields)), layer.current()
-    merged = months_changed(silver, since_release=before.notes.get(gold.BUILT_FROM, 0))
+    silver, before = silver_layer.current(), layer.current()
+    shown = Release(silver_layer, before.notes.get(gold.BUILT_FROM, 0))
+    star, merged = Star(*map(silver.read, Star._fields)), months_changed(silver, shown.number)
     if merged is None:
         gold.publish_gold(layer, star, as_of, log, silver_release=silver.number)
         return
 
+    # Age groups and segments move only at New Year.
+    new_year = before.notes[gold.STATED_IN] != as_of.year
+    changed = [name for name in _CARRIED if new_year or silver.paths(name) != shown.paths(name)]
     with layer.draft() as draft:
 
         def load_sales() -> int:
             stale = set(merged)
-            for table, carried in _CARRIED.items():
-                differing = draft.read(table).select(*carried).subtract(
-                    before.read(table).select(*carried)
-                )
-                stale.update(_months_with(star.fact_orders, differing.select(carried[0])))
+            for table, key, carried in map(_CARRIED.get, changed):
+                new, old = (state.read(table).select(key, *carried) for state in (draft, before))
+                stale.update(_months_with(star.fact_orders, new.subtract(old).select(key)))
             if not stale:
                 return 0
             _drop_merged_orders(draft, silver.read(FACTS, merged))
-            sales = gold.sales_analytics(silver.read(FACTS, stale), *map(draft.read, _CARRIED))
+            dimensions = map(draft.read, gold.Gold._fields[:2])
+            sales = gold.sales_analytics(silver.read(FACTS, stale), *dimensions)
             return draft.replace_parts(SALES, sales, month_label("order_date"), stale)
 
         log.run(gold.LAYER, table_loads(draft, gold.dimensions(star, as_of)))

@@ -67,7 +67,7 @@ def merge_products(warehouse: Warehouse, records: DataFrame, as_of: date) -> Dat
 
 def _follow_silver(warehouse: Warehouse, as_of: date, log: RunLog) -> None:
     log.announce("gold")
-    refresh_gold(warehouse.gold, warehouse.silver.current(), as_of, log)
+    refresh_gold(warehouse.gold, warehouse.silver, as_of, log)
     with log.step("gold", "refresh_monthly_sales"):
         refresh_monthly_sales(warehouse.gold, warehouse.silver)
 

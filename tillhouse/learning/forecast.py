@@ -71,7 +71,7 @@ def forecast_quality(forecast: DataFrame) -> DataFrame:
 
 
 def _gapless_history(past: DataFrame) -> DataFrame:
-    """Each category's months since its first sale, those without sales too, and its `usual` sales."""
+    """Each category's months since its first sale, empty ones too, and its `usual` sales."""
     category = Window.partitionBy("category")
     next_sale = F.lead("offset", default=0).over(category.orderBy("offset"))
     sold = F.col("total_sales").cast("double")
@@ -116,9 +116,11 @@ def _seasonal_factors(history: DataFrame) -> DataFrame:
         return F.when(complete, ratio_or_null("sales", F.avg("sales").over(months)))
 
     shop = history.groupBy("offset", "season").agg(F.sum("sales").alias("sales"))
-    common = shop.withColumn("common", relative()).groupBy("season").agg(F.avg("common").alias("common"))
+    common = shop.withColumn("common", relative()).groupBy("season")
+    common = common.agg(F.avg("common").alias("common"))
+    squared_error = ratio_or_null(F.variance("own"), F.count("own"))
     own = history.withColumn("own", relative("category")).groupBy("category", "season")
-    own = own.agg(F.avg("own").alias("own"), ratio_or_null(F.variance("own"), F.count("own")).alias("noise"))
+    own = own.agg(F.avg("own").alias("own"), squared_error.alias("noise"))
     departure = F.col("own") - F.col("common")
     noise = F.avg("noise").over(Window.partitionBy("category"))
     credible = F.greatest(1 - ratio_or_null(OWN_SEASON_ERRORS**2 * noise, departure**2), F.lit(0.0))

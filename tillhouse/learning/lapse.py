@@ -38,9 +38,9 @@ def lapse_scores(sales: DataFrame, cut_off: date) -> DataFrame:
 
     repeats, recency, known = map(F.col, ("repeats", "recency_days", "known_days"))
     active = known - recency
-    steps = [F.floor(F.log2(1 + value) * STEPS_PER_DOUBLING) for value in (repeats, active, recency)]
+    steps = [F.floor(F.log2(1 + n) * STEPS_PER_DOUBLING) for n in (repeats, active, recency)]
     pooled = customers.groupBy(*steps).agg(*map(F.avg, (repeats, active, known)), F.count("*"))
-    pools = np.array([pool[len(steps) :] for pool in sorted(pooled.collect())], float).reshape(-1, 4)
+    pools = np.array([pool[-4:] for pool in sorted(pooled.collect())], float).reshape(-1, 4)
     history = float(pools[:, 2].max(initial=1))
     probability = BuyingModel.fit(pools).no_visit(repeats, active, known, horizon, history)
     return customers.select("cust_key", recency, "lapsed", probability.alias("lapse_probability"))

@@ -74,7 +74,8 @@ class OnDemand:
 
     def with_stored_dimensions(self) -> Self:
         """Compute both dimensions now, for a job that will read them many times."""
-        self.dim_customer, self.dim_product = map(materialize, (self.dim_customer, self.dim_product))
+        self.dim_customer = materialize(self.dim_customer)
+        self.dim_product = materialize(self.dim_product)
         return self
 
     def sales(self) -> DataFrame:

@@ -63,7 +63,8 @@ def _split_by_item(baskets: DataFrame) -> DataFrame:
     in_order = baskets.select(F.sort_array("items").alias("items"))
     pieces = in_order.select("items", F.posexplode("items").alias("smaller", "item"))
     extensions = F.slice("items", 1, F.col("smaller")).alias("extensions")
-    return pieces.where("smaller > 0").groupBy("item", extensions).agg(F.count("*").alias("baskets"))
+    alike = pieces.where("smaller > 0").groupBy("item", extensions)
+    return alike.agg(F.count("*").alias("baskets"))
 
 
 def _frequent_partners(singles: DataFrame, min_baskets: int) -> DataFrame:

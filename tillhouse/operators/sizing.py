@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 # The session setting that limits the files from which a broadcast table may be computed.
-# They are compressed, so the default leaves room for a table ten times their size.
+# They are compressed, so the table itself may be several times as large.
 BROADCAST_LIMIT = "spark.tillhouse.maxBroadcastInputBytes"
-DEFAULT_BROADCAST_LIMIT = 16 << 20
+DEFAULT_BROADCAST_LIMIT = 32 << 20
 
 # Below this, a broadcast is cheaper than a shuffle even if the other side is no larger.
 _NEGLIGIBLE_BYTES = 4 << 20

@@ -17,8 +17,9 @@ from tillhouse.sources.layers import Draft, Layer
 LAYER = "gold"
 SALES = "sales_analytics"
 
-# The note in which gold keeps the number of the silver release that it shows.
+# The notes in which gold keeps the silver release that it shows, and the year of its as-of date.
 BUILT_FROM = "built_from_silver"
+STATED_IN = "stated_in_year"
 
 # The day for which the named queries state ages and tenures, so that their results are repeatable.
 REPORTING_DATE = date(2024, 10, 1)
@@ -142,6 +143,6 @@ def publish_gold(
 
 
 def note_state(draft: Draft, as_of: date, silver_release: int) -> None:
-    """Record what a draft of gold shows. Ages are computed on reading, so a new day moves no line."""
-    draft.notes[BUILT_FROM] = silver_release
+    """Record what a draft shows. Ages are computed on reading, so a new day moves no line."""
+    draft.notes |= {BUILT_FROM: silver_release, STATED_IN: as_of.year}
     draft.compute_on_read(SALES, customer_age=bands.age_sql("birthdate", as_of))

@@ -146,12 +146,12 @@ class Warehouse:
                 self.ops.replace(CONTROL_FIGURES, self._control_figures())
 
     def quick_checks(self) -> DataFrame:
-        """The control figures from the stored rows; `failed` names those changed since the last run.
+        """The stored rows' control figures; `failed` names those changed since the last run.
 
         Any change outside of a run shows, also the lines that a stream has added.
         """
         found, recorded = self._control_figures(), self.ops.read(CONTROL_FIGURES).first()
-        differing = [F.when(~F.col(name).eqNullSafe(recorded[name]), name) for name in found.columns]
+        differing = [F.when(~F.col(c).eqNullSafe(recorded[c]), c) for c in found.columns]
         return found.withColumn("failed", F.array_compact(F.array(*differing)))
 
     def free_superseded(self) -> DataFrame:

@@ -25,8 +25,8 @@ def erp_coverage(sources: Sources, sales: DataFrame) -> DataFrame:
             sources.erp_locations.select(key, is_there.alias("province_row"), province),
         ]
     )
-    links = records.dropna(subset="cust_key").groupBy("cust_key")
-    links = links.agg((F.count("crm_row") > 0).alias("in_crm"), _link("birthdate"), _link("province"))
+    findings = (F.count("crm_row") > 0).alias("in_crm"), _link("birthdate"), _link("province")
+    links = records.dropna(subset="cust_key").groupBy("cust_key").agg(*findings)
     gaps = links.where("NOT in_crm OR birthdate_link <> 'ok' OR province_link <> 'ok'")
     figures = ["line_count", "total_sales"]
     sold = gaps.join(summarise(sales, ["cust_key"], figures), "cust_key", "left")

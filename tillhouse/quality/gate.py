@@ -74,7 +74,8 @@ def count_violations(
 
     The order lines of each layer are read once, and the checks run side by side.
     """
-    records, lines, spark = sources.crm_cust_info, sources.crm_sales_details, thresholds.sparkSession
+    records, lines = sources.crm_cust_info, sources.crm_sales_details
+    spark = lines.sparkSession
     on_lines = values.line_violations() | {"missing_dimension_keys": F.count_if("is_orphan")}
     line_totals = keys.linked_lines(lines, star.dim_customer, star.dim_product).agg(
         F.count("*").alias("bronze_rows"),

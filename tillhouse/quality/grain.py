@@ -29,7 +29,8 @@ def inconsistent_orders(crm_lines: DataFrame) -> DataFrame:
     hashes = F.xxhash64(*crm_lines.columns), F.xxhash64("cust_id", *header.values()).alias("header")
     alike = crm_lines.where(F.col("ord_id").isNotNull()).groupBy("ord_id", *hashes).count()
     is_suspect = (F.max("count") > 1) | values_differ("header")
-    suspects = materialize(alike.groupBy("ord_id").agg(is_suspect.alias("suspect")).where("suspect"))
+    judged = alike.groupBy("ord_id").agg(is_suspect.alias("suspect"))
+    suspects = materialize(judged.where("suspect"))
 
     lines = materialize(lookup(crm_lines, suspects, "ord_id", LINE_SPREAD, "left_semi"))
     headed = lines.withColumns(header)

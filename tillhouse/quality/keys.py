@@ -78,13 +78,13 @@ def linked_lines(crm_lines: DataFrame, customers: DataFrame, products: DataFrame
     ids = customers.groupBy(F.col("customer_id").alias("cust_id"))
     linked = lookup(crm_lines, ids.agg(F.count("*").alias("customer_keys")), "cust_id", LINE_SPREAD)
     keys = products.select(F.col("prd_key").alias("product"), F.lit(1).alias("product_keys"))
-    linked = lookup(linked.withColumn("product", clean_code("prd_key")), keys, "product", LINE_SPREAD)
+    coded = linked.withColumn("product", clean_code("prd_key"))
     links = {
         "customer_link": _link("cust_id", "customer_keys"),
         "product_link": _link("product", "product_keys"),
         "is_orphan": F.isnull("customer_keys") | F.isnull("product_keys"),
     }
-    return linked.withColumns(links)
+    return lookup(coded, keys, "product", LINE_SPREAD).withColumns(links)
 
 
 def orphan_lines(crm_lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -20,8 +20,10 @@ SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Well-compressed files hold many rows in a few megabytes, so even those are split among tasks.
     "spark.sql.files.openCostInBytes": "1m",
-    # Tables stored by year are written without sorting their rows first.
+    # A task that writes a few months of a table need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The folders of twenty years' months are listed without starting a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "240",
     # The jobs share most of their generated code; these two let Spark compile each piece once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -41,7 +41,7 @@ def track_order_totals(
         exports, sums = state.get if state.exists else ([], [])
         seen, latest = set(exports), max(exports, default="")
         for arrived in arrivals:
-            for export, *figures in zip(*(arrived[name].tolist() for name in ["export", *_FIGURES])):
+            for export, *figures in zip(*(arrived[c].tolist() for c in ["export", *_FIGURES])):
                 seen.add(export)
                 if export > latest:
                     latest, sums = export, figures
