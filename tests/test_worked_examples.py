@@ -18,7 +18,13 @@ def exported(day):
     return {"exported_at": f"2024-09-0{day}"}
 
 
+def logged(day, rows, status="succeeded"):
+    step = {"layer": "bronze", "procedure_name": "load", "status": status, "row_count": rows}
+    return {**step, "run_id": f"run {day}", "started_at": march(day), "created_at": march(day)}
+
+
 SHOP = CLEAN | {
+    "etl_run_log": [logged(1, 200), logged(1, 200), logged(2, 5, "failed"), logged(3, 100)],
     "crm_cust_info": [
         customer("A", 5, "2018-01-01"),
         customer("A", 1, "2024-01-01"),
@@ -105,3 +111,23 @@ def test_slicers_offer_the_values_on_the_lines_with_the_blank_first(answer):
 def test_padded_calendars_hold_the_whole_year_of_the_orders_and_of_the_birth(answer):
     days = answer("padded_calendars", "calendar_name", "calendar_year")
     assert days == [("birth", 1990)] * 365 + [("order", 2024)] * 366
+
+
+def test_the_product_has_been_idle_since_its_last_sale(answer):
+    assert answer("product_aging") == [("P1", None, True, None, march(2), 213, 8)]
+
+
+def test_four_of_the_eight_units_were_sold_below_their_cost_of_six(answer):
+    assert answer("sku_margin_pressure") == [("P1", 2024, 151, 103 / 151, 151 / 96, 4, None)]
+
+
+def test_new_year_moves_one_customer_in_age_and_two_in_segment(answer):
+    assert answer("customer_segment_migration") == [
+        ("New", "New", "25-34", "35-44", 1, 100),
+        ("Regular", "Loyal", "Unknown", "Unknown", 2, 40),
+    ]
+
+
+def test_a_halved_load_is_set_against_the_last_one_that_succeeded(answer):
+    drift = answer("run_log_row_drift", "run_id", "previous_row_count", "relative_change")
+    assert drift == [("run 1", None, None), ("run 3", 200, -0.5)]
