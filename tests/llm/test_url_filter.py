@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import CLASHING, PYTHON_NODES, with_clashing_columns
-from tillhouse.llm.url_filter import ALLOW, BLOCK, Rule, bloom_filter, canonical_url, judge_urls
+from tillhouse.llm.bloom import bloom_filter
+from tillhouse.llm.url_filter import ALLOW, BLOCK, Rule, canonical_url, judge_urls
 
 RULES = [
     Rule(ALLOW, "com"),

@@ -5,22 +5,18 @@ the possible hits are shuffled to an exact hash join with the list; all other pa
 """
 
 from collections.abc import Sequence
-from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.bloom import bloom_filter
 from tillhouse.llm.documents import boxed, or_empty, unboxed
 from tillhouse.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# A block is a cache line of eight 64-bit lanes, and a URL sets one bit in each lane of one block.
-LANES = 8
-BLOCK_BITS = LANES * 64
-
 # Query parameters that tell where a visitor came from, not which page is meant.
 _TRACKING = r"(?i)^(utm_\w+|gclid|fbclid|msclkid|ref)(=|$)"
 
@@ -38,36 +34,12 @@ class Rule(NamedTuple):
         return self.host + self.path
 
 
-class BloomFilter(NamedTuple):
-    """The non-empty blocks (block, lanes) of a filter of `n_blocks` blocks."""
-
-    blocks: DataFrame
-    n_blocks: int
-
-    def probe(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add `possible`, which is true for every key in the filter and for a few others."""
-        located = rows.withColumn("block", _block_of(key, self.n_blocks))
-        missing = F.lit(0)
-        for lane, bit in enumerate(_bits_of(key)):
-            missing = missing.bitwiseOR(bit.bitwiseAND(F.bitwise_not(F.col("lanes")[lane])))
-        probed = located.join(F.broadcast(self.blocks), "block", "left")
-        return probed.select(*rows.columns, missing.eqNullSafe(0).alias("possible"))
-
-
-def bloom_filter(keys: DataFrame, key: str, bits_per_key: float, max_bytes: int) -> BloomFilter:
-    """A filter of all keys. One that reaches `max_bytes` gives more false hits, and no misses."""
-    bits = min(keys.count() * bits_per_key, max_bytes * 8)
-    n_blocks = max(1, ceil(bits / BLOCK_BITS))
-    lanes = F.array(*map(F.bit_or, _bits_of(key))).alias("lanes")
-    return BloomFilter(keys.groupBy(_block_of(key, n_blocks).alias("block")).agg(lanes), n_blocks)
-
-
 def judge_urls(
     pages: DataFrame,
     blocklist: DataFrame,
     rules: Sequence[Rule] = (),
     bits_per_url: float = 16,
-    max_filter_bytes: int = 32 << 20,
+    max_filter_bytes: int | None = None,
 ) -> DataFrame:
     """Add host, path, canonical_url, listed, rule and verdict to each row, by its `url`.
 
@@ -130,13 +102,3 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
         for rule in sorted(rules, key=lambda r: (-len(r.name), -len(r.host), r.verdict != BLOCK))
     ]
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
-
-
-def _block_of(key: str, n_blocks: int) -> Column:
-    return F.pmod(F.hash(key), F.lit(n_blocks))
-
-
-def _bits_of(key: str) -> list[Column]:
-    """One bit per lane, each chosen by six bits of a hash that is independent of the block's."""
-    places = (F.shiftright(F.xxhash64(key), 6 * lane).bitwiseAND(63) for lane in range(LANES))
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places]
