@@ -11,6 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.bloom import possibly_among
 from tillhouse.llm.documents import KEY, keyed, unboxed
 from tillhouse.operators.lookup import salted_join
 from tillhouse.sources.scratch import Store, materialize, workspace
@@ -52,7 +53,7 @@ def repeated_lines(docs: DataFrame, unit: Unit = "word", min_units: int = 8) ->
         counted = lines.groupBy("line_id", "line_check").agg(first, F.count("*").alias("copies"))
         firsts = store(counted.select("line_id", "line_check", "copies", "first.*"))
 
-        suspects = store(_with_units(docs, _sharing_a_half(firsts), unit))
+        suspects = store(_with_units(docs, store(_sharing_a_half(firsts)), unit))
         near = _near_repeats(suspects, store)
         return materialize(_exact_repeats(lines, firsts).unionByName(near))
 
@@ -71,7 +72,8 @@ def within_one_edit(one: Column, other: Column) -> Column:
 
 def _without(docs: DataFrame, places: DataFrame) -> DataFrame:
     gone = places.groupBy(*KEY).agg(F.collect_list("line_no").alias("gone"))
-    lined = keyed(docs).join(gone, KEY, "left")
+    # The line numbers are hashed, which spares the far larger texts a sort.
+    lined = keyed(docs).join(gone.hint("shuffle_hash"), KEY, "left")
     lined = lined.withColumns(
         {"lines": F.split("row.text", "\n"), "gone": F.coalesce("gone", F.array())}
     )
@@ -135,7 +137,8 @@ def _sharing_a_half(firsts: DataFrame) -> DataFrame:
 
 
 def _with_units(docs: DataFrame, wanted: DataFrame, unit: Unit) -> DataFrame:
-    lined = keyed(docs).join(wanted, KEY).withColumn("lines", F.split("row.text", "\n"))
+    holders = possibly_among(keyed(docs), wanted, "row_hash").join(wanted, KEY)
+    lined = holders.withColumn("lines", F.split("row.text", "\n"))
     chosen = F.transform(
         "line_nos", lambda at: F.struct(at.alias("line_no"), F.col("lines")[at].alias("line"))
     )
