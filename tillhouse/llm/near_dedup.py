@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import stream_rows
+from tillhouse.llm.bloom import possibly_among
 from tillhouse.llm.documents import KEY, keyed
 from tillhouse.llm.superminhash import band_hashes, shingle_set, signature
 from tillhouse.llm.union_find import LINKS, DisjointSets, union_find
@@ -80,8 +81,9 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with workspace(docs.sparkSession, "near") as store:
         sketches = store(stream_rows(texts, partial(_sketch, similarity), _SKETCHES))
         nodes = store(_distinct_sets(sketches))
-        members = store(_with_leaders(store(_shared_buckets(nodes))))
-        sets = store(_full_sets(texts, nodes.join(members, "node", "left_semi"), similarity))
+        members = store(_with_leaders(store(_shared_buckets(nodes, store))))
+        candidates = store(nodes.select(*KEY, "node").join(members, "node", "left_semi"))
+        sets = store(_full_sets(texts, candidates, similarity))
 
         roots = union_find(_leader_links(members, sets, similarity), store)
         others = _remaining_links(members, sets, roots, similarity, store)
@@ -104,10 +106,13 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return sets.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, store: Store) -> DataFrame:
+    """Each (bucket, node) that has `others` in its bucket. Most have none, and are not joined."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    crowds = entries.groupBy("bucket").agg((F.count("*") - 1).alias("others"))
-    return salted_join(entries, crowds.where("others > 0"), "bucket", ["node"], "inner")
+    counted = entries.groupBy("bucket").agg((F.count("*") - 1).alias("others"))
+    crowds = store(counted.where("others > 0"))
+    crowded = possibly_among(entries, crowds, "bucket")
+    return salted_join(crowded, crowds, "bucket", ["node"], "inner")
 
 
 def _with_leaders(entries: DataFrame) -> DataFrame:
@@ -131,8 +136,8 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
         for node, text in rows:
             yield node, shingle_set(text, similarity.shingle_words).view(np.int64)
 
-    wanted = texts.join(nodes.select(*KEY, "node"), KEY).select("node", "text").distinct()
-    return stream_rows(wanted, shingle, _SETS, bulky="shingles")
+    wanted = possibly_among(texts, nodes, "row_hash").join(nodes, KEY)
+    return stream_rows(wanted.select("node", "text").distinct(), shingle, _SETS, bulky="shingles")
 
 
 def _leader_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
