@@ -41,7 +41,8 @@ class Similarity(NamedTuple):
 
     They are linked if their sets of `shingle_words` words have a Jaccard index of `percent` or
     more. With the default bands, a pair right at 75 percent shares no bucket 5 times in a million.
-    `block_shingles` is the size of the blocks of the exact search, and changes no result.
+    A block of the exact search holds up to about `block_shingles` in `block_nodes` sets, which
+    changes no result.
     """
 
     percent: int = 75
@@ -49,6 +50,7 @@ class Similarity(NamedTuple):
     bands: int = 32
     band_rows: int = 4
     block_shingles: int = 100_000
+    block_nodes: int = 128
 
     def links(self, common, one_size, other_size):
         """Whether sets of these sizes with `common` shingles are linked; for arrays or columns."""
@@ -159,7 +161,7 @@ def _remaining_links(
     members = _spanning_groups(members.join(able, "node"), "bucket")
     # Buckets with one leader have much the same members, and are searched together.
     circles = store(members.select("leader", "node", "root", "size").distinct())
-    tiles = _tiles(circles, similarity.block_shingles).join(sets, "node")
+    tiles = _tiles(circles, similarity).join(sets, "node")
     search = partial(_search_tile, similarity)
     return tiles.groupBy("leader", "low", "high").applyInArrow(lambda tile: search(tile), LINKS)
 
@@ -188,13 +190,16 @@ def _able_to_link(
     return sized.where(100 * F.col("count") >= similarity.percent * F.col("size")).drop("count")
 
 
-def _tiles(circles: DataFrame, block_shingles: int) -> DataFrame:
+def _tiles(circles: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal each circle into blocks, and send each node to the tiles (low, high) of its block.
 
     The circle's largest group fills the last blocks, which need not meet one another. So a huge
     group with a few outsiders takes work in proportion to its size.
     """
-    groups = circles.groupBy("leader", "root").agg(F.sum("size").alias("weight"))
+    block_shingles = similarity.block_shingles
+    # A tile costs its sets times its shingles, so even a tiny set takes up its share of a block.
+    weight = F.greatest("size", F.lit(block_shingles // similarity.block_nodes))
+    groups = circles.groupBy("leader", "root").agg(F.sum(weight).alias("weight"))
     weights = groups.groupBy("leader").agg(
         F.max(F.struct("weight", "root")).alias("main"), F.sum("weight").alias("weight")
     )
