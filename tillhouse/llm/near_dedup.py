@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import stream_rows
-from tillhouse.llm.bloom import possibly_among
+from tillhouse.llm.bloom import bloom_filter, possibly_among
 from tillhouse.llm.documents import KEY, keyed
 from tillhouse.llm.superminhash import band_hashes, shingle_set, signature
 from tillhouse.llm.union_find import LINKS, DisjointSets, union_find
@@ -69,9 +69,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The one kept row of each of the `near_duplicate_groups`, unchanged, even if it repeats."""
-    kept = _groups(docs, similarity).where("kept").select(*KEY).distinct()
-    return keyed(docs).dropDuplicates(KEY).join(kept, KEY, "left_semi").select("row.*")
+    """The one kept row of each of the `near_duplicate_groups`, unchanged, even if it repeats.
+
+    Only rows that may have to go are shuffled. The others are read again and stay where they are.
+    """
+    verdicts = _groups(docs, similarity).groupBy(*KEY, "kept").count()
+    contested = materialize(verdicts.where("count > 1 OR NOT kept"))
+    probed = bloom_filter(contested, "row_hash").probe(keyed(docs), "row_hash")
+    once = probed.where("possible").dropDuplicates(KEY)
+    settled = once.join(contested.where("NOT kept"), KEY, "left_anti")
+    return probed.where("NOT possible").unionByName(settled).select("row.*")
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
