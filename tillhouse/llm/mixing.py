@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.bloom import possibly_among
 from tillhouse.llm.documents import KEY, keyed, words
 from tillhouse.operators.lookup import salted_join
 from tillhouse.operators.ordered import magnitude_slice, running_totals
@@ -69,7 +70,8 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself, by the rules of `plan_mix`: each row, unchanged, as often as it is taken."""
     taken = _copies(docs, weights, budget, max_epochs, seed).where("copies > 0")
-    rows = keyed(docs).dropDuplicates(KEY).join(taken.select(*KEY, "copies"), KEY)
+    once = possibly_among(keyed(docs), taken, "row_hash").dropDuplicates(KEY)
+    rows = once.join(taken.select(*KEY, "copies"), KEY)
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
