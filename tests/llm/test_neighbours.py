@@ -51,6 +51,7 @@ def test_clustered_vectors_need_few_leaves_for_queries_that_were_not_measured(sp
 
 def test_probing_all_leaves_in_small_blocks_is_exact_among_ties_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(neighbours, "_COMPONENTS_AT_ONCE", 30)
     usable = list(enumerate(np.random.default_rng(14).standard_normal((60, 3)).tolist()))
     usable += [(100 + n, [1.0, 2.0, 3.0]) for n in range(40)]
     spoilt = [None, [], [0.0] * 3, [1.0, None, 1.0], [1.0, np.nan, 1.0], [np.inf] * 3, [1.0] * 4]

@@ -26,6 +26,9 @@ BLOCK_ROWS = 2048
 _ROUNDING = 1e-9
 _MATCHES = "query_id long, vec_id long, score double"
 
+# The vector components that a task multiplies at a time when it scores pairs.
+_COMPONENTS_AT_ONCE = 1 << 20
+
 
 class VectorIndex(NamedTuple):
     """A forest, and all usable rows (vec_id, embedding) with their `leaves`."""
@@ -176,23 +179,37 @@ def _nearest(queries: pa.Table, rows: pa.Table, k: int) -> tuple[pa.Table, np.nd
     to the last bit in whichever block it is met.
     """
     query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-    found = []
+    found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
     if len(queries) and len(rows):
         asked, held = _matrix(queries, -1), _matrix(rows, -1)
         asked_norms, norms = (np.sqrt((side * side).sum(axis=1)) for side in (asked, held))
-        rough = np.where(query_ids[:, None] == ids, -np.inf, _unit(asked) @ _unit(held).T)
+        rough = (asked / asked_norms[:, None]) @ (held / norms[:, None]).T
+        rough[query_ids[:, None] == ids] = -np.inf
         depth = min(len(ids), k + len(ids) - len(np.unique(ids)))
         bars = np.maximum(np.partition(rough, -depth, axis=1)[:, -depth], -2) - _ROUNDING
-        for query, bar in enumerate(bars):
-            short = np.flatnonzero(rough[query] >= bar)
-            scores = (held[short] * asked[query]).sum(axis=1) / (norms[short] * asked_norms[query])
-            best = {}
-            for at in np.lexsort((ids[short], -scores)):
-                best.setdefault(ids[short[at]], (query, short[at], scores[at]))
-            found += islice(best.values(), k)
-    matches = np.array(found, [("query", np.intp), ("place", np.intp), ("score", np.float64)])
-    columns = (query_ids[matches["query"]], ids[matches["place"]], matches["score"].copy())
-    return pa.table(list(columns), ["query_id", "vec_id", "score"]), matches["place"].copy()
+        for query, place in _pairs(rough >= bars[:, None], _COMPONENTS_AT_ONCE // held.shape[1]):
+            scores = (held[place] * asked[query]).sum(axis=1) / (norms[place] * asked_norms[query])
+            best = _best_of_each(query, ids[place], scores, k)
+            found.append((query[best], place[best], scores[best]))
+    query, place, scores = map(np.concatenate, zip(*found))
+    return pa.table({"query_id": query_ids[query], "vec_id": ids[place], "score": scores}), place
+
+
+def _pairs(shortlisted: np.ndarray, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The (query, place) pairs of a mask by whole queries, as ties can make a shortlist long."""
+    run = np.cumsum(shortlisted.sum(axis=1)) // max(at_once, 1)
+    for queries in np.split(np.arange(len(run)), np.flatnonzero(np.diff(run)) + 1):
+        query, place = np.nonzero(shortlisted[queries])
+        yield queries[query], place
+
+
+def _best_of_each(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The indexes of each query's `k` best pairs, where an id counts once."""
+    order = np.lexsort((ids, -scores, query))
+    pair = query * len(ids) + np.unique(ids, return_inverse=True)[1]
+    order = order[np.sort(np.unique(pair[order], return_index=True)[1])]
+    rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    return order[rank < k]
 
 
 def _contenders(matches: DataFrame, k: int) -> DataFrame:
