@@ -15,7 +15,7 @@ from tillhouse.operators.components import connected_components, link_by_shared_
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.latest import greatest_per_key, sole_value
-from tillhouse.operators.lookup import hot_keys, lookup
+from tillhouse.operators.lookup import hot_keys, lookup, lookup_every
 from tillhouse.operators.ordered import as_of_join, magnitude_slice, period_before, running_totals
 from tillhouse.operators.ranking import top_with_ties
 from tillhouse.operators.sizing import BROADCAST_LIMIT, worth_broadcasting
@@ -66,6 +66,26 @@ def test_salted_lookup_takes_a_key_of_several_fields(skewed, names):
     assert_same_rows(joined.drop("key"), rows.join(table, "key").drop("key"))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("spread_by", [["id"], []])
+def test_lookup_of_a_crowded_key_equals_a_plain_join(spark, skewed, spread_by):
+    keys = [7] * 9 + [8] * 3 + [9, 2000, None, *range(20, 30)]
+    table = frame(spark, "account int, key bigint", enumerate(keys))
+    rows = skewed.where("id < 900")
+    found = lookup_every(rows, table, "key", "account", spread_by)
+    plain = rows.join(table, "key", "left")
+    assert found.columns == plain.columns
+    assert_same_rows(found, plain)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_lookup_spreads_the_table_rows_of_a_crowded_key(spark, configure, skewed):
+    configure("spark.sql.adaptive.enabled", "false")
+    joined = lookup_every(spark.range(1000).toDF("key"), skewed, "key", "id")
+    tasks = Counter(task for task, _ in rows_of(joined.select(F.spark_partition_id(), "id")))
+    assert max(tasks.values()) < 1.5 * tasks.total() / 8
+
+
 def test_a_few_rows_filter_a_large_table_before_its_shuffle(spark, configure):
     configure(BROADCAST_LIMIT, str(10**5))
     table = spark.range(10**5).selectExpr("id AS key", "-id AS value")

@@ -13,7 +13,7 @@ from tillhouse.functions.dates import utc_now
 from tillhouse.incremental.facts import FACTS, replace_lines
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.latest import Ranking, ranked_columns
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, lookup_every
 from tillhouse.plans import star
 from tillhouse.plans.fact_changes import note_rows
 from tillhouse.plans.quarantine import add_to_quarantine, keyless_records
@@ -104,4 +104,4 @@ def _keyed_anew(lines: DataFrame, customers: DataFrame) -> DataFrame:
     least = lines.groupBy("purchase").agg(F.min("cust_key").alias("least_key"))
     once = lookup(lines, least, "purchase", LINE_SPREAD).where("cust_key <=> least_key")
     keys = customers.select("customer_id", "cust_key")
-    return lookup(once.drop("cust_key"), keys, "customer_id", LINE_SPREAD)
+    return lookup_every(once.drop("cust_key"), keys, "customer_id", "cust_key", LINE_SPREAD)

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.functions.dates import day_of
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, lookup_every
 from tillhouse.plans import gold, star
 from tillhouse.plans.star import LINE_SPREAD
 from tillhouse.reports.filters import EVERYTHING, Selection
@@ -106,8 +106,11 @@ class OnDemand:
         customers = star.latest_customer_records(self.table("crm_cust_info"))
         keys_per_id = customers.groupBy("customer_id").count()
         shared = keys_per_id.where("customer_id IS NOT NULL AND count > 1")
-        repeats = shared.selectExpr(f"customer_id AS {id_column}", "explode(sequence(1, count))")
-        return lookup(lines, repeats, id_column, LINE_SPREAD).select(*lines.columns)
+        repeats = shared.selectExpr(
+            f"customer_id AS {id_column}", "explode(sequence(1, count)) AS _repeat"
+        )
+        repeated = lookup_every(lines, repeats, id_column, "_repeat", LINE_SPREAD)
+        return repeated.select(*lines.columns)
 
     def sales_per_customer(self, *by: str) -> DataFrame:
         """The `partial_sums` of the lines per customer and `by`, with the customer's columns.
@@ -115,5 +118,5 @@ class OnDemand:
         Summing comes before the join, so even the walk-in account is only a few rows in it.
         """
         sums = partial_sums(self.product_lines(), ["customer_id", *by])
-        named = sums.join(self.dim_customer_info, "customer_id", "left")
+        named = lookup_every(sums, self.dim_customer_info, "customer_id", "cust_key")
         return named.fillna({"customer_name": ""})

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from math import ceil
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import input_bytes, shuffle_partitions, worth_broadcasting
@@ -36,6 +36,37 @@ def lookup(
     return salted_join(rows, table, key, spread_by, how)
 
 
+def lookup_every(
+    rows: DataFrame, table: DataFrame, key: str, table_id: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Give the same rows as a left join, where one key may hold very many rows of `table`.
+
+    Those are cut into pieces by their `table_id`, and each row with that key visits all pieces.
+    Without `spread_by` the `rows` are taken to be few per key, and are not searched for hot keys.
+    """
+
+    def join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+        return lookup(left, right, on, spread_by) if spread_by else left.join(right, on, "left")
+
+    if worth_broadcasting(table, rows) or not (shares := hot_keys(table, key)):
+        return join(rows, table, key)
+
+    def piece(number: Column) -> Column:
+        numbered = F.struct(key, number.cast("int").alias("number"))
+        return F.when(F.isnotnull(key), numbered).alias("_piece")
+
+    crowded = _pieces_per_key(table, key, shares).withColumnRenamed("_pieces", "_cuts")
+    cuts = F.coalesce("_cuts", F.lit(1))
+    held = table.join(crowded, key, "left").select(
+        piece(F.pmod(F.hash(table_id), cuts)), *table.drop(key).columns, F.lit(True).alias("_found")
+    )
+    visits = rows.join(crowded, key, "left")
+    visits = visits.withColumn("_piece", F.explode(F.sequence(F.lit(0), cuts - 1)))
+    met = join(visits.withColumn("_piece", piece(F.col("_piece"))), held, "_piece")
+    # A crowded key has matches, so a visit to an empty piece must not count as a miss.
+    return met.where("_found OR _cuts IS NULL").drop("_piece", "_cuts", "_found")
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[tuple[Any, float]]:
     """Each key that would fill over half a shuffle partition, with its share of the rows.
 
@@ -61,10 +92,8 @@ def salted_join(
     which parts exact copies too. Row order and chance play no part, so a retried task sends every
     row where it went before.
     """
-    spark, shares = rows.sparkSession, hot_keys(rows, key)
-    all_pieces = shuffle_partitions(spark) * PIECES_PER_PARTITION
-    cuts = [{key: value, "_pieces": ceil(share * all_pieces)} for value, share in shares]
-    hot = F.broadcast(local_table(spark, cuts, schema_of(rows.schema[key], _pieces=INT)))
+    hot = _pieces_per_key(rows, key, hot_keys(rows, key))
+    all_pieces = shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION
     pieces = F.when(F.isnull(key), all_pieces).otherwise(F.coalesce("_pieces", F.lit(1)))
 
     own_salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), pieces).alias("_salt")
@@ -72,3 +101,11 @@ def salted_join(
     salted = rows.join(hot, key, "left").select(*rows.columns, own_salt)
     repeated = table.dropna(subset=key).join(hot, key, "left").select(*table.columns, every_salt)
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def _pieces_per_key(rows: DataFrame, key: str, shares: Sequence[tuple[Any, float]]) -> DataFrame:
+    """The few `hot_keys` of the rows, ready to broadcast, with the `_pieces` to cut each into."""
+    spark = rows.sparkSession
+    all_pieces = shuffle_partitions(spark) * PIECES_PER_PARTITION
+    cuts = [{key: value, "_pieces": ceil(share * all_pieces)} for value, share in shares]
+    return F.broadcast(local_table(spark, cuts, schema_of(rows.schema[key], _pieces=INT)))

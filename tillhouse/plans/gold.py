@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import bands
 from tillhouse.functions.text import full_name
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, lookup_every
 from tillhouse.plans.fact_changes import month_label
 from tillhouse.plans.run_log import RunLog, table_loads
 from tillhouse.plans.star import LINE_SPREAD, Star
@@ -87,9 +87,11 @@ def sales_analytics(lines: DataFrame, customers: DataFrame, products: DataFrame)
     `lines` are facts, or else `order_lines`, which get their customer key and cost from the same
     two joins. Lines without a customer or product keep null attributes, and the empty name.
     """
-    are_facts = "cust_key" in lines.columns
-    bought = lookup(lines, customers, "cust_key" if are_facts else "customer_id", LINE_SPREAD)
-    described = products.drop("cost") if are_facts else products
+    if "cust_key" in lines.columns:
+        bought, described = lookup(lines, customers, "cust_key", LINE_SPREAD), products.drop("cost")
+    else:
+        bought = lookup_every(lines, customers, "customer_id", "cust_key", LINE_SPREAD)
+        described = products
     return lookup(bought, described, "prd_key", LINE_SPREAD).selectExpr(
         "order_id",
         "cust_key",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.text import clean_code, standard_gender
 from tillhouse.operators.latest import greatest_per_key, sole_value
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, lookup_every
 
 # The latest record of a key wins. All its other columns break ties, so row order never matters.
 CUSTOMER_RANKING = (
@@ -125,7 +125,8 @@ def fact_orders(
     on the line, so that a customer who arrives late can still claim it.
     """
     lines = order_lines(crm_lines, *carried)
-    keyed = lookup(lines, customers.select("customer_id", "cust_key"), "customer_id", LINE_SPREAD)
+    keys = customers.select("customer_id", "cust_key")
+    keyed = lookup_every(lines, keys, "customer_id", "cust_key", LINE_SPREAD)
     costed = lookup(keyed, products.select("prd_key", "cost"), "prd_key", LINE_SPREAD)
     return costed.select(
         "order_id",
