@@ -53,7 +53,7 @@ def repeated_lines(docs: DataFrame, unit: Unit = "word", min_units: int = 8) ->
         counted = lines.groupBy("line_id", "line_check").agg(first, F.count("*").alias("copies"))
         firsts = store(counted.select("line_id", "line_check", "copies", "first.*"))
 
-        suspects = store(_with_units(docs, store(_sharing_a_half(firsts)), unit))
+        suspects = store(_with_units(docs, store(_sharing_a_half(firsts, store)), unit))
         near = _near_repeats(suspects, store)
         return materialize(_exact_repeats(lines, firsts).unionByName(near))
 
@@ -128,11 +128,12 @@ def _exact_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     return copies.where(later).select(*PLACE).distinct()
 
 
-def _sharing_a_half(firsts: DataFrame) -> DataFrame:
+def _sharing_a_half(firsts: DataFrame, store: Store) -> DataFrame:
     """Per document, the `line_nos` that can share a variant; the others need not emit theirs."""
     halves = firsts.select(*PLACE, F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1").select("half")
-    suspects = salted_join(halves, shared, "half", PLACE, "left_semi")
+    shared = store(halves.groupBy("half").count().where("count > 1").select("half"))
+    possible = possibly_among(halves, shared, "half")
+    suspects = salted_join(possible, shared, "half", PLACE, "left_semi")
     return suspects.groupBy(*KEY).agg(F.collect_set("line_no").alias("line_nos"))
 
 
