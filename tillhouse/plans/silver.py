@@ -42,7 +42,9 @@ class Dimension(NamedTuple):
 CUSTOMERS = Dimension(
     table="dim_customer",
     key="cust_key",
-    rows=lambda raw: star.dim_customer(raw.crm_cust_info, raw.erp_cust_info, raw.erp_locations),
+    rows=lambda raw: star.dim_customer(
+        raw.crm_cust_info, raw.erp_cust_info, raw.erp_locations, read_in_full=True
+    ),
     quarantine_table=quarantine.CUSTOMER_QUARANTINE,
     rejected=quarantine.rejected_customer_records,
 )

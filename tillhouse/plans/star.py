@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.text import clean_code, standard_gender
-from tillhouse.operators.latest import greatest_per_key, sole_value
+from tillhouse.operators.latest import greatest_per_key, ranked_columns, sole_value
 from tillhouse.operators.lookup import lookup, lookup_every
 
 # The latest record of a key wins. All its other columns break ties, so row order never matters.
@@ -49,14 +49,21 @@ def customer_records(crm_records: DataFrame) -> DataFrame:
     )
 
 
-def latest_customer_records(crm_records: DataFrame) -> DataFrame:
-    """The winning record of each customer key."""
-    return greatest_per_key(customer_records(crm_records), ["cust_key"], CUSTOMER_RANKING)
+def latest_customer_records(crm_records: DataFrame, read_in_full: bool = False) -> DataFrame:
+    """The winning record of each customer key.
+
+    A result that will be `read_in_full` is ranked in one tier, which shuffles each column once.
+    """
+    ranking = [ranked_columns(CUSTOMER_RANKING)] if read_in_full else CUSTOMER_RANKING
+    return greatest_per_key(customer_records(crm_records), ["cust_key"], ranking)
 
 
-def dim_customer(crm_records: DataFrame, birthdates: DataFrame, locations: DataFrame) -> DataFrame:
+def dim_customer(
+    crm_records: DataFrame, birthdates: DataFrame, locations: DataFrame, read_in_full: bool = False
+) -> DataFrame:
     """One row per customer key: its latest CRM record, with birthdate and place from the ERP."""
-    return with_erp_details(latest_customer_records(crm_records), birthdates, locations).select(
+    latest = latest_customer_records(crm_records, read_in_full)
+    return with_erp_details(latest, birthdates, locations).select(
         "cust_key", *CUSTOMER_DETAILS, "birthdate", "province", "country", "created_date"
     )
 
