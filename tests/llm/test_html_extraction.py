@@ -53,6 +53,34 @@ def test_a_page_by_itself(html, text):
     assert without_template(html) == text
 
 
+STORY = "<h1>Title</h1><p>The story as it was told.</p>"
+REMARK = "<div><b>A reader</b><p>Well said indeed.</p></div>"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<article>{STORY}</article><div>{REMARK * 9}</div>",
+        f"<p>We value your privacy.</p><main>{STORY}</main><div>{REMARK * 9}</div>",
+        f"<div>{STORY}</div><div><h3>Views</h3>{REMARK * 2}</div>",
+        f"<article>{STORY}<article>{REMARK}</article></article>",
+        f"<article><article>{STORY}</article></article>",
+        f"{STORY}<div CLASS=userComments>{REMARK}</div><div id=sideBar>{REMARK}</div>",
+        f"<div class=hasSidebar>{STORY}</div>",
+        f"<div class=content-sidebar><article class=comments-open>{STORY}</article>{REMARK}</div>",
+        f"<aside><article><h1>Other</h1><p>news</article></aside><div>{STORY}</div>",
+        f"<div>{STORY}</div><div class=related><article><h1>Other</h1><p>news</article></div>",
+    ],
+)
+def test_the_story_is_told_from_comments_teasers_and_wrappers(html):
+    assert without_template(html) == "Title\n\nThe story as it was told."
+
+
+def test_a_story_that_an_advert_cuts_in_two_stays_whole():
+    html = f"<div>{STORY}</div><div class=ad>Buy</div><div><p>And how it went on.</div>"
+    assert without_template(html) == "Title\n\nThe story as it was told.\n\nAnd how it went on."
+
+
 def test_depth_and_length_are_unlimited():
     assert without_template("<div>" * 20_000 + "deep" + "</span></li>" * 20_000) == "deep"
     assert without_template("<p>word" * 50_000) == "\n\n".join(["word"] * 50_000)

@@ -17,6 +17,9 @@ MAIN_SHARE = 2 / 3
 
 _PARAGRAPHS = HEADINGS | {"p"}
 
+# The children that show an element to hold running text. A bare block of text has no tag.
+_RUNNING = {"", "p", "section"}
+
 
 class Template(NamedTuple):
     """A host's fixed texts, and the mean length of varying prose in each of its elements."""
@@ -80,18 +83,26 @@ def _main_element(nodes: list[Node], slots: list[Node], template: Template) -> N
     """Go down into the container that has most of the varying prose, until running text begins.
 
     The host's usual lengths count together with the page's own, so an article of three words is
-    still told from a longer advert.
+    still told from a longer advert. The search starts at what the page declares, if anything.
     """
-    own = Counter({slot: slot.prose for slot in slots})
-    for node in reversed(nodes[1:]):
-        own[node.parent] += own[node]
+    own = _prose_within(nodes, slots)
+    headlines = _prose_within(nodes, [slot for slot in slots if slot.parent.tag == "h1"])
+    titled = {node for node, length in headlines.items() if 0 < length < own[node]}
 
-    element = nodes[0]
+    articles = [node for node in titled if node.tag == "article"]
+    mains = (node for node in nodes if node.tag == "main" and own[node])
+    element = articles[0] if len(articles) == 1 else next(mains, nodes[0])
     while element.tag != "article":
         weights = {n: own[n] + template.slot_chars.get(n.token, 0) for n in element.children}
         begun_by = _PARAGRAPHS if element.parent else {"h1"}
         if any(own[child] and child.tag in begun_by for child in weights):
             break
+        # Comments and teasers keep their paragraphs in a box each. Beside them, the one child
+        # with a headline and running text need only hold its own.
+        running = [n for n in weights if any(own[c] and c.tag in _RUNNING for c in n.children)]
+        if len(running) == 1 and running[0] in titled and running[0].tag in CONTAINERS:
+            if weights[running[0]] >= (1 - MAIN_SHARE) * sum(weights.values()):
+                return running[0]
         heaviest = max(weights, key=weights.get, default=None)
         if not heaviest or heaviest.tag not in CONTAINERS:
             break
@@ -101,3 +112,12 @@ def _main_element(nodes: list[Node], slots: list[Node], template: Template) -> N
             break
         element = heaviest
     return element
+
+
+def _prose_within(nodes: list[Node], slots: list[Node]) -> Counter[Node]:
+    """How much of the slots' prose each node holds."""
+    within = Counter({slot: slot.prose for slot in slots})
+    for node in reversed(nodes[1:]):
+        if node in within:
+            within[node.parent] += within[node]
+    return within

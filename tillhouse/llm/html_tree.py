@@ -34,9 +34,10 @@ _FURNITURE_TAGS = frozenset(
     "svg template video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter "
-    "notice pagination popup promo related share sidebar sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright footer "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply share sidebar sponsor sponsored subscribe toolbar topbar".split()
 )
 
 _MARKUP = re.compile(
@@ -46,9 +47,10 @@ _MARKUP = re.compile(
            | [!?][^>]*+(?:>|\Z) )""",
     re.IGNORECASE | re.DOTALL | re.ASCII | re.VERBOSE,
 )
-_NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _LAYOUT_NAME = re.compile(r"\b(?:has|no|with)[-_]\S+")
-_HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none""")
+_HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none""", re.IGNORECASE)
 
 
 class Node:
@@ -75,6 +77,7 @@ class _TreeBuilder:
         self._siblings: Counter[tuple[Node, str]] = Counter()
         self._run: list[str] = []
         self._in_link, self._linked = False, 0
+        self._has_paragraph = self._article_has_paragraph = False
 
     def text(self, raw: str) -> None:
         self._run.append(unescape(raw))
@@ -90,10 +93,14 @@ class _TreeBuilder:
             self._close()
         parent, label = self._open[-1], f"<{tag}"
         if attributes:
-            names = _LAYOUT_NAME.sub("", " ".join(_NAMES.findall(attributes)))
-            named = re.findall("[a-z]+", names)
+            named = _words_in_names(attributes)
             furniture |= not _FURNITURE_WORDS.isdisjoint(named) or bool(_HIDDEN.search(attributes))
             label += f".{named[:1]}"
+        if self._open_tags["article"]:
+            # An article within one that is under way is a reader's comment or a teaser.
+            furniture |= tag == "article" and self._article_has_paragraph
+            if tag == "h1" and parent.furniture and not self._has_paragraph:
+                self._free_article()
         if tag in CONTAINERS:
             self._siblings[parent, label] += 1
             label += f"#{self._siblings[parent, label]}"
@@ -117,14 +124,33 @@ class _TreeBuilder:
             block.text = text
             block.prose = 0 if block.furniture else max(0, len(text) - self._linked)
             self.nodes.append(block)
+            if block.prose and block.parent.tag == "p":
+                self._has_paragraph = True
+                self._article_has_paragraph = self._open_tags["article"] > 0
         self._run, self._linked = [], 0
 
+    def _free_article(self) -> None:
+        """Names such as `content-sidebar` around the leading article only describe the layout."""
+        if not any(self._open_tags[tag] for tag in _FURNITURE_TAGS - {"form", "header"}):
+            for element in reversed(self._open):
+                element.furniture = False
+                if element.tag == "article":
+                    break
+
     def _close(self) -> str:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
         return tag
 
 
+def _words_in_names(attributes: str) -> list[str]:
+    """The words of a tag's class, id and role; `sideBar` counts both as one word and as two."""
+    names = " ".join(_NAMES.findall(attributes))
+    if not names.islower():
+        names = f"{names} {_CAMEL_HUMP.sub('-', names)}".lower()
+    return re.findall("[a-z]+", _LAYOUT_NAME.sub("", names))
+
+
 def parse_page(html: str, host: str) -> list[Node]:
     """The root and all nodes in page order, without scripts, styles, comments and the title."""
     tree, parts = _TreeBuilder(host), _MARKUP.split(html)
@@ -139,7 +165,7 @@ def parse_page(html: str, host: str) -> list[Node]:
             elif is_end:
                 tree.end(tag)
             else:
-                tree.start(tag, attributes.lower())
+                tree.start(tag, attributes)
         if text:
             tree.text(text)
     tree.end_block()
