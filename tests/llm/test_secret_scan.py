@@ -56,6 +56,8 @@ KEYS = [
     ("pkcs8", der(0x30, integers(0), algorithm("2a864886f70d010101"), der(4, RSA))),
     ("pkcs8", der(0x30, integers(0), algorithm("2b6570"), der(4, der(4, SEED)))),
     ("encrypted", der(0x30, algorithm("2a864886f70d01050d"), der(4, SEED))),
+    ("openpgp", b"\x94\x61\4" + SEED * 3 + b"\xb4\6nobody"),
+    ("openpgp", b"\xc5\xc0\x41\6" + SEED * 8 + b"\xcd\6nobody\xc2\xff\0\0\0\x20" + SEED),
     (
         "openssh",
         b"openssh-key-v1\0" + ssh(b"none", b"none", b"") + b"\0\0\0\1"
@@ -76,6 +78,19 @@ def test_a_key_is_confirmed_in_every_encoding_but_not_when_cut_short(kind, key):
         assert confirmed(encoded) == []
 
 
+def test_armour_may_have_headers_and_a_checksum():
+    def with_headers(data, headers):
+        return armoured(data).replace("\n", f"\n{headers}\n\n", 1)
+
+    cipher = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'0A' * 16}"
+    exported = with_headers(dict(KEYS)["openpgp"], "Comment: made up")
+    exported = exported.replace("-----END", "=abcd\n-----END")
+    for kind, text in [("encrypted", with_headers(SEED * 3, cipher)), ("openpgp", exported)]:
+        for spelled in (text, text.replace("\n", "\r\n"), text.replace("\n", "\\n")):
+            assert confirmed(spelled) == [(f"{kind}_private_key", spelled)]
+    assert confirmed(with_headers(SEED * 3 + b"cut", cipher)) == []
+
+
 def test_public_keys_wrong_moduli_and_noise_are_not_reported():
     public = der(0x30, algorithm("2b6570"), der(3, b"\0" + SEED))
     wrong = der(0x30, integers(0, P * Q + 2, 65537, 7, P, Q, 3, 5, 9))

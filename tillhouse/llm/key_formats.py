@@ -12,6 +12,9 @@ _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f
 _RSA_ALGORITHM = bytes.fromhex("2a864886f70d010101")
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# The type of an OpenPGP packet with a secret key, and the versions that it has (RFC 9580).
+_PGP_SECRET_KEY, _PGP_KEY_VERSIONS = 5, range(3, 7)
+
 # The signature sizes in bytes of the JSON Web Signature algorithms (RFC 7518, 8037 and 8812).
 _SIGNATURE_BYTES = {
     **{f"HS{bits}": [bits // 8] for bits in (256, 384, 512)},
@@ -31,11 +34,17 @@ def private_key_kind(data: bytes) -> str | None:
     try:
         if data.startswith(_OPENSSH_MAGIC):
             return _openssh_kind(data.removeprefix(_OPENSSH_MAGIC))
-        return _der_kind(data)
+        return _openpgp_kind(data) if data[:1] >= b"\x80" else _der_kind(data)
     except ValueError:
         return None
 
 
+def is_encrypted_pem(headers: str, data: bytes) -> bool:
+    """Whether the headers give a cipher's initial block, and the data is whole blocks like it."""
+    cipher = re.search(r"DEK-Info: *[\w-]+,((?:[0-9A-Fa-f]{16}){1,2})\b", headers)
+    return bool(cipher and data) and len(data) % len(bytes.fromhex(cipher[1])) == 0
+
+
 def is_signed_token(token: str) -> bool:
     """Whether header.payload.signature names an algorithm whose signatures have that size."""
     try:
@@ -106,6 +115,35 @@ def _der_items(data: bytes) -> tuple[str, list[bytes]]:
     return layout, contents
 
 
+def _openpgp_kind(data: bytes) -> str | None:
+    """A secret key and its user ids, signatures or subkeys, in packets that fill the data."""
+    kind, start, end = _openpgp_packet(data, 0)
+    if kind != _PGP_SECRET_KEY or end - start < 64 or data[start] not in _PGP_KEY_VERSIONS:
+        return None
+    while end < len(data):
+        _, _, end = _openpgp_packet(data, end)
+    return "openpgp_private_key"
+
+
+def _openpgp_packet(data: bytes, at: int) -> tuple[int, int, int]:
+    """The type of the packet there, in either header format, and where its body starts and ends."""
+    head, first = data[at : at + 2]
+    if head < 0xC0:
+        kind, start = (head >> 2) & 0x0F, at + 1 + (1 << (head & 3))
+        length = int.from_bytes(data[at + 1 : start])
+    elif first < 192:
+        kind, start, length = head & 0x3F, at + 2, first
+    elif first < 255:
+        kind, start = head & 0x3F, at + 3
+        length = int.from_bytes(data[at + 1 : start].ljust(2)) - (192 << 8) + 192
+    else:
+        kind, start = head & 0x3F, at + 6
+        length = int.from_bytes(data[at + 2 : start])
+    if head < 0x80 or start + length > len(data):
+        raise ValueError("no whole packet")
+    return kind, start, start + length
+
+
 def _openssh_kind(data: bytes) -> str | None:
     """Cipher, key derivation and its options, a key count of 1, the public and the private part."""
     (cipher, _, _), rest = _ssh_strings(data, 3)

@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import boxed, unboxed
-from tillhouse.llm.key_formats import from_base64, is_signed_token, private_key_kind
+from tillhouse.llm.key_formats import (
+    from_base64,
+    is_encrypted_pem,
+    is_signed_token,
+    private_key_kind,
+)
 
 # Each plain pattern with the least length of its last group, or of the match if it has no group.
 PLAIN_PATTERNS = {
@@ -34,12 +39,16 @@ PLAIN_PATTERNS = {
 _WORTH_SCANNING = r"[:=]|(?<![\w+/-])[\w+/-]{20}"
 
 _CANDIDATE = re.compile(
-    r"""-----BEGIN[A-Z0-9 ]+-----(?P<armoured>[A-Za-z0-9+/=\s\\]++)-----END[A-Z0-9 ]+-----
+    r"""-----BEGIN[A-Z0-9 ]+-----
+        (?P<headers>(?:(?:\s|\\+[nr])++[A-Za-z-]+:\ (?:(?!-----)[^\r\n\\])*+)*+)
+        (?P<armoured>[A-Za-z0-9+/=\s\\]++)
+        -----END[A-Z0-9 ]+-----
       | (?<![\w-])(?P<token>e[wy][\w-]{8,}+\.[\w-]*+\.[\w-]{40,})
       | (?<![\w+/-])(?P<run>[\w+/-]{24,}+={0,2})(?!\.e[wy])""",
     re.ASCII | re.VERBOSE,
 )
 _LINE_BREAKS = re.compile(r"\s|\\+[nr]")
+_ARMOUR_CHECKSUM = re.compile("=[A-Za-z0-9+/]{4}$")
 _HEX = re.compile("(?:0x)?((?:[0-9A-Fa-f]{2})++)")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -86,17 +95,22 @@ def _confirmed_spans(text: str) -> Iterator[Span]:
     for match in _CANDIDATE.finditer(text):
         if match["token"]:
             kind = "signed_token" if is_signed_token(match["token"]) else None
+        elif match["run"]:
+            kind = _decoded_kind(match["run"])
         else:
-            kind = _decoded_kind(match["run"] or _LINE_BREAKS.sub("", match["armoured"]))
+            body = _ARMOUR_CHECKSUM.sub("", _LINE_BREAKS.sub("", match["armoured"]))
+            kind = _decoded_kind(body, match["headers"])
         if kind:
             yield Span(kind, *match.span())
 
 
-def _decoded_kind(encoded: str) -> str | None:
+def _decoded_kind(encoded: str, headers: str = "") -> str | None:
     """What the run decodes to. Decoded text is scanned in turn, and is shorter each time."""
     digits = _HEX.fullmatch(encoded)
     try:
         data = bytes.fromhex(digits[1]) if digits else from_base64(encoded)
+        if is_encrypted_pem(headers, data):
+            return "encrypted_private_key"
         if kind := private_key_kind(data):
             return kind
         inner = data.decode()
