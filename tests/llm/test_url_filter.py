@@ -57,6 +57,19 @@ def test_spellings_of_one_page_have_one_canonical_url(spark):
     ]
 
 
+def test_escapes_and_dot_segments_do_not_get_a_page_past_the_list(spark):
+    listed = ["/bad/é+", "/x/y", "/caf%E9", "/100%"]
+    blocked = ["/%62ad/%C3%a9%2B", "/../good/.././bad//é+", "/z/%2e%2E/x/y/", *listed]
+    allowed = ["/bad/é%20", "/x%2Fy", "/caf%E8", "/x/y/..", "/%2562ad/é+"]
+
+    def on_one_host(paths):
+        return urls(spark, [f"http://a.example{path}" for path in paths])
+
+    judged = judge_urls(on_one_host(blocked + allowed), on_one_host(listed))
+    expected = dict.fromkeys(blocked, BLOCK) | dict.fromkeys(allowed, ALLOW)
+    assert dict(rows_of(judged.select("path", "verdict"))) == expected
+
+
 def test_the_filter_misses_no_key_and_passes_few_others(spark):
     keys = spark.range(40_000).select("id", F.col("id").cast("string").alias("key"))
     bloom = bloom_filter(keys.where("id < 10000"), "key", bits_per_key=16, max_bytes=1 << 20)

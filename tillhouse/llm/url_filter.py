@@ -82,17 +82,38 @@ def canonical_url(url: Column | str) -> Column:
     """One spelling for all addresses of a page; null without a host.
 
     It has no scheme, user, default port, `www.`, index file, doubled or final slash, tracking
-    parameter or fragment, and its other parameters are sorted. The path keeps its case.
+    parameter or fragment, and its other parameters are sorted. The path keeps its case, with
+    percent escapes decoded and `.` and `..` resolved.
     """
     host, path = host_and_path(url)
     site = F.regexp_replace(host, r"^(?:.*@)?(?:www\.)?|\.?(?::(?:80|443))?$", "")
-    page = F.regexp_replace(F.regexp_replace(path, "//+", "/"), r"/(?:index\.html?)?$", "")
+    page = F.regexp_replace(_resolved(_unescaped(path)), r"/(?:index\.html?)?$", "")
     query = F.split(F.regexp_extract(or_empty(url), r"^[^?#]*\?([^#]*)", 1), "&")
     parameters = F.sort_array(F.filter(query, lambda pair: (pair != "") & ~pair.rlike(_TRACKING)))
     address = F.concat(site, page, F.lit("?"), F.array_join(parameters, "&"))
     return F.when(host != "", F.rtrim(address, F.lit("?")))
 
 
+def _unescaped(path: Column) -> Column:
+    """Escaped delimiters stay as they are, and so does a path whose escapes are not UTF-8."""
+    guarded = F.regexp_replace(path, "(?i)%(?=2[35f]|3f)", "%25")
+    decoded = F.try_url_decode(F.replace(guarded, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%") & ~decoded.contains("\ufffd"), decoded).otherwise(path)
+
+
+def _resolved(path: Column) -> Column:
+    """The path without empty segments and `.`, where each `..` takes the segment before it away."""
+
+    def step(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(kept, segment))
+
+    segments = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
+    climbed = F.aggregate(segments, F.array().cast("array<string>"), step)
+    resolved = F.when(F.array_contains(segments, ".."), climbed).otherwise(segments)
+    return F.concat(F.lit("/"), F.array_join(resolved, "/"))
+
+
 def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     fitting = [
         F.when(
