@@ -76,6 +76,13 @@ def test_odd_rows_a_huge_line_and_a_line_with_thousands_of_near_copies(spark):
     assert rows_of(kept) == [(*row, *CLASHING) for row in expected]
 
 
+def test_a_text_of_many_lines_is_split_only_once_under_a_filter(spark):
+    lines = [f"line {number}" for number in range(50_000)]
+    kept = drop_repeated_lines(documents(spark, [(1, "\n".join([*lines, lines[0]]))]))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert rows_of(kept) == [(1, "\n".join(lines))]
+
+
 def test_the_query_matches_sql(spark, small_dir):
     found = deduplicated_lines(spark, small_dir)
     assert_matches_sql(found, corpus_database(small_dir), sql_for("deduplicated_lines"))

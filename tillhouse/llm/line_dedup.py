@@ -78,9 +78,12 @@ def _without(docs: DataFrame, places: DataFrame) -> DataFrame:
         {"lines": F.split("row.text", "\n"), "gone": F.coalesce("gone", F.array())}
     )
     numbers = F.array_except(F.transform("lines", lambda _, number: number), "gone")
+    rest = F.array_join(F.transform(numbers, lambda at: F.col("lines")[at]), "\n")
+    text = F.when(F.size("gone") > 0, rest).otherwise(F.col("row.text"))
     return lined.select(
         "row",
-        F.array_join(F.transform(numbers, lambda at: F.col("lines")[at]), "\n").alias("text"),
+        # Without the generator, a filter on the result would split the text again for every line.
+        F.explode(F.array(text)).alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.size("gone").cast("long").alias("n_removed"),
     )
