@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.building import frame
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import CLASHING, PYTHON_NODES, with_clashing_columns
+from tillhouse.llm import mixing
 from tillhouse.llm.mixing import cyclic_weights, mix_sources, pivotal_rounding, plan_mix
 from tillhouse.llm.queries import read_corpus_table, source_mix
 from tillhouse.sources.scratch import materialize
@@ -79,6 +80,16 @@ def test_the_mix_repeats_whole_rows_and_leaves_out_unweighted_sources(spark):
     assert set(mixed) <= {(*row, *CLASHING) for row in rows} and len(set(mixed)) == 8
 
 
+def test_the_copies_of_a_much_repeated_row_come_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "COPIES_AT_ONCE", 10)
+    rows = [(None, "a", "x y")] * 995 + [(1, "a", "x")] * 10 + [(2, "a", "y")] * 11
+    weights = frame(spark, "source string, weight int", [("a", 1)])
+    mixed = mix_sources(frame(spark, DOCS, rows), weights)
+    written = mixed.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in written) == Counter(rows)
+    assert max(Counter(row.task for row in written).values()) < len(rows) / 3
+
+
 def test_the_query_meets_the_targets(spark, medium_dir):
     docs = read_corpus_table(spark, medium_dir, "documents").select("doc_id", "source", "text")
     assert_meets_targets(source_mix(spark, medium_dir).collect(), docs.collect())

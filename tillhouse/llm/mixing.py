@@ -18,12 +18,16 @@ from tillhouse.llm.bloom import possibly_among
 from tillhouse.llm.documents import KEY, keyed, words
 from tillhouse.operators.lookup import salted_join
 from tillhouse.operators.ordered import magnitude_slice, running_totals
+from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.operators.stacking import stack
 from tillhouse.sources.scratch import Store, materialize, workspace
 
 # A node of the reduction tree has 2 to this power children.
 FAN_IN_BITS = 6
 
+# The copies of one row that a task writes out in one go.
+COPIES_AT_ONCE = 1 << 16
+
 # A document in the duels: `mass` of its `size` words are in the mix, and `lot` is its own chance.
 _ITEM = "struct<size: long, lot: long, order: long, row_hash: long, mass: double>"
 
@@ -52,9 +56,8 @@ def plan_mix(
     does a text that is null or has no word. Repeated rows each count, and ids play no part.
     """
     plan = _copies(docs.select("doc_id", "source", "text"), weights, budget, max_epochs, seed)
-    rows = plan.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)))
     copies = F.expr("(copies + repeat) div repeats")
-    return rows.select(
+    return _repeated(plan, "repeats").select(
         "doc_id",
         "size",
         "source_size",
@@ -71,8 +74,7 @@ def mix_sources(
     """The mix itself, by the rules of `plan_mix`: each row, unchanged, as often as it is taken."""
     taken = _copies(docs, weights, budget, max_epochs, seed).where("copies > 0")
     once = possibly_among(keyed(docs), taken, "row_hash").dropDuplicates(KEY)
-    rows = once.join(taken.select(*KEY, "copies"), KEY)
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return _repeated(once.join(taken.select(*KEY, "copies"), KEY), "copies").select("row.*")
 
 
 def source_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -166,6 +168,17 @@ def _copies(
         return materialize(shares.join(rounded_up, KEY, "left").withColumn("copies", copies))
 
 
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row so many `times`, numbered from 0 by `repeat`. Many copies are shared among tasks."""
+    last, first = F.col(times) - 1, F.col("first")
+    firsts = F.sequence(F.lit(0), last, F.lit(COPIES_AT_ONCE))
+    few = rows.where(last < COPIES_AT_ONCE).withColumn("first", F.lit(0))
+    many = rows.where(last >= COPIES_AT_ONCE).withColumn("first", F.explode(firsts))
+    dealt = many.repartition(shuffle_partitions(rows.sparkSession), "row_hash", "first")
+    stretch = F.sequence(first, F.least(first + COPIES_AT_ONCE - 1, last))
+    return few.unionByName(dealt).withColumn("repeat", F.explode(stretch))
+
+
 def _source_id() -> Column:
     """The source as a key on which null joins too."""
     return F.to_json(F.array("source"))
