@@ -134,3 +134,14 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
         assert materialize(spark.range(3), folder).count() == 3
         assert Path(folder.path).is_relative_to(spark.conf.get(CHECKPOINT_DIR))
     assert not Path(folder.path).exists()
+
+
+def test_a_filter_on_a_partitioned_scratch_table_opens_no_other_files(spark):
+    with scratch_folder(spark, "test") as folder:
+        rows = spark.range(4).selectExpr("id", "string(id % 2) AS side")
+        stored = materialize(rows, folder, partition_by="side")
+        # The other side's files are spoilt on purpose, so that opening one would fail.
+        others = list(Path(folder.path).glob("*/side=0/*.parquet"))
+        for file in others:
+            file.write_bytes(bytes(file.stat().st_size))
+        assert others and rows_of(stored.where("side = '1'")) == [(1, "1"), (3, "1")]

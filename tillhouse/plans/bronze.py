@@ -51,14 +51,15 @@ def load_sources(bronze: Layer, sources: Sources, log: RunLog) -> None:
 def load_exports(bronze: Layer, exports: CsvExports, log: RunLog) -> DataFrame:
     """Replace raw tables and their quarantined lines from CSV files; returns a report on each file.
 
-    The text is parsed once, into a scratch table. A narrow scan of that table finds the headers
-    and the refused files, and the good lines then move to their tables without a shuffle.
+    The text is parsed once, into a scratch table with a folder per source table. A narrow scan of
+    it finds the headers and the refused files. Each load then reads its own folder, and the good
+    lines move to their table without a shuffle.
     """
     spark = bronze.spark
     landing = scratch_folder(spark, "landing")
     with landing, bronze.draft() as draft:
         with log.step(LAYER, "check_exports"):
-            lines = materialize(_parsed_lines(spark, exports), landing)
+            lines = materialize(_parsed_lines(spark, exports), landing, "source_table")
             files = materialize(_audit_files(lines, exports.error_budget), landing)
             good = _good_lines(lines, files)
         tables = {

@@ -22,15 +22,18 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(spark, _application_folder(spark, _shared_root(spark)), label)
 
 
-def materialize(rows: DataFrame, within: OwnFolder | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, within: OwnFolder | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute rows once into a scratch table and read them from there.
 
     This cuts their lineage and tells the optimizer their real size. A caller that wants the space
-    back before the application ends uses a `workspace`.
+    back before the application ends uses a `workspace`. A `partition_by` column moves to the end,
+    and a filter on it opens only the files that it needs.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, within.path, "rows") if within else scratch_folder(spark, "rows")
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
