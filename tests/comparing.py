@@ -1,6 +1,7 @@
 """Comparing results as bags of rows, and running SQL over a data folder."""
 
 import math
+import re
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from io import StringIO
@@ -89,3 +90,9 @@ def _sort_key(row: tuple) -> list:
         (value is not None, float(f"{value:.8g}") if isinstance(value, float) else value)
         for value in row
     ]
+
+
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns in each shuffle of the physical plan."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]

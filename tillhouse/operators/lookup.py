@@ -7,7 +7,12 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import input_bytes, shuffle_partitions, worth_broadcasting
+from tillhouse.operators.sizing import (
+    input_bytes,
+    shuffle_partitions,
+    tasks_for,
+    worth_broadcasting,
+)
 from tillhouse.sources.extracts import local_table
 from tillhouse.sources.schemas import INT, schema_of
 
@@ -73,7 +78,7 @@ def hot_keys(rows: DataFrame, key: str) -> list[tuple[Any, float]]:
     So there are fewer than two per partition. They are found in a sample, which only decides how
     the work is divided, never what a join returns.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = _partitions(rows)
     keys = rows.select(key).dropna()
     fraction = min(1.0, partitions * SAMPLE_BYTES_PER_PARTITION / max(1, input_bytes(keys)))
     counts = keys.sample(fraction, seed=0).rollup(key).count()
@@ -90,22 +95,31 @@ def salted_join(
 
     A row's piece follows from its `spread_by` columns and from the partition that it comes from,
     which parts exact copies too. Row order and chance play no part, so a retried task sends every
-    row where it went before.
+    row where it went before. Large inputs get a number of tasks that grows with them.
     """
     hot = _pieces_per_key(rows, key, hot_keys(rows, key))
-    all_pieces = shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION
+    all_pieces = _partitions(rows) * PIECES_PER_PARTITION
     pieces = F.when(F.isnull(key), all_pieces).otherwise(F.coalesce("_pieces", F.lit(1)))
 
     own_salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), pieces).alias("_salt")
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
     salted = rows.join(hot, key, "left").select(*rows.columns, own_salt)
     repeated = table.dropna(subset=key).join(hot, key, "left").select(*table.columns, every_salt)
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    sides = salted, repeated
+    if tasks := tasks_for(rows, table):
+        sides = (side.repartition(tasks, key, "_salt") for side in sides)
+    # Directly below a join, Spark would raise the number of tasks to the session's partitions.
+    left, right = (side.withColumnRenamed("_salt", "_share") for side in sides)
+    return left.join(right, [key, "_share"], how).drop("_share")
+
+
+def _partitions(rows: DataFrame) -> int:
+    return max(shuffle_partitions(rows.sparkSession), tasks_for(rows) or 0)
 
 
 def _pieces_per_key(rows: DataFrame, key: str, shares: Sequence[tuple[Any, float]]) -> DataFrame:
     """The few `hot_keys` of the rows, ready to broadcast, with the `_pieces` to cut each into."""
     spark = rows.sparkSession
-    all_pieces = shuffle_partitions(spark) * PIECES_PER_PARTITION
+    all_pieces = _partitions(rows) * PIECES_PER_PARTITION
     cuts = [{key: value, "_pieces": ceil(share * all_pieces)} for value, share in shares]
     return F.broadcast(local_table(spark, cuts, schema_of(rows.schema[key], _pieces=INT)))

@@ -1,4 +1,6 @@
-"""The size checks behind every broadcast. They go by file sizes, so they start no job."""
+"""The sizes behind every broadcast and task count. They go by files, so they start no job."""
+
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,19 @@ DEFAULT_BROADCAST_LIMIT = 32 << 20
 # Below this, a broadcast is cheaper than a shuffle even if the other side is no larger.
 _NEGLIGIBLE_BYTES = 4 << 20
 
+# The session setting for the files whose rows one task sorts or groups: a million order lines.
+TASK_INPUT = "spark.tillhouse.taskInputBytes"
+DEFAULT_TASK_INPUT = 16 << 20
+
+# An input of up to this many tasks is small, however Spark divides it.
+_FEW_TASKS = 8
+
+# The most buckets that Spark allows a table.
+_MOST_TASKS = 100_000
+
+# Spark gives an input of unknown size the greatest size that it can state.
+_UNKNOWN_BYTES = 1 << 62
+
 
 def worth_broadcasting(table: DataFrame, joined_to: DataFrame) -> bool:
     """Whether `table` is within the broadcast limit, and small enough next to the other side.
@@ -27,6 +42,22 @@ def worth_broadcasting(table: DataFrame, joined_to: DataFrame) -> bool:
     return size <= _NEGLIGIBLE_BYTES or size < input_bytes(joined_to)
 
 
+def tasks_for(*tables: DataFrame) -> int | None:
+    """How many tasks take TASK_INPUT of the largest table each; None if it is small or unknown.
+
+    Spark sizes a task by its compressed share of a shuffle, and never starts more than the
+    session's partitions. Narrow rows compress so well that this gives a task millions of them.
+    """
+    size = max(map(input_bytes, tables))
+    tasks = ceil(size / _task_input(tables[0].sparkSession))
+    return min(tasks, _MOST_TASKS) if tasks > _FEW_TASKS and size < _UNKNOWN_BYTES else None
+
+
+def shuffled(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """The rows partitioned by their keys, over as many tasks as Spark chooses if none are given."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which the session starts a shuffle."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -37,3 +68,7 @@ def input_bytes(rows: DataFrame) -> int:
     """The stored size of all that `rows` is computed from; huge for an input of unknown size."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(index).computeStats().sizeInBytes() for index in range(inputs.size()))
+
+
+def _task_input(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_INPUT, str(DEFAULT_TASK_INPUT)))

@@ -12,6 +12,7 @@ from tillhouse.operators.lookup import lookup, lookup_every
 from tillhouse.plans.fact_changes import month_label
 from tillhouse.plans.run_log import RunLog, table_loads
 from tillhouse.plans.star import LINE_SPREAD, Star
+from tillhouse.sources.buckets import BUCKET, keeping_buckets, lookup_in_buckets
 from tillhouse.sources.layers import Draft, Layer
 
 LAYER = "gold"
@@ -87,7 +88,9 @@ def sales_analytics(lines: DataFrame, customers: DataFrame, products: DataFrame)
     `lines` are facts, or else `order_lines`, which get their customer key and cost from the same
     two joins. Lines without a customer or product keep null attributes, and the empty name.
     """
-    if "cust_key" in lines.columns:
+    if BUCKET in lines.columns:
+        bought, described = lookup_in_buckets(lines, customers, "cust_key"), products.drop("cost")
+    elif "cust_key" in lines.columns:
         bought, described = lookup(lines, customers, "cust_key", LINE_SPREAD), products.drop("cost")
     else:
         bought = lookup_every(lines, customers, "customer_id", "cust_key", LINE_SPREAD)
@@ -133,7 +136,8 @@ def publish_gold(
 
         def load_sales() -> int:
             sales = sales_analytics(star.fact_orders, *map(draft.read, described))
-            return draft.replace(SALES, sales, month_label("order_date"))
+            with keeping_buckets(gold.spark):
+                return draft.replace(SALES, sales, month_label("order_date"))
 
         log.run(LAYER, table_loads(draft, described))
         log.run(LAYER, {"load_sales_analytics": load_sales})

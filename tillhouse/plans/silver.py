@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import timestamp_literal, utc_now
 from tillhouse.operators.concurrency import concurrently
+from tillhouse.operators.sizing import tasks_for
 from tillhouse.plans import fact_changes, quarantine, star
 from tillhouse.plans.run_log import RunLog
 from tillhouse.quality.keys import key_breaches
@@ -125,11 +126,13 @@ class _Load(NamedTuple):
             raise KeyBreachError({dimension.table: surplus})
 
     def write_facts(self, customers: DataFrame, products: DataFrame) -> int:
-        facts = star.fact_orders(self.sources.crm_sales_details, customers, products)
+        lines = self.sources.crm_sales_details
+        facts = star.fact_orders(lines, customers, products)
         never_restated = facts.withColumn("exported_at", F.lit(None).cast(TIMESTAMP))
         rows = stamped(never_restated, "fact_orders", self.loaded_at)
         fact_changes.note_full_load(self.draft)
-        return self.draft.replace("fact_orders", rows, fact_changes.month_label("order_date"))
+        month = fact_changes.month_label("order_date")
+        return self.draft.replace("fact_orders", rows, month, buckets=tasks_for(lines, customers))
 
 
 def _require_sound_keys(sources: Sources) -> None:

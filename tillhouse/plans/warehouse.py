@@ -239,7 +239,9 @@ class Warehouse:
         log.announce("silver")
         load_star(self.silver, self.read_sources(), log, strict)
         log.announce("gold")
-        publish_gold(self.gold, self.read_star(), as_of, log, audit, self.silver.newest_release())
+        silver = self.silver.current()
+        star = Star(*map(silver.read_in_buckets, Star._fields))
+        publish_gold(self.gold, star, as_of, log, audit, silver.number)
 
     def _control_figures(self) -> DataFrame:
         customers = self.bronze.read("crm_cust_info"), self.silver.read("dim_customer")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.reports.calendars import order_calendar
 from tillhouse.sources.files import Folder, OwnFolder
+from tillhouse.sources.layers import COMPACT_FILES
 
 SALES = "sales_analytics"
 CALENDAR = "order_calendar"
@@ -49,7 +50,7 @@ def export_model(sales: DataFrame, path: str) -> dict[str, str]:
             raise FileExistsError(f"{export.path}/{table} is not an extract")
     typed = sales.select(*(F.col(name).try_cast(kind) for name, kind in MODEL_TYPES.items()))
     with OwnFolder(spark, export.path, "_next") as staged:
-        typed.write.parquet(f"{staged.path}/{SALES}")
+        typed.write.options(**COMPACT_FILES).parquet(f"{staged.path}/{SALES}")
         written = spark.read.schema(typed.schema).parquet(f"{staged.path}/{SALES}")
         order_calendar(written).write.parquet(f"{staged.path}/{CALENDAR}")
         for table in tables:

@@ -20,12 +20,21 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.sizing import tasks_for
+from tillhouse.sources.buckets import BUCKET, read_buckets, save_buckets, with_bucket
 from tillhouse.sources.extracts import local_table
 from tillhouse.sources.files import Folder, OwnFolder
+from tillhouse.sources.schemas import RARELY_REPEATED
 from tillhouse.sources.sql_names import Namespace
 
 MAX_APPENDED_FOLDERS = 32
 
+# The Parquet options of all that is published, whichever ones the session would choose.
+COMPACT_FILES = {
+    "compression": "zstd",
+    **{f"parquet.enable.dictionary#{column}": "false" for column in RARELY_REPEATED},
+}
+
 # The part of the rows that were added without one, as a stream's batches are.
 LOOSE = None
 
@@ -162,6 +171,14 @@ class Release:
         """The rows in a table's `paths`."""
         return self.read_paths(table, self.paths(table, parts))
 
+    def read_in_buckets(self, table: str, parts: Collection[int | None] | None = None) -> DataFrame:
+        """The rows of `read`, with their BUCKET if the table is stored in buckets."""
+        buckets, files = self._entry(table).get("buckets"), self._pattern(table, parts)
+        if not (buckets and files):
+            return self.read(table, parts)
+        stored = read_buckets(self.spark, files, self.schema(table), buckets)
+        return stored.selectExpr(*self._columns(table), BUCKET)
+
     def read_paths(self, table: str, paths: Collection[str]) -> DataFrame:
         """The rows in some of a table's `paths`."""
         if not paths:
@@ -171,9 +188,8 @@ class Release:
 
     def sql(self, table: str) -> str:
         """A SELECT statement that gives the rows of `read`."""
-        if folders := ",".join(self._folders(table, None)):
-            files = f"parquet.`{self._folder.uri}/{{{folders}}}`"
-            return f"SELECT {', '.join(self._columns(table))} FROM {files}"
+        if files := self._pattern(table, None):
+            return f"SELECT {', '.join(self._columns(table))} FROM parquet.`{files}`"
         types = {field.name: field.dataType.simpleString() for field in self.schema(table)}
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
         return f"SELECT {nulls} WHERE FALSE"
@@ -186,6 +202,10 @@ class Release:
         folders = self._entry(table)["folders"]
         return [folder for folder in folders if parts is None or _part_of_folder(folder) in parts]
 
+    def _pattern(self, table: str, parts: Collection[int | None] | None) -> str | None:
+        folders = ",".join(self._folders(table, parts))
+        return f"{self._folder.uri}/{{{folders}}}" if folders else None
+
     def _entry(self, table: str) -> dict:
         if table not in self._tables:
             raise LookupError(f"no table {table} is published in {self._folder.path}")
@@ -229,9 +249,17 @@ class Draft(Release):
         self._entry(table)["computed"] = columns
         self._changed.add(table)
 
-    def replace(self, table: str, rows: DataFrame, part: Column | None = None) -> int:
-        """Make `rows` the whole table, with a folder for each value of an integer `part`."""
+    def replace(
+        self, table: str, rows: DataFrame, part: Column | None = None, buckets: int | None = None
+    ) -> int:
+        """Make `rows` the whole table, with a folder for each value of an integer `part`.
+
+        With a number of `buckets`, the rows of each task stay together for `read_in_buckets`.
+        """
         self.drop(table)
+        if buckets:
+            self.create(table, rows.drop(BUCKET).schema.toNullable())
+            self._entry(table)["buckets"] = buckets
         return self.append(table, rows, part)
 
     def replace_parts(
@@ -243,12 +271,13 @@ class Draft(Release):
 
     def append(self, table: str, rows: DataFrame, part: Column | None = None) -> int:
         """Add rows to a table, creating it if need be. Every write returns its number of rows."""
-        self.create(table, rows.schema.toNullable())
-        if rows.schema.simpleString() != self.schema(table).simpleString():
-            raise ValueError(f"{table} cannot take rows of {rows.schema.simpleString()}")
+        schema = rows.drop(BUCKET).schema
+        self.create(table, schema.toNullable())
+        if schema.simpleString() != self.schema(table).simpleString():
+            raise ValueError(f"{table} cannot take rows of {schema.simpleString()}")
         target = self._layer.new_load(table, self.number)
         self._unpublished.append(target)
-        row_count = _write(rows, target.path, part)
+        row_count = _write(rows, target, part, self._entry(table).get("buckets"))
         folders = self._tables[table]["folders"]
         if part is not None:
             folders |= {f"{table}/{target.name}/{name}": None for name in target.names("part=*")}
@@ -288,13 +317,25 @@ def _release_file(number: int) -> str:
     return f"_releases/{number:010d}.json"
 
 
-def _write(rows: DataFrame, path: str, part: Column | None) -> int:
+def _write(rows: DataFrame, target: OwnFolder, part: Column | None, buckets: int | None) -> int:
+    # The second version of the format stores ascending ids and keys as their differences.
+    options = {"parquet.writer.version": "v2", **COMPACT_FILES}
+    by = []
     if part is not None:
-        # Otherwise each task would write a small file to every part. Large parts are split.
-        rows = rows.withColumn("part", part).hint("rebalance", "part")
+        rows, by = rows.withColumn("part", part), ["part"]
+    if buckets:
+        rows = with_bucket(rows, buckets, F.lit(target.name), *map(F.col, by))
+    # Each task writes a file to every part that it has rows of. Few rows are gathered first, as
+    # their files would be tiny. For many rows, that shuffle is several times the table's size.
+    if by and not tasks_for(rows):
+        rows = rows.hint("rebalance", *by)
     written = Observation()
     counted = rows.observe(written, F.expr("count(*) AS rows"))
-    counted.write.parquet(path, partitionBy=None if part is None else "part")
+    writer = counted.write.format("parquet").options(**options).partitionBy(*by)
+    if buckets:
+        save_buckets(rows.sparkSession, writer, target.uri, buckets)
+    else:
+        writer.save(target.path)
     return written.get["rows"]
 
 

@@ -142,6 +142,17 @@ BRONZE_SCHEMAS = {name: schema_of(*raw, file_name=TEXT) for name, raw in SOURCE_
 
 # The star schema. Every row carries the time of the load that wrote it.
 LOAD_STAMP = "dwh_loaded_date"
+
+# Within a file these repeat mostly on neighbouring lines, so a dictionary would make them larger.
+RARELY_REPEATED = (
+    "order_id",
+    "order_number",
+    "order_date",
+    "customer_id",
+    "cust_key",
+    "customer_name",
+    "birthdate",
+)
 SILVER_SCHEMAS = {
     "dim_customer": schema_of(
         cust_key=TEXT,
