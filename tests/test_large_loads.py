@@ -101,3 +101,14 @@ def test_tables_and_extracts_are_compact_in_any_session(configure, tmp_path, war
     for folder in (extract, *warehouse.gold.current().paths(SALES)):
         order_ids = pq.read_metadata(next(Path(folder).glob("*.parquet"))).row_group(0).column(0)
         assert (order_ids.compression, order_ids.has_dictionary_page) == ("ZSTD", False)
+
+
+def test_a_merge_shuffles_no_stored_lines(spark, warehouse, data_dir, raw, small, as_if_large):
+    deltas = [read_table(spark, data_dir, name) for name in ("crm_cust_delta", "crm_sales_delta")]
+    merge_deltas(small, *deltas, AS_OF)
+    shuffles = as_if_large()
+    warehouse.run(raw, AS_OF)
+    shuffles.clear()
+    merge_deltas(warehouse, *deltas, AS_OF)
+    assert shuffles == []
+    assert_same_lines(warehouse, small)

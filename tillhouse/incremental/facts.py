@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.stacking import stack
 from tillhouse.plans.fact_changes import month_label, note_merge, note_rows
 from tillhouse.plans.silver import stamped
 from tillhouse.plans.star import LINE_SPREAD
+from tillhouse.sources.buckets import keeping_buckets
 from tillhouse.sources.layers import Draft
 from tillhouse.sources.scratch import materialize, scratch_folder
 
@@ -52,21 +54,25 @@ def replace_lines(
 
     Only `months` are rewritten, by default those in which the stored lines lie.
     """
-    if months is None:
-        months = months_of(lines_with(draft.read(FACTS), keys))
-    if not months:
-        return Merged([], 0)
-    stored, (key,) = draft.read(FACTS, months), keys.columns
     with scratch_folder(draft.spark, "lines") as scratch:
+        # Stored alone, the keys are broadcast by their own size and not by that of their delta.
+        keys = materialize(keys, scratch)
+        if months is None:
+            months = months_of(lines_with(draft.read(FACTS), keys))
+        if not months:
+            return Merged([], 0)
+        stored, (key,) = draft.read(FACTS, months), keys.columns
         old = materialize(lookup(stored, keys, key, LINE_SPREAD, "left_semi"), scratch)
         new = materialize(stamped(restate(old), FACTS, utc_now()), scratch)
-        rows = new.unionByName(lookup(stored, keys, key, LINE_SPREAD, "left_anti"))
-        removed, added, _ = concurrently(
-            draft.spark,
-            old.count,
-            new.count,
-            lambda: draft.replace_parts(FACTS, rows, month_label("order_date"), months),
-        )
+        kept = lookup(draft.read_in_buckets(FACTS, months), keys, key, LINE_SPREAD, "left_anti")
+        rows = stack([new, kept])
+        with keeping_buckets(draft.spark):
+            removed, added, _ = concurrently(
+                draft.spark,
+                old.count,
+                new.count,
+                lambda: draft.replace_parts(FACTS, rows, month_label("order_date"), months),
+            )
     note_merge(draft, months)
     note_rows(draft, FACTS, added - removed)
     return Merged(months, added)

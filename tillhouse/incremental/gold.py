@@ -11,6 +11,7 @@ from tillhouse.plans.fact_changes import month_label, months_changed
 from tillhouse.plans.gold import SALES
 from tillhouse.plans.run_log import RunLog, table_loads
 from tillhouse.plans.star import LINE_SPREAD, Star
+from tillhouse.sources.buckets import keeping_buckets
 from tillhouse.sources.layers import LOOSE, Draft, Layer, Release
 from tillhouse.sources.scratch import materialize, scratch_folder
 
@@ -53,8 +54,9 @@ def refresh_gold(layer: Layer, silver_layer: Layer, as_of: date, log: RunLog) ->
                 return 0
             _drop_merged_orders(draft, silver.read(FACTS, merged))
             dimensions = map(draft.read, gold.Gold._fields[:2])
-            sales = gold.sales_analytics(silver.read(FACTS, stale), *dimensions)
-            return draft.replace_parts(SALES, sales, month_label("order_date"), stale)
+            sales = gold.sales_analytics(silver.read_in_buckets(FACTS, stale), *dimensions)
+            with keeping_buckets(layer.spark):
+                return draft.replace_parts(SALES, sales, month_label("order_date"), stale)
 
         log.run(gold.LAYER, table_loads(draft, gold.dimensions(star, as_of)))
         log.run(gold.LAYER, {"merge_sales_analytics": load_sales})
