@@ -10,7 +10,8 @@ tasks. A second, small aggregate then counts the visits. For orders and customer
     2021  -      A         35
 
 Unlike with `count_distinct`, the sums need no copy of the rows for themselves. Nor do the levels of
-a cube: only the finest visits are made from the rows, and the coarser ones from those.
+a cube: only the finest visits are made from the rows, and the coarser ones from those, in the task
+that holds all visits of their value.
 
 Integers are counted 64 at a time: their visit holds one bit for each of 64 neighbouring values.
 For ids that are handed out in sequence, such as order ids, this leaves far fewer rows to shuffle.
@@ -25,10 +26,15 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tillhouse.operators.sizing import shuffle_partitions, shuffled, tasks_for
+
 GROUPING_NO = "grouping_no"
 
 _NO_SET = -1
 
+# Visits are rolled up in lots, enough of them for hashing to deal them out evenly.
+_LOTS_PER_TASK = 64
+
 Keys = tuple[str, ...]
 
 
@@ -93,7 +99,7 @@ def _contributions(
 
     inputs = rows.selectExpr(*keys, *_visit_inputs(sums, counted, integers))
     merges = dict.fromkeys(sums, "sum") | dict.fromkeys(map(_bits_of, integers), "bit_or")
-    grouped, set_id = _grouped_by_sets(inputs, grouping_sets, columns, merges)
+    grouped, set_id = _grouped_by_sets(inputs, grouping_sets, keys, columns, merges)
     visits = grouped.agg(
         F.expr(f"{set_id} AS _set"),
         *(F.expr(f"sum({name}) AS {name}") for name in sums),
@@ -104,12 +110,17 @@ def _contributions(
 
 
 def _grouped_by_sets(
-    inputs: DataFrame, sets: Sequence[Keys], columns: Sequence[str], merges: Mapping[str, str]
+    inputs: DataFrame,
+    sets: Sequence[Keys],
+    keys: Keys,
+    columns: Sequence[str],
+    merges: Mapping[str, str],
 ) -> tuple[GroupedData, str]:
     """The inputs grouped by each of the sets, and SQL for the `_grouping_id` of a group's set.
 
     Where that saves more than one copy of each row, the coarser sets are rolled up from the finest
-    ones. `merges` names the function that combines each input on the way.
+    ones. `merges` names the function that combines each input on the way. The `columns` beyond
+    `keys` are counted values. A set without one may have several groups, whose sums add up.
     """
     finest = [by for by in sets if not any(set(by) < set(other) for other in sets)]
     if len(sets) - len(finest) < 2:
@@ -128,8 +139,27 @@ def _grouped_by_sets(
         f"if((_coarse & {1 << bit}) = 0, {column}, NULL) AS {column}"
         for bit, column in enumerate(reversed(columns))
     ]
+    within = ["_coarse"]
+    if values := [column for column in columns if column not in keys]:
+        fine = _in_lots(fine, keys, values, copies=max(map(len, feeds.values())))
+        within.append("_lot")
     coarse = fine.selectExpr("*", f"explode(CASE _fine {cases} END) AS _coarse")
-    return coarse.selectExpr("_coarse", *kept, *merges).groupBy("_coarse", *columns), "_coarse"
+    return coarse.selectExpr(*within, *kept, *merges).groupBy(*within, *columns), "_coarse"
+
+
+def _in_lots(fine: DataFrame, keys: Keys, values: Sequence[str], copies: int) -> DataFrame:
+    """The finest visits partitioned by a `_lot`, so that their `copies` need no shuffle.
+
+    All visits of a value share a lot, and there is at most one of them per group. Visits of a set
+    that counts nothing are dealt out by their keys.
+    """
+    tasks = tasks_for(fine)
+    tasks = tasks and tasks * copies
+    lots = (tasks or shuffle_partitions(fine.sparkSession)) * _LOTS_PER_TASK
+    no_value = (1 << len(values)) - 1
+    uncounted = F.expr(f"(_fine & {no_value}) = {no_value}")
+    owner = F.when(uncounted, F.xxhash64("_fine", *keys)).otherwise(F.xxhash64(*values))
+    return shuffled(fine.withColumn("_lot", F.pmod(owner, F.lit(lots))), tasks, "_lot")
 
 
 def _hand_to_groupings(
