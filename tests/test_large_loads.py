@@ -112,3 +112,11 @@ def test_a_merge_shuffles_no_stored_lines(spark, warehouse, data_dir, raw, small
     merge_deltas(warehouse, *deltas, AS_OF)
     assert shuffles == []
     assert_same_lines(warehouse, small)
+
+
+def test_a_refresh_of_a_grown_warehouse_shuffles_the_lines_once(raw, small, as_if_large):
+    before, shuffles = small.read_all(), as_if_large()
+    assert small.run(raw, AS_OF).mode == "refresh"
+    assert shuffles == ["fact_orders"]
+    compared = compare_loads(before, small.read_all()).collect()
+    assert [row.unchanged for row in compared] == [True] * 11
