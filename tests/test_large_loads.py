@@ -120,3 +120,10 @@ def test_a_refresh_of_a_grown_warehouse_shuffles_the_lines_once(raw, small, as_i
     assert shuffles == ["fact_orders"]
     compared = compare_loads(before, small.read_all()).collect()
     assert [row.unchanged for row in compared] == [True] * 11
+
+
+def test_a_rebuild_shuffles_the_lines_once(small, as_if_large):
+    before, shuffles = small.read_sales(), as_if_large()
+    small.rebuild(AS_OF)
+    assert shuffles == ["fact_orders"]
+    assert_same_rows(small.read_sales(), before)
