@@ -37,3 +37,24 @@ def test_subtotals_are_rolled_up_where_their_value_is(spark):
         *((4, None, None, c, 120, 0) for c in range(5)),
     ]
     assert_same_rows(totals, expected)
+
+
+@pytest.fixture
+def large(spark, configure, awkward_dir):
+    """Plans a query as for twelve tasks' worth of lines, and checks that its rows stay the same."""
+
+    def plan(name):
+        expected = rows_of(QUERIES[name](spark, awkward_dir))
+        lines = read_table(spark, awkward_dir, "crm_sales_details")
+        configure(TASK_INPUT, str(input_bytes(lines) // 12))
+        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = QUERIES[name](spark, awkward_dir)
+        assert_same_rows(found.select("*"), expected)
+        return found
+
+    return plan
+
+
+def test_more_selections_get_more_tasks(spark, awkward_dir, large):
+    assert read_table(spark, awkward_dir, "report_selections").count() > 8
+    assert min(tasks_by(large("selection_product_filter"), "_salt")) >= 24

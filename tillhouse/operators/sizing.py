@@ -1,5 +1,7 @@
 """The sizes behind every broadcast and task count. They go by files, so they start no job."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,17 @@ def tasks_for(*tables: DataFrame) -> int | None:
     return min(tasks, _MOST_TASKS) if tasks > _FEW_TASKS and size < _UNKNOWN_BYTES else None
 
 
+@contextmanager
+def smaller_tasks(spark: SparkSession, times: int) -> Iterator[None]:
+    """Plans that are built within the block get `times` as many `tasks_for` their inputs."""
+    earlier = _task_input(spark)
+    spark.conf.set(TASK_INPUT, ceil(earlier / times))
+    try:
+        yield
+    finally:
+        spark.conf.set(TASK_INPUT, earlier)
+
+
 def shuffled(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     """The rows partitioned by their keys, over as many tasks as Spark chooses if none are given."""
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)

@@ -360,4 +360,6 @@ def selection_product_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sales_and_selections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     derived = OnDemand.shown(spark, data_dir)
-    return derived.sales(), derived.table("report_selections")
+    selections = derived.table("report_selections")
+    with saved_selections.room_for(selections):
+        return derived.sales(), selections

@@ -1,12 +1,15 @@
 """Reports under a whole table of saved selections at once, in one scan of the sales."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizing import smaller_tasks
 from tillhouse.plans.star import LINE_SPREAD
 from tillhouse.reports.filters import EVERYTHING
 from tillhouse.reports.measures import summarise
@@ -15,6 +18,9 @@ from tillhouse.reports.visuals import most_profitable_names
 # Stands for "all years" in a join key; it lies outside the range of an int, so no year equals it.
 _ANY_YEAR = 1 << 32
 
+# A task of the usual size has room for its lines under this many selections.
+_SELECTIONS_PER_TASK = 8
+
 SELECTION_MEASURES = (
     "line_count",
     "total_sales",
@@ -25,6 +31,12 @@ SELECTION_MEASURES = (
 )
 
 
+def room_for(selections: DataFrame) -> AbstractContextManager[None]:
+    """Sales that are joined within this block leave room in each task for `selected_lines`."""
+    times = max(1, ceil(selections.count() / _SELECTIONS_PER_TASK))
+    return smaller_tasks(selections.sparkSession, times)
+
+
 def selected_lines(sales: DataFrame, selections: DataFrame) -> DataFrame:
     """Each line once for every selection that it passes, with that `selection_id`.
 
