@@ -58,3 +58,13 @@ def large(spark, configure, awkward_dir):
 def test_more_selections_get_more_tasks(spark, awkward_dir, large):
     assert read_table(spark, awkward_dir, "report_selections").count() > 8
     assert min(tasks_by(large("selection_product_filter"), "_salt")) >= 24
+
+
+def test_more_purchases_get_more_tasks(spark, awkward_dir, monkeypatch):
+    recommend = QUERIES["product_recommendations"]
+    expected = rows_of(recommend(spark, awkward_dir))
+    tasks = spark.sparkContext.defaultParallelism + 9
+    monkeypatch.setattr(recommendations, "ROWS_PER_TASK", len(expected) / tasks)
+    found = recommend(spark, awkward_dir)
+    assert min(tasks_by(found, "cust_key")) >= tasks
+    assert_same_rows(found, expected)

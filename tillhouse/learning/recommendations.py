@@ -12,18 +12,23 @@ exactly that of scoring every product for every customer.
 """
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, ratio_or_null
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizing import shuffled
 from tillhouse.operators.stacking import side_by_side
 from tillhouse.sources.scratch import materialize
 
 # The range, in purchases, for the weight of the shop's category mix against a customer's own.
 PRIOR_WEIGHT_RANGE = (1.0, 200.0)
 
+# The rows that one task groups: purchases on their shelves, or candidates to score.
+ROWS_PER_TASK = 1_000_000
+
 # Categories are shelves numbered from 1; shelf 0 holds the whole catalogue.
 _WHOLE_CATALOGUE = 0
 
@@ -39,7 +44,7 @@ def recommend(sales: DataFrame, products: DataFrame, before: date, count: int =
     first_places = F.sequence(F.lit(1), F.size("owned") + count)
     free_places = F.slice(F.array_except(first_places, "owned"), 1, count)
     # A customer has one row per shelf here, and all that follows can keep this partitioning.
-    wanted = holdings.repartition("cust_key").withColumn("place", F.explode(free_places))
+    wanted = _by_customer(holdings, count).withColumn("place", F.explode(free_places))
     on_sale = _with_slot(shelves).drop("shelf")
     candidates = lookup(_with_slot(wanted), on_sale, "slot", ["cust_key"], "inner")
 
@@ -83,7 +88,8 @@ def _holdings(purchases: DataFrame, shelves: DataFrame) -> DataFrame:
 
     Purchases are distinct, so no list of places is longer than the catalogue.
     """
-    placed = lookup(purchases, shelves.select("prd_key", "shelf", "place"), "prd_key", ["cust_key"])
+    places = shelves.select("prd_key", "shelf", "place")
+    placed = lookup(_by_customer(purchases, copies=2), places, "prd_key", ["cust_key"])
     shelf = F.coalesce("shelf", F.lit(_WHOLE_CATALOGUE)).alias("shelf")
     holdings = placed.groupBy("cust_key", shelf).agg(
         F.count("shelf").alias("bought"), F.collect_list("place").alias("owned")
@@ -110,6 +116,16 @@ def _prior_weight(holdings: DataFrame, shelves: DataFrame) -> float:
     return min(max((1 - same) / (same - chance), lightest), heaviest)
 
 
+def _by_customer(stored: DataFrame, copies: int) -> DataFrame:
+    """Stored rows partitioned by customer, with room in each task for `copies` of every row.
+
+    They take only a few bytes each in a file or a shuffle, so tasks are sized by their number.
+    """
+    tasks = ceil(stored.count() * copies / ROWS_PER_TASK)
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return shuffled(stored, tasks if tasks > cores else None, "cust_key")
+
+
 def _with_slot(rows: DataFrame) -> DataFrame:
     slot = F.shiftleft(F.col("shelf").cast("bigint"), 32) + F.col("place")
     return rows.withColumn("slot", slot).drop("place")
