@@ -127,3 +127,14 @@ def test_a_rebuild_shuffles_the_lines_once(small, as_if_large):
     small.rebuild(AS_OF)
     assert shuffles == ["fact_orders"]
     assert_same_rows(small.read_sales(), before)
+
+
+def test_a_new_cost_shuffles_no_stored_lines(spark, warehouse, raw, small, as_if_large):
+    dearer = {"prd_key": "P1", "prd_cost": "7", "prd_launch_date": "2024-02-01"}
+    records = table(spark, "crm_prd_info", [dearer])
+    expected, shuffles = merge_products(small, records, AS_OF), as_if_large()
+    warehouse.run(raw, AS_OF)
+    shuffles.clear()
+    assert_same_rows(merge_products(warehouse, records, AS_OF), expected)
+    assert shuffles == []
+    assert_same_lines(warehouse, small)
