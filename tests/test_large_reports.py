@@ -68,3 +68,7 @@ def test_more_purchases_get_more_tasks(spark, awkward_dir, monkeypatch):
     found = recommend(spark, awkward_dir)
     assert min(tasks_by(found, "cust_key")) >= tasks
     assert_same_rows(found, expected)
+
+
+def test_more_lines_get_more_tasks(large):
+    assert min(tasks_by(large("kpi_sql_definitions"), "_salt")) >= 12
