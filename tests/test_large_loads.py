@@ -138,3 +138,15 @@ def test_a_new_cost_shuffles_no_stored_lines(spark, warehouse, raw, small, as_if
     assert_same_rows(merge_products(warehouse, records, AS_OF), expected)
     assert shuffles == []
     assert_same_lines(warehouse, small)
+
+
+def test_a_restart_shuffles_the_lines_once(warehouse, raw, as_if_large):
+    def stop_before_the_facts(step):
+        if (step.procedure_name, step.status) == ("load_fact_orders", "running"):
+            raise RuntimeError
+
+    shuffles = as_if_large()
+    with pytest.raises(StepFailedError):
+        warehouse.run(raw, AS_OF, on_step=stop_before_the_facts)
+    assert warehouse.run(raw, AS_OF).mode == "setup"
+    assert shuffles == ["fact_orders"]
