@@ -72,3 +72,7 @@ def test_more_purchases_get_more_tasks(spark, awkward_dir, monkeypatch):
 
 def test_more_lines_get_more_tasks(large):
     assert min(tasks_by(large("kpi_sql_definitions"), "_salt")) >= 12
+
+
+def test_the_scopes_of_the_gate_shuffle_no_subtotals(spark, awkward_dir):
+    assert not shuffles_subtotals(scope_totals(OnDemand(spark, awkward_dir).sales()))
