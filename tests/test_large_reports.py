@@ -76,3 +76,15 @@ def test_more_lines_get_more_tasks(large):
 
 def test_the_scopes_of_the_gate_shuffle_no_subtotals(spark, awkward_dir):
     assert not shuffles_subtotals(scope_totals(OnDemand(spark, awkward_dir).sales()))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sales_date_drilldown",
+    ],
+)
+def test_a_cube_gets_tasks_for_each_of_its_levels(large, name):
+    found = large(name)
+    assert min(tasks_by(found, "_salt")) >= 12
+    assert min(tasks_by(found, "_lot")) >= 4 * 12
