@@ -83,6 +83,7 @@ def test_the_scopes_of_the_gate_shuffle_no_subtotals(spark, awkward_dir):
     [
         "sales_date_drilldown",
         "sales_birthdate_drilldown",
+        "kpi_slicer_cube",
     ],
 )
 def test_a_cube_gets_tasks_for_each_of_its_levels(large, name):
