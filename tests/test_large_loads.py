@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.building import data_folder, table
 from tests.comparing import assert_same_rows, shuffled_columns
@@ -17,7 +18,7 @@ from tillhouse.quality.reruns import compare_loads
 from tillhouse.reports.model_export import SALES, export_model
 from tillhouse.sources import buckets
 from tillhouse.sources.extracts import read_sources, read_table
-from tillhouse.sources.layers import Layer
+from tillhouse.sources.layers import OPEN_FILES, Layer
 from tillhouse.sources.schemas import LOAD_STAMP
 
 NIGHT = {"exported_at": "2024-09-02"}
@@ -150,3 +151,24 @@ def test_a_restart_shuffles_the_lines_once(warehouse, raw, as_if_large):
         warehouse.run(raw, AS_OF, on_step=stop_before_the_facts)
     assert warehouse.run(raw, AS_OF).mode == "setup"
     assert shuffles == ["fact_orders"]
+
+
+@pytest.fixture
+def writes(spark, configure, monkeypatch, as_if_large):
+    """A list that says of each large write whether a task with five years' lines sorts them."""
+    found, save = [], DataFrameWriter.saveAsTable
+
+    def watching(writer, name):
+        found.append("direct" if int(spark.conf.get(OPEN_FILES)) > 60 else "sorted")
+        save(writer, name)
+
+    as_if_large()
+    configure(OPEN_FILES, "0")
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", watching)
+    return found
+
+
+def test_a_refresh_writes_the_lines_without_sorting_them(spark, raw, small, writes):
+    assert small.run(raw, AS_OF).mode == "refresh"
+    assert writes == ["direct", "direct"]
+    assert spark.conf.get(OPEN_FILES) == "0"

@@ -13,7 +13,8 @@ showing the release it was read from.
 
 import json
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager, nullcontext
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,6 +30,11 @@ from tillhouse.sources.sql_names import Namespace
 
 MAX_APPENDED_FOLDERS = 32
 
+# The parts that one task of a large write fills side by side: eight years of months. Each open
+# file takes some memory, so Spark sorts the rest of a task's rows once it has met this many.
+MAX_OPEN_PARTS = 96
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 # The Parquet options of all that is published, whichever ones the session would choose.
 COMPACT_FILES = {
     "compression": "zstd",
@@ -327,18 +333,35 @@ def _write(rows: DataFrame, target: OwnFolder, part: Column | None, buckets: int
         rows = with_bucket(rows, buckets, F.lit(target.name), *map(F.col, by))
     # Each task writes a file to every part that it has rows of. Few rows are gathered first, as
     # their files would be tiny. For many rows, that shuffle is several times the table's size.
-    if by and not tasks_for(rows):
+    scattered = by and tasks_for(rows)
+    if by and not scattered:
         rows = rows.hint("rebalance", *by)
     written = Observation()
     counted = rows.observe(written, F.expr("count(*) AS rows"))
     writer = counted.write.format("parquet").options(**options).partitionBy(*by)
-    if buckets:
-        save_buckets(rows.sparkSession, writer, target.uri, buckets)
-    else:
-        writer.save(target.path)
+    with _without_sorting(rows.sparkSession) if scattered else nullcontext():
+        if buckets:
+            save_buckets(rows.sparkSession, writer, target.uri, buckets)
+        else:
+            writer.save(target.path)
     return written.get["rows"]
 
 
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Within the block a task hands each row straight to the file of its part.
+
+    By default it first sorts them by part. That holds them all uncompressed, at some twenty times
+    their stored size, and spills what does not fit.
+    """
+    earlier = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, max(int(earlier), MAX_OPEN_PARTS))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES, earlier)
+
+
 def _release_of(load: str) -> int:
     """The release for which a folder `<table>/load-<release>-<id>` was written."""
     return int(load.split("-")[-2])
