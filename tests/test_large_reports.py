@@ -10,6 +10,7 @@ from tillhouse.learning import recommendations
 from tillhouse.on_demand import OnDemand
 from tillhouse.operators.aggregation import Distinct, aggregate_each
 from tillhouse.operators.sizing import TASK_INPUT, input_bytes
+from tillhouse.quality import gate
 from tillhouse.quality.totals import scope_totals
 from tillhouse.sources.extracts import read_table
 
@@ -78,6 +79,19 @@ def test_the_scopes_of_the_gate_shuffle_no_subtotals(spark, awkward_dir):
     assert not shuffles_subtotals(scope_totals(OnDemand(spark, awkward_dir).sales()))
 
 
+def test_the_gate_checks_values_before_any_shuffle(large, monkeypatch):
+    moved, materialize = set(), gate.materialize
+
+    def watching(rows, folder):
+        moved.update(*shuffled_columns(rows))
+        return materialize(rows, folder)
+
+    monkeypatch.setattr(gate, "materialize", watching)
+    large("dq_release_gate")
+    assert "cust_id" in moved
+    assert moved.isdisjoint({"ord_number", "ship_date", "due_date", "channel", "status"})
+
+
 @pytest.mark.parametrize(
     "name",
     [

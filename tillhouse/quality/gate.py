@@ -76,12 +76,9 @@ def count_violations(
     """
     records, lines = sources.crm_cust_info, sources.crm_sales_details
     spark = lines.sparkSession
-    on_lines = values.line_violations() | {"missing_dimension_keys": F.count_if("is_orphan")}
-    line_totals = keys.linked_lines(lines, star.dim_customer, star.dim_product).agg(
-        F.count("*").alias("bronze_rows"),
-        F.sum(F.col("customer_keys") - 1).alias("added_rows"),
-        *(count.alias(name) for name, count in on_lines.items()),
-    )
+    on_values = values.line_violations()
+    on_lines = [*on_values, "missing_dimension_keys"]
+    line_totals = keys.line_totals(lines, star.dim_customer, star.dim_product, on_values)
     with scratch_folder(spark, "gate") as scratch:
         line_totals, scopes = concurrently(
             spark,

@@ -1,5 +1,7 @@
 """Checks on the keys and ids that hold the star schema together."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,16 +77,35 @@ def customer_id_problems(
 
 def linked_lines(crm_lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each raw line once, with its `product` key, the `customer_keys` of its id, and both links."""
-    ids = customers.groupBy(F.col("customer_id").alias("cust_id"))
-    linked = lookup(crm_lines, ids.agg(F.count("*").alias("customer_keys")), "cust_id", LINE_SPREAD)
-    keys = products.select(F.col("prd_key").alias("product"), F.lit(1).alias("product_keys"))
-    coded = linked.withColumn("product", clean_code("prd_key"))
+    linked = lookup(crm_lines, _keys_per_id(customers), "cust_id", LINE_SPREAD)
     links = {
         "customer_link": _link("cust_id", "customer_keys"),
         "product_link": _link("product", "product_keys"),
         "is_orphan": F.isnull("customer_keys") | F.isnull("product_keys"),
     }
-    return lookup(coded, keys, "product", LINE_SPREAD).withColumns(links)
+    return _with_product(linked, products).withColumns(links)
+
+
+def line_totals(
+    crm_lines: DataFrame, customers: DataFrame, products: DataFrame, faults: Mapping[str, Column]
+) -> DataFrame:
+    """One row: the raw lines, those that shared ids add, the orphans, and the sums of `faults`.
+
+    The lines are counted per customer id before they meet the customers, so only counts move.
+    """
+    counts = {"bronze_rows": F.lit(1), **faults}
+    per_id = _with_product(crm_lines.withColumns(counts), products).groupBy("cust_id")
+    counted = per_id.agg(
+        F.count_if(F.isnull("product_keys")).alias("without_product"),
+        *(F.sum(name).alias(name) for name in counts),
+    )
+    lines, keys = F.col("bronze_rows"), F.col("customer_keys")
+    orphans = F.nvl2(keys, F.col("without_product"), lines)
+    return counted.join(_keys_per_id(customers), "cust_id", "left").agg(
+        F.sum(lines * (keys - 1)).alias("added_rows"),
+        *(or_zero(F.sum(name)).alias(name) for name in counts),
+        or_zero(F.sum(orphans)).alias("missing_dimension_keys"),
+    )
 
 
 def orphan_lines(crm_lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -128,5 +149,16 @@ def _sales_per_id(crm_lines: DataFrame) -> DataFrame:
     return per_id.agg(F.count("*").alias("order_lines"), SALES.total().alias("total_sales"))
 
 
+def _keys_per_id(customers: DataFrame) -> DataFrame:
+    ids = customers.groupBy(F.col("customer_id").alias("cust_id"))
+    return ids.agg(F.count("*").alias("customer_keys"))
+
+
+def _with_product(crm_lines: DataFrame, products: DataFrame) -> DataFrame:
+    keys = products.select(F.col("prd_key").alias("product"), F.lit(1).alias("product_keys"))
+    coded = crm_lines.withColumn("product", clean_code("prd_key"))
+    return lookup(coded, keys, "product", LINE_SPREAD)
+
+
 def _link(key: str, found: str) -> Column:
     return F.when(F.col(key).isNull(), "missing").when(F.col(found) > 0, "ok").otherwise("unknown")

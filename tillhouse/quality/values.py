@@ -88,13 +88,13 @@ def width_breaches(sources: Sources) -> DataFrame:
 
 
 def line_violations() -> dict[str, Column]:
-    """Aggregates over the raw order lines that count what the checks above would list of them."""
+    """For one raw order line, how often each of the checks above would count it."""
     shipped_early, due_early = _date_flags()
     too_long = (F.length(name) > TEXT_WIDTHS[name] for name in text_columns("crm_sales_details"))
     return {
-        "order_date_sequence": F.count_if(shipped_early | due_early),
-        "sales_values": F.count_if(_breaks_value_rule()),
-        "text_widths": sum(map(F.count_if, too_long)),
+        "order_date_sequence": _holds(shipped_early | due_early).cast("int"),
+        "sales_values": _breaks_value_rule().cast("int"),
+        "text_widths": sum(_holds(breach).cast("int") for breach in too_long),
     }
 
 
