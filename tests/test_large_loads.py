@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from tests.building import data_folder, table
 from tests.comparing import assert_same_rows, shuffled_columns
 from tests.shop import AS_OF, DIRTY, customer, line
+from tillhouse.incremental.dimensions import upsert_products
 from tillhouse.incremental.nightly import merge_deltas, merge_products
 from tillhouse.operators import lookup
 from tillhouse.operators.sizing import TASK_INPUT, input_bytes
@@ -141,6 +142,26 @@ def test_a_new_cost_shuffles_no_stored_lines(spark, warehouse, raw, small, as_if
     assert_same_lines(warehouse, small)
 
 
+@pytest.mark.parametrize("cost", [7, None])
+def test_a_new_cost_leaves_each_line_in_its_bucket(spark, warehouse, raw, as_if_large, cost):
+    def facts():
+        return warehouse.silver.current().read_in_buckets("fact_orders")
+
+    as_if_large()
+    warehouse.run(raw, AS_OF)
+    before = facts()
+    record = {"prd_key": "P1", "prd_cost": cost and str(cost), "prd_launch_date": "2024-02-01"}
+    upsert_products(warehouse.silver, table(spark, "crm_prd_info", [record]))
+    after = facts()
+
+    assert buckets.BUCKET in after.columns
+    assert_same_rows(*(lines.drop("cost", LOAD_STAMP) for lines in (after, before)))
+    assert_same_rows(*(lines.where("prd_key <> 'P1'") for lines in (after, before)))
+    (restated,) = after.where("prd_key = 'P1'").select("cost", LOAD_STAMP).distinct().collect()
+    assert restated.cost == cost
+    assert restated[LOAD_STAMP] > before.first()[LOAD_STAMP]
+
+
 def test_a_restart_shuffles_the_lines_once(warehouse, raw, as_if_large):
     def stop_before_the_facts(step):
         if (step.procedure_name, step.status) == ("load_fact_orders", "running"):
@@ -155,16 +176,26 @@ def test_a_restart_shuffles_the_lines_once(warehouse, raw, as_if_large):
 
 @pytest.fixture
 def writes(spark, configure, monkeypatch, as_if_large):
-    """A list that says of each large write whether a task with five years' lines sorts them."""
-    found, save = [], DataFrameWriter.saveAsTable
+    """A list that says of each write by month whether a task with five years' lines sorts them."""
+    found, split, partition_by = [], [], DataFrameWriter.partitionBy
+
+    def splitting(writer, *columns):
+        split.extend(writer for _ in columns)
+        return partition_by(writer, *columns)
+
+    def watching(save):
+        def watched(writer, target):
+            if writer in split:
+                found.append("direct" if int(spark.conf.get(OPEN_FILES)) > 60 else "sorted")
+            save(writer, target)
 
-    def watching(writer, name):
-        found.append("direct" if int(spark.conf.get(OPEN_FILES)) > 60 else "sorted")
-        save(writer, name)
+        return watched
 
     as_if_large()
     configure(OPEN_FILES, "0")
-    monkeypatch.setattr(DataFrameWriter, "saveAsTable", watching)
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", splitting)
+    for name in ("save", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, watching(getattr(DataFrameWriter, name)))
     return found
 
 

@@ -4,13 +4,11 @@ A record replaces the stored one only if it would have won in a full load, so st
 reordered deltas all lead to the same tables. Rows that stay keep their load time.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now
-from tillhouse.incremental.facts import FACTS, replace_lines
+from tillhouse.incremental.facts import FACTS, replace_lines, update_lines
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.latest import Ranking, ranked_columns
 from tillhouse.operators.lookup import lookup, lookup_every
@@ -38,7 +36,9 @@ def upsert_customers(
         )
         moved = changes.where("NOT (customer_id <=> held.customer_id)")
         ids = moved.selectExpr("explode(array(customer_id, held.customer_id)) AS customer_id")
-        _restate(draft, ids, lambda lines: _keyed_anew(lines, draft.read(CUSTOMERS.table)))
+        if FACTS in draft.tables:
+            customers = draft.read(CUSTOMERS.table)
+            replace_lines(draft, ids.dropna().distinct(), lambda old: _keyed_anew(old, customers))
         draft.publish()
     return changes
 
@@ -53,11 +53,8 @@ def upsert_products(silver: Layer, delta: DataFrame) -> DataFrame:
         rejected = keyless_records(delta, "crm_prd_info", "prd_key")
         changes = _upsert(draft, PRODUCTS, winners, rejected)
         costs = changes.where("NOT (cost <=> held.cost)").select("prd_key", "cost")
-        _restate(
-            draft,
-            costs.select("prd_key"),
-            lambda lines: lookup(lines.drop("cost"), costs, "prd_key", LINE_SPREAD),
-        )
+        if FACTS in draft.tables:
+            update_lines(draft, costs, "prd_key")
         draft.publish()
     return changes
 
@@ -93,11 +90,6 @@ def _upsert(
     return changes
 
 
-def _restate(draft: Draft, keys: DataFrame, restate: Callable[[DataFrame], DataFrame]) -> None:
-    if FACTS in draft.tables:
-        replace_lines(draft, keys.dropna().distinct(), restate)
-
-
 def _keyed_anew(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """A line is stored once per key of its id, so those under the least key are each line once."""
     lines = lines.withColumn("purchase", F.struct("customer_id", "order_id"))

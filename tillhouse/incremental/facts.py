@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_now
+from tillhouse.functions.dates import timestamp_literal, utc_now
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.stacking import stack
@@ -15,6 +15,7 @@ from tillhouse.plans.silver import stamped
 from tillhouse.plans.star import LINE_SPREAD
 from tillhouse.sources.buckets import keeping_buckets
 from tillhouse.sources.layers import Draft
+from tillhouse.sources.schemas import LOAD_STAMP
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 FACTS = "fact_orders"
@@ -76,3 +77,23 @@ def replace_lines(
     note_merge(draft, months)
     note_rows(draft, FACTS, added - removed)
     return Merged(months, added)
+
+
+def update_lines(draft: Draft, values: DataFrame, key: str) -> None:
+    """Give the stored lines of each key the other columns of its one row in `values`.
+
+    Unlike with `replace_lines`, no line is copied aside or leaves its bucket, so this costs one
+    rewrite of their months however many lines change.
+    """
+    months = months_of(lines_with(draft.read(FACTS), values.select(key)))
+    if not months:
+        return
+    stored = draft.read_in_buckets(FACTS, months)
+    dated = values.withColumn(LOAD_STAMP, timestamp_literal(utc_now()))
+    changed, new = dated.drop(key).columns, F.col("_new")
+    met = lookup(stored, dated.select(key, F.struct(*changed).alias("_new")), key, LINE_SPREAD)
+    updates = {name: F.nvl2(new, new[name], F.col(name)) for name in changed}
+    rows = met.withColumns(updates).select(*stored.columns)
+    with keeping_buckets(draft.spark):
+        draft.replace_parts(FACTS, rows, month_label("order_date"), months)
+    note_merge(draft, months)
