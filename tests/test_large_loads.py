@@ -203,3 +203,10 @@ def test_a_refresh_writes_the_lines_without_sorting_them(spark, raw, small, writ
     assert small.run(raw, AS_OF).mode == "refresh"
     assert writes == ["direct", "direct"]
     assert spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_a_rerun_without_sorting_changes_no_table(raw, small, writes):
+    before = small.read_all()
+    small.run(raw, AS_OF)
+    assert writes == ["direct", "direct"]
+    assert compare_loads(before, small.read_all()).where("unchanged").count() == 11
