@@ -210,3 +210,11 @@ def test_a_rerun_without_sorting_changes_no_table(raw, small, writes):
     small.run(raw, AS_OF)
     assert writes == ["direct", "direct"]
     assert compare_loads(before, small.read_all()).where("unchanged").count() == 11
+
+
+def test_a_rebuild_repairs_the_lines_without_sorting_them(small, writes):
+    small.gold.append(SALES, small.read_sales())
+    assert "gold_lines" in small.quick_checks().first().failed
+    small.rebuild(AS_OF)
+    assert writes == ["direct", "direct"]
+    assert small.read_sales().count() == small.read_star().fact_orders.count()
