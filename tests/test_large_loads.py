@@ -218,3 +218,11 @@ def test_a_rebuild_repairs_the_lines_without_sorting_them(small, writes):
     small.rebuild(AS_OF)
     assert writes == ["direct", "direct"]
     assert small.read_sales().count() == small.read_star().fact_orders.count()
+
+
+def test_a_merge_writes_the_lines_without_sorting_them(spark, warehouse, data_dir, raw, writes):
+    deltas = [read_table(spark, data_dir, name) for name in ("crm_cust_delta", "crm_sales_delta")]
+    warehouse.run(raw, AS_OF)
+    writes.clear()
+    merge_deltas(warehouse, *deltas, AS_OF)
+    assert writes == ["direct"] * 3
