@@ -226,3 +226,14 @@ def test_a_merge_writes_the_lines_without_sorting_them(spark, warehouse, data_di
     writes.clear()
     merge_deltas(warehouse, *deltas, AS_OF)
     assert writes == ["direct"] * 3
+
+
+def test_a_restart_writes_the_lines_without_sorting_them(warehouse, raw, writes):
+    def stop_before_silver(step):
+        if (step.layer, step.status) == ("silver", "running"):
+            raise RuntimeError
+
+    with pytest.raises(StepFailedError):
+        warehouse.run(raw, AS_OF, on_step=stop_before_silver)
+    assert warehouse.run(raw, AS_OF).mode == "setup"
+    assert writes == ["direct", "direct"]
