@@ -145,6 +145,10 @@ LOAD_STAMP = "dwh_loaded_date"
 
 # Within a file these repeat mostly on neighbouring lines, so a dictionary would make them larger.
 RARELY_REPEATED = (
+    "ord_id",
+    "ord_number",
+    "cust_id",
+    "ship_date",
     "order_id",
     "order_number",
     "order_date",
