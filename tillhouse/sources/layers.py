@@ -36,8 +36,11 @@ MAX_OPEN_PARTS = 96
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 # The Parquet options of all that is published, whichever ones the session would choose.
+# The first version of the format leaves values whole, so zstd finds what the lines of an order
+# share. The second packs their differences into bits, which hides that.
 COMPACT_FILES = {
     "compression": "zstd",
+    "parquet.writer.version": "v1",
     **{f"parquet.enable.dictionary#{column}": "false" for column in RARELY_REPEATED},
 }
 
@@ -324,8 +327,6 @@ def _release_file(number: int) -> str:
 
 
 def _write(rows: DataFrame, target: OwnFolder, part: Column | None, buckets: int | None) -> int:
-    # The second version of the format stores ascending ids and keys as their differences.
-    options = {"parquet.writer.version": "v2", **COMPACT_FILES}
     by = []
     if part is not None:
         rows, by = rows.withColumn("part", part), ["part"]
@@ -338,7 +339,7 @@ def _write(rows: DataFrame, target: OwnFolder, part: Column | None, buckets: int
         rows = rows.hint("rebalance", *by)
     written = Observation()
     counted = rows.observe(written, F.expr("count(*) AS rows"))
-    writer = counted.write.format("parquet").options(**options).partitionBy(*by)
+    writer = counted.write.format("parquet").options(**COMPACT_FILES).partitionBy(*by)
     with _without_sorting(rows.sparkSession) if scattered else nullcontext():
         if buckets:
             save_buckets(rows.sparkSession, writer, target.uri, buckets)
