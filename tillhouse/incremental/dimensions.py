@@ -12,12 +12,15 @@ from tillhouse.incremental.facts import FACTS, replace_lines, update_lines
 from tillhouse.operators.concurrency import concurrently
 from tillhouse.operators.latest import Ranking, ranked_columns
 from tillhouse.operators.lookup import lookup, lookup_every
+from tillhouse.operators.sizing import worth_broadcasting
 from tillhouse.plans import star
 from tillhouse.plans.fact_changes import note_rows
 from tillhouse.plans.quarantine import add_to_quarantine, keyless_records
 from tillhouse.plans.silver import CUSTOMERS, PRODUCTS, Dimension, stamped
 from tillhouse.plans.star import LINE_SPREAD
+from tillhouse.sources.files import OwnFolder
 from tillhouse.sources.layers import Draft, Layer
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 
 def upsert_customers(
@@ -27,13 +30,12 @@ def upsert_customers(
 
     In the same release, the stored lines of every id that gains or loses a key are keyed anew.
     """
-    with silver.draft() as draft:
+    with scratch_folder(silver.spark, "keys") as scratch, silver.draft() as draft:
         offered = star.latest_customer_records(delta)
-        winners = _winning_records(draft, CUSTOMERS, offered, star.CUSTOMER_RANKING)
+        winners = _winning_records(draft, CUSTOMERS, offered, star.CUSTOMER_RANKING, scratch)
         rejected = keyless_records(delta, "crm_cust_delta", "cust_key")
-        changes = _upsert(
-            draft, CUSTOMERS, star.with_erp_details(winners, birthdates, locations), rejected
-        )
+        detailed = star.with_erp_details(winners, birthdates, locations)
+        changes = _upsert(draft, CUSTOMERS, detailed, rejected, scratch)
         moved = changes.where("NOT (customer_id <=> held.customer_id)")
         ids = moved.selectExpr("explode(array(customer_id, held.customer_id)) AS customer_id")
         if FACTS in draft.tables:
@@ -48,10 +50,11 @@ def upsert_products(silver: Layer, delta: DataFrame) -> DataFrame:
 
     In the same release, all stored lines of a product take its new cost.
     """
-    with silver.draft() as draft:
-        winners = _winning_records(draft, PRODUCTS, star.dim_product(delta), star.PRODUCT_RANKING)
+    with scratch_folder(silver.spark, "keys") as scratch, silver.draft() as draft:
+        offered = star.dim_product(delta)
+        winners = _winning_records(draft, PRODUCTS, offered, star.PRODUCT_RANKING, scratch)
         rejected = keyless_records(delta, "crm_prd_info", "prd_key")
-        changes = _upsert(draft, PRODUCTS, winners, rejected)
+        changes = _upsert(draft, PRODUCTS, winners, rejected, scratch)
         costs = changes.where("NOT (cost <=> held.cost)").select("prd_key", "cost")
         if FACTS in draft.tables:
             update_lines(draft, costs, "prd_key")
@@ -60,12 +63,13 @@ def upsert_products(silver: Layer, delta: DataFrame) -> DataFrame:
 
 
 def _winning_records(
-    draft: Draft, dimension: Dimension, offered: DataFrame, ranking: Ranking
+    draft: Draft, dimension: Dimension, offered: DataFrame, ranking: Ranking, scratch: OwnFolder
 ) -> DataFrame:
     """The offered records that beat the stored one, which they carry as `held`."""
     key, standing, held = dimension.key, F.struct(*ranked_columns(ranking)), F.col("held")
+    stored = draft.read(dimension.table)
     # Narrowing the dimension to the offered keys first lets a small delta spare it the shuffle.
-    named = draft.read(dimension.table).join(offered, key, "left_semi")
+    named = stored.join(_keys_for(stored, offered.select(key), scratch), key, "left_semi")
     return (
         offered.join(named.select(key, standing.alias("held")), key, "left")
         .where(held.isNull() | (standing > held))
@@ -74,7 +78,7 @@ def _winning_records(
 
 
 def _upsert(
-    draft: Draft, dimension: Dimension, winners: DataFrame, rejected: DataFrame
+    draft: Draft, dimension: Dimension, winners: DataFrame, rejected: DataFrame, scratch: OwnFolder
 ) -> DataFrame:
     table, changes_table = dimension.table, f"{dimension.table}_changes"
     changed, _ = concurrently(
@@ -84,12 +88,20 @@ def _upsert(
     )
     changes = draft.read(changes_table)
     if changed:
-        kept = draft.read(table).join(changes, dimension.key, "left_anti")
+        stored, key = draft.read(table), dimension.key
+        kept = stored.join(_keys_for(stored, changes.select(key), scratch), key, "left_anti")
         draft.replace(table, kept.unionByName(stamped(changes, table, utc_now())))
         note_rows(draft, table, changes.where("held IS NULL").count())
     return changes
 
 
+def _keys_for(stored: DataFrame, keys: DataFrame, scratch: OwnFolder) -> DataFrame:
+    """Keys to join to a dimension, broadcast by their own size and not by that of their records."""
+    if not worth_broadcasting(keys, stored):
+        keys = materialize(keys, scratch)
+    return F.broadcast(keys) if worth_broadcasting(keys, stored) else keys
+
+
 def _keyed_anew(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """A line is stored once per key of its id, so those under the least key are each line once."""
     lines = lines.withColumn("purchase", F.struct("customer_id", "order_id"))

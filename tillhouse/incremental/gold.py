@@ -48,8 +48,13 @@ def refresh_gold(layer: Layer, silver_layer: Layer, as_of: date, log: RunLog) ->
         def load_sales() -> int:
             stale = set(merged)
             for table, key, carried in map(_CARRIED.get, changed):
+                others = silver.paths(FACTS, {*silver.parts(FACTS), LOOSE} - stale)
+                # Comparing shuffles both states of the dimension, and can only add other months.
+                if not others:
+                    break
                 new, old = (state.read(table).select(key, *carried) for state in (draft, before))
-                stale.update(_months_with(star.fact_orders, new.subtract(old).select(key)))
+                differing = new.subtract(old).select(key)
+                stale.update(_months_with(silver.read_paths(FACTS, others), differing))
             if not stale:
                 return 0
             _drop_merged_orders(draft, silver.read(FACTS, merged))
