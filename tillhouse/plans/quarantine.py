@@ -6,23 +6,26 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import clean_code
 from tillhouse.operators.latest import values_differ
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizing import worth_broadcasting
 from tillhouse.operators.stacking import stack
 from tillhouse.sources.extracts import Sources
 from tillhouse.sources.layers import Draft
+from tillhouse.sources.scratch import Store, materialize
 
 CUSTOMER_QUARANTINE = "rejected_customer_records"
 PRODUCT_QUARANTINE = "rejected_product_records"
 ORDER_QUARANTINE = "rejected_order_lines"
 
 
-def rejected_customer_records(sources: Sources) -> DataFrame:
+def rejected_customer_records(sources: Sources, store: Store = materialize) -> DataFrame:
     """The keyless CRM records, and all ERP rows of a customer on whom those rows disagree."""
+    births_differ = values_differ("birthdate")
     places_differ = values_differ(clean_code("province")) | values_differ("country")
     return stack(
         [
             keyless_records(sources.crm_cust_info, "crm_cust_info", "cust_key"),
-            _conflicting_rows(sources.erp_cust_info, "erp_cust_info", values_differ("birthdate")),
-            _conflicting_rows(sources.erp_locations, "erp_locations", places_differ),
+            _conflicting_rows(sources.erp_cust_info, "erp_cust_info", births_differ, store),
+            _conflicting_rows(sources.erp_locations, "erp_locations", places_differ, store),
         ]
     )
 
@@ -54,8 +57,14 @@ def add_to_quarantine(draft: Draft, table: str, rejected: DataFrame) -> None:
     draft.append(table, rejected)
 
 
-def _conflicting_rows(erp_rows: DataFrame, source_table: str, in_conflict: Column) -> DataFrame:
+def _conflicting_rows(
+    erp_rows: DataFrame, source_table: str, in_conflict: Column, store: Store
+) -> DataFrame:
     keyed = erp_rows.withColumn("_key", clean_code("cust_key"))
     disputed = keyed.groupBy("_key").agg(in_conflict.alias("_disputed")).where("_disputed")
-    rows = lookup(keyed, disputed.select("_key"), "_key", erp_rows.columns, "left_semi")
+    keys = disputed.select("_key")
+    if not worth_broadcasting(keys, keyed):
+        # Stored alone, the keys are broadcast by their own size and not by that of all ERP rows.
+        keys = store(keys)
+    rows = lookup(keyed, keys, "_key", erp_rows.columns, "left_semi")
     return quarantined(rows.drop("_key"), source_table, "conflicting_values")

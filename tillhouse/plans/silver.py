@@ -17,6 +17,7 @@ from tillhouse.quality.keys import key_breaches
 from tillhouse.sources.extracts import Sources
 from tillhouse.sources.layers import Draft, Layer
 from tillhouse.sources.schemas import LOAD_STAMP, SILVER_SCHEMAS, TIMESTAMP, conform
+from tillhouse.sources.scratch import Store, materialize, scratch_folder
 
 LAYER = "silver"
 
@@ -37,7 +38,7 @@ class Dimension(NamedTuple):
     key: str
     rows: Callable[[Sources], DataFrame]
     quarantine_table: str
-    rejected: Callable[[Sources], DataFrame]
+    rejected: Callable[[Sources, Store], DataFrame]
 
 
 CUSTOMERS = Dimension(
@@ -54,7 +55,7 @@ PRODUCTS = Dimension(
     key="prd_key",
     rows=lambda raw: star.dim_product(raw.crm_prd_info),
     quarantine_table=quarantine.PRODUCT_QUARANTINE,
-    rejected=quarantine.rejected_product_records,
+    rejected=lambda raw, _store: quarantine.rejected_product_records(raw),
 )
 
 
@@ -117,7 +118,9 @@ class _Load(NamedTuple):
         return self.draft.replace(dimension.table, rows)
 
     def write_rejected(self, dimension: Dimension) -> None:
-        self.draft.replace(dimension.quarantine_table, dimension.rejected(self.sources))
+        with scratch_folder(self.draft.spark, "keys") as scratch:
+            rejected = dimension.rejected(self.sources, partial(materialize, within=scratch))
+            self.draft.replace(dimension.quarantine_table, rejected)
 
     def check_key(self, dimension: Dimension) -> None:
         written = self.draft.read(dimension.table)
